@@ -4,10 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_DECIMAL_VALUE = r":\s*+(?:-?\d++[.eE]|-0)"
+_UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 _TEXTS = ArrayType(StringType())
 
 
@@ -19,31 +20,49 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def parse_whole(text: Column, data_type: DataType) -> Column:
     """The value if the whole text is one valid JSON document of that type, else null.
 
-    ``from_json`` alone ignores whatever follows the first value and reads a lone object as an array of one.
-    Parsing ``[<text>,null]`` rules out both, as the closing null is only reached after exactly one value.
+    ``from_json`` alone ignores whatever follows the first value, reads a lone object as an array of one, and
+    goes on after some errors. So the text is parsed inside ``{"pair": [<text>, null]}``: the null is reached
+    only after exactly one value, and the outer object gives Spark a place to report a fault.
     """
-    wrapped = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(",null]"))
-    return let(
-        F.from_json(wrapped, ArrayType(data_type), _STANDARD_JSON),
-        lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0)),
-    )
+
+    def value_if_whole(parsed: Column) -> Column:
+        whole = parsed.fault.isNull() & (F.size(parsed.pair) == 2) & F.get(parsed.pair, 1).isNull()
+        return F.when(whole, F.get(parsed.pair, 0))
+
+    wrapped = F.concat(F.lit('{"pair": ['), F.try_validate_utf8(text), F.lit(", null]}"))
+    wrapper = StructType().add("pair", ArrayType(data_type)).add("fault", StringType())
+    return let(F.from_json(wrapped, wrapper, _OPTIONS), value_if_whole)
 
 
 def _mark_strings(text: Column) -> Column:
-    """Start every string with ``s``, so that a value read as text shows its type in its first character."""
-    return F.regexp_replace(text, _STRING_LITERAL, '"s$1')
+    """Put a space after every quote, so that a value read as text shows its type in its first character.
+
+    Every string then starts with a space, while after a closing quote the space means nothing.
+    """
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def _marked_type(value: Column) -> Column:
+def unmarked(marked: Column) -> Column:
+    """The original of a string from ``marked_objects``."""
+    return F.replace(F.substr(marked, F.lit(2)), F.lit('" '), F.lit('"'))
+
+
+def marked_type(marked: Column) -> Column:
+    """The JSON type of a value from ``marked_objects``; null for JSON null."""
     return (
-        F.when(value.startswith("s"), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.isNotNull(), "number")
+        F.when(marked.startswith(" "), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(marked.isNotNull(), "number")
     )
 
 
+def marked_objects(text: Column) -> Column:
+    """A JSON array of objects as maps from key to value, both as text that still tells its JSON type."""
+    return parse_whole(_mark_strings(text), ArrayType(MapType(StringType(), StringType())))
+
+
 def count_objects(text: Column) -> Column:
     """The length of a JSON array of objects only; null for any other text."""
     return let(
@@ -56,10 +75,10 @@ def array_elements(text: Column) -> Column:
     """Each element of a JSON array as its JSON ``text`` and ``is_object``; null unless it is one valid array."""
 
     def describe(plain: Column, marked: Column) -> Column:
-        as_json = F.when(marked.startswith("s"), F.to_json(plain.cast("variant"))).otherwise(plain)
+        as_json = F.when(marked_type(marked) == "string", F.to_json(plain.cast("variant"))).otherwise(plain)
         return F.struct(
             F.coalesce(as_json, F.lit("null")).alias("text"),
-            _marked_type(marked).eqNullSafe("object").alias("is_object"),
+            marked_type(marked).eqNullSafe("object").alias("is_object"),
         )
 
     return F.zip_with(parse_whole(text, _TEXTS), parse_whole(_mark_strings(text), _TEXTS), describe)
@@ -74,8 +93,29 @@ def _records_in_place(text: Column, record: StructType) -> Column:
 
 
 def array_objects(text: Column, record: StructType) -> Column:
-    """The objects of a JSON array as records, skipping other elements; null if it is not one valid array."""
-    return F.array_compact(_records_in_place(text, record))
+    """The objects of a JSON array as records, skipping other elements; null if it is not one valid array.
+
+    A text field gets a bare number's digits as written. Spark would respell decimals, ``12.50`` as ``12.5``,
+    so the rare array that has any is read a second time with its numbers in quotes.
+    """
+
+    def objects(source: Column) -> Column:
+        return F.array_compact(_records_in_place(source, record))
+
+    def as_written(plain: Column, quoted: Column) -> Column:
+        def pick(field: StructField) -> Column:
+            value = plain[field.name]
+            if field.dataType == StringType():
+                value = F.when(value.rlike(r"^[\[{]"), value).otherwise(quoted[field.name])
+            return value.alias(field.name)
+
+        return F.struct(*map(pick, record))
+
+    with_quoted_numbers = objects(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"'))
+    return let(
+        objects(text),
+        lambda found: F.when(text.rlike(_DECIMAL_VALUE), F.zip_with(found, with_quoted_numbers, as_written)).otherwise(found),
+    )
 
 
 def end_objects(text: Column, record: StructType) -> Column:
@@ -90,17 +130,6 @@ def end_objects(text: Column, record: StructType) -> Column:
     )
 
 
-def object_shapes(text: Column) -> Column:
-    """For each object of a JSON array, its ``(key, json_type)`` pairs as written. JSON null has no type."""
-    objects = parse_whole(_mark_strings(text), ArrayType(MapType(StringType(), StringType())))
-
-    def describe(entry: Column) -> Column:
-        key = F.substr(entry.key, F.lit(2))
-        return F.struct(key.alias("key"), _marked_type(entry.value).alias("json_type"))
-
-    return F.transform(objects, lambda fields: F.transform(F.map_entries(fields), describe))
-
-
 def variant_number(document: Column, path: str) -> Column:
     """The number at a path of a variant; null if there is none or a value of another type."""
     value = F.try_variant_get(document, path, "variant")

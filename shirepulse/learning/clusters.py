@@ -1,15 +1,20 @@
-"""Groups of counties with like health profiles, by k-means."""
+"""Groups of counties with like health profiles, by k-means.
 
+MLlib's k-means may return empty clusters, and fails if there are fewer distinct profiles than clusters. The
+steps here guarantee the number of clusters and their stability, and use no randomness.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shirepulse.frames import literal_frame
-from shirepulse.learning.profiles import Profiles
+from shirepulse.learning.profiles import Profiles, mean_and_covariance
 
 
 @dataclass(frozen=True)
@@ -20,57 +25,82 @@ class Clusters:
     means: DataFrame
 
 
-def _assign(profiles: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
-    """Add ``cluster_id`` (nearest centre), ``distance`` to that cluster's mean, and if another mean is nearer."""
-
-    def distances(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.linalg.norm(points - target, axis=1) for target in targets])
-
-    @F.pandas_udf("cluster_id int, distance double, strays boolean")
-    def place(vectors: pd.Series) -> pd.DataFrame:
-        points = np.stack(vectors)
-        cluster, to_means = distances(points, centres).argmin(axis=1), distances(points, means)
-        own = to_means[np.arange(len(points)), cluster]
-        return pd.DataFrame({"cluster_id": cluster, "distance": own, "strays": to_means.min(axis=1) < own})
-
-    return profiles.withColumn("placed", place("vector")).select(*profiles.columns, "placed.*")
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmin([np.square(points - centre).sum(axis=1) for centre in centres], axis=0)
+
+
+def _gather(profiles: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list[Row]:
+    """One pass: each non-empty cluster's size, sum and farthest member, and how many ``moved`` into it."""
+
+    def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            points, partial = np.stack(batch["vector"]), []
+            cluster, before = _nearest(points, centres), _nearest(points, previous)
+            for n in np.unique(cluster):
+                members, moved = points[cluster == n], np.count_nonzero(before[cluster == n] != n)
+                reach = np.square(members - centres[n]).sum(axis=1)
+                partial.append((n, len(members), moved, members.sum(axis=0), reach.max(), members[reach.argmax()]))
+            yield pd.DataFrame(partial)
+
+    schema = "cluster_id int, size bigint, moved bigint, total array<double>, reach double, vector array<double>"
+    total = F.expr(f"array({', '.join(f'sum(total[{n}])' for n in range(centres.shape[1]))})")
+    clusters = profiles.select("vector").mapInPandas(reduce_batches, schema).groupBy("cluster_id")
+    return sorted(
+        clusters.agg(
+            F.sum("size").alias("size"),
+            F.sum("moved").alias("moved"),
+            total.alias("total"),
+            F.max(F.struct("reach", "vector")).alias("farthest"),
+        ).collect()
+    )
 
 
 def settle_clusters(
-    profiles: DataFrame, centres: np.ndarray, count: int, stray_share: float = 0.01
+    profiles: DataFrame, centres: np.ndarray, count: int, moving_share: float = 0.02
 ) -> tuple[np.ndarray, np.ndarray]:
-    """From starting centres, reach ``count`` non-empty clusters that few counties would leave.
+    """From starting centres, take k-means steps until at most ``moving_share`` of the counties would move.
 
-    MLlib promises neither. An empty cluster is restarted at the county farthest from its centre, and steps of
-    k-means go on while more than ``stray_share`` of the counties are nearer to another cluster's mean. Gives
-    the centres that define the clusters, and their means.
+    An empty cluster is restarted at the county farthest from its centre, as long as any is away from it.
+    Gives the centres that define the clusters, and the clusters' means.
     """
-    mean = F.array([F.avg(F.col("vector")[n]) for n in range(centres.shape[1])]).alias("mean")
-    farthest = F.max(F.struct("distance", "vector")).alias("farthest")
+    previous = None
     while True:
-        found = sorted(_assign(profiles, centres, centres).groupBy("cluster_id").agg(mean, farthest).collect())
-        centres, means = centres[[row.cluster_id for row in found]], np.array([row.mean for row in found])
-        outcast = max(row.farthest for row in found)
-        if len(found) < count and outcast.distance > 0:
-            centres = np.vstack([centres, outcast.vector])
-        elif _assign(profiles, centres, means).selectExpr("avg(int(strays))").first()[0] > stray_share:
-            centres = means
+        found = _gather(profiles, centres, centres if previous is None else previous)
+        if previous is not None and sum(row.moved for row in found) <= moving_share * sum(row.size for row in found):
+            return previous, centres
+        centres, outcast = centres[[row.cluster_id for row in found]], max(row.farthest for row in found)
+        if len(found) < count and outcast.reach > 0:
+            previous, centres = None, np.vstack([centres, outcast.vector])
         else:
-            return centres, means
+            previous, centres = centres, np.array([np.divide(row.total, row.size) for row in found])
 
 
-def cluster_counties(profiles: Profiles, count: int = 6, seed: int = 1) -> Clusters:
+def _starting_centres(profiles: Profiles, count: int) -> np.ndarray:
+    """Points along the direction in which the counties differ most, spaced to attract equally many."""
+    mean, covariance = mean_and_covariance(profiles.rows, len(profiles.measures))
+    variances, directions = np.linalg.eigh(covariance)
+    offsets = [NormalDist().inv_cdf((n + 0.5) / count) for n in range(count)]
+    return mean + np.outer(offsets, directions[:, -1] * np.sqrt(variances[-1]))
+
+
+def cluster_counties(profiles: Profiles, count: int = 6) -> Clusters:
     """Divide the counties into ``count`` clusters, or into as many as there are distinct profiles."""
     centres = means = np.empty((0, 0))
     if profiles.measures:
-        model = KMeans(featuresCol="vector", k=count, seed=seed, tol=0.05).fit(profiles.rows)
-        centres, means = settle_clusters(profiles.rows, np.array(model.clusterCenters()), count)
+        centres, means = settle_clusters(profiles.rows, _starting_centres(profiles, count), count)
+
+    @F.pandas_udf("cluster_id int, distance double")
+    def place(vectors: pd.Series) -> pd.DataFrame:
+        points = np.stack(vectors)
+        cluster = _nearest(points, centres)
+        return pd.DataFrame({"cluster_id": cluster, "distance": np.linalg.norm(points - means[cluster], axis=1)})
+
     entries = [
         (cluster_id, measureid, float(score))
         for cluster_id, mean in enumerate(means)
         for measureid, score in zip(profiles.measures, mean, strict=True)
     ]
     return Clusters(
-        _assign(profiles.rows, centres, means).select("locationid", "measures_used", "cluster_id", "distance"),
+        profiles.rows.withColumn("placed", place("vector")).select("locationid", "measures_used", "placed.*"),
         literal_frame(profiles.rows.sparkSession, entries, "cluster_id int, measureid string, mean_score double"),
     )

@@ -61,7 +61,7 @@ def _code_point_sum(text: str) -> Column:
     return F.aggregate(characters, F.lit(0).cast("bigint"), lambda total, character: total + F.ascii(character))
 
 
-def impute(clean: DataFrame, catalog: Catalog, factors: int = 6, holdout_every: int = 10) -> DataFrame:
+def impute(clean: DataFrame, catalog: Catalog, factors: int = 4, holdout_every: int = 10) -> DataFrame:
     """Predict the cells that one year's counties lack (``missing``) and some hidden known ones (``holdout``).
 
     A known cell is hidden if the code points of its county id and the measure's place in the mart add up to a

@@ -47,7 +47,7 @@ def county_ranks(clean: DataFrame) -> DataFrame:
     )
     state = value_steps(clean, STATE_SLICE).select(*STATE_SLICE, "data_value", rank.alias("state_rank"))
     ranks = state.join(national, [*SLICE, "data_value"])
-    return clean.join(ranks, [*STATE_SLICE, "data_value"]).select(
+    return clean.join(ranks, [*STATE_SLICE, "data_value"], "left").select(
         *ESTIMATE_KEY, "stateabbr", "data_value", "national_rank", "state_rank", "national_percentile"
     )
 
@@ -124,7 +124,7 @@ def crude_vs_adjusted(staged: DataFrame, catalog: Catalog) -> DataFrame:
         .groupBy(ESTIMATE_KEY)
         .agg(largest(AGE_ADJUSTED).alias("adjusted_pct"), largest(CRUDE).alias("crude_pct"))
         .where(adjusted.isNotNull())
-        .join(county_facts(staged), "locationid")
+        .join(county_facts(staged), "locationid", "left")
         .select(
             *ESTIMATE_KEY,
             adjusted,
@@ -141,7 +141,7 @@ def standard_scores(clean: DataFrame) -> DataFrame:
     spread = F.when(F.min(value) < F.max(value), F.stddev_pop(value))
     slices = clean.groupBy(SLICE).agg(F.avg(value).alias("_mean"), spread.alias("_spread"))
     score = F.zeroifnull(F.try_divide(value - F.col("_mean"), F.col("_spread")))
-    return join_summary(clean, slices, SLICE).select(*clean.columns, score.alias("score"))
+    return join_summary(clean, slices, SLICE, "left").select(*clean.columns, score.alias("score"))
 
 
 def category_scores(clean: DataFrame, catalog: Catalog) -> DataFrame:

@@ -15,9 +15,9 @@ from shirepulse.functions.display import count_text, county_label, percent_text
 from shirepulse.operators.distribution import interpolated_percentile, value_steps
 from shirepulse.operators.models import age_adjusted, long_measures, with_spelling_count, with_spellings
 from shirepulse.operators.ordering import number_rows
-from shirepulse.schema import SLICE, SPELLING
+from shirepulse.schema import ESTIMATE_KEY, SLICE, SPELLING
 from shirepulse.sources.catalog import Catalog
-from shirepulse.storage.scratch import checkpoint
+from shirepulse.storage.scratch import checkpoint, materialize
 
 TOP_COUNTIES = 20
 
@@ -179,8 +179,10 @@ def _first_of_each_slice(rows: DataFrame, ties: Sequence[str], count: int) -> Da
 
 def _top_counties(estimates: DataFrame, staged: DataFrame, count: int) -> DataFrame:
     # Each estimate gives at least one long row, so the top long rows all stem from the top estimates.
-    leading = _first_of_each_slice(estimates.where(_has_value()), ["locationid"], count)
-    ranked = _first_of_each_slice(with_spellings(leading, staged), SPELLING, count)
+    values = estimates.where(_has_value()).select(*ESTIMATE_KEY, "data_value")
+    leading = materialize(_first_of_each_slice(values, ["locationid"], count))
+    their_rows = staged.join(leading, "locationid", "left_semi")
+    ranked = _first_of_each_slice(with_spellings(leading, their_rows), SPELLING, count)
     return ranked.select(*SLICE, "rank_no", "locationid", county_label().alias("county_label"), "data_value")
 
 

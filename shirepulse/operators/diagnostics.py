@@ -130,7 +130,7 @@ def measure_coverage(staged: DataFrame, catalog: Catalog) -> DataFrame:
     )
     counties = county_facts(staged)
     found = checkpoint(
-        cells.join(counties, "locationid")
+        cells.join(counties, "locationid", "left")
         .groupBy("stateabbr", *SLICE)
         .agg(*(F.count_if(F.col("class") == n).alias(name) for n, name in enumerate(classes)))
     )

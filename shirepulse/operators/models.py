@@ -16,6 +16,7 @@ from shirepulse.sources.catalog import Catalog
 
 # True for county rows. National summaries give false, and rows without a state give null.
 COUNTY_ROW = f"stateabbr <> '{NATION}'"
+_REACHES_LONG_TABLE = f"datavaluetypeid = '{AGE_ADJUSTED}' AND locationid IS NOT NULL"
 
 COUNTY_COLUMNS = [*SPELLING, *POPULATIONS]
 MEASURE_COLUMNS = [
@@ -79,12 +80,16 @@ def county_dim(staged: DataFrame) -> DataFrame:
 
 def age_adjusted(staged: DataFrame) -> DataFrame:
     """The staged rows that reach the long table."""
-    return staged.where((F.col("datavaluetypeid") == AGE_ADJUSTED) & F.col("locationid").isNotNull())
+    return staged.where(_REACHES_LONG_TABLE)
 
 
 def with_spellings(rows: DataFrame, staged: DataFrame) -> DataFrame:
-    """Pair each row with every spelling of its ``locationid``, in place of its own county columns."""
-    return rows.drop(*COUNTY_COLUMNS[1:]).join(county_dim(staged), "locationid")
+    """Pair some staged rows with every spelling of their ``locationid``, in place of their own.
+
+    Every row finds at least its own spelling, so the left join is an inner one. It only keeps Spark from
+    broadcasting the estimates, which compress so well that they can look like the smaller side.
+    """
+    return rows.drop(*COUNTY_COLUMNS[1:]).join(county_dim(staged), "locationid", "left")
 
 
 def long_measures(staged: DataFrame) -> DataFrame:
@@ -100,9 +105,9 @@ def long_measures_view(staging_name: str) -> str:
         SELECT year, {", ".join(COUNTY_COLUMNS + MEASURE_COLUMNS)}
         FROM (
             SELECT year, locationid, {", ".join(MEASURE_COLUMNS)}
-            FROM {staging_name} WHERE datavaluetypeid = '{AGE_ADJUSTED}'
+            FROM {staging_name} WHERE {_REACHES_LONG_TABLE}
         )
-        JOIN (SELECT {spelling}, {populations} FROM {staging_name} GROUP BY ALL) USING (locationid)
+        LEFT JOIN (SELECT {spelling}, {populations} FROM {staging_name} GROUP BY ALL) USING (locationid)
     """
 
 
@@ -125,7 +130,7 @@ def pivot_measures(estimates: DataFrame, catalog: Catalog) -> DataFrame:
 
 def assemble_mart(pivoted: DataFrame, spellings: DataFrame, catalog: Catalog) -> DataFrame:
     """Give every spelling of a county the county's pivoted values."""
-    return pivoted.join(spellings, "locationid").select("year", *COUNTY_COLUMNS, *catalog.mart_columns)
+    return pivoted.join(spellings, "locationid", "left").select("year", *COUNTY_COLUMNS, *catalog.mart_columns)
 
 
 def county_mart(staged: DataFrame, catalog: Catalog) -> DataFrame:

@@ -10,10 +10,12 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shirepulse.frames import literal_frame
+from shirepulse.frames import join_summary, literal_frame
 from shirepulse.functions.conversions import is_percentage
 from shirepulse.functions.times import seconds_between, utc_literal
+from shirepulse.operators.models import county_mart
 from shirepulse.schema import CATEGORIES, LOADED_AT, NATURAL_KEY, VALUE_TYPES
+from shirepulse.sources.catalog import Catalog
 from shirepulse.storage.scratch import materialize
 
 STAGING_REQUIRED = [*NATURAL_KEY, "category"]
@@ -150,6 +152,11 @@ def check_mart(mart: DataFrame) -> QualityReport:
     return _report("mart", _count_violations(mart, _not_null(MART_REQUIRED)))
 
 
+def check_layers(staged: DataFrame, catalog: Catalog) -> QualityReport:
+    """Run all 13 checks on staged rows and on the mart that they would give, without storing anything."""
+    return check_staging(staged, catalog.categories) + check_mart(county_mart(staged, catalog))
+
+
 def freshness(raw: DataFrame, *as_of: datetime, limits: FreshnessLimits = WEEKLY_LIMITS) -> DataFrame:
     """The age and status of the newest load, for each ``as_of`` time or else for now."""
     times = F.array(*map(utc_literal, as_of or [None]))
@@ -161,21 +168,25 @@ def freshness(raw: DataFrame, *as_of: datetime, limits: FreshnessLimits = WEEKLY
     )
 
 
-def with_quarantine_reason(staged: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Add ``reason`` to staged rows with load times. The rows where it is null pass all staging checks.
+def split_off_bad_rows(staged: DataFrame, categories: Sequence[str] = CATEGORIES) -> tuple[DataFrame, DataFrame]:
+    """Split staged rows with load times into those that pass all staging checks and the rest with a ``reason``.
 
     A faulty row gets its first fault. Of the others, each key keeps its newest row, then its largest value,
-    and the rest are ``superseded``. The keeper is found by aggregation rather than by a window, so a key
-    may repeat any number of times. Rows are stored with an id first, to tell exact copies apart for good.
+    and the rest are ``superseded``. The keeper is found by aggregation rather than by a window, so a key may
+    repeat any number of times. Only the suspect rows are stored on the way, with an id that tells exact
+    copies apart for good.
     """
     fault = F.coalesce(*(F.when(found, name) for name, found in row_faults(categories).items()))
-    rows = materialize(staged.withColumns({"reason": fault, "_row": F.monotonically_increasing_id()}))
-    keeper = F.max(F.struct(LOADED_AT, "data_value", "_row"))["_row"]
-    contested = (
-        rows.where("reason IS NULL")
+    contested = materialize(repeated_keys(staged.where(fault.isNull()), NATURAL_KEY))
+    rows = staged.join(contested, NATURAL_KEY, "left").select(*staged.columns, "row_count", fault.alias("fault"))
+    suspect = F.isnotnull("fault") | F.isnotnull("row_count")
+    suspects = materialize(rows.where(suspect).withColumn("row_id", F.monotonically_increasing_id()))
+    keepers = (
+        suspects.where("fault IS NULL")
         .groupBy(NATURAL_KEY)
-        .agg(keeper.alias("_keeper"), F.count("*").alias("_rows"))
-        .where("_rows > 1")
+        .agg(F.max(F.struct(LOADED_AT, "data_value", "row_id"))["row_id"].alias("keeper"))
     )
-    reason = F.coalesce("reason", F.when(F.col("_row") != F.col("_keeper"), "superseded"))
-    return rows.join(materialize(contested), NATURAL_KEY, "left").select(*staged.columns, reason.alias("reason"))
+    reason = F.coalesce("fault", F.when(F.col("row_id") != F.col("keeper"), "superseded"))
+    judged = join_summary(suspects, keepers, NATURAL_KEY, "left").select(*staged.columns, reason.alias("reason"))
+    kept = rows.where(~suspect).select(staged.columns).union(judged.where("reason IS NULL").drop("reason"))
+    return kept, judged.where("reason IS NOT NULL")

@@ -14,8 +14,10 @@ from shirepulse.functions.json_text import (
     array_objects,
     count_objects,
     let,
-    object_shapes,
+    marked_objects,
+    marked_type,
     parse_whole,
+    unmarked,
 )
 from shirepulse.schema import FOLDER, PAGE, RAW_RECORD
 from shirepulse.sources.landing import LandingArea, stage_path
@@ -184,22 +186,26 @@ def rejects(area: LandingArea, listed: DataFrame) -> DataFrame:
 def key_usage(pages: DataFrame) -> DataFrame:
     """Per snapshot and top-level ``json_key``, how many records give it a value and the sorted ``json_types``.
 
-    Records come in few shapes, so they are counted by shape before the keys are looked at one by one.
+    A row with a null key shows that the snapshot has a page that is not an array of objects only.
     """
-    shapes = (
-        pages.select(*FOLDER, F.explode(object_shapes(F.col("body"))).alias("shape"))
-        .groupBy(*FOLDER, "shape")
-        .agg(F.count("*").alias("records"))
-    )
+    records = F.coalesce(marked_objects(F.col("body")), F.array(F.lit(None)))
+    keys, backwards = F.map_keys("record"), F.reverse(F.map_entries("record"))
     # Of a key that an object repeats, the last value counts, as it does in the loads.
-    backwards = F.reverse("shape")
-    fields = F.filter(backwards, lambda field, n: F.array_position(backwards.key, field.key) == n + 1)
+    last_of_each = F.filter(backwards, lambda field, n: F.array_position(backwards.key, field.key) == n + 1)
+    fields = (
+        F.when(F.isnull("record"), F.array(F.lit(None)))
+        .when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_each)
+        .otherwise(F.map_entries("record"))
+    )
     return (
-        shapes.select(*FOLDER, "records", F.inline(fields))
-        .where("json_type IS NOT NULL")
-        .groupBy(*FOLDER, F.col("key").alias("json_key"))
+        pages.select(*FOLDER, F.explode(records).alias("record"))
+        .select(*FOLDER, F.inline(fields))
+        .where("value IS NOT NULL OR key IS NULL")
+        .groupBy(*FOLDER, "key", marked_type(F.col("value")).alias("json_type"))
+        .count()
+        .groupBy(*FOLDER, unmarked(F.col("key")).alias("json_key"))
         .agg(
-            F.sum("records").alias("records_with_key"),
+            F.sum("count").alias("records_with_key"),
             F.sort_array(F.collect_set("json_type")).alias("json_types"),
         )
     )

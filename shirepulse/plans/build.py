@@ -89,6 +89,6 @@ def build_models(
 
 def quarantine_bad_rows(raw: DataFrame, catalog: Catalog, kept: Table, quarantine: Table) -> None:
     """Split the staged rows into a table that passes all staging checks and one of the rest, with reasons."""
-    judged = quality.with_quarantine_reason(models.stage(raw, keep=[LOADED_AT]), catalog.categories)
-    quarantine.replace(judged.where("reason IS NOT NULL"))
-    kept.replace(judged.where("reason IS NULL").drop("reason"))
+    good, bad = quality.split_off_bad_rows(models.stage(raw, keep=[LOADED_AT]), catalog.categories)
+    quarantine.replace(bad)
+    kept.replace(good)

@@ -17,14 +17,14 @@ from shirepulse.storage.csv_folders import CSV_OPTIONS, write_csv_folders
 # The display headers of the county table's columns.
 HEADERS = ["FIPS", "County", "State", "State Name", "Population", "Prevalence (%)"]
 
-_NAME_FORMAT = "county_health_%s_%s.csv"
-_NAME_PATTERN = r"^county_health_(.+)_(-?\d+)\.csv$"
+_NAME_PREFIX = "county_health"
+_NAME_PATTERN = rf"^{_NAME_PREFIX}_(.+)_(-?\d+)\.csv$"
 _RECORD = "fips string, county string, state_code string, state_name string, population int, prevalence_pct double"
 
 
 def _export(rows: DataFrame, target: str, always: Iterable[str]) -> list[str]:
-    named = rows.select(F.format_string(_NAME_FORMAT, "measureid", "year").alias("export_name"), *TABLE_COLUMNS)
-    ordered = sort_evenly(named, ["export_name", *value_order()])
+    name = F.concat(F.concat_ws("_", F.lit(_NAME_PREFIX), "measureid", "year"), F.lit(".csv"))
+    ordered = sort_evenly(rows.select(name.alias("export_name"), *TABLE_COLUMNS), ["export_name", *value_order()])
     shown = ordered.withColumn("data_value", nan_as_null("data_value")).toDF("export_name", *HEADERS)
     return write_csv_folders(shown, "export_name", target, always)
 
@@ -34,7 +34,8 @@ def export_slice(staged: DataFrame, year: int, measureid: str, target: str) -> s
 
     The export is a folder of files whose names sort in row order, highest value first. Each has the header.
     """
-    (folder,) = _export(measure_slice(staged, year, measureid), target, [_NAME_FORMAT % (measureid, year)])
+    name = f"{_NAME_PREFIX}_{measureid}_{year}.csv"
+    (folder,) = _export(measure_slice(staged, year, measureid), target, [name])
     return folder
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from shirepulse.errors import SnapshotError
 from shirepulse.functions.times import utc_literal
-from shirepulse.operators.snapshots import count_records, key_usage, listed_pages, page_records, rejects
+from shirepulse.operators.snapshots import key_usage, listed_pages, page_records, rejects
 from shirepulse.plans.selection import select_snapshots
 from shirepulse.schema import BUSINESS_COLUMNS, FOLDER, LOADED_AT, PAGE
 from shirepulse.sources.landing import LandingArea
@@ -55,10 +55,10 @@ def load_declared(
     return _replace_raw(warehouse, page_records(pages), loaded_at, selection.refused)
 
 
-def _discover_record(pages: DataFrame) -> StructType:
+def _discover_record(usage: DataFrame) -> StructType:
     """One field per key. Plain values stay text, and a key with nested values becomes a variant."""
     nested = F.bool_or(F.arrays_overlap("json_types", F.lit(["array", "object"])))
-    keys = key_usage(pages).groupBy("json_key").agg(nested).orderBy("json_key").take(MAX_DISCOVERED_COLUMNS + 1)
+    keys = usage.groupBy("json_key").agg(nested).orderBy("json_key").take(MAX_DISCOVERED_COLUMNS + 1)
     if len(keys) > MAX_DISCOVERED_COLUMNS:
         raise SnapshotError(f"The records have more than {MAX_DISCOVERED_COLUMNS} distinct keys.")
     return StructType(
@@ -95,12 +95,11 @@ def load_inferred(
     """
     selection = select_snapshots(area, registry, dataset, manifest)
     area = selection.area
-    counted = checkpoint(
-        count_records(area.pages(area.page_files().join(selection.snapshots, FOLDER, "left_semi")))
-    )
-    selection = selection.without(counted.where("records IS NULL"), "bad_page")
-    pages = area.pages(counted.join(selection.snapshots, FOLDER, "left_semi")).drop("file_name")
-    record = _discover_record(pages)
+    page_files = checkpoint(area.page_files().join(selection.snapshots, FOLDER, "left_semi"))
+    usage = checkpoint(key_usage(area.pages(page_files)))
+    selection = selection.without(usage.where("json_key IS NULL"), "bad_page")
+    record = _discover_record(usage.join(selection.snapshots, FOLDER, "left_semi"))
+    pages = area.pages(page_files.join(selection.snapshots, FOLDER, "left_semi")).drop("file_name")
     rows = page_records(pages, record).toDF(*FOLDER, *_column_names(record.names))
     return _replace_raw(warehouse, rows, loaded_at, selection.refused)
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shirepulse.operators.snapshots import listed_pages
@@ -25,6 +25,11 @@ class Publication:
     files_copied: int
 
 
+def stage_at(spark: SparkSession, target: str) -> FolderArea:
+    """The snapshots that were published to a target."""
+    return FolderArea.at(spark, files.join(str(target), STAGE_PREFIX))
+
+
 def publish_snapshots(
     area: FolderArea, registry: Registry, target: str, dataset: str | None = None, manifest: str | None = None
 ) -> Publication:
@@ -38,7 +43,7 @@ def publish_snapshots(
     source = selection.area
     missing = listed_pages(selection.snapshots).join(source.page_files(), PAGE, "left_anti")
     selection = selection.without(missing, "missing_page")
-    stage = FolderArea.at(area.spark, files.join(str(target), STAGE_PREFIX))
+    stage = stage_at(area.spark, target)
 
     def copy(rows: DataFrame, name: Column) -> int:
         return files.copy_all(rows.withColumns({"source": source.uri(name), "target": stage.uri(name)}))

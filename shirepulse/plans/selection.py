@@ -28,7 +28,7 @@ class Selection:
     dataset: str | None
 
     def __post_init__(self) -> None:
-        if self.dataset and (refusal := self.refused.first()):
+        if self.dataset is not None and (refusal := self.refused.first()):
             raise SnapshotError(f"Dataset {self.dataset!r} is refused: {refusal.reason}.")
 
     def without(self, faulty: DataFrame, reason: str) -> "Selection":
@@ -54,7 +54,7 @@ def select_snapshots(
     For a named dataset, the path of a ``manifest`` or a ``stage_path`` within the area chooses another.
     """
     known = registry.datasets.select("dataset_id", F.lit(True).alias("registered"))
-    if dataset:
+    if dataset is not None:
         dataset_id = registry.resolve(dataset)
         owner, stamp = dataset_id, None
         if manifest:

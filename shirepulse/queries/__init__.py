@@ -3,3 +3,16 @@
 Jobs that store something write to a new folder under ``spark.checkpoint.dir`` and return what they read
 back. A ``*_SQL`` constant beside a query states the same result in DuckDB's SQL; the tests compare the two.
 """
+
+# The modules whose public functions are the queries.
+TOPICS = (
+    "ingest",
+    "models",
+    "quality",
+    "dashboard",
+    "snapshots",
+    "comparisons",
+    "spatial",
+    "streams",
+    "learning",
+)

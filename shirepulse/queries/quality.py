@@ -29,9 +29,7 @@ FRESHNESS_TIMES = (datetime(2025, 4, 2), datetime(2025, 4, 10), datetime(2025, 4
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each of the 13 checks on the staging and mart layers."""
-    staged, catalog = inputs.staged(spark, data_dir), inputs.catalog(spark, data_dir)
-    mart = models.county_mart(staged, catalog)
-    return (quality.check_staging(staged, catalog.categories) + quality.check_mart(mart)).to_frame(spark)
+    return quality.check_layers(inputs.staged(spark, data_dir), inputs.catalog(spark, data_dir)).to_frame(spark)
 
 
 QUALITY_REPORT_SQL = f"WITH {LAYERS}, {CHECKS} SELECT *, if(violations = 0, 'pass', 'fail') AS status FROM checks"

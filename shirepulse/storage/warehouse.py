@@ -18,6 +18,7 @@ class Relation(NamedTuple):
 
 
 RAW = Relation("raw", "estimates")
+REJECTS = Relation("raw", "rejects")
 STAGING = Relation("staging", "estimates")
 LONG_MEASURES = Relation("intermediate", "long_measures")
 MART = Relation("marts", "county_health")
