@@ -1,20 +1,24 @@
 """The command line. It exits with 0 on success, 1 if the data fails a check and 2 if the job is refused."""
 
 import argparse
-import inspect
 import logging
 import os
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shirepulse import queries
 from shirepulse.errors import ShirepulseError
-from shirepulse.operators import dashboard, models, quality
-from shirepulse.plans import build, export, extract, load, publish, refresh
-from shirepulse.queries import TOPICS
+from shirepulse.operators import models, quality
+from shirepulse.operators.dashboard import summary_cards, top_counties
+from shirepulse.plans.build import Mode, build_models
+from shirepulse.plans.export import export_all_slices, export_slice
+from shirepulse.plans.extract import Source, extract_snapshot
+from shirepulse.plans.load import load_declared, load_inferred, record_rejects
+from shirepulse.plans.publish import publish_snapshots, stage_at
+from shirepulse.plans.refresh import refresh_local, refresh_published
 from shirepulse.session import build_session
 from shirepulse.sources.catalog import Catalog
 from shirepulse.sources.landing import FolderArea
@@ -27,16 +31,6 @@ from shirepulse.storage.warehouse import RAW, REJECTS, Warehouse
 TOKEN_VARIABLE = "SHIREPULSE_PORTAL_TOKEN"
 
 
-def _ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = [import_module(f"shirepulse.queries.{topic}") for topic in TOPICS]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 class _Commands:
     """One method per command. Each prints its report and says whether the data is in order."""
 
@@ -45,7 +39,7 @@ class _Commands:
 
     def extract(self) -> bool:
         """Pull a dataset from the portal into a new snapshot."""
-        snapshot = extract.extract_snapshot(
+        snapshot = extract_snapshot(
             self.spark, self._source(), self._registry(), self.args.dataset, self._landing().root, self.args.run_time
         )
         print(f"Landed {snapshot.total_records:,} records: {snapshot.manifest}")
@@ -54,43 +48,43 @@ class _Commands:
     def publish(self) -> bool:
         """Copy the latest snapshots, or the one of a manifest, to shared storage."""
         args = self.args
-        result = publish.publish_snapshots(self._landing(), self._registry(), args.shared, args.dataset, args.manifest)
+        result = publish_snapshots(self._landing(), self._registry(), args.shared, args.dataset, args.manifest)
         _print_all(result.published)
         return _none_refused(result.refused)
 
     def load(self) -> bool:
         """Replace the raw table from the landing area, discovering its columns."""
         args = self.args
-        result = load.load_inferred(self._landing(), self._registry(), self._warehouse(), args.dataset, args.manifest)
+        result = load_inferred(self._landing(), self._registry(), self._warehouse(), args.dataset, args.manifest)
         print(f"Loaded {result.row_count:,} rows")
         return _none_refused(result.refused)
 
     def load_published(self) -> bool:
         """Refill the declared raw table from shared storage, and record what had to be skipped."""
-        stage, registry, warehouse = publish.stage_at(self.spark, self.args.shared), self._registry(), self._warehouse()
+        stage, registry, warehouse = stage_at(self.spark, self.args.shared), self._registry(), self._warehouse()
         choice = self.args.dataset, self.args.stage_path
-        result = load.load_declared(stage, registry, warehouse, *choice)
-        rejects = load.record_rejects(stage, registry, warehouse.table(REJECTS), *choice)
+        result = load_declared(stage, registry, warehouse, *choice)
+        rejects = record_rejects(stage, registry, warehouse.table(REJECTS), *choice)
         print(f"Loaded {result.row_count:,} rows; {rejects.count():,} rejects are on record")
         return _none_refused(result.refused)
 
     def build(self) -> bool:
         """Publish the staging, long and mart layers over the raw table, with their checks."""
-        result = build.build_models(self._warehouse(), self._catalog(), self.args.mode)
+        result = build_models(self._warehouse(), self._catalog(), self.args.mode)
         for layer in result.layers:
             print(*layer, sep="\t")
-        return _all_passed(result.checks)
+        return result.checks.passed
 
     def refresh(self) -> bool:
         """Extract, load, model and check; with --shared, by way of shared storage as in production."""
         start = self._source(), self._registry(), self.args.dataset, self._landing().root
         end = self._warehouse(), self._catalog(), self.args.run_time
         if not self.args.shared:
-            return _all_passed(refresh.refresh_local(*start, *end).checks)
-        result = refresh.refresh_published(*start, self.args.shared, *end)
+            return refresh_local(*start, *end).checks.passed
+        result = refresh_published(*start, self.args.shared, *end)
         for step in result.steps:
             print(*step, sep="\t")
-        return _all_passed(result.checks)
+        return result.checks.passed
 
     def freshness(self) -> bool:
         """Say whether the raw table is fresh. A warning is not a failure."""
@@ -101,40 +95,40 @@ class _Commands:
     def dashboard(self) -> bool:
         """Show the summary cards and the top counties of a menu choice."""
         args, staged = self.args, models.stage(self._raw())
-        cards = dashboard.summary_cards(staged, self._catalog(), args.category, args.label, args.year).first()
+        cards = summary_cards(staged, self._catalog(), args.category, args.label, args.year).first()
         print(f"{args.label} in {cards.year}: {cards.counties_text} counties, {cards.with_data_text} with data")
         print(f"Average {cards.mean_text}, highest {cards.max_text}")
-        _print_all(dashboard.top_counties(staged, cards.year, cards.measureid).drop("bar_total", "bar_pos"))
+        _print_all(top_counties(staged, cards.year, cards.measureid).drop("bar_total", "bar_pos"))
         return True
 
     def export(self) -> bool:
         """Write one county table, or all of them, as CSV."""
         args, staged = self.args, models.stage(self._raw())
         if args.year is None and args.measure is None:
-            print(*export.export_all_slices(staged, self._catalog(), args.target), sep="\n")
+            print(*export_all_slices(staged, self._catalog(), args.target), sep="\n")
         elif args.year is None or args.measure is None:
             raise ValueError("Give both --year and --measure, or neither.")
         else:
-            print(export.export_slice(staged, args.year, args.measure, args.target))
+            print(export_slice(staged, args.year, args.measure, args.target))
         return True
 
     def query(self) -> bool:
         """Run a ready-made query on a folder of the standard tables, and preview or store its result."""
-        result = _ready_made_queries()[self.args.name](self.spark, self.args.data)
+        result = queries.by_name()[self.args.name](self.spark, self.args.data)
         if self.args.output:
             result.write.parquet(self.args.output)
         else:
             result.show()
         return True
 
-    def _source(self) -> extract.Source:
+    def _source(self) -> Source:
         args = self.args
         if args.portal.startswith(("http://", "https://")):
             portal = HttpPortal(args.portal)
         else:
             records, dataset_id = self.spark.read.parquet(args.portal), self._registry().resolve(args.dataset)
             portal = DumpPortal.from_records(records, dataset_id, new_folder(self.spark, "portal"))
-        return extract.Source(portal, os.environ.get(TOKEN_VARIABLE), args.page_size, connections=args.connections)
+        return Source(portal, os.environ.get(TOKEN_VARIABLE), args.page_size, connections=args.connections)
 
     def _registry(self) -> Registry:
         if "/" in self.args.registry or "=" not in self.args.registry:
@@ -165,12 +159,6 @@ def _none_refused(refused: DataFrame) -> bool:
     return refused.isEmpty()
 
 
-def _all_passed(checks: quality.QualityReport) -> bool:
-    for outcome in checks.outcomes:
-        print("FAIL" if outcome.violations else "pass", *outcome, sep="\t")
-    return checks.passed
-
-
 _OPTIONS = {
     "root": {"help": "shared folder that holds landing/ and warehouse/"},
     "registry": {"help": "NAME=ID[,NAME=ID...], or a Parquet table of dataset_name and dataset_id"},
@@ -184,7 +172,7 @@ _OPTIONS = {
     "stage-path": {"help": "<dataset_id>/<stamp> to use instead of the latest"},
     "prefix": {"default": "health", "help": "prefix of the catalog namespaces"},
     "catalog": {"help": "Parquet table of measures to use instead of the standard 40"},
-    "mode": {"choices": [mode.value for mode in build.Mode], "default": build.Mode.STRICT.value},
+    "mode": {"choices": [mode.value for mode in Mode], "default": Mode.STRICT.value},
     "as-of": {"type": datetime.fromisoformat, "help": "by default now"},
     "category": {"help": "a category of the menu"},
     "label": {"help": "a measure's label in the menu"},
@@ -219,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in f"{required} {further}".split():
             command.add_argument(f"--{option}", required=option in required.split(), **_OPTIONS[option])
-    commands.choices["query"].add_argument("name", choices=_ready_made_queries(), metavar="NAME", help="%(choices)s")
+    commands.choices["query"].add_argument("name", choices=queries.by_name(), metavar="NAME", help="%(choices)s")
     return parser
 
 

@@ -32,10 +32,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     """Join an aggregate back to rows of which one key may hold a large share.
 
     An aggregate arrives already partitioned by its keys. Adaptive execution then sees only the size of the
-    partial results and cannot split a hot partition. Giving the summary a shuffle of its own restores both
-    options: a broadcast if its measured size allows, and otherwise a join that splits hot keys.
+    partial results, and cannot split a hot partition. Unpacking each summary row from an array makes Spark
+    forget that partitioning, which restores both options: a broadcast if the measured size allows, and
+    otherwise a join that splits hot keys.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(summary.select(F.inline(F.array(F.struct("*")))), list(keys), how)
 
 
 def join_nulls_alike(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -45,10 +46,14 @@ def join_nulls_alike(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for work whose size Spark cannot see: one per core, or the shuffle partitions if set higher."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal out small rows that each stand for much work, which adaptive execution would leave in one task."""
-    spark = rows.sparkSession
-    return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def expand_rows(rows: DataFrame, work: Callable[..., Iterable[Sequence]], schema: str) -> DataFrame:

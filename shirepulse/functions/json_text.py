@@ -98,24 +98,26 @@ def array_objects(text: Column, record: StructType) -> Column:
     A text field gets a bare number's digits as written. Spark would respell decimals, ``12.50`` as ``12.5``,
     so the rare array that has any is read a second time with its numbers in quotes.
     """
+    # Spark looks fields up without regard to case, and keys may differ in nothing else.
+    numbered = StructType([StructField(f"field_{n}", field.dataType) for n, field in enumerate(record)])
 
     def objects(source: Column) -> Column:
-        return F.array_compact(_records_in_place(source, record))
+        return F.array_compact(_records_in_place(source, record)).cast(ArrayType(numbered))
 
     def as_written(plain: Column, quoted: Column) -> Column:
         def pick(field: StructField) -> Column:
-            value = plain[field.name]
-            if field.dataType == StringType():
-                value = F.when(value.rlike(r"^[\[{]"), value).otherwise(quoted[field.name])
-            return value.alias(field.name)
+            if field.dataType != StringType():
+                return plain[field.name]
+            is_nested = plain[field.name].rlike(r"^[\[{]")
+            return F.when(is_nested, plain[field.name]).otherwise(quoted[field.name])
 
-        return F.struct(*map(pick, record))
+        return F.struct(*(pick(field).alias(field.name) for field in numbered))
 
-    with_quoted_numbers = objects(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"'))
-    return let(
-        objects(text),
-        lambda found: F.when(text.rlike(_DECIMAL_VALUE), F.zip_with(found, with_quoted_numbers, as_written)).otherwise(found),
-    )
+    def with_exact_digits(found: Column) -> Column:
+        quoted = objects(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"'))
+        return F.when(text.rlike(_DECIMAL_VALUE), F.zip_with(found, quoted, as_written)).otherwise(found)
+
+    return let(objects(text), with_exact_digits).cast(ArrayType(record))
 
 
 def end_objects(text: Column, record: StructType) -> Column:

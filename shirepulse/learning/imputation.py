@@ -70,7 +70,9 @@ def impute(clean: DataFrame, catalog: Catalog, factors: int = 4, holdout_every:
     """
     measures = measures_found(clean)
     places = F.lit([catalog.ids.index(measureid) + 1 for measureid in measures]).cast("array<int>")
-    visible = F.zip_with("actual", places, lambda value, place: F.when((F.col("salt") + place) % holdout_every != 0, value))
+    visible = F.zip_with(
+        "actual", places, lambda value, place: F.when((F.col("salt") + place) % holdout_every != 0, value)
+    )
     counties = checkpoint(
         as_vectors(clean, ["locationid"], measures)
         .select("locationid", F.col("vector").alias("actual"), _code_point_sum("locationid").alias("salt"))

@@ -35,6 +35,9 @@ _BAD_IN_GOOD_CATEGORY = "ACCESS2"
 # A value this close to a fence counts as on it, whatever rounding did to the fence.
 _FENCE_TOLERANCE = 1e-9
 
+# The width of a 95 percent confidence interval, in standard errors.
+_INTERVAL_WIDTH = 3.92
+
 
 def county_ranks(clean: DataFrame) -> DataFrame:
     """Each estimate's national and state rank, highest first with ties sharing a rank, and its percentile."""
@@ -76,15 +79,25 @@ def _compare_intervals(other_low: Column, other_high: Column, above: str, below:
     return F.when((low <= high) & (other_low <= other_high), verdict).otherwise("unknown")
 
 
+def _national_figures(national_rows: DataFrame) -> DataFrame:
+    usable = national_rows.where((F.col("datavaluetypeid") == AGE_ADJUSTED) & is_percentage("data_value"))
+    return usable.groupBy(SLICE).agg(F.max("data_value").alias("national_value"))
+
+
+def national_reconciliation(clean: DataFrame, national_rows: DataFrame) -> DataFrame:
+    """Per slice of either side, the counties' adult-weighted mean against the source's national figure.
+
+    The two should nearly agree, so a large ``gap`` points to missing counties or a faulty load.
+    """
+    nation = state_rollup(clean).where("area_level = 'nation'").select(*SLICE, "counties", "weighted_pct")
+    both = nation.join(without_nulls(_national_figures(national_rows), SLICE), SLICE, "full")
+    return both.fillna({"counties": 0}).withColumn("gap", F.col("weighted_pct") - F.col("national_value"))
+
+
 def national_gap(clean: DataFrame, national_rows: DataFrame) -> DataFrame:
     """Each estimate against the source's own national figure, taken from the typed ``national_rows``."""
-    figures = (
-        national_rows.where((F.col("datavaluetypeid") == AGE_ADJUSTED) & is_percentage("data_value"))
-        .groupBy(SLICE)
-        .agg(F.max("data_value").alias("national_value"))
-    )
     national = F.col("national_value")
-    return join_summary(clean, figures, SLICE, "left").select(
+    return join_summary(clean, _national_figures(national_rows), SLICE, "left").select(
         *ESTIMATE_KEY,
         "data_value",
         national,
@@ -226,3 +239,42 @@ def state_disparity(clean: DataFrame) -> DataFrame:
         *(weighted_percentile(percent).alias(f"p{percent}_pct") for percent in (10, 50, 90)),
         F.zeroifnull(F.try_divide(differences, F.sum("weight") * F.sum(mass))).alias("gini"),
     )
+
+
+def smoothed_estimates(clean: DataFrame) -> DataFrame:
+    """Pull each estimate towards its state's mean, the more the wider its confidence interval is.
+
+    Small counties top and tail every ranking by chance alone. This is empirical Bayes shrinkage: the true
+    variance between a state's counties is taken as the observed one less the mean sampling variance, and
+    ``reliability`` is its share of the estimate's whole variance. Without a proper interval there is no result.
+    """
+    value, error = F.col("data_value"), F.col("standard_error")
+    width = F.col("high_limit") - F.col("low_limit")
+    rated = clean.withColumn("standard_error", F.when(width >= 0, width / _INTERVAL_WIDTH))
+    between = F.greatest(F.var_samp(value) - F.avg(error * error), F.lit(0.0))
+    states = rated.groupBy(STATE_SLICE).agg(F.avg(value).alias("state_mean_pct"), between.alias("between"))
+    reliability = F.when(error == 0, 1.0).otherwise(F.try_divide("between", F.col("between") + error * error))
+    mean = F.col("state_mean_pct")
+    return join_summary(rated, states, STATE_SLICE, "left").select(
+        *ESTIMATE_KEY,
+        value,
+        error,
+        mean,
+        reliability.alias("reliability"),
+        (mean + reliability * (value - mean)).alias("smoothed_pct"),
+    )
+
+
+def legend_classes(clean: DataFrame, classes: int = 5) -> DataFrame:
+    """Cut each slice into classes of about equally many counties, for a map with stepped colours.
+
+    Equal values share the class in which the first of them falls, so heavy ties can leave a class out.
+    """
+    steps = value_steps(clean, SLICE, adults=F.greatest("adults", F.lit(0)))
+    class_no = (F.expr(f"below * {classes:d} DIV total") + 1).cast("int")
+    return steps.groupBy(*SLICE, class_no.alias("class_no")).agg(
+        F.min("data_value").alias("from_pct"),
+        F.max("data_value").alias("to_pct"),
+        F.sum("weight").alias("counties"),
+        F.sum("adults").alias("adults"),
+    )

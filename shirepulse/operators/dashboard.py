@@ -17,9 +17,10 @@ from shirepulse.operators.models import age_adjusted, long_measures, with_spelli
 from shirepulse.operators.ordering import number_rows
 from shirepulse.schema import ESTIMATE_KEY, SLICE, SPELLING
 from shirepulse.sources.catalog import Catalog
-from shirepulse.storage.scratch import checkpoint, materialize
+from shirepulse.storage.scratch import checkpoint
 
 TOP_COUNTIES = 20
+_MAX_BROADCAST_IDS = 100_000
 
 # The map's colours span these percentiles, so that a few extreme counties do not wash out the rest.
 COLOR_RANGE = {"color_low": 0.05, "color_high": 0.95}
@@ -180,9 +181,11 @@ def _first_of_each_slice(rows: DataFrame, ties: Sequence[str], count: int) -> Da
 def _top_counties(estimates: DataFrame, staged: DataFrame, count: int) -> DataFrame:
     # Each estimate gives at least one long row, so the top long rows all stem from the top estimates.
     values = estimates.where(_has_value()).select(*ESTIMATE_KEY, "data_value")
-    leading = materialize(_first_of_each_slice(values, ["locationid"], count))
-    their_rows = staged.join(leading, "locationid", "left_semi")
-    ranked = _first_of_each_slice(with_spellings(leading, their_rows), SPELLING, count)
+    leading = checkpoint(_first_of_each_slice(values, ["locationid"], count))
+    if leading.count() <= _MAX_BROADCAST_IDS:
+        # Only these counties' spellings are needed, which spares the aggregation of all others.
+        staged = staged.join(F.broadcast(leading.select("locationid")), "locationid", "left_semi")
+    ranked = _first_of_each_slice(with_spellings(leading, staged), SPELLING, count)
     return ranked.select(*SLICE, "rank_no", "locationid", county_label().alias("county_label"), "data_value")
 
 

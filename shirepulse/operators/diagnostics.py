@@ -1,6 +1,6 @@
 """Reports that explain what the raw data holds and what the models do to it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shirepulse.frames import join_summary, literal_frame, without_nulls
@@ -91,6 +91,22 @@ def name_conflicts(staged: DataFrame) -> DataFrame:
     )
 
 
+def id_repairs(staged: DataFrame) -> DataFrame:
+    """The county ids that are another id without leading zeros, with the longest such id and their rows.
+
+    A spreadsheet along the way makes such ids. They split a county in two, and one half falls off the map.
+    """
+    ids = (
+        without_nulls(staged, ["locationid"])
+        .groupBy("locationid")
+        .agg(F.count("*").alias("staged_rows"))
+        .withColumn("significant", F.ltrim("locationid", F.lit("0")))
+    )
+    # The ids of a group differ only in length, so there are no more of them than the longest has characters.
+    longest = F.first("locationid").over(Window.partitionBy("significant").orderBy(F.length("locationid").desc()))
+    return ids.select("locationid", longest.alias("repaired_id"), "staged_rows").where("locationid <> repaired_id")
+
+
 def layer_reconciliation(raw: DataFrame) -> DataFrame:
     """Per raw state code, where its rows go on the way to the long table, and how many spellings add."""
     kept, adjusted = F.expr(COUNTY_ROW).eqNullSafe(True), F.col("adjusted")

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# On a logarithmic scale this cuts 0-100 into about 900 bands, and all doubles into fewer than 300,000.
-_BANDS_PER_LOG_UNIT = 200
+from shirepulse.storage.scratch import checkpoint
+
+# On a logarithmic scale this cuts 0-100 into about 300 bands, and all doubles into fewer than 100,000.
+_BANDS_PER_LOG_UNIT = 64
 
 
 def value_steps(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1, **sums: Column) -> DataFrame:
@@ -23,7 +25,7 @@ def value_steps(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1,
     """
     value = F.col("data_value")
     band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    histogram = (
+    histogram = checkpoint(
         rows.groupBy(*keys, value)
         .agg(*(F.sum(column).alias(name) for name, column in {"weight": F.lit(weight), **sums}.items()))
         .withColumn("_band", F.coalesce(band, F.lit(0.0)))

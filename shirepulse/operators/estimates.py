@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shirepulse.frames import without_nulls
 from shirepulse.functions.conversions import is_percentage, nan_as_null
-from shirepulse.operators.models import age_adjusted
+from shirepulse.operators.models import age_adjusted, pivot
 from shirepulse.schema import ESTIMATE_KEY
 from shirepulse.sources.catalog import Catalog
 
@@ -65,6 +65,5 @@ def measures_found(clean: DataFrame) -> list[str]:
 
 def as_vectors(clean: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per key, with ``vector``: its values in the order of ``measures``, null where it has none."""
-    measureid, value = F.col("measureid"), F.col("data_value")
-    cells = [F.max(F.when(measureid == name, value)) for name in measures]
-    return clean.groupBy(*keys).agg(F.array(cells).cast("array<double>").alias("vector"))
+    columns = {measureid: f"entry_{n}" for n, measureid in enumerate(measures)}
+    return pivot(clean, keys, columns).select(*keys, F.array(*columns.values()).cast("array<double>").alias("vector"))

@@ -9,19 +9,13 @@ from pyspark.sql.types import StructType
 
 from shirepulse.frames import without_nulls
 from shirepulse.operators.models import stage
-from shirepulse.operators.snapshots import key_usage, listed_pages, newest, page_records, sound_snapshots
+from shirepulse.operators.snapshots import committed, key_usage, newest_sound, page_records, pages_of, sound_snapshots
 from shirepulse.schema import FOLDER, NATURAL_KEY, RAW_RECORD
 from shirepulse.sources.landing import LandingArea
-from shirepulse.storage.scratch import materialize
 
 _DATASET_KEY = ["dataset_id", *NATURAL_KEY]
 
 
-def _pages_of(area: LandingArea, snapshots: DataFrame) -> DataFrame:
-    # With the size of the name list known, Spark can pick the pages without shuffling their text.
-    return area.pages(materialize(listed_pages(snapshots)))
-
-
 def _in_sequence(snapshots: DataFrame) -> DataFrame:
     """Each snapshot with the stamps of its dataset's snapshots before and after it."""
     by_stamp = Window.partitionBy("dataset_id").orderBy("stamp")
@@ -36,7 +30,7 @@ def snapshot_estimates(area: LandingArea, snapshots: DataFrame) -> DataFrame:
     """Folder, natural key and ``data_value`` of the snapshots' staged records that have a whole key."""
     needed = {*NATURAL_KEY, "stateabbr", "data_value"}
     record = StructType([field for field in RAW_RECORD if field.name in needed])
-    staged = stage(page_records(_pages_of(area, snapshots), record), keep=FOLDER)
+    staged = stage(page_records(pages_of(area, snapshots), record), keep=FOLDER)
     return without_nulls(staged, NATURAL_KEY).select(*FOLDER, *NATURAL_KEY, "data_value")
 
 
@@ -44,7 +38,7 @@ def schema_drift(area: LandingArea) -> DataFrame:
     """How the record keys of each sound, non-empty snapshot differ from those of the one before."""
     snapshots = sound_snapshots(area).where("total_records > 0")
     usage = (
-        key_usage(_pages_of(area, snapshots))
+        key_usage(pages_of(area, snapshots))
         .withColumn("json_types", F.array_join("json_types", ","))
         .join(_in_sequence(snapshots), FOLDER)
     )
@@ -73,7 +67,7 @@ def latest_changes(area: LandingArea) -> DataFrame:
     """The estimates added, removed or revised between each dataset's two newest sound snapshots."""
     dataset = Window.partitionBy("dataset_id")
     compared = (
-        newest(sound_snapshots(area), 2)
+        newest_sound(area, committed(area), 2)
         .withColumns({"old_stamp": F.min("stamp").over(dataset), "new_stamp": F.max("stamp").over(dataset)})
         .where("old_stamp < new_stamp")
     )

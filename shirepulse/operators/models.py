@@ -4,7 +4,7 @@ A county's *spelling* is one combination of its id, name, state code and state n
 every age-adjusted estimate with every spelling of its id, so a second spelling doubles a county's rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,16 +121,26 @@ def with_spelling_count(rows: DataFrame, staged: DataFrame) -> DataFrame:
     return join_summary(rows, counts.where("spellings > 1"), ["locationid"], "left").fillna({"spellings": 1})
 
 
-def pivot_measures(estimates: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per ``locationid`` and ``year``, with the largest value of each measure in its mart column."""
-    measureid, value = F.col("measureid"), F.col("data_value")
-    cells = [F.max(F.when(measureid == item.measureid, value)).alias(item.mart_column) for item in catalog]
-    return estimates.groupBy("locationid", "year").agg(*cells)
+def pivot(estimates: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """One row per key, with the largest value of each measure id in ``columns`` under its name there.
+
+    Filtered aggregates need one shuffle, where ``GroupedData.pivot`` needs two and takes three times as long.
+    """
+    place = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("measureid"))
+    cells = [
+        F.expr(f"max(data_value) FILTER (WHERE place = {n})").alias(name) for n, name in enumerate(columns.values(), 1)
+    ]
+    return estimates.withColumn("place", place).groupBy(*keys).agg(F.count("*").alias("_rows"), *cells).drop("_rows")
+
+
+def mart_cells(staged: DataFrame, catalog: Catalog) -> DataFrame:
+    """The mart's measure columns for each ``locationid`` and ``year``."""
+    return pivot(age_adjusted(staged), ["locationid", "year"], {m.measureid: m.mart_column for m in catalog})
 
 
-def assemble_mart(pivoted: DataFrame, spellings: DataFrame, catalog: Catalog) -> DataFrame:
-    """Give every spelling of a county the county's pivoted values."""
-    return pivoted.join(spellings, "locationid", "left").select("year", *COUNTY_COLUMNS, *catalog.mart_columns)
+def assemble_mart(cells: DataFrame, spellings: DataFrame, catalog: Catalog) -> DataFrame:
+    """Give every spelling of a county the county's ``mart_cells``."""
+    return cells.join(spellings, "locationid", "left").select("year", *COUNTY_COLUMNS, *catalog.mart_columns)
 
 
 def county_mart(staged: DataFrame, catalog: Catalog) -> DataFrame:
@@ -139,7 +149,7 @@ def county_mart(staged: DataFrame, catalog: Catalog) -> DataFrame:
     This equals pivoting the long table. Pivoting first lets the join see one row per county and year,
     however many estimates or repeats a county has.
     """
-    return assemble_mart(pivot_measures(age_adjusted(staged), catalog), county_dim(staged), catalog)
+    return assemble_mart(mart_cells(staged, catalog), county_dim(staged), catalog)
 
 
 def in_mart_order(mart: DataFrame) -> DataFrame:

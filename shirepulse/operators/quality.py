@@ -1,5 +1,6 @@
 """The data checks on the staging and mart layers, and the freshness check on the raw table."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -11,13 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shirepulse.frames import join_summary, literal_frame
-from shirepulse.functions.conversions import is_percentage
+from shirepulse.functions.conversions import is_percentage, nan_as_null
 from shirepulse.functions.times import seconds_between, utc_literal
 from shirepulse.operators.models import county_mart
-from shirepulse.schema import CATEGORIES, LOADED_AT, NATURAL_KEY, VALUE_TYPES
+from shirepulse.schema import CATEGORIES, LOADED_AT, NATURAL_KEY, PERCENTAGES, VALUE_TYPES
 from shirepulse.sources.catalog import Catalog
 from shirepulse.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 STAGING_REQUIRED = [*NATURAL_KEY, "category"]
 MART_REQUIRED = ["locationid", "year", "locationname", "stateabbr"]
 
@@ -91,10 +94,28 @@ def row_faults(categories: Sequence[str] = CATEGORIES) -> dict[str, Column]:
     }
 
 
+def _once_per_violation(rows: DataFrame, conditions: dict[str, Column], name: str) -> DataFrame:
+    violated = F.array_compact(F.array(*(F.when(found, label) for label, found in conditions.items())))
+    return rows.where(reduce(or_, conditions.values())).withColumn(name, F.explode(violated))
+
+
 def null_violations(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each row once for every required column that it lacks, named in ``column_name``."""
-    lacking = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in required)))
-    return rows.where(reduce(or_, map(F.isnull, required))).withColumn("column_name", F.explode(lacking))
+    return _once_per_violation(rows, {name: F.isnull(name) for name in required}, "column_name")
+
+
+def contradictions(staged: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each row once for every ``rule`` by which its columns, each fine alone, disagree. Missing values pass."""
+    value, low, high = map(nan_as_null, PERCENTAGES)
+    categories = F.map_from_arrays(F.lit(catalog.ids), F.lit([measure.category for measure in catalog]))
+    rules = {
+        "inverted_interval": low > high,
+        "value_outside_interval": (low <= high) & ~value.between(low, high),
+        "value_despite_suppression": value.isNotNull() & F.isnotnull("data_value_footnote_symbol"),
+        "more_adults_than_residents": F.col("totalpop18plus") > F.col("totalpopulation"),
+        "category_not_as_in_catalog": F.col("category") != categories[F.col("measureid")],
+    }
+    return _once_per_violation(staged, rules, "rule")
 
 
 def unaccepted_values(rows: DataFrame, accepted: dict[str, Sequence[str]]) -> DataFrame:
@@ -134,7 +155,10 @@ def _not_null(required: Sequence[str]) -> dict[tuple[str, str], Column]:
 
 
 def _report(layer: str, counts: DataFrame) -> QualityReport:
-    return QualityReport(tuple(Outcome(layer, *row) for row in counts.collect()))
+    report = QualityReport(tuple(Outcome(layer, *row) for row in counts.collect()))
+    for outcome in report.outcomes:
+        logger.log(logging.WARNING if outcome.violations else logging.INFO, "%s %s(%s): %d violations", *outcome)
+    return report
 
 
 def check_staging(staged: DataFrame, categories: Sequence[str] = CATEGORIES) -> QualityReport:

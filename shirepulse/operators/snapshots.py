@@ -22,10 +22,13 @@ from shirepulse.functions.json_text import (
 from shirepulse.schema import FOLDER, PAGE, RAW_RECORD
 from shirepulse.sources.landing import LandingArea, stage_path
 from shirepulse.sources.registry import Registry
-from shirepulse.storage.scratch import checkpoint
+from shirepulse.storage.scratch import checkpoint, materialize
 
 _MANIFEST_FIELDS = StructType().add("total_records", VariantType()).add("pages", ArrayType(VariantType()))
 
+# How many damaged extracts in a row a search for the newest sound ones expects at first.
+_SPARE_SNAPSHOTS = 2
+
 
 def manifest_content(body: Column) -> Column:
     """``(total_records, pages)`` if the text is a JSON object with that integer and that array of strings."""
@@ -45,15 +48,23 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
     return manifests.select(*others, F.inline(F.array(manifest_content(F.col("body")))))
 
 
+def _age() -> Column:
+    return F.row_number().over(Window.partitionBy("dataset_id").orderBy(F.desc("stamp")))
+
+
 def newest(snapshots: DataFrame, count: int = 1) -> DataFrame:
     """Each dataset's ``count`` snapshots with the greatest stamps."""
-    age = F.row_number().over(Window.partitionBy("dataset_id").orderBy(F.desc("stamp")))
-    return snapshots.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
+    return snapshots.withColumn("age", _age()).where(F.col("age") <= count).drop("age")
+
+
+def committed(area: LandingArea) -> DataFrame:
+    """The committed snapshots with their manifests."""
+    return parse_manifests(area.manifests()).where("pages IS NOT NULL")
 
 
 def latest_committed(area: LandingArea) -> DataFrame:
     """Each dataset's newest committed snapshot with its manifest, passing over crashed extracts."""
-    return newest(parse_manifests(area.manifests()).where("pages IS NOT NULL"))
+    return newest(committed(area))
 
 
 def listed_pages(snapshots: DataFrame) -> DataFrame:
@@ -61,6 +72,12 @@ def listed_pages(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(*FOLDER, F.explode(F.array_distinct("pages")).alias("file_name"))
 
 
+def pages_of(area: LandingArea, snapshots: DataFrame) -> DataFrame:
+    """The listed pages of snapshots, as far as they exist."""
+    # With the size of the name list known, Spark can pick archived pages without shuffling their text.
+    return area.pages(materialize(listed_pages(snapshots)))
+
+
 def dataset_status(area: LandingArea, registry: Registry, pinned: LandingArea | None = None) -> DataFrame:
     """For every dataset in the registry or the area, the snapshot that a load would take and if it can.
 
@@ -150,6 +167,40 @@ def sound_snapshots(area: LandingArea) -> DataFrame:
     return checkpoint(sound_among(parse_manifests(area.manifests()), count_records(area.pages())))
 
 
+def newest_sound(area: LandingArea, candidates: DataFrame, count: int = 1) -> DataFrame:
+    """Each dataset's ``count`` newest sound snapshots among the committed ``candidates``.
+
+    The few newest are audited first. A dataset's long history is read only if too few of those are sound.
+    """
+
+    def audited(snapshots: DataFrame) -> DataFrame:
+        return checkpoint(sound_among(snapshots, count_records(pages_of(area, snapshots))).drop("age"))
+
+    candidates, is_recent = checkpoint(candidates.withColumn("age", _age())), F.col("age") <= count + _SPARE_SNAPSHOTS
+    sound = audited(candidates.where(is_recent))
+    satisfied = sound.groupBy("dataset_id").count().where(F.col("count") >= count)
+    older = candidates.where(~is_recent).join(satisfied, "dataset_id", "left_anti")
+    return newest(sound if older.isEmpty() else sound.unionByName(audited(older)), count)
+
+
+def retention_plan(area: LandingArea, keep_sound: int = 2) -> DataFrame:
+    """Every folder with its audit status, the size of its pages and whether it is ``expendable``.
+
+    It is once its dataset has ``keep_sound`` newer sound snapshots. So the snapshot that a load would take
+    is always kept, and so is an extract that may still be running. This only reports; it deletes nothing.
+    """
+    pages = checkpoint(count_records(area.pages().withColumn("bytes", F.octet_length("body"))))
+    sizes = pages.groupBy(FOLDER).agg(F.count("*").alias("page_files"), F.sum("bytes").alias("page_bytes"))
+    newer = Window.partitionBy("dataset_id").orderBy(F.desc("stamp")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        audit(parse_manifests(area.manifests()), pages)
+        .select(*FOLDER, "status")
+        .join(sizes, FOLDER, "left")
+        .fillna(0)
+        .withColumn("expendable", F.count_if(F.col("status") == "sound").over(newer) >= keep_sound)
+    )
+
+
 def page_records(pages: DataFrame, record: StructType = RAW_RECORD) -> DataFrame:
     """Replace ``body`` by one row per object in it, skipping malformed pages and other elements.
 

@@ -19,16 +19,20 @@ from shirepulse.storage.scratch import checkpoint
 def _at_both_ends(adjacency: DataFrame, counties: DataFrame) -> DataFrame:
     """Each pair of neighbours, per year, with the ``packed`` column of its two counties as ``a`` and ``b``."""
     a, b = (counties.withColumnsRenamed({"locationid": f"id_{end}", "packed": end}) for end in "ab")
-    return adjacency.select("id_a", "id_b").join(a, "id_a").join(b, ["id_b", "year"])
+    return adjacency.join(a, "id_a").join(b, ["id_b", "year"])
 
 
 def _by_measure(value: str) -> Column:
     return F.map_from_entries(F.collect_list(F.struct("measureid", value)))
 
 
+def _per_county(estimates: DataFrame, value: str) -> DataFrame:
+    return estimates.groupBy("locationid", "year").agg(_by_measure(value).alias("packed"))
+
+
 def spatial_autocorrelation(clean: DataFrame, adjacency: DataFrame) -> DataFrame:
     """Moran's I of every slice with equal weights: the mean product of neighbours' standard scores."""
-    scores = standard_scores(clean).groupBy("locationid", "year").agg(_by_measure("score").alias("packed"))
+    scores = _per_county(standard_scores(clean), "score")
     products = F.map_zip_with("a", "b", lambda _, score_a, score_b: score_a * score_b)
     pairs = (
         _at_both_ends(adjacency, scores)
@@ -47,6 +51,52 @@ def spatial_autocorrelation(clean: DataFrame, adjacency: DataFrame) -> DataFrame
     )
 
 
+def local_patterns(clean: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """Each estimate's standard score beside the mean score of its neighbours, and their product.
+
+    That product, the local Moran's I, is large inside a high or low belt and negative for a county that
+    stands out from its surroundings. It is null where no neighbour has a value.
+    """
+    scores = standard_scores(clean)
+    surroundings = (
+        both_ways(adjacency)
+        .join(_per_county(scores, "score").withColumnRenamed("locationid", "neighbor"), "neighbor")
+        .select(F.col("node").alias("locationid"), "year", F.explode("packed").alias("measureid", "score"))
+        .groupBy(ESTIMATE_KEY)
+        .agg(F.count("*").alias("neighbors"), F.avg("score").alias("neighbor_score"))
+    )
+    return scores.join(surroundings, ESTIMATE_KEY, "left").select(
+        *ESTIMATE_KEY,
+        "score",
+        F.zeroifnull("neighbors").alias("neighbors"),
+        "neighbor_score",
+        (F.col("score") * F.col("neighbor_score")).alias("local_morans_i"),
+    )
+
+
+def state_line_gaps(clean: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """Per slice and pair of states, how much higher ``state_b``'s counties are than their neighbours in ``state_a``.
+
+    Neighbours are alike in most things, so a steady gap along a state line points to state policy or to how the
+    state ran its survey.
+    """
+    pairs, states = both_ways(adjacency).toDF("id_a", "id_b"), clean.select("locationid", "stateabbr").distinct()
+    for end in "ab":
+        pairs = pairs.join(states.toDF(f"id_{end}", f"state_{end}"), f"id_{end}")
+    gaps = F.map_zip_with("a", "b", lambda _, value_a, value_b: value_b - value_a)
+    return (
+        _at_both_ends(pairs.where("state_a < state_b"), _per_county(clean, "data_value"))
+        .select("state_a", "state_b", "year", F.explode(gaps).alias("measureid", "gap"))
+        .where("gap IS NOT NULL")
+        .groupBy("state_a", "state_b", *SLICE)
+        .agg(
+            F.count("*").alias("county_pairs"),
+            F.avg("gap").alias("mean_gap"),
+            F.count_if(F.col("gap") > 0).alias("higher_in_b"),
+        )
+    )
+
+
 def hotspot_regions(
     clean: DataFrame, adjacency: DataFrame, top_percent: int = 20, task_edges: int = TASK_EDGES
 ) -> DataFrame:

@@ -51,12 +51,27 @@ def export_all_slices(staged: DataFrame, catalog: Catalog, target: str) -> list[
 
 
 def read_exports(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The records of exports, with the ``export_name``, ``year`` and ``measureid`` of each."""
-    records = spark.read.schema(_RECORD).options(**CSV_OPTIONS).csv(list(folders))
-    name = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1)
-    return records.withColumn("export_name", name).withColumns(
-        {
-            "year": F.regexp_extract("export_name", _NAME_PATTERN, 2).cast("int"),
-            "measureid": F.regexp_extract("export_name", _NAME_PATTERN, 1),
-        }
+    """The records of exports, with empty fields as null."""
+    return spark.read.schema(_RECORD).options(**CSV_OPTIONS).csv(list(folders))
+
+
+def summarize_exports(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Control totals of exports as they read back: records, empty values, distinct ids and the values' sum."""
+    folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    totals = (
+        read_exports(spark, folders)
+        .withColumn("export_name", folder_name)
+        .groupBy("export_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("prevalence_pct")).alias("empty_values"),
+            F.count_distinct("fips").alias("distinct_fips"),
+            F.sum("prevalence_pct").alias("value_sum"),
+        )
+    )
+    return totals.select(
+        "export_name",
+        F.regexp_extract("export_name", _NAME_PATTERN, 2).cast("int").alias("year"),
+        F.regexp_extract("export_name", _NAME_PATTERN, 1).alias("measureid"),
+        *totals.columns[1:],
     )

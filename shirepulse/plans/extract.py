@@ -5,6 +5,7 @@ dataset with a few one-record requests, and writes the manifest when all pages a
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import closing
@@ -16,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shirepulse.errors import SnapshotError
+from shirepulse.frames import task_count
 from shirepulse.functions.times import format_stamp
 from shirepulse.sources.landing import MANIFEST, page_name
 from shirepulse.sources.portal import Connection, Portal
 from shirepulse.sources.registry import Registry
 from shirepulse.storage import files
 
+logger = logging.getLogger(__name__)
+
 # An escaped backslash, a surrogate pair, or one escaped character that is neither ASCII nor a surrogate.
 _ESCAPE = re.compile(r"\\\\|\\ud[89ab]..\\ud[c-f]..|\\u(?!00[0-7]|d[89a-f])....", re.IGNORECASE)
 
@@ -100,7 +104,7 @@ def _land_pages(spark: SparkSession, source: Source, dataset_id: str, folder: st
                         files.write(files.join(folder, page_name(page_no)), _unescape_non_ascii(page).encode())
                 yield pa.record_batch({"page_no": batch["id"], "records": pa.array(counts, pa.int64())})
 
-    tasks = min(len(pages), source.connections or spark.sparkContext.defaultParallelism)
+    tasks = min(len(pages), source.connections or task_count(spark))
     return spark.range(pages.start, pages.stop, 1, tasks).mapInArrow(land, "page_no bigint, records bigint")
 
 
@@ -148,4 +152,5 @@ def extract_snapshot(
             raise SnapshotError(f"{folder} has pages of a longer, stopped extract. Use a later run time.")
         content = {"dataset_id": dataset_id, "extract_timestamp": stamp, "total_records": total, "pages": pages}
         files.write(manifest, json.dumps(content, indent=2).encode())
+        logger.info("Landed %d records in %s", total, folder)
     return Snapshot(dataset_id, stamp, manifest, json.loads(files.read(manifest))["total_records"])

@@ -1,5 +1,6 @@
 """Load snapshot pages into the raw table. Both loads are full refreshes that replace it in one step."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -19,6 +20,8 @@ from shirepulse.storage.scratch import checkpoint, materialize
 from shirepulse.storage.table import Table
 from shirepulse.storage.warehouse import RAW, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Records with more distinct keys than this use keys as data, and make no usable table.
 MAX_DISCOVERED_COLUMNS = 2000
 
@@ -34,7 +37,9 @@ class Load:
 
 def _replace_raw(warehouse: Warehouse, rows: DataFrame, loaded_at: datetime | None, refused: DataFrame) -> Load:
     stored = warehouse.publish_table(RAW, rows.withColumn(LOADED_AT, utc_literal(loaded_at)))
-    return Load(stored, stored.count(), refused)
+    result = Load(stored, stored.count(), refused)
+    logger.info("%s now has %d rows", warehouse.sql_name(RAW), result.row_count)
+    return result
 
 
 def load_declared(
@@ -52,7 +57,7 @@ def load_declared(
     """
     selection = select_snapshots(area, registry, dataset, stage_path=stage_path)
     pages = selection.area.pages(listed_pages(selection.snapshots)).drop("file_name")
-    return _replace_raw(warehouse, page_records(pages), loaded_at, selection.refused)
+    return _replace_raw(warehouse, page_records(pages), loaded_at, selection.report_refused())
 
 
 def _discover_record(usage: DataFrame) -> StructType:
@@ -101,7 +106,7 @@ def load_inferred(
     record = _discover_record(usage.join(selection.snapshots, FOLDER, "left_semi"))
     pages = area.pages(page_files.join(selection.snapshots, FOLDER, "left_semi")).drop("file_name")
     rows = page_records(pages, record).toDF(*FOLDER, *_column_names(record.names))
-    return _replace_raw(warehouse, rows, loaded_at, selection.refused)
+    return _replace_raw(warehouse, rows, loaded_at, selection.report_refused())
 
 
 def record_rejects(

@@ -7,7 +7,7 @@ from shirepulse.frames import join_nulls_alike, without_nulls
 from shirepulse.functions.times import stamp_time
 from shirepulse.operators import models
 from shirepulse.operators.history import snapshot_estimates
-from shirepulse.operators.snapshots import newest, sound_snapshots
+from shirepulse.operators.snapshots import committed, newest_sound
 from shirepulse.plans.build import publish_mart
 from shirepulse.schema import LOADED_AT, NATURAL_KEY, POPULATIONS
 from shirepulse.sources.catalog import Catalog
@@ -40,7 +40,7 @@ def merge_snapshots(area: LandingArea, registry: Registry, current: Table) -> Da
     Only new keys and strictly newer rows are written, so merging again changes nothing. Gives each incoming
     key's ``outcome``: ``inserted``, ``updated`` or ``stale``.
     """
-    snapshots = registry.only_registered(newest(sound_snapshots(area)))
+    snapshots = newest_sound(area, registry.only_registered(committed(area)))
     incoming = _newest_values(snapshot_estimates(area, snapshots).withColumn("as_of", stamp_time("stamp")))
     stored = current.read().select(*NATURAL_KEY, F.col("as_of").alias("stored_as_of"))
     outcome = (
@@ -57,8 +57,7 @@ def store_first_mart(raw: DataFrame, warehouse: Warehouse, catalog: Catalog) ->
     """Build the mart in full, together with the county dimension that ``update_mart`` needs."""
     staged = models.stage(raw)
     spellings = warehouse.publish_table(COUNTY_DIM, models.county_dim(staged))
-    pivoted = models.pivot_measures(models.age_adjusted(staged), catalog)
-    publish_mart(warehouse, models.assemble_mart(pivoted, spellings, catalog))
+    publish_mart(warehouse, models.assemble_mart(models.mart_cells(staged, catalog), spellings, catalog))
 
 
 def update_mart(new_raw: DataFrame, warehouse: Warehouse, catalog: Catalog) -> DataFrame:
@@ -73,7 +72,7 @@ def update_mart(new_raw: DataFrame, warehouse: Warehouse, catalog: Catalog) -> D
     spellings = warehouse.publish_table(
         COUNTY_DIM, models.county_dim(warehouse.table(COUNTY_DIM).read().unionByName(touched))
     )
-    new_cells = models.pivot_measures(models.age_adjusted(staged), catalog)
+    new_cells = models.mart_cells(staged, catalog)
     merged_cells = (
         old_mart.join(touched, "locationid", "left_semi")
         .select(new_cells.columns)

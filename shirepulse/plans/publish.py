@@ -51,4 +51,4 @@ def publish_snapshots(
     copied = copy(listed_pages(selection.snapshots), F.col("file_name"))
     copied += copy(selection.snapshots, F.lit(MANIFEST))
     published = selection.snapshots.select(*FOLDER, stage_path().alias("stage_path"))
-    return Publication(stage, published, selection.refused, copied)
+    return Publication(stage, published, selection.report_refused(), copied)

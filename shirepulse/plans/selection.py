@@ -1,5 +1,6 @@
 """Which snapshots a publishing or loading job works on."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from shirepulse.sources.landing import FolderArea, LandingArea
 from shirepulse.sources.registry import Registry
 from shirepulse.storage.scratch import checkpoint
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -41,6 +44,13 @@ class Selection:
             self.dataset,
         )
 
+    def report_refused(self) -> DataFrame:
+        """Log how many datasets were refused for each reason, and give them all."""
+        if self.dataset is None:
+            for reason, count in sorted(self.refused.groupBy("reason").count().collect()):
+                logger.warning("Datasets refused as %s: %d", reason, count)
+        return self.refused
+
 
 def select_snapshots(
     area: LandingArea,

@@ -4,15 +4,22 @@ Jobs that store something write to a new folder under ``spark.checkpoint.dir`` a
 back. A ``*_SQL`` constant beside a query states the same result in DuckDB's SQL; the tests compare the two.
 """
 
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
 # The modules whose public functions are the queries.
-TOPICS = (
-    "ingest",
-    "models",
-    "quality",
-    "dashboard",
-    "snapshots",
-    "comparisons",
-    "spatial",
-    "streams",
-    "learning",
-)
+_TOPICS = ("ingest", "models", "quality", "dashboard", "snapshots", "comparisons", "spatial", "streams", "learning")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All ready-made queries."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in _TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shirepulse.operators import comparisons, models
 from shirepulse.queries import inputs
-from shirepulse.queries.shared_sql import CLEAN, LAYERS, as_double, as_year
+from shirepulse.queries.shared_sql import CLEAN, LAYERS, SCORED, as_double, as_year
 
 
 def county_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +40,14 @@ def national_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.national_gap(inputs.clean(spark, data_dir), models.stage_national(inputs.raw(spark, data_dir)))
 
 
+_NATION = f"""nation AS (
+    SELECT {as_year("year")} AS year, measureid, max({as_double("data_value")}) AS national_value
+    FROM raw_estimates
+    WHERE stateabbr = 'US' AND datavaluetypeid = 'AgeAdjPrv' AND {as_double("data_value")} BETWEEN 0 AND 100
+    GROUP BY ALL)"""
+
 NATIONAL_GAP_SQL = f"""
-    WITH {CLEAN},
-    nation AS (
-        SELECT {as_year("year")} AS year, measureid, max({as_double("data_value")}) AS national_value
-        FROM raw_estimates
-        WHERE stateabbr = 'US' AND datavaluetypeid = 'AgeAdjPrv' AND {as_double("data_value")} BETWEEN 0 AND 100
-        GROUP BY ALL)
+    WITH {CLEAN}, {_NATION}
     SELECT locationid, year, measureid, data_value, national_value, data_value - national_value AS gap,
            CASE WHEN national_value IS NULL OR low_limit IS NULL OR high_limit IS NULL OR low_limit > high_limit
                 THEN 'unknown' WHEN low_limit > national_value THEN 'above'
@@ -54,6 +55,23 @@ NATIONAL_GAP_SQL = f"""
     FROM clean LEFT JOIN nation USING (year, measureid)"""
 
 
+def national_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counties' weighted mean against the source's national figure, as a control total of each slice."""
+    national_rows = models.stage_national(inputs.raw(spark, data_dir))
+    return comparisons.national_reconciliation(inputs.clean(spark, data_dir), national_rows)
+
+
+NATIONAL_RECONCILIATION_SQL = f"""
+    WITH {CLEAN}, {_NATION},
+    rolled AS (
+        SELECT year, measureid, count(*) AS n,
+               sum(adults * data_value) FILTER (adults > 0) / sum(adults) FILTER (adults > 0) AS weighted_pct
+        FROM clean GROUP BY ALL)
+    SELECT year, measureid, coalesce(n, 0) AS counties, weighted_pct, national_value,
+           weighted_pct - national_value AS gap
+    FROM rolled FULL JOIN nation USING (year, measureid) WHERE year IS NOT NULL AND measureid IS NOT NULL"""
+
+
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each estimate's change since the year before, and whether the confidence intervals separate."""
     return comparisons.year_over_year(inputs.clean(spark, data_dir))
@@ -91,11 +109,7 @@ def category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATEGORY_SCORES_SQL = f"""
-    WITH {CLEAN},
-    scored AS (
-        SELECT *, if(min(data_value) OVER slice = max(data_value) OVER slice, 0,
-                     (data_value - avg(data_value) OVER slice) / stddev_pop(data_value) OVER slice) AS score
-        FROM clean WINDOW slice AS (PARTITION BY year, measureid))
+    WITH {SCORED}
     SELECT locationid, year, category, count(*) AS measures_used,
            avg(if(category = 'Prevention' AND measureid <> 'ACCESS2', -score, score)) AS burden_score
     FROM scored JOIN measure_catalog USING (measureid) GROUP BY ALL"""
@@ -119,7 +133,9 @@ MEASURE_CORRELATIONS_SQL = f"""
 
 def measure_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density grids for scatter plots of the mart's headline measures against each other."""
-    return comparisons.scatter_grids(models.county_mart(inputs.staged(spark, data_dir), inputs.catalog(spark, data_dir)))
+    return comparisons.scatter_grids(
+        models.county_mart(inputs.staged(spark, data_dir), inputs.catalog(spark, data_dir))
+    )
 
 
 MEASURE_SCATTER_SQL = f"WITH {LAYERS} " + " UNION ALL ".join(
@@ -167,3 +183,37 @@ STATE_DISPARITY_SQL = f"""
            min(data_value) FILTER (reached * 10 >= total * 9) AS p90_pct,
            if(sum(differences) = 0, 0, sum(differences) / (max(total) * sum(adults * data_value))) AS gini
     FROM compared GROUP BY ALL"""
+
+
+def smoothed_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates shrunk towards their state's mean by how uncertain they are, for fairer rankings."""
+    return comparisons.smoothed_estimates(inputs.stored_values(spark, data_dir, "stateabbr", "low_limit", "high_limit"))
+
+
+SMOOTHED_ESTIMATES_SQL = f"""
+    WITH {CLEAN},
+    rated AS (SELECT *, if(low_limit <= high_limit, (high_limit - low_limit) / 3.92, NULL) AS se FROM clean),
+    pooled AS (
+        SELECT *, avg(data_value) OVER state AS state_mean_pct,
+               greatest(var_samp(data_value) OVER state - avg(se * se) OVER state, 0) AS spread
+        FROM rated WINDOW state AS (PARTITION BY stateabbr, year, measureid))
+    SELECT locationid, year, measureid, data_value, se AS standard_error, state_mean_pct,
+           if(se = 0, 1, spread / (spread + se * se)) AS reliability,
+           reliability * data_value + (1 - reliability) * state_mean_pct AS smoothed_pct
+    FROM pooled"""
+
+
+def map_legend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five colour classes of about equally many counties for every year and measure, with their adults."""
+    return comparisons.legend_classes(inputs.clean(spark, data_dir))
+
+
+MAP_LEGEND_SQL = f"""
+    WITH {CLEAN},
+    classed AS (
+        SELECT *, (rank() OVER (PARTITION BY year, measureid ORDER BY data_value) - 1) * 5
+                  // count(*) OVER (PARTITION BY year, measureid) + 1 AS class_no
+        FROM clean)
+    SELECT year, measureid, class_no::INT AS class_no, min(data_value) AS from_pct, max(data_value) AS to_pct,
+           count(*) AS counties, sum(if(adults > 0, adults, 0))::BIGINT AS adults
+    FROM classed GROUP BY ALL"""

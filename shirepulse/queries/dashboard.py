@@ -1,14 +1,12 @@
 """The dashboard's menus, cards, map, chart, table and downloads."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shirepulse.operators import dashboard
 from shirepulse.plans import export
 from shirepulse.queries import inputs
 from shirepulse.queries.inputs import MEASURE, YEAR
 from shirepulse.queries.shared_sql import LAYERS
-from shirepulse.schema import SLICE
 from shirepulse.sources.boundaries import read_feature_collection
 from shirepulse.storage.scratch import new_folder
 
@@ -51,7 +49,9 @@ def dashboard_kpis(
     year: int | None = None,
 ) -> DataFrame:
     """The four summary cards of a menu choice, by default for the newest year."""
-    return dashboard.summary_cards(inputs.staged(spark, data_dir), inputs.catalog(spark, data_dir), category, label, year)
+    return dashboard.summary_cards(
+        inputs.staged(spark, data_dir), inputs.catalog(spark, data_dir), category, label, year
+    )
 
 
 DASHBOARD_KPIS_SQL = f"""
@@ -124,7 +124,7 @@ DASHBOARD_TABLE_SQL = f"""
 def export_slice_csv(spark: SparkSession, data_dir: str, year: int = YEAR, measureid: str = MEASURE) -> DataFrame:
     """Export one county table as CSV, and give the records read back from it."""
     folder = export.export_slice(inputs.staged(spark, data_dir), year, measureid, new_folder(spark, "exports"))
-    return export.read_exports(spark, [folder]).select(*dashboard.TABLE_COLUMNS.values())
+    return export.read_exports(spark, [folder])
 
 
 EXPORT_SLICE_CSV_SQL = f"""
@@ -137,13 +137,8 @@ EXPORT_SLICE_CSV_SQL = f"""
 def export_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the county table of every year and catalog measure, and sum up each export as read back."""
     staged, catalog = inputs.staged(spark, data_dir), inputs.catalog(spark, data_dir)
-    records = export.read_exports(spark, export.export_all_slices(staged, catalog, new_folder(spark, "exports")))
-    return records.groupBy("export_name", *SLICE).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull("prevalence_pct")).alias("empty_values"),
-        F.count_distinct("fips").alias("distinct_fips"),
-        F.sum("prevalence_pct").alias("value_sum"),
-    )
+    folders = export.export_all_slices(staged, catalog, new_folder(spark, "exports"))
+    return export.summarize_exports(spark, folders)
 
 
 EXPORT_ALL_SLICES_SQL = f"""

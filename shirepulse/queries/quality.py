@@ -21,7 +21,7 @@ from shirepulse.queries.shared_sql import (
     as_double,
     as_year,
 )
-from shirepulse.schema import BUSINESS_COLUMNS, CATEGORIES, LOADED_AT, NATURAL_KEY
+from shirepulse.schema import BUSINESS_COLUMNS, CATEGORIES, LOADED_AT, NATURAL_KEY, PERCENTAGES, POPULATIONS
 
 # The times at which freshness is judged unless others are given.
 FRESHNESS_TIMES = (datetime(2025, 4, 2), datetime(2025, 4, 10), datetime(2025, 4, 20))
@@ -104,6 +104,31 @@ def check_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECK_VALUE_RANGE_SQL = f"WITH {LAYERS} SELECT {BUSINESS} FROM staged WHERE data_value NOT BETWEEN 0 AND 100"
 
 
+def check_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows whose columns contradict each other or the catalog, once per broken rule."""
+    broken = quality.contradictions(inputs.staged(spark, data_dir), inputs.catalog(spark, data_dir))
+    return broken.select("rule", *NATURAL_KEY, "category", *PERCENTAGES, *POPULATIONS)
+
+
+CHECK_CONSISTENCY_SQL = f"""
+    WITH {LAYERS},
+    numbers AS (
+        SELECT staged.*, listed.category AS listed_category, nullif(data_value, 'NaN'::DOUBLE) AS v,
+               nullif(low_confidence_limit, 'NaN'::DOUBLE) AS lo, nullif(high_confidence_limit, 'NaN'::DOUBLE) AS hi
+        FROM staged LEFT JOIN measure_catalog listed USING (measureid)),
+    judged AS (
+        SELECT *, unnest([
+            if(lo > hi, 'inverted_interval', NULL),
+            if(lo <= hi AND (v < lo OR v > hi), 'value_outside_interval', NULL),
+            if(v IS NOT NULL AND data_value_footnote_symbol IS NOT NULL, 'value_despite_suppression', NULL),
+            if(totalpop18plus > totalpopulation, 'more_adults_than_residents', NULL),
+            if(category <> listed_category, 'category_not_as_in_catalog', NULL)]) AS rule
+        FROM numbers)
+    SELECT rule, {KEY}, category, data_value, low_confidence_limit, high_confidence_limit,
+           totalpopulation, totalpop18plus
+    FROM judged WHERE rule IS NOT NULL"""
+
+
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split staging into a table that passes all checks and a quarantine, and list the quarantined rows."""
     kept, quarantine = inputs.new_table(spark, "kept"), inputs.new_table(spark, "quarantine")
@@ -156,6 +181,18 @@ COUNTY_NAME_CONFLICTS_SQL = f"""
     FROM used QUALIFY spellings > 1"""
 
 
+def county_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county ids that lost leading zeros, with the id that they should be."""
+    return diagnostics.id_repairs(inputs.staged(spark, data_dir))
+
+
+COUNTY_ID_REPAIRS_SQL = f"""
+    WITH {LAYERS}, ids AS (SELECT locationid, count(*) AS staged_rows FROM staged GROUP BY ALL)
+    SELECT short.locationid, arg_max(whole.locationid, length(whole.locationid)) AS repaired_id, short.staged_rows
+    FROM ids short JOIN ids whole ON ltrim(short.locationid, '0') = ltrim(whole.locationid, '0')
+    WHERE length(short.locationid) < length(whole.locationid) GROUP BY ALL"""
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """State by state, every row lost or gained between the raw table and the long table."""
     return diagnostics.layer_reconciliation(inputs.raw(spark, data_dir))

@@ -97,6 +97,12 @@ CLEAN = f"""{staged_from("raw_estimates")},
                max(high_confidence_limit) FILTER (NOT isnan(high_confidence_limit)) AS high_limit
         FROM top_rows JOIN counties USING (locationid) GROUP BY ALL)"""
 
+SCORED = f"""{CLEAN},
+    scored AS (
+        SELECT *, if(min(data_value) OVER slice = max(data_value) OVER slice, 0,
+                     (data_value - avg(data_value) OVER slice) / stddev_pop(data_value) OVER slice) AS score
+        FROM clean WINDOW slice AS (PARTITION BY year, measureid))"""
+
 LANDING = """manifest_json AS (SELECT *, try_cast(body AS JSON) AS doc FROM snapshot_manifests),
     committed AS (
         SELECT dataset_id, stamp, body, arrived_at,

@@ -42,6 +42,20 @@ SNAPSHOT_AUDIT_SQL = f"""
     FROM folders LEFT JOIN snapshot_manifests USING (dataset_id, stamp) LEFT JOIN verified USING (dataset_id, stamp)"""
 
 
+def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which snapshot folders can be expired while two sound ones stay per dataset, and what that would free."""
+    return snapshots.retention_plan(inputs.archive(spark, data_dir))
+
+
+SNAPSHOT_RETENTION_SQL = f"""
+    WITH audit AS ({SNAPSHOT_AUDIT_SQL})
+    SELECT dataset_id, stamp, status, count(body) AS page_files, coalesce(sum(strlen(body)), 0)::BIGINT AS page_bytes,
+           (SELECT count(*) >= 2 FROM audit newer
+            WHERE newer.dataset_id = audit.dataset_id AND newer.stamp > audit.stamp AND newer.status = 'sound'
+           ) AS expendable
+    FROM audit LEFT JOIN snapshot_pages USING (dataset_id, stamp) GROUP BY dataset_id, stamp, status"""
+
+
 def snapshot_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record keys that appear, disappear or change their JSON type from one extract to the next."""
     return history.schema_drift(inputs.archive(spark, data_dir))

@@ -7,10 +7,13 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split the partitions of hot join keys even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The raw text compresses about fifty-fold, so even a small file is worth several tasks.
+    # The raw text compresses so well that even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # A refresh is dozens of short queries. These three cut the fixed cost of each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -4,6 +4,9 @@ A key's current row is its newest, then the one with the largest value. There is
 as the warehouse has, so they are kept in a stored table rather than in Spark's state store.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,14 +19,22 @@ from shirepulse.storage.table import Table
 from shirepulse.streaming.job import StreamJob
 
 
-def _current_row() -> list[Column]:
+def _one_per_key(rows: DataFrame, key: list[str], *totals: Column) -> DataFrame:
+    """Each key's current row. Results can be merged again, so batch boundaries do not matter."""
     newest = F.max(F.struct("last_loaded_at", "data_value"))
-    return [newest[name].alias(name) for name in ("data_value", "last_loaded_at")]
+    current = [newest[name].alias(name) for name in ("data_value", "last_loaded_at")]
+    return rows.groupBy(key).agg(*current, *totals).select(rows.columns)
 
 
-def _stored_rows_for(table: Table, arrivals: DataFrame, key: list[str]) -> DataFrame:
-    """The stored rows that the arrivals may revise."""
-    return table.read().join(arrivals, key, "left_semi") if table.exists() else arrivals.limit(0)
+@contextmanager
+def _revision(table: Table, batch: DataFrame, key: list[str], *totals: Column) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The table's rows for the keys of a batch: as they are stored, and with the batch taken in."""
+    arrivals = _one_per_key(batch, key, *totals)
+    if not table.exists():
+        yield arrivals.limit(0), arrivals
+        return
+    with cached(arrivals), cached(table.read().join(arrivals, key, "left_semi")) as stored:
+        yield stored, _one_per_key(stored.unionByName(arrivals), key, *totals)
 
 
 class CurrentEstimates(StreamJob):
@@ -46,9 +57,8 @@ class CurrentEstimates(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         totals = [F.min("first_loaded_at").alias("first_loaded_at"), F.sum("rows_seen").alias("rows_seen")]
-        known = _stored_rows_for(self.table, batch, NATURAL_KEY)
-        merged = known.unionByName(batch).groupBy(NATURAL_KEY).agg(*_current_row(), *totals)
-        self.table.upsert(merged.select(batch.columns), NATURAL_KEY, batch_id)
+        with _revision(self.table, batch, NATURAL_KEY, *totals) as (_, current):
+            self.table.upsert(current, NATURAL_KEY, batch_id)
 
 
 class SliceFigures(StreamJob):
@@ -71,11 +81,7 @@ class SliceFigures(StreamJob):
         return self._start(rows, every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        replaced = _stored_rows_for(self._values, batch, ESTIMATE_KEY)
-        with (
-            cached(replaced),
-            cached(replaced.unionByName(batch).groupBy(ESTIMATE_KEY).agg(*_current_row())) as current,
-        ):
+        with _revision(self._values, batch, ESTIMATE_KEY) as (replaced, current), cached(current):
             # The histogram goes first: on a replay it needs the values as they were before this batch.
             self._histogram.replace(self._next_histogram(replaced, current), batch_id)
             self._values.upsert(current, ESTIMATE_KEY, batch_id)

@@ -48,7 +48,9 @@ class SnapshotIngest(StreamJob):
         """The admitted snapshots with their stored rows and counties, and which is each dataset's newest."""
         admitted = self.admitted.read()
         by_folder = self.history.read().groupBy(FOLDER)
-        sizes = by_folder.agg(F.count("*").alias("loaded_rows"), F.count_distinct("locationid").alias("distinct_counties"))
+        sizes = by_folder.agg(
+            F.count("*").alias("loaded_rows"), F.count_distinct("locationid").alias("distinct_counties")
+        )
         newest = admitted.groupBy("dataset_id").agg(F.max("stamp").alias("newest"))
         return (
             admitted.join(newest, "dataset_id")

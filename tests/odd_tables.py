@@ -18,7 +18,17 @@ _ODDITIES = {
     "year": [None, " 2023", "2022 ", "2020"],
     "stateabbr": [None, "US", "us", "US ", "qa", ""],
     "statedesc": [None, "", "Quland "],
-    "locationname": [None, "", " Peña, \"Old\" ", "Pen\N{COMBINING TILDE}a", "two\nlines", "cr\r\nlf\r", "#\\", "\N{FULLWIDTH YEN SIGN}", "😀"],
+    "locationname": [
+        None,
+        "",
+        " Peña, \"Old\" ",
+        "Pen\N{COMBINING TILDE}a",
+        "two\nlines",
+        "cr\r\nlf\r",
+        "#\\",
+        "\N{FULLWIDTH YEN SIGN}",
+        "😀",
+    ],
     "locationid": [None, "", "1000", "😀\n"],
     "category": [None, "", "Other", "prevention"],
     "measureid": [None, "diabetes", "GOUT", ""],
@@ -121,7 +131,11 @@ def _landing_files() -> list[dict]:
     ]
     late = {"arrived_at": datetime(2025, 3, 9, 2, 30)}
     return [
-        *(page("steady", 1, 0, first[:4]), page("steady", 1, 1, first[4:], **late), manifest("steady", 1, 6, [0, 1, 1])),
+        *(
+            page("steady", 1, 0, first[:4]),
+            page("steady", 1, 1, first[4:], **late),
+            manifest("steady", 1, 6, [0, 1, 1]),
+        ),
         *(page("steady", 2, 0, json.dumps(second, indent=2)), manifest("steady", 2, 5, [0])),
         page("steady", 2, 7, "<html>", arrived_at=late["arrived_at"] + timedelta(9)),
         *(page("steady", 3, 0, first), manifest("steady", 3, 6, [0])),
@@ -135,10 +149,16 @@ def _landing_files() -> list[dict]:
         page("damaged", 1, 7, [None, record("8")]),
         manifest("damaged", 1, 3, range(8)),
         *(page("gappy", 1, 0, first), manifest("gappy", 1, 6, [0])),
-        *(page("gappy", 2, 0, first), manifest("gappy", 2, 6, [0, 1, "manifest.json", f"../{stamp(1)}/page_0000.json"])),
+        *(
+            page("gappy", 2, 0, first),
+            manifest("gappy", 2, 6, [0, 1, "manifest.json", f"../{stamp(1)}/page_0000.json"]),
+        ),
         *(manifest("unsure", week, total, [0]) for week, total in enumerate(["1", 1.0, None], 1)),
         manifest("unsure", 4, 1, [None]),
-        *(manifest("_cut: 100%", 1, 1, [1.5]), manifest("_cut: 100%", 2, 0, [], body='{"total_records": 0, "pages": []')),
+        *(
+            manifest("_cut: 100%", 1, 1, [1.5]),
+            manifest("_cut: 100%", 2, 0, [], body='{"total_records": 0, "pages": []'),
+        ),
         *(manifest("_cut: 100%", 3, 0, [], body=""), manifest("_cut: 100%", 4, 0, [], body="[]")),
         *(page("stranger", week, 0, records) for week, records in enumerate([first, second], 1)),
         *(manifest("stranger", 1, 6, [0]), manifest("stranger", 2, 5, [0])),

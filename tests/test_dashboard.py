@@ -67,7 +67,10 @@ def test_bars_stack_rows_with_one_label(spark):
 
 def test_table_is_numbered_across_partitions_in_both_orders(spark):
     rng = random.Random(1)
-    rows = [record(f"{n:03d}", rng.choice(["NaN", None, "1", "2"]), totalpopulation=rng.choice([None, "5", "6"])) for n in range(200)]
+    rows = [
+        record(f"{n:03d}", rng.choice(["NaN", None, "1", "2"]), totalpopulation=rng.choice([None, "5", "6"]))
+        for n in range(200)
+    ]
     with settings(spark, AS_IF_LARGE):
         staged = staged_frame(spark, rows + rows[:1] * 100)
         table = sorted(dashboard.county_table(staged, 2023, "DIABETES", "population", descending=True).collect())
@@ -82,7 +85,10 @@ def test_map_takes_boundaries_from_a_feature_collection(spark, tmp_path):
         "01": {"type": "Polygon", "coordinates": [square(0.5, 0)]},
         "02": {"type": "MultiPolygon", "coordinates": [[square(2, 0)], [square(4, 0)]]},
     }
-    features = [{"id": key, "properties": {"NAME": "Ash", "AREA": 1.5}, "geometry": shapes.get(key)} for key in ["01", "02", "03"]]
+    features = [
+        {"id": key, "properties": {"NAME": "Ash", "AREA": 1.5}, "geometry": shapes.get(key)}
+        for key in ["01", "02", "03"]
+    ]
     path = tmp_path / "map.geojson"
     path.write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
     data_dir = write_tables(tmp_path, raw_estimates=map(record, ["01", "02", "03", "1"], ["1", "2", "4", "10"]))

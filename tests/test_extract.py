@@ -119,7 +119,9 @@ def test_dataset_that_shrinks_meanwhile_is_not_committed(extractor):
 
 
 def test_dump_serves_any_range_in_id_order(spark, tmp_path):
-    records = literal_frame(spark, [(n * 7 % 50 * 3, str(n * 7 % 50)) for n in range(50)], "row_id bigint, payload string")
+    records = literal_frame(
+        spark, [(n * 7 % 50 * 3, str(n * 7 % 50)) for n in range(50)], "row_id bigint, payload string"
+    )
     with settings(spark, AS_IF_LARGE):
         portal = DumpPortal.from_records(records, "id-1", str(tmp_path), records_per_file=4)
     with closing(portal.connect(None, 60)) as connection:

@@ -106,7 +106,9 @@ def test_inferred_load_keeps_every_key_and_replaces_the_table(area, registry, wa
 
     result = load_inferred(area, registry, warehouse)
     assert (result.row_count, loaded_ids(warehouse)) == (2, ["a", "b"])
-    assert result.rows.columns == ["dataset_id", "stamp", ":@zone", "Year_", "geolocation", "locationid", "year", "_loaded_at"]
+    assert result.rows.columns == [
+        "dataset_id", "stamp", ":@zone", "Year_", "geolocation", "locationid", "year", "_loaded_at"
+    ]
     first, second = result.rows.orderBy("locationid").collect()
     assert (json.loads(first.geolocation.toJson()), first.Year_, first.year) == ({"coordinates": [1.5, 2]}, "1", None)
     assert (second.geolocation, second.year, second[":@zone"]) == (None, "2023", "7")

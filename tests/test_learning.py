@@ -66,7 +66,9 @@ def test_peers_are_exact_across_many_cells_with_copies_ties_and_outliers(spark,
     values = rng.normal(20, 2, (count, 3)).round(1)
     values[: count // 3], values[count // 3 : count // 2, 0], values[-2:] = values[0], 30, [[0, 99, 0], [99, 99, 99]]
     points = pd.DataFrame(values, index=[str(n) for n in range(count)])
-    vectors = literal_frame(spark, zip(points.index, values.tolist(), strict=True), "locationid string, vector array<double>")
+    vectors = literal_frame(
+        spark, zip(points.index, values.tolist(), strict=True), "locationid string, vector array<double>"
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "23"}):
         assert_exact_peers(nearest_neighbors(vectors, 3, peers=5, cell_points=16).toPandas(), points, 5)
 
@@ -109,7 +111,9 @@ def test_components_match_a_direct_decomposition(spark, filled_dir):
 def test_two_measures_give_two_components_signed_by_the_first(spark):
     components = principal_components(county_profiles(clean_frame(spark, {"A": [1, 2, 3, 4], "B": [4, 2, 3, 1]})))
     half = 0.5**0.5
-    assert_same_rows(components.loadings, [(1, "A", half, 0.9), (1, "B", -half, 0.9), (2, "A", half, 0.1), (2, "B", half, 0.1)])
+    assert_same_rows(
+        components.loadings, [(1, "A", half, 0.9), (1, "B", -half, 0.9), (2, "A", half, 0.1), (2, "B", half, 0.1)]
+    )
     assert_same_rows(components.scores.select("pc3"), [(0.0,)] * 4)
 
 
@@ -130,7 +134,9 @@ def test_regression_equals_least_squares_on_the_other_folds(spark, sample_dir):
 @pytest.mark.parametrize(("counties", "predicted"), [(11, 0), (12, 6), (13, 13)])
 def test_regression_needs_ten_counties_and_copes_with_useless_predictors(spark, counties, predicted):
     rising = list(range(counties))
-    clean = clean_frame(spark, {"Y": [2 * n + 1 for n in rising], "X": rising, "COPY": rising, "FLAT": [7.7] * counties})
+    clean = clean_frame(
+        spark, {"Y": [2 * n + 1 for n in rising], "X": rising, "COPY": rising, "FLAT": [7.7] * counties}
+    )
     found = regression.predict_across_states(clean, "Y", ["X", "COPY", "FLAT"])
     assert_same_rows(found.select("residual"), [(0.0,)] * predicted + [(None,)] * (counties - predicted))
 
@@ -163,7 +169,12 @@ def test_measure_without_a_visible_value_is_not_predicted(spark, catalog):
     # The code point of "0" is 48 and COGNITION is the mart's second measure, so that cell is hidden.
     found = imputation.impute(clean_frame(spark, {"COGNITION": [5], "DIABETES": [1, 2], "COPD": [3]}), catalog)
     assert_same_rows(
-        found, [("0", "COGNITION", "holdout", 5.0, None), ("1", "COGNITION", "missing", None, None), ("1", "COPD", "missing", None, 3.0)]
+        found,
+        [
+            ("0", "COGNITION", "holdout", 5.0, None),
+            ("1", "COGNITION", "missing", None, None),
+            ("1", "COPD", "missing", None, 3.0),
+        ],
     )
 
 

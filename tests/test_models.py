@@ -30,7 +30,10 @@ def test_numbers_are_converted_leniently(spark, ansi):
         ("3000000000", 3e9, None),
         ("1e-999999999", 0.0, 0),
         ("NaN", math.nan, None),
-        *((text, None, None) for text in ["", "N/A", "12,5", "12.5%", "1,234", "\N{ARABIC-INDIC DIGIT TWO}", "\N{NO-BREAK SPACE}7", None]),
+        *(
+            (text, None, None)
+            for text in ["", "N/A", "12,5", "12.5%", "1,234", "\N{ARABIC-INDIC DIGIT TWO}", "\N{NO-BREAK SPACE}7", None]
+        ),
     ]
     rows = [record(text, text, totalpopulation=text) for text, _, _ in expected]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
@@ -64,7 +67,9 @@ def test_population_comes_from_any_year_and_value_type(spark):
 def test_second_spelling_doubles_rows_and_null_id_vanishes(spark):
     rows = [record("1", "5", locationname="Ash"), record("1", "6", locationname="ASH"), record(None)]
     long = models.long_measures(staged_frame(spark, rows))
-    assert_same_rows(long.select("locationname", "data_value"), [("Ash", 5.0), ("Ash", 6.0), ("ASH", 5.0), ("ASH", 6.0)])
+    assert_same_rows(
+        long.select("locationname", "data_value"), [("Ash", 5.0), ("Ash", 6.0), ("ASH", 5.0), ("ASH", 6.0)]
+    )
 
 
 def test_mart_takes_the_largest_value_and_keeps_counties_with_unknown_measures(spark, catalog):

@@ -54,7 +54,10 @@ def test_published_layers_equal_the_operators(spark, odd_dir, warehouse, catalog
     assert len({entry.database for entry in entries}) == 3
 
     _, folder = files.locate(*warehouse.table(MART).folders())
-    names = [(row["stateabbr"], row["locationname"] is None, row["locationname"] or "") for row in pq.read_table(folder).to_pylist()]
+    names = [
+        (row["stateabbr"], row["locationname"] is None, row["locationname"] or "")
+        for row in pq.read_table(folder).to_pylist()
+    ]
     assert names == sorted(names)
 
 
@@ -118,7 +121,9 @@ def test_estimate_merge_survives_a_stop_and_a_repeat(spark):
     stamped = datetime(2025, 2, 3, 2)
     current, registry = inputs.new_table(spark, "current"), Registry.of(spark, {"X": "x"})
     area = archive(spark, page("x", 1, 0, [record(n, None) for n in "123"]), manifest("x", 1, 3, [0]))
-    merge.store_current_estimates(raw_frame(spark, [record("0"), record("1"), record("2", _loaded_at=stamped)]), current)
+    merge.store_current_estimates(
+        raw_frame(spark, [record("0"), record("1"), record("2", _loaded_at=stamped)]), current
+    )
     before = current.read()
     with stopped_before_writing("_commits"):
         merge.merge_snapshots(area, registry, current)
