@@ -69,9 +69,9 @@ def impute(clean: DataFrame, catalog: Catalog, factors: int = 4, holdout_every:
     column of their own and never replace a published value.
     """
     measures = measures_found(clean)
-    places = F.lit([catalog.ids.index(measureid) + 1 for measureid in measures]).cast("array<int>")
+    mart_positions = F.lit([catalog.ids.index(measureid) + 1 for measureid in measures]).cast("array<int>")
     visible = F.zip_with(
-        "actual", places, lambda value, place: F.when((F.col("salt") + place) % holdout_every != 0, value)
+        "actual", mart_positions, lambda value, n: F.when((F.col("salt") + n) % holdout_every != 0, value)
     )
     counties = checkpoint(
         as_vectors(clean, ["locationid"], measures)

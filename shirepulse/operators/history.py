@@ -40,7 +40,7 @@ def schema_drift(area: LandingArea) -> DataFrame:
     usage = (
         key_usage(pages_of(area, snapshots))
         .withColumn("json_types", F.array_join("json_types", ","))
-        .join(_in_sequence(snapshots), FOLDER)
+        .join(_in_sequence(snapshots), FOLDER, "left")
     )
     by_stamp = Window.partitionBy("dataset_id", "json_key").orderBy("stamp")
     drift = (
@@ -84,7 +84,7 @@ def latest_changes(area: LandingArea) -> DataFrame:
     )
     return (
         snapshot_estimates(area, compared)
-        .join(compared.select(*FOLDER, "old_stamp", "new_stamp"), FOLDER)
+        .join(compared.select(*FOLDER, "old_stamp", "new_stamp"), FOLDER, "left")
         .groupBy(*_DATASET_KEY, "old_stamp", "new_stamp")
         .agg(*side("old"), *side("new"))
         .select(*_DATASET_KEY, change.alias("change_type"), "old_stamp", "new_stamp", "old_value", "new_value")
@@ -103,7 +103,7 @@ def estimate_history(area: LandingArea) -> DataFrame:
         snapshot_estimates(area, snapshots)
         .groupBy(*_DATASET_KEY, "stamp")
         .agg(F.max("data_value").alias("data_value"))
-        .join(_in_sequence(snapshots), FOLDER)
+        .join(_in_sequence(snapshots), FOLDER, "left")
     )
     by_stamp = Window.partitionBy(_DATASET_KEY).orderBy("stamp")
 

@@ -16,6 +16,14 @@ from shirepulse.sources.catalog import Catalog
 
 # True for county rows. National summaries give false, and rows without a state give null.
 COUNTY_ROW = f"stateabbr <> '{NATION}'"
+
+# Only a county row's malformed year is an error. That condition is repeated here because Spark may evaluate the
+# year before the row filter. The filter in turn repeats the year, so that a query cannot miss the error by not
+# reading that column.
+_STRICT_YEAR = f"""coalesce(
+    {CONVERSIONS["year"]("year")},
+    if(year IS NOT NULL AND {COUNTY_ROW}, raise_error(concat('Malformed year in a county row: ', year)), NULL))"""
+_REACHES_STAGING = f"{COUNTY_ROW} AND (year IS NULL OR {_STRICT_YEAR} IS NOT NULL)"
 _REACHES_LONG_TABLE = f"datavaluetypeid = '{AGE_ADJUSTED}' AND locationid IS NOT NULL"
 
 COUNTY_COLUMNS = [*SPELLING, *POPULATIONS]
@@ -38,13 +46,8 @@ def _text_expressions(raw_columns: Sequence[str]) -> list[str]:
 
 
 def _typed_expressions() -> list[str]:
-    """The business columns with numbers converted. Only a county row's malformed year is an error.
-
-    The error repeats the row filter because Spark may evaluate a later condition on the year before it.
-    """
-    typed = {name: convert(name) for name, convert in CONVERSIONS.items()}
-    failure = "raise_error(concat('Malformed year in a county row: ', year))"
-    typed["year"] = f"coalesce({typed['year']}, if(year IS NOT NULL AND {COUNTY_ROW}, {failure}, NULL))"
+    """The business columns with numbers converted."""
+    typed = {name: convert(name) for name, convert in CONVERSIONS.items()} | {"year": _STRICT_YEAR}
     return [f"{typed.get(name, name)} AS {name}" for name in BUSINESS_COLUMNS]
 
 
@@ -57,9 +60,9 @@ def stage(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed county rows: the 21 business columns, followed by the raw columns to ``keep``.
 
     National summaries and rows without a state are dropped. Malformed numbers become null, but a malformed
-    year fails the query that reads it.
+    year fails the query.
     """
-    return business_text(raw, keep).where(COUNTY_ROW).selectExpr(*_typed_expressions(), *keep)
+    return business_text(raw, keep).where(_REACHES_STAGING).selectExpr(*_typed_expressions(), *keep)
 
 
 def stage_national(raw: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def stage_national(raw: DataFrame) -> DataFrame:
 def staging_view(raw_name: str, raw_columns: Sequence[str]) -> str:
     """``stage`` as the text of a view over a raw table."""
     text = f"SELECT {', '.join(_text_expressions(raw_columns))} FROM {raw_name}"
-    return f"SELECT {', '.join(_typed_expressions())} FROM ({text}) WHERE {COUNTY_ROW}"
+    return f"SELECT {', '.join(_typed_expressions())} FROM ({text}) WHERE {_REACHES_STAGING}"
 
 
 def county_dim(staged: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
+from shirepulse.errors import SnapshotError
 from shirepulse.frames import union_all
 from shirepulse.functions.json_text import (
     array_elements,
@@ -86,7 +87,9 @@ def dataset_status(area: LandingArea, registry: Registry, pinned: LandingArea |
     manifests = checkpoint(parse_manifests(area.manifests()))
     chosen = newest(manifests.where("pages IS NOT NULL"))
     if pinned is not None:
-        override = latest_committed(pinned)
+        override = checkpoint(latest_committed(pinned))
+        if override.isEmpty():
+            raise SnapshotError("The given snapshot has no well-formed manifest.")
         chosen = chosen.join(override, "dataset_id", "left_anti").unionByName(override)
     chosen = chosen.select(*FOLDER, "total_records", F.size("pages").cast("bigint").alias("page_count"))
     unfinished = (
@@ -237,23 +240,22 @@ def rejects(area: LandingArea, listed: DataFrame) -> DataFrame:
 def key_usage(pages: DataFrame) -> DataFrame:
     """Per snapshot and top-level ``json_key``, how many records give it a value and the sorted ``json_types``.
 
-    A row with a null key shows that the snapshot has a page that is not an array of objects only.
+    A row with a null key shows that the snapshot has a page that is not an array of objects only. Records come in
+    few shapes, so they are counted by shape before the keys are looked at one by one.
     """
     records = F.coalesce(marked_objects(F.col("body")), F.array(F.lit(None)))
-    keys, backwards = F.map_keys("record"), F.reverse(F.map_entries("record"))
-    # Of a key that an object repeats, the last value counts, as it does in the loads.
-    last_of_each = F.filter(backwards, lambda field, n: F.array_position(backwards.key, field.key) == n + 1)
-    fields = (
-        F.when(F.isnull("record"), F.array(F.lit(None)))
-        .when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_each)
-        .otherwise(F.map_entries("record"))
-    )
-    return (
+    types = F.transform(F.map_values("record"), marked_type)
+    shapes = (
         pages.select(*FOLDER, F.explode(records).alias("record"))
-        .select(*FOLDER, F.inline(fields))
-        .where("value IS NOT NULL OR key IS NULL")
-        .groupBy(*FOLDER, "key", marked_type(F.col("value")).alias("json_type"))
+        .groupBy(*FOLDER, F.map_keys("record").alias("keys"), types.alias("types"))
         .count()
+    )
+    # Of a key that an object repeats, the last value counts, as it does in the loads.
+    comes_again = F.array_contains(F.slice("keys", F.col("position") + 2, F.size("keys")), F.col("key"))
+    return (
+        shapes.select("*", F.posexplode(F.coalesce("keys", F.array(F.lit(None)))).alias("position", "key"))
+        .withColumn("json_type", F.get("types", "position"))
+        .where(F.isnull("key") | (F.isnotnull("json_type") & ~comes_again))
         .groupBy(*FOLDER, unmarked(F.col("key")).alias("json_key"))
         .agg(
             F.sum("count").alias("records_with_key"),

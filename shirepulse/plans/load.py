@@ -75,14 +75,18 @@ def _discover_record(usage: DataFrame) -> StructType:
 
 
 def _column_names(keys: Sequence[str]) -> list[str]:
-    """Column names ignore case and JSON keys do not, so a key that would clash gets underscores appended."""
-    taken, names = {"", *FOLDER, *BUSINESS_COLUMNS, LOADED_AT}, []
-    for name in keys:
+    """Column names ignore case and JSON keys do not, so a key that would clash gets underscores appended.
+
+    Lower-case keys choose first, and no other key may stand in for a business column.
+    """
+    taken, names = {"", *FOLDER, *BUSINESS_COLUMNS, LOADED_AT}, {}
+    for key in sorted(keys, key=lambda key: key != key.lower()):
+        name = key
         while name not in BUSINESS_COLUMNS and name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        names.append(name)
-    return names
+        names[key] = name
+    return [names[key] for key in keys]
 
 
 def load_inferred(

@@ -1,4 +1,4 @@
-"""Common table expressions, in DuckDB's SQL, that the reference queries share.
+"""Common table expressions, in DuckDB's SQL, that the queries' SQL equivalents share.
 
 They follow the definitions as directly as possible, with no regard for speed, so that they share no shortcut
 with the Spark code. Each constant includes the expressions that it depends on.

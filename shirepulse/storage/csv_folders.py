@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -27,6 +28,11 @@ def _part_name(number: int) -> str:
     return f"part-{number:06d}.csv"
 
 
+def _written_order(path: str) -> tuple[int, ...]:
+    """The task number and the file counter in the name that Spark gave a file."""
+    return tuple(map(int, re.search(r"/part-(\d+)-[^/]*c(\d+)\.csv$", path).groups()))
+
+
 def _header(columns: Sequence[str]) -> bytes:
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerow(columns)
@@ -51,7 +57,7 @@ def write_csv_folders(rows: DataFrame, name_column: str, target: str, always: It
         for partition in files.folder_names(drafts):
             folder = files.join(drafts, partition)
             written = [files.join(folder, name) for name in files.file_names(folder) if name.endswith(".csv")]
-            parts[unquote(partition.removeprefix(f"{name_column}="))] = sorted(written, key=len)
+            parts[unquote(partition.removeprefix(f"{name_column}="))] = sorted(written, key=_written_order)
         no_rows = files.join(drafts, "header.csv")
         files.write(no_rows, header)
 

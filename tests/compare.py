@@ -1,4 +1,4 @@
-"""Compare Spark results with reference SQL, ignoring row order and rounding noise."""
+"""Compare Spark results with equivalent SQL, ignoring row order and rounding noise."""
 
 import math
 from collections.abc import Iterable, Sequence

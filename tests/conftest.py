@@ -19,7 +19,8 @@ from tests.rows import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        # A task gets a second attempt, as it would after losing its executor.
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

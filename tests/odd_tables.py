@@ -126,7 +126,7 @@ def _landing_files() -> list[dict]:
         record("1", "12.50", year=2023, totalpopulation=77, release_note='[draft] "é"', **{'say "a" b': True}),
         record("2", "NaN", geolocation={"type": "Point", "coordinates": [-100.1234567, 40]}),
         record("3", "1", geolocation={"coordinates": ["7", 8.5]}, statedesc=None, tags=[1, "a"]),
-        record("00000", "55.5", geolocation="unknown", Year="1999", stamp="mine", **{"": 1, "a.b": 2}),
+        record("00000", "55.5", geolocation="unknown", Year="1999", GeoLocation=0, stamp="mine", **{"": 1, "a.b": 2}),
         record("5", stateabbr="US", year="n/a"),
     ]
     late = {"arrived_at": datetime(2025, 3, 9, 2, 30)}

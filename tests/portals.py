@@ -1,5 +1,6 @@
 """A portal that serves a list, and can fail or change on request."""
 
+import math
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ class ListPortal:
     records: Sequence[str]
     later_records: Sequence[str] | None = None
     failing_offset: int | None = None
+    failing_attempts: float = math.inf
     log: str | None = None
 
     def connect(self, token: str | None, timeout: float) -> Self:
@@ -24,7 +26,7 @@ class ListPortal:
         return self
 
     def get(self, dataset_id: str, limit: int, offset: int) -> str:
-        if offset == self.failing_offset:
+        if offset == self.failing_offset and TaskContext.get().attemptNumber() < self.failing_attempts:
             raise TimeoutError("request failed")
         records = self.later_records if self.later_records and TaskContext.get() else self.records
         return f"[{', '.join(records[offset : offset + limit])}]"

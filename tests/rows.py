@@ -1,4 +1,4 @@
-"""Builders for small inputs. All places and figures are made up for the tests."""
+"""Builders for small inputs. All counties and figures are made up for the tests."""
 
 import json
 from collections.abc import Iterable, Iterator, Sequence

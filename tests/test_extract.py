@@ -87,12 +87,18 @@ def test_failed_request_releases_the_source_and_a_rerun_completes(extractor, tmp
     with pytest.raises(PySparkException, match="request failed"):
         extractor.run(ListPortal(numbered(10), failing_offset=6, log=str(log)), connections=1)
     assert not (extractor.folder / "manifest.json").exists()
-    assert log.read_text().split() == ["open", "close"] * 2
+    # One connection looks for the end, and one belongs to each of the task's two attempts.
+    assert log.read_text().split() == ["open", "close"] * 3
 
     extractor.run(ListPortal(numbered(10)))
     assert sum(extractor.pages(), []) == [{"n": n} for n in range(10)]
 
 
+def test_task_that_is_run_again_doubles_nothing(extractor):
+    snapshot = extractor.run(ListPortal(numbered(10), failing_offset=6, failing_attempts=1), connections=1)
+    assert (snapshot.total_records, sum(extractor.pages(), [])) == (10, [{"n": n} for n in range(10)])
+
+
 def test_committed_snapshots_are_left_untouched(extractor):
     extractor.run(ListPortal(numbered(4)))
     assert extractor.run(ListPortal(numbered(9))).total_records == 4

@@ -78,6 +78,8 @@ def test_given_manifest_overrides_the_latest(spark, area, registry):
     assert_same_rows(choice(), [("good", stamp(2), 1), ("torn", stamp(1), 0)])
     pinned = FolderArea.of_manifest(spark, old_manifest(area))
     assert_same_rows(choice(pinned), [("good", stamp(1), 1), ("torn", stamp(1), 0)])
+    with pytest.raises(SnapshotError, match="no well-formed manifest"):
+        choice(area.narrow("good", stamp(3)))
 
 
 def test_publishing_reports_refusals_and_can_be_repeated(area, registry, tmp_path):

@@ -10,7 +10,7 @@ from shirepulse.schema import BUSINESS_COLUMNS
 from shirepulse.sources.catalog import Catalog
 from shirepulse.sources.tables import read_table
 from tests.compare import assert_same_rows
-from tests.rows import raw_frame, record, settings, staged_frame
+from tests.rows import raw_frame, record, settings, staged_frame, write_tables
 
 
 def test_staging_drops_exactly_national_and_stateless_rows(spark):
@@ -47,6 +47,12 @@ def test_malformed_year_of_a_county_row_fails(spark, year, ansi):
         staged_frame(spark, [record(year=year)]).collect()
 
 
+def test_malformed_year_fails_even_if_the_column_is_not_read(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_estimates=[record(), record(year="soon")])
+    with pytest.raises(PySparkException, match="Malformed year"):
+        models.stage(read_table(spark, data_dir, "raw_estimates")).count()
+
+
 def test_malformed_year_of_a_dropped_row_never_fails(spark):
     rows = [record(year="n/a", stateabbr=None), record(year="all", stateabbr="US"), record(year=" 2023")]
     assert staged_frame(spark, rows).where("year = 2023").count() == 1
