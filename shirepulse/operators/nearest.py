@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shirepulse.frames import union_all
+from shirepulse.frames import spread, union_all
 from shirepulse.operators.estimates import as_vectors
 from shirepulse.storage.scratch import materialize
 
@@ -31,7 +31,7 @@ _SLACK = 1 + 1e-9
 
 
 def _norm(parts: Sequence[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in parts))
+    return F.sqrt(sum(F.pow(part, 2) for part in parts))
 
 
 def _describe_cells(points: DataFrame, dimensions: int) -> DataFrame:
@@ -83,22 +83,22 @@ def _divide(points: DataFrame, dimensions: int, cell_points: int) -> tuple[DataF
         pending = placed.where("moved").drop("moved")
 
 
-def _closest(queries: pd.DataFrame, residents: pd.DataFrame, count: int) -> Iterator[pd.DataFrame]:
-    positions, count = np.stack(residents["vector"]), min(count, len(residents))
-    for start in range(0, len(queries), _QUERIES_PER_BLOCK):
-        block = queries.iloc[start : start + _QUERIES_PER_BLOCK]
-        axes = zip(np.stack(block["vector"]).T, positions.T, strict=True)
-        squared = sum(np.subtract.outer(here, there) ** 2 for here, there in axes)
-        chosen = np.argpartition(squared, count - 1, axis=1)[:, :count]
-        distance = np.sqrt(np.take_along_axis(squared, chosen, axis=1))
-        within = distance <= block[["radius"]].to_numpy()
-        yield pd.DataFrame(
-            {
-                "locationid": block["locationid"].to_numpy()[within.nonzero()[0]],
-                "peer_id": residents["locationid"].to_numpy()[chosen[within]],
-                "distance": distance[within],
-            }
-        )
+def _closest(queries: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
+    here, there, radius = np.stack(queries["vector"]), np.stack(residents["vector"]), queries["radius"].to_numpy()
+    count, centre = min(count, len(there)), there.mean(axis=0)
+    # Seen from a query q, points p are ordered by |p|^2 - 2 q.p as by distance, and that is one matrix product.
+    lengths, factors = np.square(there - centre).sum(axis=1), -2 * (there - centre).T
+    blocks = np.split(here - centre, range(_QUERIES_PER_BLOCK, len(here), _QUERIES_PER_BLOCK))
+    chosen = np.vstack([np.argpartition(block @ factors + lengths, count - 1)[:, :count] for block in blocks])
+    distance = np.linalg.norm(there[chosen] - here[:, None], axis=2)
+    within = distance <= radius[:, None]
+    return pd.DataFrame(
+        {
+            "locationid": queries["locationid"].to_numpy()[within.nonzero()[0]],
+            "peer_id": residents["locationid"].to_numpy()[chosen[within]],
+            "distance": distance[within],
+        }
+    )
 
 
 def _search_cells(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
@@ -111,13 +111,13 @@ def _search_cells(queries: DataFrame, points: DataFrame, count: int) -> DataFram
                 if cell != current:
                     current, residents = cell, []
                 if asks:
-                    yield from _closest(rows, pd.concat(residents), count)
+                    yield _closest(rows, pd.concat(residents), count)
                 else:
                     residents.append(rows)
 
     columns = ["cell", "locationid", "vector", "radius"]
     rows = points.select(*columns, F.lit(False).alias("asks")).union(queries.select(*columns, F.lit(True)))
-    by_cell = rows.repartition("cell").sortWithinPartitions("cell", "asks", "locationid")
+    by_cell = spread(rows, ["cell"]).sortWithinPartitions("cell", "asks", "locationid")
     return by_cell.mapInPandas(search, "locationid string, peer_id string, distance double")
 
 
@@ -149,7 +149,8 @@ def nearest_neighbors(
     for cells in levels:
         children = cells.selectExpr("left(cell, length(cell) - 1) AS cell", "cell AS child", "low", "high")
         visits = (
-            visits.join(children, "cell", "left")
+            spread(visits, ["locationid", "cell"])
+            .join(children, "cell", "left")
             .where(F.isnull("child") | (gap <= F.col("radius")))
             .withColumn("cell", F.coalesce("child", "cell"))
             .drop("child", "low", "high")
