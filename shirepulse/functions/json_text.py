@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_TEXTS = ArrayType(StringType())
+
+# A field value that Spark may respell: a number with a fraction or an exponent, or minus zero.
 _DECIMAL_VALUE = r":\s*+(?:-?\d++[.eE]|-0)"
+
+# Everything up to the next number that is not inside a string, and that number.
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
-_TEXTS = ArrayType(StringType())
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

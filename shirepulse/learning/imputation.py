@@ -71,11 +71,11 @@ def impute(clean: DataFrame, catalog: Catalog, factors: int = 4, holdout_every:
     measures = measures_found(clean)
     mart_positions = F.lit([catalog.ids.index(measureid) + 1 for measureid in measures]).cast("array<int>")
     visible = F.zip_with(
-        "actual", mart_positions, lambda value, n: F.when((F.col("salt") + n) % holdout_every != 0, value)
+        "actual", mart_positions, lambda value, n: F.when((F.col("id_sum") + n) % holdout_every != 0, value)
     )
     counties = checkpoint(
         as_vectors(clean, ["locationid"], measures)
-        .select("locationid", F.col("vector").alias("actual"), _code_point_sum("locationid").alias("salt"))
+        .select("locationid", F.col("vector").alias("actual"), _code_point_sum("locationid").alias("id_sum"))
         .select("locationid", "actual", visible.alias("vector"))
     )
     model = FactorModel.fit(*mean_and_covariance(counties, len(measures)), factors)

@@ -16,6 +16,7 @@ from shirepulse.frames import spread, union_all
 from shirepulse.storage.scratch import materialize
 
 TASK_EDGES = 1_000_000
+_MAX_RINGS_PER_REWRITE = 32
 
 
 def _largest_graph(edges: DataFrame, keys: Sequence[str]) -> int:
@@ -93,26 +94,40 @@ def _fill_in_memory(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({**graph, "node": nodes, "value": value, "ring": ring, "used": used})[ring > 0]
 
 
+def _ring(links: DataFrame, keys: Sequence[str], ring_no: int) -> DataFrame:
+    """The holes to which the links offer values."""
+    figures = [F.avg("value").alias("value"), F.lit(ring_no).alias("ring"), F.count("*").alias("used")]
+    return links.where("value IS NOT NULL").groupBy(*keys, "node").agg(*figures)
+
+
+def _after(links: DataFrame, keys: Sequence[str], filled: DataFrame, last_ring: DataFrame) -> DataFrame:
+    """The links of the holes that are not ``filled``, with the values that the last ring offers them."""
+    offers = last_ring.select(*keys, F.col("node").alias("neighbor"), "value")
+    return links.drop("value").join(offers, [*keys, "neighbor"], "left").join(filled, [*keys, "node"], "left_anti")
+
+
 def fill_by_rings(links: DataFrame, keys: Sequence[str], task_edges: int = TASK_EDGES) -> DataFrame:
     """Fill holes from the outside in, each with the mean of the neighbours that had a value before it.
 
     ``links`` has a row for every hole (``node``) and ``neighbor``, with the neighbour's ``value`` unless that
     is a hole too. Gives every hole that is reached: its ``value``, its ``ring`` from 1 and the values ``used``.
-    """
-    links, rings = materialize(links.select(*keys, "node", "neighbor", "value")), []
-
-    def next_ring(pending: DataFrame) -> DataFrame:
-        figures = [F.avg("value").alias("value"), F.lit(len(rings) + 1).alias("ring"), F.count("*").alias("used")]
-        return pending.where("value IS NOT NULL").groupBy(*keys, "node").agg(*figures)
 
+    Most holes are shallow and a few very deep. So the remaining links are rewritten after the first ring, and
+    then after ever more rings; in between, only the rings themselves are written.
+    """
+    links = materialize(links.select(*keys, "node", "neighbor", "value"))
+    filled, depth = [], 0
     while _largest_graph(links, keys) > task_edges:
-        ring = materialize(next_ring(links))
-        rings.append(ring)
-        if ring.isEmpty():
-            return union_all(rings)
-        offers = ring.select(*keys, F.col("node").alias("neighbor"), "value")
-        pending = links.drop("value").join(ring, [*keys, "node"], "left_anti")
-        links = materialize(pending.join(offers, [*keys, "neighbor"], "left"))
-
-    inner = spread(links, keys).groupBy(*keys).applyInPandas(_fill_in_memory, next_ring(links).schema)
-    return union_all([*rings, inner.withColumn("ring", F.col("ring") + len(rings))])
+        rings, offered = [], links
+        for _ in range(min(depth + 1, _MAX_RINGS_PER_REWRITE)):
+            depth += 1
+            rings.append(materialize(_ring(offered, keys, depth)))
+            if rings[-1].isEmpty():
+                return union_all(filled + rings)
+            # A ring borders only on itself and on the rings just before and after it.
+            offered = _after(links, keys, union_all(rings[-2:]), rings[-1])
+        filled.append(materialize(union_all(rings)))
+        links = materialize(_after(links, keys, filled[-1], rings[-1]))
+
+    inner = spread(links, keys).groupBy(*keys).applyInPandas(_fill_in_memory, _ring(links, keys, 0).schema)
+    return union_all([*filled, inner.withColumn("ring", F.col("ring") + depth)])

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shirepulse.frames import without_nulls
+from shirepulse.operators.audit import newest_sound, sound_snapshots
 from shirepulse.operators.models import stage
-from shirepulse.operators.snapshots import committed, key_usage, newest_sound, page_records, pages_of, sound_snapshots
+from shirepulse.operators.pages import key_usage, page_records
+from shirepulse.operators.snapshots import committed, pages_of
 from shirepulse.schema import FOLDER, NATURAL_KEY, RAW_RECORD
 from shirepulse.sources.landing import LandingArea
 

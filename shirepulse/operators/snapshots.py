@@ -1,8 +1,4 @@
-"""What a landing area holds: manifests, the choice among snapshots, audits, records and rejects.
-
-A snapshot is *committed* once it has a well-formed manifest. It is *sound* if, besides, every listed page
-exists and holds objects only, and these add up to the manifest's total.
-"""
+"""Manifests, and the choice among a dataset's snapshots. One with a well-formed manifest is *committed*."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,35 +6,23 @@ from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from shirepulse.errors import SnapshotError
 from shirepulse.frames import union_all
-from shirepulse.functions.json_text import (
-    array_elements,
-    array_objects,
-    count_objects,
-    let,
-    marked_objects,
-    marked_type,
-    parse_whole,
-    unmarked,
-)
-from shirepulse.schema import FOLDER, PAGE, RAW_RECORD
+from shirepulse.functions.json_text import let, parse_whole
+from shirepulse.schema import FOLDER
 from shirepulse.sources.landing import LandingArea, stage_path
 from shirepulse.sources.registry import Registry
 from shirepulse.storage.scratch import checkpoint, materialize
 
 _MANIFEST_FIELDS = StructType().add("total_records", VariantType()).add("pages", ArrayType(VariantType()))
 
-# How many damaged extracts in a row a search for the newest sound ones expects at first.
-_SPARE_SNAPSHOTS = 2
-
 
 def manifest_content(body: Column) -> Column:
     """``(total_records, pages)`` if the text is a JSON object with that integer and that array of strings."""
 
     def typed(fields: Column) -> Column:
         total, pages = fields.total_records, fields.pages
-        named = F.forall(pages, lambda page: F.schema_of_variant(page).eqNullSafe("STRING"))
+        all_names = F.forall(pages, lambda page: F.schema_of_variant(page).eqNullSafe("STRING"))
         content = F.struct(total.cast("bigint").alias("total_records"), pages.cast("array<string>").alias("pages"))
-        return F.when((F.schema_of_variant(total) == "BIGINT") & named, content)
+        return F.when((F.schema_of_variant(total) == "BIGINT") & all_names, content)
 
     return let(parse_whole(body, _MANIFEST_FIELDS), typed)
 
@@ -49,13 +33,14 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
     return manifests.select(*others, F.inline(F.array(manifest_content(F.col("body")))))
 
 
-def _age() -> Column:
+def snapshot_age() -> Column:
+    """Numbers each dataset's snapshots from 1, greatest stamp first."""
     return F.row_number().over(Window.partitionBy("dataset_id").orderBy(F.desc("stamp")))
 
 
 def newest(snapshots: DataFrame, count: int = 1) -> DataFrame:
     """Each dataset's ``count`` snapshots with the greatest stamps."""
-    return snapshots.withColumn("age", _age()).where(F.col("age") <= count).drop("age")
+    return snapshots.withColumn("age", snapshot_age()).where(F.col("age") <= count).drop("age")
 
 
 def committed(area: LandingArea) -> DataFrame:
@@ -116,149 +101,3 @@ def dataset_status(area: LandingArea, registry: Registry, pinned: LandingArea |
             F.zeroifnull("newer_unfinished").alias("newer_unfinished"),
         )
     )
-
-
-def count_records(pages: DataFrame) -> DataFrame:
-    """Replace ``body`` by the number of ``records``, which is null unless it is an array of objects only."""
-    return pages.withColumn("records", count_objects(F.col("body"))).drop("body")
-
-
-def audit(manifests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Verify every folder, given its parsed manifest and its counted pages, if it has them."""
-    listed = manifests.select(
-        *FOLDER,
-        F.isnotnull("pages").alias("well_formed"),
-        "total_records",
-        F.explode_outer(F.array_distinct("pages")).alias("file_name"),
-    )
-    entries = listed.join(pages.select(*PAGE, "records", F.lit(True).alias("exists")), PAGE, "full")
-    is_listed = F.col("well_formed") & F.isnotnull("file_name")
-    figures = {
-        "listed_pages": F.count_if(is_listed),
-        "missing_pages": F.count_if(is_listed & F.isnull("exists")),
-        "bad_pages": F.count_if(is_listed & F.col("exists") & F.isnull("records")),
-        "unlisted_pages": F.count_if(F.isnull("well_formed")),
-        "total_records": F.max("total_records"),
-        "found_records": F.zeroifnull(F.sum(F.when(is_listed, F.col("records")))),
-    }
-    well_formed = F.bool_or("well_formed")
-    status = (
-        F.when(well_formed.isNull(), "no_manifest")
-        .when(~well_formed, "bad_manifest")
-        .when(figures["missing_pages"] > 0, "missing_page")
-        .when(figures["bad_pages"] > 0, "bad_page")
-        .when(figures["found_records"] != figures["total_records"], "wrong_total")
-        .otherwise("sound")
-    )
-    return entries.groupBy(FOLDER).agg(
-        status.alias("status"), *(F.when(well_formed, figure).alias(name) for name, figure in figures.items())
-    )
-
-
-def audit_area(area: LandingArea) -> DataFrame:
-    """Verify every folder of a landing area against its manifest."""
-    return audit(parse_manifests(area.manifests()), count_records(area.pages()))
-
-
-def sound_among(manifests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Those parsed manifests whose snapshot is sound, given the counted pages."""
-    return manifests.join(audit(manifests, pages).where("status = 'sound'"), FOLDER, "left_semi")
-
-
-def sound_snapshots(area: LandingArea) -> DataFrame:
-    """The sound snapshots with their manifests. The audit reads every page, so its verdict is kept."""
-    return checkpoint(sound_among(parse_manifests(area.manifests()), count_records(area.pages())))
-
-
-def newest_sound(area: LandingArea, candidates: DataFrame, count: int = 1) -> DataFrame:
-    """Each dataset's ``count`` newest sound snapshots among the committed ``candidates``.
-
-    The few newest are audited first. A dataset's long history is read only if too few of those are sound.
-    """
-
-    def audited(snapshots: DataFrame) -> DataFrame:
-        return checkpoint(sound_among(snapshots, count_records(pages_of(area, snapshots))).drop("age"))
-
-    candidates, is_recent = checkpoint(candidates.withColumn("age", _age())), F.col("age") <= count + _SPARE_SNAPSHOTS
-    sound = audited(candidates.where(is_recent))
-    satisfied = sound.groupBy("dataset_id").count().where(F.col("count") >= count)
-    older = candidates.where(~is_recent).join(satisfied, "dataset_id", "left_anti")
-    return newest(sound if older.isEmpty() else sound.unionByName(audited(older)), count)
-
-
-def retention_plan(area: LandingArea, keep_sound: int = 2) -> DataFrame:
-    """Every folder with its audit status, the size of its pages and whether it is ``expendable``.
-
-    It is once its dataset has ``keep_sound`` newer sound snapshots. So the snapshot that a load would take
-    is always kept, and so is an extract that may still be running. This only reports; it deletes nothing.
-    """
-    pages = checkpoint(count_records(area.pages().withColumn("bytes", F.octet_length("body"))))
-    sizes = pages.groupBy(FOLDER).agg(F.count("*").alias("page_files"), F.sum("bytes").alias("page_bytes"))
-    newer = Window.partitionBy("dataset_id").orderBy(F.desc("stamp")).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        audit(parse_manifests(area.manifests()), pages)
-        .select(*FOLDER, "status")
-        .join(sizes, FOLDER, "left")
-        .fillna(0)
-        .withColumn("expendable", F.count_if(F.col("status") == "sound").over(newer) >= keep_sound)
-    )
-
-
-def page_records(pages: DataFrame, record: StructType = RAW_RECORD) -> DataFrame:
-    """Replace ``body`` by one row per object in it, skipping malformed pages and other elements.
-
-    Fields are taken from keys of exactly their name. A text field gets other JSON values as their text.
-    """
-    others = [name for name in pages.columns if name != "body"]
-    return pages.select(*others, F.inline(array_objects(F.col("body"), record)))
-
-
-def rejects(area: LandingArea, listed: DataFrame) -> DataFrame:
-    """All that ``page_records`` skips of the ``listed`` pages: missing pages, bad pages and odd elements."""
-
-    def reject(position: Column | int, reason: str, text: Column) -> Column:
-        return F.struct(
-            F.lit(position).cast("bigint").alias("element_pos"),
-            F.lit(reason).alias("reason"),
-            text.alias("raw_text"),
-        )
-
-    def unless_object(element: Column, position: Column) -> Column:
-        return F.when(~element.is_object, reject(position, "not_object", element.text))
-
-    body = F.col("body")
-    faults = F.coalesce(
-        F.array_compact(F.transform(array_elements(body), unless_object)),
-        F.array(reject(-1, "bad_page", F.make_valid_utf8(body))),
-    )
-    damaged = area.pages(listed).select(*PAGE, F.inline(F.when(count_objects(body).isNull(), faults)))
-    absent = F.array(reject(-1, "missing_page", F.lit(None).cast("string")))
-    missing = listed.join(area.page_files(), PAGE, "left_anti").select(*PAGE, F.inline(absent))
-    return damaged.unionByName(missing)
-
-
-def key_usage(pages: DataFrame) -> DataFrame:
-    """Per snapshot and top-level ``json_key``, how many records give it a value and the sorted ``json_types``.
-
-    A row with a null key shows that the snapshot has a page that is not an array of objects only. Records come in
-    few shapes, so they are counted by shape before the keys are looked at one by one.
-    """
-    records = F.coalesce(marked_objects(F.col("body")), F.array(F.lit(None)))
-    types = F.transform(F.map_values("record"), marked_type)
-    shapes = (
-        pages.select(*FOLDER, F.explode(records).alias("record"))
-        .groupBy(*FOLDER, F.map_keys("record").alias("keys"), types.alias("types"))
-        .count()
-    )
-    # Of a key that an object repeats, the last value counts, as it does in the loads.
-    comes_again = F.array_contains(F.slice("keys", F.col("position") + 2, F.size("keys")), F.col("key"))
-    return (
-        shapes.select("*", F.posexplode(F.coalesce("keys", F.array(F.lit(None)))).alias("position", "key"))
-        .withColumn("json_type", F.get("types", "position"))
-        .where(F.isnull("key") | (F.isnotnull("json_type") & ~comes_again))
-        .groupBy(*FOLDER, unmarked(F.col("key")).alias("json_key"))
-        .agg(
-            F.sum("count").alias("records_with_key"),
-            F.sort_array(F.collect_set("json_type")).alias("json_types"),
-        )
-    )

@@ -11,7 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from shirepulse.errors import SnapshotError
 from shirepulse.functions.times import utc_literal
-from shirepulse.operators.snapshots import key_usage, listed_pages, page_records, rejects
+from shirepulse.operators.pages import key_usage, page_records, rejects
+from shirepulse.operators.snapshots import listed_pages
 from shirepulse.plans.selection import select_snapshots
 from shirepulse.schema import BUSINESS_COLUMNS, FOLDER, LOADED_AT, PAGE
 from shirepulse.sources.landing import LandingArea

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shirepulse.frames import join_nulls_alike, without_nulls
 from shirepulse.functions.times import stamp_time
 from shirepulse.operators import models
+from shirepulse.operators.audit import newest_sound
 from shirepulse.operators.history import snapshot_estimates
-from shirepulse.operators.snapshots import committed, newest_sound
+from shirepulse.operators.snapshots import committed
 from shirepulse.plans.build import publish_mart
 from shirepulse.schema import LOADED_AT, NATURAL_KEY, POPULATIONS
 from shirepulse.sources.catalog import Catalog

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shirepulse.operators import history, snapshots
+from shirepulse.operators import audit, history, snapshots
 from shirepulse.plans import merge
 from shirepulse.queries import inputs
 from shirepulse.queries.shared_sql import KEY, LANDING, LAYERS, SNAPSHOT_VALUES, WHOLE_KEY
@@ -29,7 +29,7 @@ SNAPSHOT_LATEST_SQL = f"""
 
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot folder verified against its manifest."""
-    return snapshots.audit_area(inputs.archive(spark, data_dir))
+    return audit.audit_area(inputs.archive(spark, data_dir))
 
 
 SNAPSHOT_AUDIT_SQL = f"""
@@ -44,7 +44,7 @@ SNAPSHOT_AUDIT_SQL = f"""
 
 def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which snapshot folders can be expired while two sound ones stay per dataset, and what that would free."""
-    return snapshots.retention_plan(inputs.archive(spark, data_dir))
+    return audit.retention_plan(inputs.archive(spark, data_dir))
 
 
 SNAPSHOT_RETENTION_SQL = f"""

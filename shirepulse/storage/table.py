@@ -38,7 +38,7 @@ class Table:
     """The table stored under ``root``.
 
     Streaming writers pass their ``batch_id``. It is committed with the rows, and a batch that the table
-    already holds is skipped, so a replay after a stop counts nothing twice.
+    already holds is skipped, so a replay after a stop counts nothing twice. A write without one keeps the last.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -94,7 +94,7 @@ class Table:
         state = self._state()
         self._commit(rows, state, list(key), batch_id)
         if state and len(state.versions) >= MAX_PENDING_UPSERTS:
-            self._commit(self.read(), None, None, batch_id)
+            self.replace(self.read())
 
     def _commit(
         self, rows: DataFrame, on_top_of: _State | None, key: list[str] | None, batch_id: int | None
@@ -103,6 +103,8 @@ class Table:
             if len(on_top_of.versions) > 1 and on_top_of.key != key:
                 raise ShirepulseError(f"{self.root} takes either appends or upserts on one key, not both.")
             rows = rows.select([F.col(field.name).cast(field.dataType) for field in on_top_of.schema])
+        if batch_id is None and (state := self._state()):
+            batch_id = state.batch_id
         last = max((int(name[1:]) for name in self._version_folders()), default=0)
         version = f"v{last + 1:08d}"
         rows.write.parquet(files.join(self.root, version))

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shirepulse.frames import union_all
-from shirepulse.operators.snapshots import count_records, listed_pages, page_records, parse_manifests, sound_among
+from shirepulse.operators.audit import sound_among
+from shirepulse.operators.pages import count_records, page_records
+from shirepulse.operators.snapshots import listed_pages, parse_manifests
 from shirepulse.schema import BUSINESS_COLUMNS, FOLDER, PAGE
 from shirepulse.sources.registry import Registry
 from shirepulse.storage.scratch import materialize, scratch_scope
 from shirepulse.streaming.job import StreamJob
 
+PRUNE_AFTER_BATCHES = 32
+
 
 class SnapshotIngest(StreamJob):
     """Keeps ``history``, the records of all admitted snapshots, and ``admitted``, the list of those.
@@ -43,6 +47,8 @@ class SnapshotIngest(StreamJob):
             self._waiting.append(held_back, batch_id)
             # This comes last, so that a replay finds the same snapshots ready.
             self.admitted.append(self._with_ready_time(ready, due), batch_id)
+        if len(self._ledger.folders()) >= PRUNE_AFTER_BATCHES:
+            self._forget_admitted()
 
     def loaded_snapshots(self) -> DataFrame:
         """The admitted snapshots with their stored rows and counties, and which is each dataset's newest."""
@@ -59,6 +65,12 @@ class SnapshotIngest(StreamJob):
             .select(*sizes.columns, "ready_at", (F.col("stamp") == F.col("newest")).alias("is_current"))
         )
 
+    def _forget_admitted(self) -> None:
+        """Keep the work of a batch in proportion to what is pending, not to all that ever arrived."""
+        self.admitted.replace(self.admitted.read())
+        for table in (self._waiting, self._ledger):
+            table.replace(table.read().join(self.admitted.read(), FOLDER, "left_anti"))
+
     def _newly_sound(self) -> DataFrame:
         pending = self.registry.only_registered(self._ledger.read())
         if self.admitted.exists():
@@ -68,8 +80,9 @@ class SnapshotIngest(StreamJob):
     def _records_of(self, due: DataFrame, arriving: DataFrame) -> DataFrame:
         records = [page_records(arriving.join(due, PAGE, "left_semi"))]
         if self._waiting.exists():
-            # The lower bound lets Parquet statistics skip all that has been waiting for longer.
-            recent = self._waiting.read().where(F.col("stamp") >= due.agg(F.min("stamp")).first()[0])
+            # The lower bound lets Parquet statistics skip what has been waiting in vain for longer.
+            (oldest,) = due.agg(F.min("stamp")).first()
+            recent = self._waiting.read().where(F.col("stamp") >= oldest)
             records.append(recent.join(due, PAGE, "left_semi"))
         return union_all(records).select(*FOLDER, *BUSINESS_COLUMNS)
 

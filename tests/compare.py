@@ -1,7 +1,9 @@
 """Compare Spark results with equivalent SQL, ignoring row order and rounding noise."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -39,12 +41,12 @@ def _same(left: object, right: object) -> bool:
 def assert_same_rows(actual: Iterable[Sequence] | DataFrame, expected: Iterable[Sequence] | DataFrame) -> None:
     """Both hold the same rows, each as often."""
     actual, expected = (
-        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order)
-        for rows in (actual, expected)
+        Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
     )
-    for got, wanted in zip(actual, expected, strict=False):
+    # Rows that are exactly equal cancel out; the others must pair up within the tolerance.
+    surplus, lacking = (sorted(rows.elements(), key=_order) for rows in (actual - expected, expected - actual))
+    for got, wanted in zip_longest(surplus, lacking, fillvalue=()):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

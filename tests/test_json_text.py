@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from shirepulse.frames import literal_frame
 from shirepulse.functions.json_text import array_elements, array_objects, count_objects
-from shirepulse.operators.snapshots import key_usage, manifest_content
-from tests.compare import assert_same_rows
+from shirepulse.operators.pages import key_usage
+from shirepulse.operators.snapshots import manifest_content
 from tests.rows import archive, page
 
 RECORD = StructType().add("a", "string")
@@ -71,4 +71,4 @@ def test_other_values_are_read_as_their_json_text(spark):
 
 def test_repeated_key_counts_once_with_its_last_value(spark):
     pages = archive(spark, page("x", 1, 0, '[{"a": 1, "b": 2, "a": "[", "b": null}, {"a": {"c": 1, "c": 2}}]')).pages()
-    assert_same_rows(key_usage(pages).drop("dataset_id", "stamp"), [("a", 2, ["object", "string"])])
+    assert key_usage(pages).drop("dataset_id", "stamp").collect() == [("a", 2, ["object", "string"])]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shirepulse.errors import SnapshotError, UnknownDatasetError
-from shirepulse.operators import snapshots
+from shirepulse.operators import audit, snapshots
 from shirepulse.plans.load import load_declared, load_inferred, record_rejects
 from shirepulse.plans.publish import publish_snapshots
 from shirepulse.queries import inputs
@@ -67,7 +67,7 @@ def test_names_from_data_cannot_lead_out_of_the_area(spark, tmp_path):
 def test_page_that_is_not_utf8_is_bad(spark, tmp_path):
     area = archive(spark, manifest("good", 1, 1, [0])).unpack(str(tmp_path))
     (tmp_path / "good" / stamp(1) / "page_0000.json").write_bytes('[{"locationname": "Peña"}]'.encode("latin-1"))
-    assert snapshots.audit_area(area).first().status == "bad_page"
+    assert audit.audit_area(area).first().status == "bad_page"
 
 
 def test_given_manifest_overrides_the_latest(spark, area, registry):

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from shirepulse.frames import join_summary, literal_frame
 from shirepulse.operators import comparisons, dashboard, models
+from shirepulse.operators.audit import newest_sound
 from shirepulse.operators.distribution import interpolated_percentile, value_steps
 from shirepulse.operators.ordering import number_rows
-from shirepulse.operators.snapshots import committed, newest_sound
+from shirepulse.operators.snapshots import committed
 from shirepulse.queries import inputs
 from shirepulse.queries.dashboard import TOP_COUNTIES_ALL_SLICES_SQL, top_counties_all_slices
 from tests.compare import assert_matches_sql, assert_same_rows

@@ -6,7 +6,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from shirepulse.operators.snapshots import listed_pages, page_records, sound_snapshots
+from shirepulse.operators.audit import sound_snapshots
+from shirepulse.operators.pages import page_records
+from shirepulse.operators.snapshots import listed_pages
 from shirepulse.queries import inputs, streams
 from shirepulse.sources.tables import stream_table, table_path
 from shirepulse.streaming.estimates import CurrentEstimates, SliceFigures
@@ -87,7 +89,8 @@ def test_replay_of_a_fully_stored_batch_doubles_nothing(spark, inbox, odd_dir, t
     assert_matches_sql(kind(*arguments).table.read(), sql, odd_dir)
 
 
-def test_snapshots_are_admitted_once_whatever_the_order_of_their_files(spark, inbox, odd_dir, tmp_path):
+def test_snapshots_are_admitted_once_whatever_the_order_of_their_files(spark, inbox, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("shirepulse.streaming.ingest.PRUNE_AFTER_BATCHES", 3)
     area, registry = inputs.archive(spark, odd_dir), inputs.registry(spark, odd_dir)
 
     def new_job():
