@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shirepulse.frames import join_summary, literal_frame
+from shirepulse.frames import literal_frame
 from shirepulse.operators.estimates import as_vectors
 from shirepulse.operators.ordering import number_rows
 from shirepulse.storage.scratch import checkpoint
@@ -50,7 +50,7 @@ def predict_across_states(
     complete = checkpoint(vectors.where(F.forall("vector", F.isnotnull)))
     states = number_rows(complete.select("stateabbr").distinct(), ["stateabbr"], "state_no")
     state_folds = states.select("stateabbr", ((F.col("state_no") - 1) % folds).cast("int").alias("fold_no"))
-    counties = join_summary(complete, state_folds, ["stateabbr"])
+    counties = complete.join(state_folds, "stateabbr", "left")
 
     by_fold, fits = _product_sums(counties, len(measures)), []
     for fold_no, own in by_fold.items():

@@ -64,13 +64,14 @@ def border_segments(boundaries: DataFrame) -> DataFrame:
 def county_adjacency(boundaries: DataFrame) -> DataFrame:
     """The pairs of ids that share border segments, with the number and length of these.
 
-    Counties meet through an equi-join on their segments, so only pairs that are neighbours ever form.
+    Counties meet through an equi-join on their segments, so only pairs that are neighbours ever form. As a
+    merge join, both sides share one shuffle.
     """
     segments = border_segments(boundaries)
     other_side = segments.select(*_SEGMENT, F.col("feature_id").alias("id_b"))
     return (
         segments.withColumnRenamed("feature_id", "id_a")
-        .join(other_side, _SEGMENT)
+        .join(other_side.hint("merge"), _SEGMENT)
         .where("id_a < id_b")
         .groupBy("id_a", "id_b")
         .agg(F.count("*").alias("shared_segments"), F.sum("length").alias("border_length"))

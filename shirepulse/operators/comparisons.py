@@ -1,6 +1,11 @@
 """Counties compared with each other, with their state and nation, and over time.
 
-Unless a function says otherwise, its input is clean estimates.
+Unless a function says otherwise, its input is clean estimates. Most functions read them twice, so pass a stored
+table rather than a long computation.
+
+Figures per slice or state are materialized before they are joined back. Spark then knows their true size and
+broadcasts them, so the estimates are not shuffled on a key with a few dozen values. Should they ever be too large,
+it is a plain join in which Spark splits hot keys.
 """
 
 from collections.abc import Sequence
@@ -9,13 +14,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shirepulse.frames import join_summary, literal_frame, without_nulls
+from shirepulse.frames import literal_frame, without_nulls
 from shirepulse.functions.conversions import is_percentage
 from shirepulse.operators.distribution import interpolated_percentile, value_steps, weighted_percentile
 from shirepulse.operators.estimates import as_vectors, county_facts, usable_rows
 from shirepulse.operators.moments import pair_moments
 from shirepulse.schema import AGE_ADJUSTED, CRUDE, ESTIMATE_KEY, SLICE
 from shirepulse.sources.catalog import Catalog
+from shirepulse.storage.scratch import materialize
 
 STATE_SLICE = ["stateabbr", *SLICE]
 
@@ -97,7 +103,7 @@ def national_reconciliation(clean: DataFrame, national_rows: DataFrame) -> DataF
 def national_gap(clean: DataFrame, national_rows: DataFrame) -> DataFrame:
     """Each estimate against the source's own national figure, taken from the typed ``national_rows``."""
     national = F.col("national_value")
-    return join_summary(clean, _national_figures(national_rows), SLICE, "left").select(
+    return clean.join(materialize(_national_figures(national_rows)), SLICE, "left").select(
         *ESTIMATE_KEY,
         "data_value",
         national,
@@ -154,7 +160,7 @@ def standard_scores(clean: DataFrame) -> DataFrame:
     spread = F.when(F.min(value) < F.max(value), F.stddev_pop(value))
     slices = clean.groupBy(SLICE).agg(F.avg(value).alias("_mean"), spread.alias("_spread"))
     score = F.zeroifnull(F.try_divide(value - F.col("_mean"), F.col("_spread")))
-    return join_summary(clean, slices, SLICE, "left").select(*clean.columns, score.alias("score"))
+    return clean.join(materialize(slices), SLICE, "left").select(*clean.columns, score.alias("score"))
 
 
 def category_scores(clean: DataFrame, catalog: Catalog) -> DataFrame:
@@ -219,7 +225,7 @@ def outliers(clean: DataFrame, fence: float = 1.5) -> DataFrame:
     reach = fence * (q3 - q1) + _FENCE_TOLERANCE
     side = F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")
     return (
-        join_summary(clean, quartiles, STATE_SLICE)
+        clean.join(materialize(quartiles), STATE_SLICE)
         .select(*ESTIMATE_KEY, "stateabbr", value, q1, q3, side.alias("side"))
         .where("side IS NOT NULL")
     )
@@ -255,7 +261,7 @@ def smoothed_estimates(clean: DataFrame) -> DataFrame:
     states = rated.groupBy(STATE_SLICE).agg(F.avg(value).alias("state_mean_pct"), between.alias("between"))
     reliability = F.when(error == 0, 1.0).otherwise(F.try_divide("between", F.col("between") + error * error))
     mean = F.col("state_mean_pct")
-    return join_summary(rated, states, STATE_SLICE, "left").select(
+    return rated.join(materialize(states), STATE_SLICE, "left").select(
         *ESTIMATE_KEY,
         value,
         error,

@@ -132,21 +132,33 @@ def slice_summaries(staged: DataFrame) -> DataFrame:
     return steps.groupBy(SLICE).agg(*_summary_figures(), *_color_range())
 
 
-def approximate_color_ranges(staged: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """The colour range and median of every slice, per state and nationally, from sketches of bounded size."""
-    shares = [COLOR_RANGE["color_low"], 0.5, COLOR_RANGE["color_high"]]
-    values = without_nulls(long_measures(staged), SLICE).where(_has_value())
-    sketched = values.groupingSets([["stateabbr", *SLICE], SLICE], "stateabbr", *SLICE).agg(
-        F.count("*").alias("with_data"),
-        F.percentile_approx("data_value", shares, round(1 / rank_error)).alias("found"),
+def area_color_ranges(staged: DataFrame) -> DataFrame:
+    """The colour range and median of every slice, per state and, with a null ``stateabbr``, for the nation.
+
+    An estimate would do for colours. But published values have one decimal, so their histogram is as small and as
+    quick to build as a quantile sketch, and unlike a sketch it takes spellings as weights. The rank error is 0.
+    """
+    states = staged.select(SPELLING).distinct().groupBy("locationid", "stateabbr").agg(F.count("*").alias("weight"))
+    areas = [
+        F.struct(F.lit(level).alias("area_level"), state.alias("stateabbr"))
+        for level, state in (("state", F.col("stateabbr")), ("nation", F.lit(None)))
+    ]
+    histogram = (
+        without_nulls(age_adjusted(staged), SLICE)
+        .where(_has_value())
+        .drop("stateabbr")
+        .join(states, "locationid", "left")
+        .groupBy("stateabbr", *SLICE, "data_value")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("area", F.explode(F.array(areas)))
     )
-    return sketched.select(
-        F.when(F.isnull("stateabbr"), "nation").otherwise("state").alias("area_level"),
-        "stateabbr",
-        *SLICE,
-        "with_data",
-        *(F.col("found")[n].alias(name) for n, name in enumerate(["color_low", "median_pct", "color_high"])),
+    low, high = _color_range()
+    figures = (
+        value_steps(histogram, ["area", *SLICE], F.col("weight"))
+        .groupBy("area", *SLICE)
+        .agg(F.sum("weight").alias("with_data"), low, interpolated_percentile(0.5).alias("median_pct"), high)
     )
+    return figures.select("area.*", *figures.columns[1:])
 
 
 def county_map(staged: DataFrame, boundaries: DataFrame, year: int, measureid: str) -> DataFrame:

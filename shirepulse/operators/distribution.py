@@ -42,8 +42,9 @@ def value_steps(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1,
         )
     )
     within_band = F.sum("weight").over(Window.partitionBy(*keys, "_band").orderBy(value))
+    # The window needs the histogram shuffled by band anyway, so a broadcast would save nothing.
     return (
-        histogram.join(bands, [*keys, "_band"])
+        histogram.join(bands.hint("merge"), [*keys, "_band"])
         .withColumn("below", F.col("_below_band") + within_band - F.col("weight"))
         .withColumn("above", F.col("total") - F.col("below") - F.col("weight"))
         .drop("_band", "_below_band")

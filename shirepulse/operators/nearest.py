@@ -34,6 +34,11 @@ def _norm(parts: Sequence[Column]) -> Column:
     return F.sqrt(sum(F.pow(part, 2) for part in parts))
 
 
+def _root_cell() -> Column:
+    """The empty path. As a constant it would be folded away, and the joins on it would become nested loops."""
+    return F.substring("locationid", 1, 0)
+
+
 def _describe_cells(points: DataFrame, dimensions: int) -> DataFrame:
     """Each cell's size and box, and where to cut it: along the axis with the most spread."""
     axes = [F.col("vector")[axis] for axis in range(dimensions)]
@@ -61,7 +66,7 @@ def _divide(points: DataFrame, dimensions: int, cell_points: int) -> tuple[DataF
 
     ``radius`` starts as the diagonal of the cell's parent, which has enough points even if the cell has not.
     """
-    pending = points.withColumns({"cell": F.lit(""), "radius": F.lit(float("inf"))})
+    pending = points.withColumns({"cell": _root_cell(), "radius": F.lit(float("inf"))})
     settled, levels = [], []
     split = F.col("split")
     part = F.size(F.filter(split.cuts, lambda cut: cut < F.col("vector")[split.axis]))
@@ -84,14 +89,16 @@ def _divide(points: DataFrame, dimensions: int, cell_points: int) -> tuple[DataF
 
 
 def _closest(queries: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
-    here, there, radius = np.stack(queries["vector"]), np.stack(residents["vector"]), queries["radius"].to_numpy()
-    count, centre = min(count, len(there)), there.mean(axis=0)
+    """For each query, those of the ``count`` closest residents that lie within its radius."""
+    here, there = np.stack(queries["vector"]), np.stack(residents["vector"])
+    count = min(count, len(there))
+    centre = there.mean(axis=0)
     # Seen from a query q, points p are ordered by |p|^2 - 2 q.p as by distance, and that is one matrix product.
     lengths, factors = np.square(there - centre).sum(axis=1), -2 * (there - centre).T
     blocks = np.split(here - centre, range(_QUERIES_PER_BLOCK, len(here), _QUERIES_PER_BLOCK))
     chosen = np.vstack([np.argpartition(block @ factors + lengths, count - 1)[:, :count] for block in blocks])
     distance = np.linalg.norm(there[chosen] - here[:, None], axis=2)
-    within = distance <= radius[:, None]
+    within = distance <= queries[["radius"]].to_numpy()
     return pd.DataFrame(
         {
             "locationid": queries["locationid"].to_numpy()[within.nonzero()[0]],
@@ -121,33 +128,14 @@ def _search_cells(queries: DataFrame, points: DataFrame, count: int) -> DataFram
     return by_cell.mapInPandas(search, "locationid string, peer_id string, distance double")
 
 
-def nearest_neighbors(
-    vectors: DataFrame, dimensions: int, peers: int, cell_points: int = CELL_POINTS
-) -> DataFrame:
-    """For each ``locationid``, its ``peers`` closest others by the Euclidean distance of their ``vector``."""
-    wanted = peers + 1
-    if cell_points < wanted:
-        raise ValueError("A cell must be able to hold a county and its peers.")
-    vectors = materialize(vectors.select("locationid", "vector"))
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("locationid"))
-    points, levels = _divide(
-        vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= wanted), dimensions, cell_points
-    )
-    queries = points.where("copy_no = 1")
-    at_home = materialize(_search_cells(queries, points, wanted))
-
-    reach = at_home.groupBy("locationid").agg(F.when(F.count("*") == wanted, F.max("distance")).alias("reach"))
-    visits = queries.join(reach, "locationid").select(
-        "locationid",
-        "vector",
-        F.coalesce(F.col("reach") * _SLACK, "radius").alias("radius"),
-        F.col("cell").alias("home"),
-        F.lit("").alias("cell"),
-    )
+def _visits(queries: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
+    """Each query once for every other cell whose box reaches into its radius, found by descending from the root."""
     low, x, high = map(F.col, ["low", "vector", "high"])
     gap = _norm([F.greatest(low[axis] - x[axis], x[axis] - high[axis], F.lit(0.0)) for axis in range(dimensions)])
+    visits = queries.select("locationid", "vector", "radius", F.col("cell").alias("home"), _root_cell().alias("cell"))
     for cells in levels:
         children = cells.selectExpr("left(cell, length(cell) - 1) AS cell", "cell AS child", "low", "high")
+        # Rows multiply at every level, so they are dealt out anew. A cell without children keeps its visitors.
         visits = (
             spread(visits, ["locationid", "cell"])
             .join(children, "cell", "left")
@@ -155,20 +143,42 @@ def nearest_neighbors(
             .withColumn("cell", F.coalesce("child", "cell"))
             .drop("child", "low", "high")
         )
+    return visits.where("cell <> home")
+
+
+def _closest_to_each_vector(vectors: DataFrame, dimensions: int, count: int, cell_points: int) -> DataFrame:
+    """Each distinct ``vector`` with the ``closest`` counties, those that have it included, as a sorted array."""
+    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("locationid"))
+    few_copies = vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count)
+    points, levels = _divide(few_copies, dimensions, cell_points)
+    queries = points.where("copy_no = 1")
+
+    at_home = materialize(_search_cells(queries, points, count))
+    reach = at_home.groupBy("locationid").agg(F.when(F.count("*") == count, F.max("distance")).alias("reach"))
+    narrowed = queries.join(reach, "locationid").withColumn("radius", F.coalesce(F.col("reach") * _SLACK, "radius"))
+    elsewhere = _search_cells(_visits(narrowed, levels, dimensions), points, count)
 
     closeness = F.row_number().over(Window.partitionBy("locationid").orderBy("distance", "peer_id"))
-    found = (
-        at_home.union(_search_cells(visits.where("cell <> home"), points, wanted))
+    return (
+        at_home.union(elsewhere)
         .withColumn("closeness", closeness)
-        .where(F.col("closeness") <= wanted)
+        .where(F.col("closeness") <= count)
         .groupBy("locationid")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "peer_id"))).alias("closest"))
         .join(queries, "locationid")
         .select("vector", "closest")
     )
+
+
+def nearest_neighbors(vectors: DataFrame, dimensions: int, peers: int, cell_points: int = CELL_POINTS) -> DataFrame:
+    """For each ``locationid``, its ``peers`` closest others by the Euclidean distance of their ``vector``."""
+    if cell_points <= peers:
+        raise ValueError("A cell must be able to hold a county and its peers.")
+    vectors = materialize(vectors.select("locationid", "vector"))
+    closest = _closest_to_each_vector(vectors, dimensions, peers + 1, cell_points)
     others = F.slice(F.filter("closest", lambda peer: peer.peer_id != F.col("locationid")), 1, peers)
     return (
-        vectors.join(found, "vector")
+        vectors.join(closest, "vector", "left")
         .select("locationid", F.posexplode(others).alias("position", "peer"))
         .select("locationid", (F.col("position") + 1).alias("rank_no"), "peer.peer_id", "peer.distance")
     )

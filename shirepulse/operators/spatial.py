@@ -13,7 +13,7 @@ from shirepulse.operators.distribution import value_steps
 from shirepulse.operators.estimates import measures_found
 from shirepulse.operators.graph import TASK_EDGES, both_ways, connected_components, fill_by_rings
 from shirepulse.schema import ESTIMATE_KEY, SLICE
-from shirepulse.storage.scratch import checkpoint
+from shirepulse.storage.scratch import checkpoint, materialize
 
 
 def _at_both_ends(adjacency: DataFrame, counties: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ def state_line_gaps(clean: DataFrame, adjacency: DataFrame) -> DataFrame:
     Neighbours are alike in most things, so a steady gap along a state line points to state policy or to how the
     state ran its survey.
     """
-    pairs, states = both_ways(adjacency).toDF("id_a", "id_b"), clean.select("locationid", "stateabbr").distinct()
+    states = clean.select("locationid", "stateabbr").distinct()
+    pairs = both_ways(adjacency).toDF("id_a", "id_b")
     for end in "ab":
         pairs = pairs.join(states.toDF(f"id_{end}", f"state_{end}"), f"id_{end}")
     gaps = F.map_zip_with("a", "b", lambda _, value_a, value_b: value_b - value_a)
@@ -111,7 +112,7 @@ def hotspot_regions(
         .agg(F.min("data_value").alias("threshold"))
     )
     high = checkpoint(
-        join_summary(clean, thresholds, SLICE).where("data_value >= threshold").select(*ESTIMATE_KEY, "data_value")
+        clean.join(materialize(thresholds), SLICE).where("data_value >= threshold").select(*ESTIMATE_KEY, "data_value")
     )
     high_measures = high.groupBy("locationid", "year").agg(F.collect_list("measureid").alias("packed"))
     edges = _at_both_ends(adjacency, high_measures).withColumn("measureid", F.explode(F.array_intersect("a", "b")))
@@ -124,7 +125,7 @@ def hotspot_regions(
         F.count("*").alias("region_counties"),
         F.avg("data_value").alias("region_mean_pct"),
     )
-    return join_summary(members, regions, [*SLICE, "component"]).drop("component")
+    return join_summary(members, regions, [*SLICE, "component"], "left").drop("component")
 
 
 def fill_from_neighbors(

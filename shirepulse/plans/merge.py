@@ -42,8 +42,11 @@ def merge_snapshots(area: LandingArea, registry: Registry, current: Table) -> Da
     key's ``outcome``: ``inserted``, ``updated`` or ``stale``.
     """
     snapshots = newest_sound(area, registry.only_registered(committed(area)))
-    incoming = _newest_values(snapshot_estimates(area, snapshots).withColumn("as_of", stamp_time("stamp")))
-    stored = current.read().select(*NATURAL_KEY, F.col("as_of").alias("stored_as_of"))
+    records = snapshot_estimates(area, snapshots).withColumn("as_of", stamp_time("stamp"))
+    incoming = materialize(_newest_values(records))
+    # If the incoming keys are few, the semi join picks their stored rows without shuffling the table.
+    affected = current.read().join(incoming, NATURAL_KEY, "left_semi")
+    stored = affected.select(*NATURAL_KEY, F.col("as_of").alias("stored_as_of"))
     outcome = (
         F.when(F.isnull("stored_as_of"), "inserted")
         .when(F.col("as_of") > F.col("stored_as_of"), "updated")

@@ -105,7 +105,7 @@ CRUDE_VS_ADJUSTED_SQL = f"""
 
 def category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's health burden per category, relative to all counties."""
-    return comparisons.category_scores(inputs.clean(spark, data_dir), inputs.catalog(spark, data_dir))
+    return comparisons.category_scores(inputs.stored_values(spark, data_dir), inputs.catalog(spark, data_dir))
 
 
 CATEGORY_SCORES_SQL = f"""

@@ -177,5 +177,5 @@ TOP_COUNTIES_ALL_SLICES_SQL = f"""
 
 
 def approx_color_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated colour ranges and medians of every year and measure, per state and nationally."""
-    return dashboard.approximate_color_ranges(inputs.staged(spark, data_dir))
+    """Colour ranges and medians of every year and measure, per state and nationally."""
+    return dashboard.area_color_ranges(inputs.staged(spark, data_dir))

@@ -12,6 +12,7 @@ from shirepulse.frames import join_summary, literal_frame
 from shirepulse.operators import comparisons, dashboard, models
 from shirepulse.operators.audit import newest_sound
 from shirepulse.operators.distribution import interpolated_percentile, value_steps
+from shirepulse.operators.nearest import nearest_neighbors
 from shirepulse.operators.ordering import number_rows
 from shirepulse.operators.snapshots import committed
 from shirepulse.queries import inputs
@@ -49,6 +50,11 @@ def test_mart_pivots_in_one_shuffle_and_without_python(spark, sample_dir, catalo
     assert not re.search("Python|Arrow|SortAggregate|NestedLoop|Cartesian", plan(models.county_mart(staged, catalog)))
 
 
+def test_peer_search_has_only_equi_joins(spark):
+    vectors = spark.range(40).selectExpr("string(id) AS locationid", "array(double(id)) AS vector")
+    assert not re.search("NestedLoop|Cartesian", plan(nearest_neighbors(vectors, 1, peers=2, cell_points=16)))
+
+
 def test_unused_parts_of_clean_estimates_cost_nothing(spark, sample_dir):
     text = plan(inputs.clean(spark, sample_dir).select("locationid", "data_value"))
     assert (text.count("FileScan"), text.count("Exchange")) == (1, 1)
