@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shirepulse import queries
 from shirepulse.errors import ShirepulseError
+from shirepulse.functions.times import as_utc
 from shirepulse.operators import models, quality
 from shirepulse.operators.dashboard import summary_cards, top_counties
 from shirepulse.plans.build import Mode, build_models
@@ -24,12 +25,23 @@ from shirepulse.sources.catalog import Catalog
 from shirepulse.sources.landing import FolderArea
 from shirepulse.sources.portal import DumpPortal, HttpPortal
 from shirepulse.sources.registry import Registry
+from shirepulse.sources.tables import read_table, stream_table
 from shirepulse.storage import files
 from shirepulse.storage.scratch import new_folder, scratch_scope
 from shirepulse.storage.warehouse import RAW, REJECTS, Warehouse
+from shirepulse.streaming.estimates import CurrentEstimates, SliceFigures
+from shirepulse.streaming.ingest import SnapshotIngest
+from shirepulse.streaming.monitors import LoadGaps, WeeklyQuality
 
 TOKEN_VARIABLE = "SHIREPULSE_PORTAL_TOKEN"
 
+_RAW_STREAMS = {
+    "current_estimates": CurrentEstimates,
+    "slice_figures": SliceFigures,
+    "weekly_quality": WeeklyQuality,
+    "load_gaps": LoadGaps,
+}
+
 
 class _Commands:
     """One method per command. Each prints its report and says whether the data is in order."""
@@ -61,7 +73,9 @@ class _Commands:
 
     def load_published(self) -> bool:
         """Refill the declared raw table from shared storage, and record what had to be skipped."""
-        stage, registry, warehouse = stage_at(self.spark, self.args.shared), self._registry(), self._warehouse()
+        stage = stage_at(self.spark, self.args.shared)
+        registry = self._registry()
+        warehouse = self._warehouse()
         choice = self.args.dataset, self.args.stage_path
         result = load_declared(stage, registry, warehouse, *choice)
         rejects = record_rejects(stage, registry, warehouse.table(REJECTS), *choice)
@@ -77,24 +91,32 @@ class _Commands:
 
     def refresh(self) -> bool:
         """Extract, load, model and check; with --shared, by way of shared storage as in production."""
-        start = self._source(), self._registry(), self.args.dataset, self._landing().root
-        end = self._warehouse(), self._catalog(), self.args.run_time
+        job = {
+            "source": self._source(),
+            "registry": self._registry(),
+            "dataset": self.args.dataset,
+            "landing_root": self._landing().root,
+            "warehouse": self._warehouse(),
+            "catalog": self._catalog(),
+            "run_time": self.args.run_time,
+        }
         if not self.args.shared:
-            return refresh_local(*start, *end).checks.passed
-        result = refresh_published(*start, self.args.shared, *end)
+            return refresh_local(**job).checks.passed
+        result = refresh_published(**job, shared_root=self.args.shared)
         for step in result.steps:
             print(*step, sep="\t")
         return result.checks.passed
 
     def freshness(self) -> bool:
         """Say whether the raw table is fresh. A warning is not a failure."""
-        verdict = quality.freshness(self._raw(), *filter(None, [self.args.as_of])).first()
+        verdict = quality.freshness(self._raw(), as_utc(self.args.as_of)).first()
         print(f"{verdict.status}: newest load at {verdict.newest_loaded_at}")
         return verdict.status != "error"
 
     def dashboard(self) -> bool:
         """Show the summary cards and the top counties of a menu choice."""
-        args, staged = self.args, models.stage(self._raw())
+        args = self.args
+        staged = models.stage(self._raw())
         cards = summary_cards(staged, self._catalog(), args.category, args.label, args.year).first()
         print(f"{args.label} in {cards.year}: {cards.counties_text} counties, {cards.with_data_text} with data")
         print(f"Average {cards.mean_text}, highest {cards.max_text}")
@@ -103,7 +125,8 @@ class _Commands:
 
     def export(self) -> bool:
         """Write one county table, or all of them, as CSV."""
-        args, staged = self.args, models.stage(self._raw())
+        args = self.args
+        staged = models.stage(self._raw())
         if args.year is None and args.measure is None:
             print(*export_all_slices(staged, self._catalog(), args.target), sep="\n")
         elif args.year is None or args.measure is None:
@@ -112,6 +135,20 @@ class _Commands:
             print(export_slice(staged, args.year, args.measure, args.target))
         return True
 
+    def stream(self) -> bool:
+        """Keep a streaming job's tables under <root>/streams/ current with a folder of the standard tables."""
+        spark, args = self.spark, self.args
+        root = files.join(args.root, "streams", args.job)
+        if args.job in _RAW_STREAMS:
+            job = _RAW_STREAMS[args.job](spark, root)
+            tables = ["raw_estimates"]
+        else:
+            job = SnapshotIngest(spark, root, Registry(read_table(spark, args.data, "dataset_registry")))
+            tables = ["snapshot_manifests", "snapshot_pages"]
+        job.start(*(stream_table(spark, args.data, name) for name in tables), args.every).awaitTermination()
+        print(f"{job.root} is up to date")
+        return True
+
     def query(self) -> bool:
         """Run a ready-made query on a folder of the standard tables, and preview or store its result."""
         result = queries.by_name()[self.args.name](self.spark, self.args.data)
@@ -126,7 +163,8 @@ class _Commands:
         if args.portal.startswith(("http://", "https://")):
             portal = HttpPortal(args.portal)
         else:
-            records, dataset_id = self.spark.read.parquet(args.portal), self._registry().resolve(args.dataset)
+            records = self.spark.read.parquet(args.portal)
+            dataset_id = self._registry().resolve(args.dataset)
             portal = DumpPortal.from_records(records, dataset_id, new_folder(self.spark, "portal"))
         return Source(portal, os.environ.get(TOKEN_VARIABLE), args.page_size, connections=args.connections)
 
@@ -180,6 +218,8 @@ _OPTIONS = {
     "measure": {"help": "a measure id"},
     "target": {"help": "folder for the exports"},
     "data": {"help": "folder of the standard tables"},
+    "job": {"choices": [*_RAW_STREAMS, "snapshot_ingest"]},
+    "every": {"help": "keep running and look for input this often, such as '5 minutes'; by default catch up and stop"},
     "output": {"help": "new folder for the whole result as Parquet"},
 }
 
@@ -194,6 +234,7 @@ _COMMANDS = {
     "freshness": ("root", "as-of prefix"),
     "dashboard": ("root category label", "year catalog prefix"),
     "export": ("root target", "year measure catalog prefix"),
+    "stream": ("root data job", "every"),
     "query": ("data", "output"),
 }
 

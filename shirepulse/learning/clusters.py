@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from shirepulse.frames import literal_frame
 from shirepulse.learning.profiles import Profiles, mean_and_covariance
 
+# Profiles within this squared distance are one and the same. Splitting them would never settle.
+_ROUNDING_NOISE = 1e-18
+
 
 @dataclass(frozen=True)
 class Clusters:
@@ -34,10 +37,13 @@ def _gather(profiles: DataFrame, centres: np.ndarray, previous: np.ndarray) -> l
 
     def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            points, partial = np.stack(batch["vector"]), []
-            cluster, before = _nearest(points, centres), _nearest(points, previous)
+            points = np.stack(batch["vector"])
+            cluster = _nearest(points, centres)
+            before = _nearest(points, previous)
+            partial = []
             for n in np.unique(cluster):
-                members, moved = points[cluster == n], np.count_nonzero(before[cluster == n] != n)
+                members = points[cluster == n]
+                moved = np.count_nonzero(before[cluster == n] != n)
                 reach = np.square(members - centres[n]).sum(axis=1)
                 partial.append((n, len(members), moved, members.sum(axis=0), reach.max(), members[reach.argmax()]))
             yield pd.DataFrame(partial)
@@ -68,11 +74,14 @@ def settle_clusters(
         found = _gather(profiles, centres, centres if previous is None else previous)
         if previous is not None and sum(row.moved for row in found) <= moving_share * sum(row.size for row in found):
             return previous, centres
-        centres, outcast = centres[[row.cluster_id for row in found]], max(row.farthest for row in found)
-        if len(found) < count and outcast.reach > 0:
-            previous, centres = None, np.vstack([centres, outcast.vector])
+        centres = centres[[row.cluster_id for row in found]]
+        outcast = max(row.farthest for row in found)
+        if len(found) < count and outcast.reach > _ROUNDING_NOISE:
+            previous = None
+            centres = np.vstack([centres, outcast.vector])
         else:
-            previous, centres = centres, np.array([np.divide(row.total, row.size) for row in found])
+            previous = centres
+            centres = np.array([np.divide(row.total, row.size) for row in found])
 
 
 def _starting_centres(profiles: Profiles, count: int) -> np.ndarray:

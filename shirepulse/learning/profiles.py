@@ -34,7 +34,8 @@ def county_profiles(clean: DataFrame) -> Profiles:
 
 def mean_and_covariance(vectors: DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """The means and the covariance matrix of ``vector``, each entry over the rows that have what it needs."""
-    mean, covariance = np.full(dimensions, np.nan), np.zeros((dimensions, dimensions))
+    mean = np.full(dimensions, np.nan)
+    covariance = np.zeros((dimensions, dimensions))
     for pair in pair_moments(vectors.withColumn("everyone", F.lit(0)), ["everyone"]).collect():
         covariance[pair.a, pair.b] = covariance[pair.b, pair.a] = pair.products / pair.n
         if pair.a == pair.b:

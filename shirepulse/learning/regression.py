@@ -20,7 +20,8 @@ def _product_sums(counties: DataFrame, dimensions: int) -> dict[int, np.ndarray]
     """Per fold, the sums of all products of ``(1, *vector)`` with itself: all that least squares needs."""
     terms = [F.lit(1.0), *(F.col("vector")[n] for n in range(dimensions))]
     sums = F.array([F.sum(left * right) for left, right in combinations_with_replacement(terms, 2)])
-    upper, matrices = np.triu_indices(len(terms)), {}
+    upper = np.triu_indices(len(terms))
+    matrices = {}
     for fold_no, values in sorted(counties.groupBy("fold_no").agg(sums).collect()):
         matrix = matrices[fold_no] = np.empty((len(terms), len(terms)))
         matrix[upper] = matrix.T[upper] = values
@@ -52,7 +53,8 @@ def predict_across_states(
     state_folds = states.select("stateabbr", ((F.col("state_no") - 1) % folds).cast("int").alias("fold_no"))
     counties = complete.join(state_folds, "stateabbr", "left")
 
-    by_fold, fits = _product_sums(counties, len(measures)), []
+    by_fold = _product_sums(counties, len(measures))
+    fits = []
     for fold_no, own in by_fold.items():
         training = sum((sums for other, sums in by_fold.items() if other != fold_no), np.zeros_like(own))
         if training[0, 0] >= MIN_TRAINING_COUNTIES:

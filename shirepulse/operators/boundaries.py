@@ -124,7 +124,8 @@ def locate_centres(centres: DataFrame, boundaries: DataFrame) -> DataFrame:
     Most centres are in their own county, so that is tried first. The rest are matched as distinct points
     against distinct shapes, so that copies on either side do not multiply the work.
     """
-    centres, polygons = checkpoint(centres), checkpoint(_boxed_polygons(boundaries))
+    centres = checkpoint(centres)
+    polygons = checkpoint(_boxed_polygons(boundaries))
     # There are only about a thousand powers of two among the doubles, and a real map uses a dozen.
     sizes = F.lit([row.cell_size for row in polygons.select("cell_size").distinct().collect()]).cast("array<double>")
     at_home = _contained(centres, polygons, sizes, ["locationid"]).select(centres.columns).distinct()

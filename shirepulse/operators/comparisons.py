@@ -80,7 +80,8 @@ def state_rollup(clean: DataFrame) -> DataFrame:
 
 def _compare_intervals(other_low: Column, other_high: Column, above: str, below: str, overlap: str) -> Column:
     """Where the estimate's confidence interval lies against another; ``unknown`` unless both are proper."""
-    low, high = F.col("low_limit"), F.col("high_limit")
+    low = F.col("low_limit")
+    high = F.col("high_limit")
     verdict = F.when(low > other_high, above).when(high < other_low, below).otherwise(overlap)
     return F.when((low <= high) & (other_low <= other_high), verdict).otherwise("unknown")
 
@@ -137,7 +138,8 @@ def crude_vs_adjusted(staged: DataFrame, catalog: Catalog) -> DataFrame:
     def largest(value_type: str) -> Column:
         return F.max(F.when(F.col("datavaluetypeid") == value_type, F.col("data_value")))
 
-    adjusted, crude = F.col("adjusted_pct"), F.col("crude_pct")
+    adjusted = F.col("adjusted_pct")
+    crude = F.col("crude_pct")
     return (
         usable_rows(staged, catalog)
         .groupBy(ESTIMATE_KEY)
@@ -221,7 +223,9 @@ def outliers(clean: DataFrame, fence: float = 1.5) -> DataFrame:
         .groupBy(STATE_SLICE)
         .agg(interpolated_percentile(0.25).alias("q1"), interpolated_percentile(0.75).alias("q3"))
     )
-    value, q1, q3 = F.col("data_value"), F.col("q1"), F.col("q3")
+    value = F.col("data_value")
+    q1 = F.col("q1")
+    q3 = F.col("q3")
     reach = fence * (q3 - q1) + _FENCE_TOLERANCE
     side = F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")
     return (
@@ -254,7 +258,8 @@ def smoothed_estimates(clean: DataFrame) -> DataFrame:
     variance between a state's counties is taken as the observed one less the mean sampling variance, and
     ``reliability`` is its share of the estimate's whole variance. Without a proper interval there is no result.
     """
-    value, error = F.col("data_value"), F.col("standard_error")
+    value = F.col("data_value")
+    error = F.col("standard_error")
     width = F.col("high_limit") - F.col("low_limit")
     rated = clean.withColumn("standard_error", F.when(width >= 0, width / _INTERVAL_WIDTH))
     between = F.greatest(F.var_samp(value) - F.avg(error * error), F.lit(0.0))

@@ -109,7 +109,8 @@ def id_repairs(staged: DataFrame) -> DataFrame:
 
 def layer_reconciliation(raw: DataFrame) -> DataFrame:
     """Per raw state code, where its rows go on the way to the long table, and how many spellings add."""
-    kept, adjusted = F.expr(COUNTY_ROW).eqNullSafe(True), F.col("adjusted")
+    kept = F.expr(COUNTY_ROW).eqNullSafe(True)
+    adjusted = F.col("adjusted")
     groups = checkpoint(
         business_text(raw)
         .groupBy(*SPELLING, F.col("datavaluetypeid").eqNullSafe(AGE_ADJUSTED).alias("adjusted"))
@@ -171,7 +172,8 @@ def approximate_load_counts(staged: DataFrame) -> DataFrame:
     """
     counted = {"approx_counties": ["locationid"], "approx_keys": NATURAL_KEY}
     sketches = [F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_PRECISION).alias(name) for name, key in counted.items()]
-    by_state, by_week = F.isnotnull("stateabbr"), F.isnotnull("week_start")
+    by_state = F.isnotnull("stateabbr")
+    by_week = F.isnotnull("week_start")
     grain = F.when(by_state & by_week, "state_week").when(by_state, "state").when(by_week, "week")
     return (
         without_nulls(staged, NATURAL_KEY)

@@ -33,8 +33,10 @@ def both_ways(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def _label_in_memory(edges: pd.DataFrame) -> pd.DataFrame:
+    """Union-find on arrays: hang every root on its lowest neighbouring root, flatten the trees, and repeat."""
     codes, nodes = pd.factorize(pd.concat([edges["id_a"], edges["id_b"]]))
-    ends, root = codes.reshape(2, -1), np.arange(len(nodes))
+    ends = codes.reshape(2, -1)
+    root = np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
@@ -51,7 +53,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str], task_edges: int
     round to round, so even a single long chain loses a fixed share of its nodes each time (Bögeholz, Brand
     and Todor, "In-database connected component analysis", 2020).
     """
-    edges, rounds = materialize(edges.select(*keys, "id_a", "id_b")), []
+    edges = materialize(edges.select(*keys, "id_a", "id_b"))
+    rounds = []
     while _largest_graph(edges, keys) > task_edges:
         ranked = [F.struct(F.xxhash64(F.lit(len(rounds)), end), F.col(end).alias("id")) for end in ("node", "neighbor")]
         lowest = F.min(F.least(*ranked))["id"].alias("component")
@@ -74,6 +77,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str], task_edges: int
 
 
 def _fill_in_memory(links: pd.DataFrame) -> pd.DataFrame:
+    """A breadth-first search in which the ``active`` links are those that offer a value to an open hole."""
     hole, nodes = pd.factorize(links["node"])
     neighbor = nodes.get_indexer(links["neighbor"])
     by_neighbor = np.argsort(neighbor)
@@ -81,12 +85,15 @@ def _fill_in_memory(links: pd.DataFrame) -> pd.DataFrame:
     value = np.zeros(len(nodes))
     ring, used = np.zeros((2, len(nodes)), dtype=int)
 
-    active, ring_no = np.flatnonzero(links["value"].notna()), 0
+    active = np.flatnonzero(links["value"].notna())
     offered = links["value"].to_numpy()[active]
+    ring_no = 0
     while active.size:
         ring_no += 1
         reached, position, counts = np.unique(hole[active], return_inverse=True, return_counts=True)
-        value[reached], ring[reached], used[reached] = np.bincount(position, offered) / counts, ring_no, counts
+        value[reached] = np.bincount(position, offered) / counts
+        ring[reached] = ring_no
+        used[reached] = counts
         active = np.concatenate([by_neighbor[starts[node] : starts[node + 1]] for node in reached])
         active = active[ring[hole[active]] == 0]
         offered = value[neighbor[active]]

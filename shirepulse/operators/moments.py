@@ -10,22 +10,31 @@ from pyspark.sql import functions as F
 _PARTIAL_COLUMNS = ["mean_a", "mean_b", "min_a", "max_a", "min_b", "max_b", "squares_a", "squares_b", "products"]
 
 
+def _one_side(cells: np.ndarray, counted: np.ndarray, side: str) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Each column's statistics over its ``counted`` cells, and their deviations from its mean, 0 elsewhere."""
+    mean = cells.sum(axis=0, where=counted) / np.maximum(counted.sum(axis=0), 1)
+    deviations = np.where(counted, cells - mean, 0.0)
+    statistics = {
+        f"mean_{side}": mean,
+        f"min_{side}": cells.min(axis=0, where=counted, initial=np.inf),
+        f"max_{side}": cells.max(axis=0, where=counted, initial=-np.inf),
+        f"squares_{side}": np.square(deviations).sum(axis=0),
+    }
+    return statistics, deviations
+
+
 def _batch_moments(values: np.ndarray) -> pd.DataFrame:
     """The moments of each pair of columns over the rows in which neither is NaN."""
-    present, parts = ~np.isnan(values), []
+    present = ~np.isnan(values)
+    parts = []
     for a in range(values.shape[1]):
         both = present[:, [a]] & present[:, a:]
-        n = both.sum(axis=0)
-        part, centered = {"a": a, "b": np.arange(a, values.shape[1]), "n": n}, []
-        for side, cells in (("a", np.broadcast_to(values[:, [a]], both.shape)), ("b", values[:, a:])):
-            mean = cells.sum(axis=0, where=both) / np.maximum(n, 1)
-            centered.append(np.where(both, cells - mean, 0.0))
-            part[f"mean_{side}"] = mean
-            part[f"min_{side}"] = cells.min(axis=0, where=both, initial=np.inf)
-            part[f"max_{side}"] = cells.max(axis=0, where=both, initial=-np.inf)
-            part[f"squares_{side}"] = np.einsum("ij,ij->j", centered[-1], centered[-1])
-        parts.append(pd.DataFrame({**part, "products": np.einsum("ij,ij->j", *centered)})[n > 0])
-    return pd.concat(parts)
+        of_a, deviations_a = _one_side(np.broadcast_to(values[:, [a]], both.shape), both, "a")
+        of_b, deviations_b = _one_side(values[:, a:], both, "b")
+        pairs = {"a": a, "b": np.arange(a, values.shape[1]), "n": both.sum(axis=0)}
+        parts.append(pd.DataFrame({**pairs, **of_a, **of_b, "products": (deviations_a * deviations_b).sum(axis=0)}))
+    moments = pd.concat(parts)
+    return moments[moments["n"] > 0]
 
 
 def pair_moments(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,7 +56,8 @@ def pair_moments(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     columns += ["a int", "b int", "n bigint", *(f"{name} double" for name in _PARTIAL_COLUMNS)]
     partial = vectors.select(*keys, "vector").mapInPandas(reduce_batches, ", ".join(columns))
 
-    n, pair = F.col("n"), Window.partitionBy(*keys, "a", "b")
+    n = F.col("n")
+    pair = Window.partitionBy(*keys, "a", "b")
     overall = {f"overall_{s}": F.sum(n * F.col(f"mean_{s}")).over(pair) / F.sum(n).over(pair) for s in "ab"}
     shift_a, shift_b = (F.col(f"mean_{side}") - F.col(f"overall_{side}") for side in "ab")
     return (

@@ -90,11 +90,13 @@ def _divide(points: DataFrame, dimensions: int, cell_points: int) -> tuple[DataF
 
 def _closest(queries: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
     """For each query, those of the ``count`` closest residents that lie within its radius."""
-    here, there = np.stack(queries["vector"]), np.stack(residents["vector"])
+    here = np.stack(queries["vector"])
+    there = np.stack(residents["vector"])
     count = min(count, len(there))
     centre = there.mean(axis=0)
     # Seen from a query q, points p are ordered by |p|^2 - 2 q.p as by distance, and that is one matrix product.
-    lengths, factors = np.square(there - centre).sum(axis=1), -2 * (there - centre).T
+    lengths = np.square(there - centre).sum(axis=1)
+    factors = -2 * (there - centre).T
     blocks = np.split(here - centre, range(_QUERIES_PER_BLOCK, len(here), _QUERIES_PER_BLOCK))
     chosen = np.vstack([np.argpartition(block @ factors + lengths, count - 1)[:, :count] for block in blocks])
     distance = np.linalg.norm(there[chosen] - here[:, None], axis=2)

@@ -19,7 +19,8 @@ def manifest_content(body: Column) -> Column:
     """``(total_records, pages)`` if the text is a JSON object with that integer and that array of strings."""
 
     def typed(fields: Column) -> Column:
-        total, pages = fields.total_records, fields.pages
+        total = fields.total_records
+        pages = fields.pages
         all_names = F.forall(pages, lambda page: F.schema_of_variant(page).eqNullSafe("STRING"))
         content = F.struct(total.cast("bigint").alias("total_records"), pages.cast("array<string>").alias("pages"))
         return F.when((F.schema_of_variant(total) == "BIGINT") & all_names, content)

@@ -73,7 +73,8 @@ def build_models(
     warehouse: Warehouse, catalog: Catalog, mode: Mode | str = Mode.STRICT, raw_name: str | None = None
 ) -> Build:
     """Publish staging, long measures and the mart in order. A layer that is held back stays as it was."""
-    strict, build = Mode(mode) is Mode.STRICT, Build()
+    strict = Mode(mode) is Mode.STRICT
+    build = Build()
     staged = publish_staging(warehouse, raw_name)
     build.checks = quality.check_staging(staged, catalog.categories)
     build.staging = build.staging.published(staged, build.checks)

@@ -142,7 +142,8 @@ def extract_snapshot(
     A failed run leaves no manifest, so nothing reads its pages. Running again with the same time fetches all
     pages anew, unless that snapshot is committed already: then it is returned untouched.
     """
-    dataset_id, stamp = registry.resolve(dataset), format_stamp(run_time)
+    dataset_id = registry.resolve(dataset)
+    stamp = format_stamp(run_time)
     folder = files.join(files.qualify(spark, landing_root), dataset_id, stamp)
     manifest = files.join(folder, MANIFEST)
     if files.read(manifest) is None:

@@ -80,7 +80,8 @@ def _column_names(keys: Sequence[str]) -> list[str]:
 
     Lower-case keys choose first, and no other key may stand in for a business column.
     """
-    taken, names = {"", *FOLDER, *BUSINESS_COLUMNS, LOADED_AT}, {}
+    taken = {"", *FOLDER, *BUSINESS_COLUMNS, LOADED_AT}
+    names = {}
     for key in sorted(keys, key=lambda key: key != key.lower()):
         name = key
         while name not in BUSINESS_COLUMNS and name.lower() in taken:

@@ -71,7 +71,8 @@ def update_mart(new_raw: DataFrame, warehouse: Warehouse, catalog: Catalog) -> D
     recomputed, and applying rows twice is harmless, also after a stop between the two writes. Gives the new
     mart with each row's ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
     """
-    staged, old_mart = models.stage(new_raw), warehouse.table(MART).read()
+    staged = models.stage(new_raw)
+    old_mart = warehouse.table(MART).read()
     touched = materialize(models.county_dim(staged))
     spellings = warehouse.publish_table(
         COUNTY_DIM, models.county_dim(warehouse.table(COUNTY_DIM).read().unionByName(touched))
@@ -87,7 +88,8 @@ def update_mart(new_raw: DataFrame, warehouse: Warehouse, catalog: Catalog) -> D
     recomputed = models.assemble_mart(merged_cells, spellings, catalog)
     publish_mart(warehouse, recomputed.unionByName(old_mart.join(touched, "locationid", "left_anti")))
 
-    mart, figures = warehouse.table(MART).read(), F.struct(*POPULATIONS, *catalog.mart_columns)
+    mart = warehouse.table(MART).read()
+    figures = F.struct(*POPULATIONS, *catalog.mart_columns)
     before = old_mart.select(*models.MART_KEY, figures.alias("before"))
     outcome = F.when(F.isnull("before"), "inserted").when(figures != F.col("before"), "updated")
     return join_nulls_alike(mart, before, models.MART_KEY, "left").select(

@@ -62,7 +62,8 @@ def refresh_local(
     Meant for development: both views are published and all checks run whatever they find. Only the stored
     mart is protected, being replaced only if the staging checks pass.
     """
-    spark, run_time = warehouse.spark, as_utc(run_time)
+    spark = warehouse.spark
+    run_time = as_utc(run_time)
     snapshot = extract_snapshot(spark, source, registry, dataset, landing_root, run_time)
     load_inferred(FolderArea.at(spark, landing_root), registry, warehouse, dataset, snapshot.manifest, run_time)
     staged = publish_staging(warehouse)
@@ -93,7 +94,8 @@ def refresh_published(
     run_time: datetime | None = None,
 ) -> PublishedRefresh:
     """The production refresh: extract, publish to shared storage, load from there, and build strictly."""
-    spark, run_time = warehouse.spark, as_utc(run_time)
+    spark = warehouse.spark
+    run_time = as_utc(run_time)
     snapshot = extract_snapshot(spark, source, registry, dataset, landing_root, run_time)
     landing = FolderArea.at(spark, landing_root)
     publication = publish_snapshots(landing, registry, shared_root, dataset, snapshot.manifest)

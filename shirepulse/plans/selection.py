@@ -74,7 +74,8 @@ def select_snapshots(
             owner, _, stamp = stage_path.rstrip("/").rpartition("/")
         if owner != dataset_id:
             raise SnapshotError(f"{manifest or stage_path} is not a snapshot of {dataset!r} ({dataset_id}).")
-        area, known = area.narrow(dataset_id, stamp), known.where(F.col("dataset_id") == dataset_id)
+        area = area.narrow(dataset_id, stamp)
+        known = known.where(F.col("dataset_id") == dataset_id)
     elif manifest or stage_path:
         raise ValueError("Name the dataset that the snapshot belongs to.")
     reason = F.when(F.isnull("registered"), "unknown_dataset").when(F.isnull("stamp"), "no_snapshot")

@@ -136,7 +136,8 @@ EXPORT_SLICE_CSV_SQL = f"""
 
 def export_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the county table of every year and catalog measure, and sum up each export as read back."""
-    staged, catalog = inputs.staged(spark, data_dir), inputs.catalog(spark, data_dir)
+    staged = inputs.staged(spark, data_dir)
+    catalog = inputs.catalog(spark, data_dir)
     folders = export.export_all_slices(staged, catalog, new_folder(spark, "exports"))
     return export.summarize_exports(spark, folders)
 

@@ -63,7 +63,8 @@ EXTRACT_SNAPSHOT_SQL = """
 
 def publish_snapshot(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """Publish the latest snapshots to shared storage, and list the files there with sizes and checksums."""
-    area, registry = inputs.landing_folders(spark, data_dir), inputs.registry(spark, data_dir)
+    area = inputs.landing_folders(spark, data_dir)
+    registry = inputs.registry(spark, data_dir)
     stage = publish.publish_snapshots(area, registry, new_folder(spark, "shared"), dataset).stage
     stored = union_all([stage.pages(), stage.manifests().withColumn("file_name", F.lit(MANIFEST))])
     return stored.select(
@@ -91,7 +92,8 @@ PUBLISH_SNAPSHOT_SQL = f"""
 
 def load_raw_inferred(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """Load the latest snapshots with discovered columns, and show the business columns, notes and centres."""
-    area, registry = inputs.landing_folders(spark, data_dir), inputs.registry(spark, data_dir)
+    area = inputs.landing_folders(spark, data_dir)
+    registry = inputs.registry(spark, data_dir)
     rows = load.load_inferred(area, registry, inputs.new_warehouse(spark), dataset).rows
     extras = {"release_note": "string", "geolocation": "variant"}
     found = {name: (F.col(name) if name in rows.columns else F.lit(None)).cast(kind) for name, kind in extras.items()}
@@ -119,7 +121,8 @@ def load_raw_declared(
     spark: SparkSession, data_dir: str, dataset: str | None = None, loaded_at: datetime = RUN_TIME
 ) -> DataFrame:
     """Load the latest snapshots into the declared raw table, going on past malformed input."""
-    area, registry = inputs.landing_folders(spark, data_dir), inputs.registry(spark, data_dir)
+    area = inputs.landing_folders(spark, data_dir)
+    registry = inputs.registry(spark, data_dir)
     return load.load_declared(area, registry, inputs.new_warehouse(spark), dataset, loaded_at=loaded_at).rows
 
 
@@ -132,7 +135,8 @@ LOAD_RAW_DECLARED_SQL = f"""
 
 def load_rejects(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """Quarantine every page and element that the error-tolerant load skips."""
-    area, registry = inputs.archive(spark, data_dir), inputs.registry(spark, data_dir)
+    area = inputs.archive(spark, data_dir)
+    registry = inputs.registry(spark, data_dir)
     return load.record_rejects(area, registry, inputs.new_table(spark, "rejects"), dataset)
 
 

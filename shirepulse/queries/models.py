@@ -54,7 +54,8 @@ MODEL_COUNTY_MART_SQL = f"WITH {LAYERS} SELECT * FROM mart"
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the layers once in each mode, into separate warehouses, and report what became of each layer."""
-    raw_name, catalog = parquet_relation(spark, table_path(data_dir, "raw_estimates")), inputs.catalog(spark, data_dir)
+    raw_name = parquet_relation(spark, table_path(data_dir, "raw_estimates"))
+    catalog = inputs.catalog(spark, data_dir)
     rows = [
         (mode.value, *layer)
         for mode in build.Mode
@@ -85,7 +86,9 @@ BUILD_MODELS_SQL = f"""
 
 def mart_incremental_update(spark: SparkSession, data_dir: str, since: datetime = INCREMENT_START) -> DataFrame:
     """Store the mart of the rows loaded before ``since``, merge in the rest, and say what each row underwent."""
-    raw, catalog, warehouse = inputs.raw(spark, data_dir), inputs.catalog(spark, data_dir), inputs.new_warehouse(spark)
+    raw = inputs.raw(spark, data_dir)
+    catalog = inputs.catalog(spark, data_dir)
+    warehouse = inputs.new_warehouse(spark)
     is_new = F.col(LOADED_AT) >= utc_literal(since)
     merge.store_first_mart(raw.where(~is_new), warehouse, catalog)
     return merge.update_mart(raw.where(is_new), warehouse, catalog)

@@ -131,7 +131,8 @@ CHECK_CONSISTENCY_SQL = f"""
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split staging into a table that passes all checks and a quarantine, and list the quarantined rows."""
-    kept, quarantine = inputs.new_table(spark, "kept"), inputs.new_table(spark, "quarantine")
+    kept = inputs.new_table(spark, "kept")
+    quarantine = inputs.new_table(spark, "quarantine")
     build.quarantine_bad_rows(inputs.raw(spark, data_dir), inputs.catalog(spark, data_dir), kept, quarantine)
     return quarantine.read().select(*NATURAL_KEY, "data_value", LOADED_AT, "reason")
 

@@ -51,7 +51,9 @@ class HttpPortal:
 
 class _HttpConnection:
     def __init__(self, base_url: str, token: str | None, timeout: float) -> None:
-        self._base_url, self._token, self._timeout = base_url, token, timeout
+        self._base_url = base_url
+        self._token = token
+        self._timeout = timeout
         self._opener = urllib.request.build_opener()
 
     def get(self, dataset_id: str, limit: int, offset: int) -> str:
@@ -123,7 +125,8 @@ class _Dump:
         if part != self._open_part:
             filesystem, path = files.locate(self._parts[part])
             with pq.ParquetFile(path, filesystem=filesystem) as parquet:
-                self._open_part, self._payloads = part, parquet.read(["payload"], use_threads=False)["payload"]
+                self._open_part = part
+                self._payloads = parquet.read(["payload"], use_threads=False)["payload"]
         return self._payloads
 
 

@@ -49,7 +49,8 @@ def write_csv_folders(rows: DataFrame, name_column: str, target: str, always: It
     Gives the exports' folders.
     """
     spark = rows.sparkSession
-    target, header = files.qualify(spark, target), _header(rows.drop(name_column).columns)
+    target = files.qualify(spark, target)
+    header = _header(rows.drop(name_column).columns)
     with scratch_scope():
         drafts = new_folder(spark, "csv")
         rows.write.options(**CSV_OPTIONS).partitionBy(name_column).csv(drafts)

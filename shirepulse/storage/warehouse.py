@@ -63,8 +63,11 @@ class Warehouse:
 
     def attach(self, relation: Relation) -> DataFrame:
         """Point the catalog at a stored table, as a session without a lasting catalog must do first."""
-        table, name, catalog = self.table(relation), self.sql_name(relation), self.spark.catalog
-        (folder,), schema = table.folders(), table.read().schema
+        table = self.table(relation)
+        name = self.sql_name(relation)
+        catalog = self.spark.catalog
+        (folder,) = table.folders()
+        schema = table.read().schema
         self._create_namespace(relation)
         known = catalog.tableExists(name)
         if known and catalog.getTable(name).tableType != "EXTERNAL":

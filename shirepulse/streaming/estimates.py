@@ -98,7 +98,8 @@ class SliceFigures(StreamJob):
         )
 
     def _figures(self) -> DataFrame:
-        value, counties = F.col("data_value"), F.col("counties")
+        value = F.col("data_value")
+        counties = F.col("counties")
         with_data = F.sum(F.nvl2(value, counties, F.lit(0)))
         by_slice = self._histogram.read().groupBy(SLICE)
         return by_slice.agg(

@@ -37,7 +37,8 @@ class SnapshotIngest(StreamJob):
         return self._start(union_all([pages, manifests]), every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pages, manifests = batch.where("file_name IS NOT NULL"), batch.where("file_name IS NULL")
+        pages = batch.where("file_name IS NOT NULL")
+        manifests = batch.where("file_name IS NULL")
         self._ledger.append(union_all([count_records(pages), parse_manifests(manifests)]), batch_id)
         with scratch_scope():
             ready = materialize(self._newly_sound())

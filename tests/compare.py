@@ -51,7 +51,8 @@ def assert_same_rows(actual: Iterable[Sequence] | DataFrame, expected: Iterable[
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual = result.toArrow()
+    expected = run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(as_tuples(actual), as_tuples(expected))

@@ -64,7 +64,9 @@ def _estimates(rng: random.Random) -> list[dict]:
     categories = {measure.measureid: measure.category for measure in Catalog.standard()}
     rows = []
     for _ in range(2000):
-        column, row, measureid = rng.randrange(_COLUMNS), rng.randrange(_ROWS), rng.choice(_MEASURES)
+        column = rng.randrange(_COLUMNS)
+        row = rng.randrange(_ROWS)
+        measureid = rng.choice(_MEASURES)
         value = 7.7 if measureid == "VISION" else 10 + column + rng.randrange(8) * 0.3
         estimate = record(
             _county_id(column, row),
@@ -168,7 +170,8 @@ def _landing_files() -> list[dict]:
 def build() -> dict[str, list[dict]]:
     """The rows of each table."""
     rng = random.Random(7)
-    estimates, files = _estimates(rng), _landing_files()
+    estimates = _estimates(rng)
+    files = _landing_files()
     payloads = [
         json.dumps({key: value for key, value in row.items() if value is not None and key != "_loaded_at"})
         for row in estimates

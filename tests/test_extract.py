@@ -34,7 +34,8 @@ class Extractor:
         return self.root / "id-1" / "20250407T060000Z"
 
     def run(self, portal, dataset="shires", run_time=RUN_TIME, **options):
-        source, registry = Source(portal, page_size=3, **options), Registry.of(self.spark, {"shires": "id-1"})
+        source = Source(portal, page_size=3, **options)
+        registry = Registry.of(self.spark, {"shires": "id-1"})
         return extract_snapshot(self.spark, source, registry, dataset, str(self.root), run_time)
 
     def pages(self) -> list[list]:

@@ -49,7 +49,8 @@ def plain_fill(clean, counties, pairs) -> list[tuple]:
 
 @pytest.mark.parametrize("task_edges", [TASK_EDGES, 60, 0])
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, task_edges):
-    rng, ids = random.Random(2), [f"{n:03d}" for n in range(300)]
+    rng = random.Random(2)
+    ids = [f"{n:03d}" for n in range(300)]
     graphs = {
         "chain": list(pairwise(ids)),
         "star": [(ids[-1], other) for other in ids[:200]],
@@ -66,7 +67,8 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, task_edges)
 
 def test_filling_matches_plain_python(spark, data_dir):
     counties = [row.locationid for row in boundaries.mapped_counties(inputs.boundaries(spark, data_dir)).collect()]
-    clean, pairs = inputs.clean(spark, data_dir, 2023).collect(), county_adjacency(spark, data_dir).collect()
+    clean = inputs.clean(spark, data_dir, 2023).collect()
+    pairs = county_adjacency(spark, data_dir).collect()
     assert_same_rows(fill_from_neighbors(spark, data_dir), plain_fill(clean, counties, pairs))
 
 

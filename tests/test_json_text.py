@@ -19,7 +19,8 @@ def mutations(seeds: list[str], count: int) -> list[str]:
     rng, texts = random.Random(3), list(seeds)
     for _ in range(count):
         text = rng.choice(seeds)
-        at, symbol = rng.randrange(len(text) + 1), rng.choice([*"[]{},:\"'\\ \n0-.ex", "null", "NaN", ""])
+        at = rng.randrange(len(text) + 1)
+        symbol = rng.choice([*"[]{},:\"'\\ \n0-.ex", "null", "NaN", ""])
         texts.append(rng.choice([text[:at], text[:at] + symbol + text[at:], text[:at] + symbol + text[at + 1 :]]))
     return texts
 

@@ -52,7 +52,8 @@ def files_in(folder: Path) -> dict[str, bytes]:
 
 
 def test_folders_and_archive_hold_the_same_files(spark, odd_dir):
-    packed, unpacked = inputs.archive(spark, odd_dir), inputs.landing_folders(spark, odd_dir)
+    packed = inputs.archive(spark, odd_dir)
+    unpacked = inputs.landing_folders(spark, odd_dir)
     assert_same_rows(unpacked.manifests(), packed.manifests())
     assert_same_rows(unpacked.pages(), packed.pages())
     assert_same_rows(unpacked.narrow("pause", stamp(3)).page_files(), packed.narrow("pause", stamp(3)).page_files())

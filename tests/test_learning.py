@@ -64,7 +64,9 @@ def test_similar_counties_are_the_nearest(spark, filled_dir):
 def test_peers_are_exact_across_many_cells_with_copies_ties_and_outliers(spark, count):
     rng = np.random.default_rng(4)
     values = rng.normal(20, 2, (count, 3)).round(1)
-    values[: count // 3], values[count // 3 : count // 2, 0], values[-2:] = values[0], 30, [[0, 99, 0], [99, 99, 99]]
+    values[: count // 3] = values[0]
+    values[count // 3 : count // 2, 0] = 30
+    values[-2:] = [[0, 99, 0], [99, 99, 99]]
     points = pd.DataFrame(values, index=[str(n) for n in range(count)])
     vectors = literal_frame(
         spark, zip(points.index, values.tolist(), strict=True), "locationid string, vector array<double>"
@@ -122,7 +124,9 @@ def test_regression_equals_least_squares_on_the_other_folds(spark, sample_dir):
     predictions = learning.diabetes_regression(spark, sample_dir)
     found = predictions.toPandas().set_index("locationid").sort_index()
     assert list(found["fold_no"]) == list((found["stateabbr"].rank(method="dense") - 1) % 5)
-    design, target, errors = values.assign(DIABETES=1.0), values["DIABETES"], []
+    design = values.assign(DIABETES=1.0)
+    target = values["DIABETES"]
+    errors = []
     for fold_no, rows in found.groupby("fold_no"):
         fit = np.linalg.lstsq(design.drop(rows.index), target.drop(rows.index))[0]
         residuals = target[rows.index] - (design.loc[rows.index] @ fit).clip(0, 100)
@@ -156,7 +160,8 @@ def test_imputation_beats_the_mean_without_seeing_hidden_values(spark, sample_di
     predictions = imputation.impute(clean, catalog)
     marked = clean.join(predictions, ["locationid", "measureid"], "left")
     cells = marked.toPandas()
-    hidden, means = cells[cells["kind"].notna()], cells[cells["kind"].isna()].groupby("measureid")["data_value"].mean()
+    hidden = cells[cells["kind"].notna()]
+    means = cells[cells["kind"].isna()].groupby("measureid")["data_value"].mean()
     error = rms(hidden["predicted_pct"] - hidden["data_value"])
     assert error <= 0.75 * rms(hidden["measureid"].map(means) - hidden["data_value"])
     assert imputation.holdout_errors(predictions).where("measureid IS NULL").first().rmse == pytest.approx(error)

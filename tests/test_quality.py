@@ -60,7 +60,9 @@ def test_cast_failures_report_a_fatal_year_instead_of_failing(spark):
 
 
 def test_quarantine_loses_nothing_and_leaves_rows_that_pass(spark, odd_dir, catalog):
-    raw, kept, quarantine = inputs.raw(spark, odd_dir), inputs.new_table(spark, "kept"), inputs.new_table(spark, "bad")
+    raw = inputs.raw(spark, odd_dir)
+    kept = inputs.new_table(spark, "kept")
+    quarantine = inputs.new_table(spark, "bad")
     for _ in range(2):
         quarantine_bad_rows(raw, catalog, kept, quarantine)
     assert quality.check_staging(kept.read()).passed

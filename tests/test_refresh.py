@@ -34,7 +34,8 @@ def refresh(spark, tmp_path, warehouse, catalog):
     def run(job, records, day):
         source = Source(ListPortal(list(map(json.dumps, records))), page_size=3)
         folders = ["landing", "shared"] if job is refresh_published else ["landing"]
-        registry, roots = Registry.of(spark, {"shires": "id-1"}), (str(tmp_path / name) for name in folders)
+        registry = Registry.of(spark, {"shires": "id-1"})
+        roots = (str(tmp_path / name) for name in folders)
         return job(source, registry, "shires", *roots, warehouse, catalog, datetime(2025, 4, day))
 
     return run
@@ -119,7 +120,8 @@ def test_mart_update_survives_a_stop_and_a_repeat(spark, warehouse, catalog):
 
 def test_estimate_merge_survives_a_stop_and_a_repeat(spark):
     stamped = datetime(2025, 2, 3, 2)
-    current, registry = inputs.new_table(spark, "current"), Registry.of(spark, {"X": "x"})
+    current = inputs.new_table(spark, "current")
+    registry = Registry.of(spark, {"X": "x"})
     area = archive(spark, page("x", 1, 0, [record(n, None) for n in "123"]), manifest("x", 1, 3, [0]))
     merge.store_current_estimates(
         raw_frame(spark, [record("0"), record("1"), record("2", _loaded_at=stamped)]), current

@@ -91,7 +91,8 @@ def test_replay_of_a_fully_stored_batch_doubles_nothing(spark, inbox, odd_dir, t
 
 def test_snapshots_are_admitted_once_whatever_the_order_of_their_files(spark, inbox, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("shirepulse.streaming.ingest.PRUNE_AFTER_BATCHES", 3)
-    area, registry = inputs.archive(spark, odd_dir), inputs.registry(spark, odd_dir)
+    area = inputs.archive(spark, odd_dir)
+    registry = inputs.registry(spark, odd_dir)
 
     def new_job():
         return SnapshotIngest(spark, str(tmp_path / "job"), registry)
