@@ -18,6 +18,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def quote_name(name: str) -> str:
+    """Any text as a SQL identifier."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,6 +1,6 @@
 """Strict parsing of JSON documents held in a text column, all inside the JVM."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,46 +88,51 @@ def array_elements(text: Column) -> Column:
     return F.zip_with(parse_whole(text, _TEXTS), parse_whole(_mark_strings(text), _TEXTS), describe)
 
 
-def _records_in_place(text: Column, record: StructType) -> Column:
+def _text_fields(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _records_in_place(text: Column, keys: Sequence[str]) -> Column:
     """A clean array is parsed once. Only one that fails as a whole is taken apart element by element."""
+    record = _text_fields(keys)
     return F.coalesce(
         parse_whole(text, ArrayType(record)),
-        F.transform(array_elements(text), lambda item: F.from_json(F.when(item.is_object, item.text), record)),
+        F.transform(array_elements(text), lambda item: parse_whole(F.when(item.is_object, item.text), record)),
     )
 
 
-def array_objects(text: Column, record: StructType) -> Column:
-    """The objects of a JSON array as records, skipping other elements; null if it is not one valid array.
+def _is_nested(value: Column) -> Column:
+    return value.rlike(r"^[\[{]")
+
 
-    A text field gets a bare number's digits as written. Spark would respell decimals, ``12.50`` as ``12.5``,
-    so the rare array that has any is read a second time with its numbers in quotes.
+def array_objects(text: Column, keys: Sequence[str]) -> Column:
+    """The objects of a JSON array as records of text, skipping other elements; null unless it is one valid array.
+
+    A bare number keeps its digits as written. Spark would respell decimals, ``12.50`` as ``12.5``, so the rare
+    array that has any is read a second time with its numbers in quotes.
     """
     # Spark looks fields up without regard to case, and keys may differ in nothing else.
-    numbered = StructType([StructField(f"field_{n}", field.dataType) for n, field in enumerate(record)])
+    numbered = [f"field_{n}" for n in range(len(keys))]
 
     def objects(source: Column) -> Column:
-        return F.array_compact(_records_in_place(source, record)).cast(ArrayType(numbered))
+        return F.array_compact(_records_in_place(source, keys)).cast(ArrayType(_text_fields(numbered)))
 
     def as_written(plain: Column, quoted: Column) -> Column:
-        def pick(field: StructField) -> Column:
-            if field.dataType != StringType():
-                return plain[field.name]
-            is_nested = plain[field.name].rlike(r"^[\[{]")
-            return F.when(is_nested, plain[field.name]).otherwise(quoted[field.name])
-
-        return F.struct(*(pick(field).alias(field.name) for field in numbered))
+        return F.struct(
+            *(F.when(_is_nested(plain[name]), plain[name]).otherwise(quoted[name]).alias(name) for name in numbered)
+        )
 
     def with_exact_digits(found: Column) -> Column:
         quoted = objects(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"'))
         return F.when(text.rlike(_DECIMAL_VALUE), F.zip_with(found, quoted, as_written)).otherwise(found)
 
-    return let(objects(text), with_exact_digits).cast(ArrayType(record))
+    return let(objects(text), with_exact_digits).cast(ArrayType(_text_fields(keys)))
 
 
-def end_objects(text: Column, record: StructType) -> Column:
+def end_objects(text: Column, keys: Sequence[str]) -> Column:
     """A JSON array's ``length`` and its ``first`` and ``last`` element as records, null unless objects."""
     return let(
-        _records_in_place(text, record),
+        _records_in_place(text, keys),
         lambda items: F.struct(
             F.array_size(items).alias("length"),
             F.get(items, 0).alias("first"),
@@ -136,6 +141,12 @@ def end_objects(text: Column, record: StructType) -> Column:
     )
 
 
+def as_variant(value: Column) -> Column:
+    """A field that was read as text, with objects and arrays parsed. What a variant cannot hold stays text."""
+    is_document = _is_nested(value) & parse_whole(value, StringType()).isNotNull()
+    return F.coalesce(F.try_parse_json(F.when(is_document, value)), value.cast("variant"))
+
+
 def variant_number(document: Column, path: str) -> Column:
     """The number at a path of a variant; null if there is none or a value of another type."""
     value = F.try_variant_get(document, path, "variant")

@@ -5,14 +5,13 @@ The windows here hold one row per snapshot of a dataset, however many records th
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shirepulse.frames import without_nulls
 from shirepulse.operators.audit import newest_sound, sound_snapshots
 from shirepulse.operators.models import stage
 from shirepulse.operators.pages import key_usage, page_records
 from shirepulse.operators.snapshots import committed, pages_of
-from shirepulse.schema import FOLDER, NATURAL_KEY, RAW_RECORD
+from shirepulse.schema import FOLDER, NATURAL_KEY
 from shirepulse.sources.landing import LandingArea
 
 _DATASET_KEY = ["dataset_id", *NATURAL_KEY]
@@ -30,9 +29,8 @@ def _in_sequence(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_estimates(area: LandingArea, snapshots: DataFrame) -> DataFrame:
     """Folder, natural key and ``data_value`` of the snapshots' staged records that have a whole key."""
-    needed = {*NATURAL_KEY, "stateabbr", "data_value"}
-    record = StructType([field for field in RAW_RECORD if field.name in needed])
-    staged = stage(page_records(pages_of(area, snapshots), record), keep=FOLDER)
+    records = page_records(pages_of(area, snapshots), [*NATURAL_KEY, "stateabbr", "data_value"])
+    staged = stage(records, keep=FOLDER)
     return without_nulls(staged, NATURAL_KEY).select(*FOLDER, *NATURAL_KEY, "data_value")
 
 

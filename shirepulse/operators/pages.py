@@ -1,8 +1,9 @@
 """What page files hold: records, rejects and keys. A page is a row with the file's text in ``body``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shirepulse.functions.json_text import (
     array_elements,
@@ -12,7 +13,7 @@ from shirepulse.functions.json_text import (
     marked_type,
     unmarked,
 )
-from shirepulse.schema import FOLDER, PAGE, RAW_RECORD
+from shirepulse.schema import BUSINESS_COLUMNS, FOLDER, PAGE
 from shirepulse.sources.landing import LandingArea
 
 
@@ -21,13 +22,13 @@ def count_records(pages: DataFrame) -> DataFrame:
     return pages.withColumn("records", count_objects(F.col("body"))).drop("body")
 
 
-def page_records(pages: DataFrame, record: StructType = RAW_RECORD) -> DataFrame:
+def page_records(pages: DataFrame, keys: Sequence[str] = BUSINESS_COLUMNS) -> DataFrame:
     """Replace ``body`` by one row per object in it, skipping malformed pages and other elements.
 
-    Fields are taken from keys of exactly their name. A text field gets other JSON values as their text.
+    Each of ``keys``, matched exactly, gives a text column: strings unchanged, other values as their JSON text.
     """
     others = [name for name in pages.columns if name != "body"]
-    return pages.select(*others, F.inline(array_objects(F.col("body"), record)))
+    return pages.select(*others, F.inline(array_objects(F.col("body"), keys)))
 
 
 def rejects(area: LandingArea, listed: DataFrame) -> DataFrame:

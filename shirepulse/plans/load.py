@@ -7,9 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from shirepulse.errors import SnapshotError
+from shirepulse.frames import quote_name
+from shirepulse.functions.json_text import as_variant
 from shirepulse.functions.times import utc_literal
 from shirepulse.operators.pages import key_usage, page_records, rejects
 from shirepulse.operators.snapshots import listed_pages
@@ -61,18 +62,13 @@ def load_declared(
     return _replace_raw(warehouse, page_records(pages), loaded_at, selection.report_refused())
 
 
-def _discover_record(usage: DataFrame) -> StructType:
-    """One field per key. Plain values stay text, and a key with nested values becomes a variant."""
+def _discover_keys(usage: DataFrame) -> dict[str, bool]:
+    """The records' keys in order, each with whether it ever has a nested value."""
     nested = F.bool_or(F.arrays_overlap("json_types", F.lit(["array", "object"])))
     keys = usage.groupBy("json_key").agg(nested).orderBy("json_key").take(MAX_DISCOVERED_COLUMNS + 1)
     if len(keys) > MAX_DISCOVERED_COLUMNS:
         raise SnapshotError(f"The records have more than {MAX_DISCOVERED_COLUMNS} distinct keys.")
-    return StructType(
-        [
-            StructField(key, VariantType() if is_nested and key not in BUSINESS_COLUMNS else StringType())
-            for key, is_nested in keys
-        ]
-    )
+    return dict(keys)
 
 
 def _column_names(keys: Sequence[str]) -> list[str]:
@@ -102,16 +98,21 @@ def load_inferred(
     """Replace the raw table by one with a column for every key that any record has.
 
     Every page file in a chosen folder is read, listed or not. A dataset is refused whole if one of these is
-    not a JSON array of objects only.
+    not a JSON array of objects only. Plain values stay text, and a further key with nested values becomes a variant.
     """
     selection = select_snapshots(area, registry, dataset, manifest)
     area = selection.area
     page_files = checkpoint(area.page_files().join(selection.snapshots, FOLDER, "left_semi"))
     usage = checkpoint(key_usage(area.pages(page_files)))
     selection = selection.without(usage.where("json_key IS NULL"), "bad_page")
-    record = _discover_record(usage.join(selection.snapshots, FOLDER, "left_semi"))
+    keys = _discover_keys(usage.join(selection.snapshots, FOLDER, "left_semi"))
+    names = _column_names(list(keys))
+    variants = [
+        name for name, nested in zip(names, keys.values(), strict=True) if nested and name not in BUSINESS_COLUMNS
+    ]
     pages = area.pages(page_files.join(selection.snapshots, FOLDER, "left_semi")).drop("file_name")
-    rows = page_records(pages, record).toDF(*FOLDER, *_column_names(record.names))
+    texts = page_records(pages, list(keys)).toDF(*FOLDER, *names)
+    rows = texts.withColumns({name: as_variant(F.col(quote_name(name))) for name in variants})
     return _replace_raw(warehouse, rows, loaded_at, selection.report_refused())
 
 

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shirepulse.frames import literal_frame, union_all
 from shirepulse.functions.json_text import end_objects, variant_number
@@ -38,7 +37,7 @@ def extract_snapshot(
     """Land the portal's dataset as JSON pages with a manifest, and describe each page as it was stored."""
     landing = new_folder(spark, "landing")
     snapshot = extract.extract_snapshot(spark, *_portal(spark, data_dir), dataset, landing, run_time)
-    ends = end_objects(F.col("body"), StructType().add("locationid", "string"))
+    ends = end_objects(F.col("body"), ["locationid"])
     pages = FolderArea.of_manifest(spark, snapshot.manifest).pages().withColumn("page", ends)
     return pages.select(
         F.regexp_extract("file_name", r"\d+", 0).cast("bigint").alias("page_no"),

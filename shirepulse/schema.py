@@ -1,7 +1,5 @@
 """Column names, keys and fixed values of the county health data."""
 
-from pyspark.sql.types import StringType, StructField, StructType
-
 # The fields of a portal record that the models use, in table order.
 BUSINESS_COLUMNS = [
     "year",
@@ -26,7 +24,6 @@ BUSINESS_COLUMNS = [
     "data_value_footnote_symbol",
     "data_value_footnote",
 ]
-RAW_RECORD = StructType([StructField(name, StringType()) for name in BUSINESS_COLUMNS])
 
 PERCENTAGES = ["data_value", "low_confidence_limit", "high_confidence_limit"]
 POPULATIONS = ["totalpopulation", "totalpop18plus"]

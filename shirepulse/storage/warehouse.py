@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from shirepulse.errors import ShirepulseError
+from shirepulse.frames import quote_name
 from shirepulse.storage import files
 from shirepulse.storage.table import Table
 
@@ -26,7 +27,7 @@ MART = Relation("marts", "county_health")
 
 def parquet_relation(spark: SparkSession, path: str) -> str:
     """The SQL name of Parquet data that is in no catalog."""
-    return f"parquet.`{files.qualify(spark, path).replace('`', '``')}`"
+    return f"parquet.{quote_name(files.qualify(spark, path))}"
 
 
 class Warehouse:

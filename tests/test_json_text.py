@@ -4,7 +4,6 @@ import json
 import random
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shirepulse.frames import literal_frame
 from shirepulse.functions.json_text import array_elements, array_objects, count_objects
@@ -12,8 +11,6 @@ from shirepulse.operators.pages import key_usage
 from shirepulse.operators.snapshots import manifest_content
 from tests.rows import archive, page
 
-RECORD = StructType().add("a", "string")
-
 
 def mutations(seeds: list[str], count: int) -> list[str]:
     rng, texts = random.Random(3), list(seeds)
@@ -41,7 +38,7 @@ def test_pages_parse_as_in_python(spark):
     text = F.col("text")
     pages = literal_frame(spark, zip(mutations(seeds, 4000)), "text string")
     for body, count, elements, objects in pages.select(
-        text, count_objects(text), array_elements(text), array_objects(text, RECORD)
+        text, count_objects(text), array_elements(text), array_objects(text, ["a"])
     ).collect():
         items = parse(body)
         if not isinstance(items, list):
@@ -66,7 +63,7 @@ def test_manifests_parse_as_in_python(spark):
 def test_other_values_are_read_as_their_json_text(spark):
     values = ["12", "-0.5", "27.0", "12.50", "12345678.5", "1e3", "123456789012345678901234567890", "true", '{"b":[1]}']
     body = "[" + ", ".join(f'{{"a": {value}}}' for value in values) + "]"
-    found = literal_frame(spark, [(body,)], "text string").select(F.inline(array_objects(F.col("text"), RECORD)))
+    found = literal_frame(spark, [(body,)], "text string").select(F.inline(array_objects(F.col("text"), ["a"])))
     assert [row.a for row in found.collect()] == values
 
 

@@ -120,6 +120,13 @@ def test_inferred_load_keeps_every_key_and_replaces_the_table(area, registry, wa
     )
 
 
+def test_nested_value_that_no_variant_can_hold_is_kept_as_text(spark, registry, warehouse):
+    nested = '{"h":{"c":1,"c":2},"locationid":"inner"}'
+    area = archive(spark, page("good", 1, 0, f'[{{"a.`b": {nested}, "locationid": "x"}}]'), manifest("good", 1, 1, [0]))
+    row = load_inferred(area, registry, warehouse).rows.first()
+    assert (row.locationid, row["a.`b"].toPython()) == ("x", nested)
+
+
 def test_declared_load_follows_the_stage_path_and_replaces_the_rows(area, registry, warehouse):
     loaded_at = datetime(2025, 3, 9, 2, 30)
     result = load_declared(area, registry, warehouse, "Good", f"good/{stamp(1)}//", loaded_at)
