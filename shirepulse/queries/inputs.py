@@ -1,4 +1,4 @@
-"""The standard tables as the queries need them, and fresh places for what the queries store."""
+"""The standard tables as the queries need them, and fresh folders for what the queries store."""
 
 import uuid
 
