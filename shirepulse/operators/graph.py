@@ -1,28 +1,20 @@
 """Connected components and ring-by-ring filling on many graphs at once.
 
-Both algorithms shrink their graphs in rounds of joins. A round has a fixed cost and the last ones have little
-left to do, so once every graph is counted to have at most ``task_edges`` edges, tasks finish them in memory.
-Each round is written to shared storage, so a lost executor repeats one round at most.
+Both algorithms shrink their graphs in rounds of joins, so no task ever holds a graph. Each round is written to
+shared storage, and a lost executor repeats one round at most.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shirepulse.frames import spread, union_all
-from shirepulse.storage.scratch import materialize
+from shirepulse.frames import join_summary, union_all
+from shirepulse.storage.scratch import materialize, materialize_counted
 
-TASK_EDGES = 1_000_000
 _MAX_RINGS_PER_REWRITE = 32
 
 
-def _largest_graph(edges: DataFrame, keys: Sequence[str]) -> int:
-    return edges.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
 def both_ways(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each edge ``id_a``-``id_b`` from both ends, as ``node`` and ``neighbor``."""
     ends = [
@@ -32,75 +24,46 @@ def both_ways(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return edges.select(*keys, F.inline(F.array(ends)))
 
 
-def _label_in_memory(edges: pd.DataFrame) -> pd.DataFrame:
-    """Union-find on arrays: hang every root on its lowest neighbouring root, flatten the trees, and repeat."""
-    codes, nodes = pd.factorize(pd.concat([edges["id_a"], edges["id_b"]]))
-    ends = codes.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-    graph = edges.drop(columns=["id_a", "id_b"]).iloc[0]
-    return pd.DataFrame({**graph, "node": nodes, "component": nodes[root]})
+def _lowest_nearby(edges: DataFrame, keys: Sequence[str], round_no: int) -> DataFrame:
+    """Per ``node``, as its ``component``, the node at most two edges away that hashes lowest in this round."""
+    links = both_ways(edges, keys)
+    ranked = [F.struct(F.xxhash64(F.lit(round_no), end), F.col(end).alias("id")) for end in ("node", "neighbor")]
+    one_edge_away = links.groupBy(*keys, "neighbor").agg(F.min(F.least(*ranked)).alias("lowest"))
+    return (
+        join_summary(links, one_edge_away, [*keys, "neighbor"])
+        .groupBy(*keys, "node")
+        .agg(F.min("lowest")["id"].alias("component"))
+    )
 
 
-def connected_components(edges: DataFrame, keys: Sequence[str], task_edges: int = TASK_EDGES) -> DataFrame:
-    """For each graph, identified by ``keys``, every ``node`` of its edges with a label for its ``component``.
+def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """For each graph, identified by ``keys``, every ``node`` of its edges with its ``component``.
 
-    In a round, every node joins whichever of itself and its neighbours hashes lowest. The hash differs from
-    round to round, so even a single long chain loses a fixed share of its nodes each time (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
+    A component is labelled by one of its nodes. In a round, the nodes that see the same lowest hash nearby
+    become one. A star or clique ends at once. The hash differs from round to round, so even a single long
+    chain loses two thirds of its nodes each time (after Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
-    edges = materialize(edges.select(*keys, "id_a", "id_b"))
+    edges, remaining = materialize_counted(edges.select(*keys, "id_a", "id_b"))
+    if not remaining:
+        return edges.toDF(*keys, "node", "component")
     rounds = []
-    while _largest_graph(edges, keys) > task_edges:
-        ranked = [F.struct(F.xxhash64(F.lit(len(rounds)), end), F.col(end).alias("id")) for end in ("node", "neighbor")]
-        lowest = F.min(F.least(*ranked))["id"].alias("component")
-        joined = materialize(both_ways(edges, keys).groupBy(*keys, "node").agg(lowest))
-        rounds.append(joined)
+    while remaining:
+        rounds.append(materialize(_lowest_nearby(edges, keys, len(rounds))))
         for end in ("id_a", "id_b"):
-            renamed = joined.withColumnRenamed("node", end)
+            renamed = rounds[-1].withColumnRenamed("node", end)
             edges = edges.join(renamed, [*keys, end]).drop(end).withColumnRenamed("component", end)
         ordered = [F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")]
-        edges = materialize(edges.where("id_a <> id_b").select(*keys, *ordered).distinct())
+        edges, remaining = materialize_counted(edges.where("id_a <> id_b").select(*keys, *ordered).distinct())
 
-    schema = edges.toDF(*keys, "node", "component").schema
-    labels = spread(edges, keys).groupBy(*keys).applyInPandas(_label_in_memory, schema)
-    for joined in reversed(rounds):
-        later = materialize(labels).toDF(*keys, "component", "final")
-        labels = joined.join(later, [*keys, "component"], "left").select(
+    labels = rounds.pop()
+    for earlier in reversed(rounds):
+        labels = earlier.join(labels.toDF(*keys, "component", "final"), [*keys, "component"], "left").select(
             *keys, "node", F.coalesce("final", "component").alias("component")
         )
     return labels
 
 
-def _fill_in_memory(links: pd.DataFrame) -> pd.DataFrame:
-    """A breadth-first search in which the ``active`` links are those that offer a value to an open hole."""
-    hole, nodes = pd.factorize(links["node"])
-    neighbor = nodes.get_indexer(links["neighbor"])
-    by_neighbor = np.argsort(neighbor)
-    starts = np.searchsorted(neighbor[by_neighbor], np.arange(len(nodes) + 1))
-    value = np.zeros(len(nodes))
-    ring, used = np.zeros((2, len(nodes)), dtype=int)
-
-    active = np.flatnonzero(links["value"].notna())
-    offered = links["value"].to_numpy()[active]
-    ring_no = 0
-    while active.size:
-        ring_no += 1
-        reached, position, counts = np.unique(hole[active], return_inverse=True, return_counts=True)
-        value[reached] = np.bincount(position, offered) / counts
-        ring[reached] = ring_no
-        used[reached] = counts
-        active = np.concatenate([by_neighbor[starts[node] : starts[node + 1]] for node in reached])
-        active = active[ring[hole[active]] == 0]
-        offered = value[neighbor[active]]
-    graph = links.drop(columns=["node", "neighbor", "value"]).iloc[0]
-    return pd.DataFrame({**graph, "node": nodes, "value": value, "ring": ring, "used": used})[ring > 0]
-
-
 def _ring(links: DataFrame, keys: Sequence[str], ring_no: int) -> DataFrame:
     """The holes to which the links offer values."""
     figures = [F.avg("value").alias("value"), F.lit(ring_no).alias("ring"), F.count("*").alias("used")]
@@ -113,7 +76,7 @@ def _after(links: DataFrame, keys: Sequence[str], filled: DataFrame, last_ring:
     return links.drop("value").join(offers, [*keys, "neighbor"], "left").join(filled, [*keys, "node"], "left_anti")
 
 
-def fill_by_rings(links: DataFrame, keys: Sequence[str], task_edges: int = TASK_EDGES) -> DataFrame:
+def fill_by_rings(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fill holes from the outside in, each with the mean of the neighbours that had a value before it.
 
     ``links`` has a row for every hole (``node``) and ``neighbor``, with the neighbour's ``value`` unless that
@@ -124,17 +87,15 @@ def fill_by_rings(links: DataFrame, keys: Sequence[str], task_edges: int = TASK_
     """
     links = materialize(links.select(*keys, "node", "neighbor", "value"))
     filled, depth = [], 0
-    while _largest_graph(links, keys) > task_edges:
+    while True:
         rings, offered = [], links
-        for _ in range(min(depth + 1, _MAX_RINGS_PER_REWRITE)):
+        for _ in range(min(3 * depth + 1, _MAX_RINGS_PER_REWRITE)):
             depth += 1
-            rings.append(materialize(_ring(offered, keys, depth)))
-            if rings[-1].isEmpty():
+            ring, reached = materialize_counted(_ring(offered, keys, depth))
+            rings.append(ring)
+            if not reached:
                 return union_all(filled + rings)
             # A ring borders only on itself and on the rings just before and after it.
-            offered = _after(links, keys, union_all(rings[-2:]), rings[-1])
-        filled.append(materialize(union_all(rings)))
-        links = materialize(_after(links, keys, filled[-1], rings[-1]))
-
-    inner = spread(links, keys).groupBy(*keys).applyInPandas(_fill_in_memory, _ring(links, keys, 0).schema)
-    return union_all([*filled, inner.withColumn("ring", F.col("ring") + depth)])
+            offered = _after(links, keys, union_all(rings[-2:]), ring)
+        filled.append(materialize(union_all(rings)) if len(rings) > 1 else ring)
+        links = materialize(_after(links, keys, filled[-1], ring))

@@ -11,7 +11,7 @@ from shirepulse.frames import join_summary
 from shirepulse.operators.comparisons import standard_scores
 from shirepulse.operators.distribution import value_steps
 from shirepulse.operators.estimates import measures_found
-from shirepulse.operators.graph import TASK_EDGES, both_ways, connected_components, fill_by_rings
+from shirepulse.operators.graph import both_ways, connected_components, fill_by_rings
 from shirepulse.schema import ESTIMATE_KEY, SLICE
 from shirepulse.storage.scratch import checkpoint, materialize
 
@@ -98,9 +98,7 @@ def state_line_gaps(clean: DataFrame, adjacency: DataFrame) -> DataFrame:
     )
 
 
-def hotspot_regions(
-    clean: DataFrame, adjacency: DataFrame, top_percent: int = 20, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def hotspot_regions(clean: DataFrame, adjacency: DataFrame, top_percent: int = 20) -> DataFrame:
     """The high counties of every slice, grouped into regions of neighbours named by their smallest id.
 
     A county is high if fewer than ``top_percent`` of the slice's counties have a larger value.
@@ -116,7 +114,7 @@ def hotspot_regions(
     )
     high_measures = high.groupBy("locationid", "year").agg(F.collect_list("measureid").alias("packed"))
     edges = _at_both_ends(adjacency, high_measures).withColumn("measureid", F.explode(F.array_intersect("a", "b")))
-    components = connected_components(edges, SLICE, task_edges).withColumnRenamed("node", "locationid")
+    components = connected_components(edges, SLICE).withColumnRenamed("node", "locationid")
     members = checkpoint(
         high.join(components, ESTIMATE_KEY, "left").withColumn("component", F.coalesce("component", "locationid"))
     )
@@ -128,9 +126,7 @@ def hotspot_regions(
     return join_summary(members, regions, [*SLICE, "component"], "left").drop("component")
 
 
-def fill_from_neighbors(
-    clean: DataFrame, counties: DataFrame, adjacency: DataFrame, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def fill_from_neighbors(clean: DataFrame, counties: DataFrame, adjacency: DataFrame) -> DataFrame:
     """Fill, for one year's estimates, each measure's holes among the map's ``counties`` ring by ring.
 
     A hole that no chain of neighbours links to a value stays null.
@@ -147,7 +143,7 @@ def fill_from_neighbors(
         .withColumn("value", F.col("known")[F.col("measureid")])
     )
     holes = mapped.select(F.explode("lacking").alias("measureid"), "node")
-    return holes.join(fill_by_rings(links, ["measureid"], task_edges), ["measureid", "node"], "left").select(
+    return holes.join(fill_by_rings(links, ["measureid"]), ["measureid", "node"], "left").select(
         "measureid",
         F.col("node").alias("locationid"),
         F.col("value").alias("filled_pct"),

@@ -1,5 +1,6 @@
 """Single files on local or shared storage, usable alike from the application and from tasks."""
 
+import re
 import shutil
 import uuid
 from collections.abc import Iterator
@@ -9,10 +10,12 @@ from typing import BinaryIO
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from shirepulse.errors import ShirepulseError
 from shirepulse.frames import expand_rows, spread
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_URI = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?=/)(?://([^/]*))?)?(.*)", re.DOTALL)
 _COPY_BUFFER_BYTES = 4 * 1024 * 1024
 
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -34,16 +37,19 @@ def join(folder: str, *names: str) -> str:
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a URI and the path within it."""
-    if uri.startswith("file:") or "://" not in uri:
-        return fs.LocalFileSystem(), uri.removeprefix("file:").removeprefix("//")
-    scheme, _, rest = uri.partition("://")
-    authority, _, path = rest.partition("/")
-    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    """The file system of a URI and the path within it. Only a bare path or a ``file:`` URI is local."""
+    scheme, authority, path = _URI.fullmatch(uri).groups("")
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), path
+    # Without an authority, as in hdfs:/data, Hadoop's client takes the cluster's default one.
+    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or 'default'}/"
     if root not in _connections:
-        _connections[root] = fs.FileSystem.from_uri(root)
+        try:
+            _connections[root] = fs.FileSystem.from_uri(root)
+        except (OSError, ValueError) as error:
+            raise ShirepulseError(f"Tasks cannot reach single files at {uri}: {error}") from error
     filesystem, prefix = _connections[root]
-    return filesystem, f"{prefix.rstrip('/')}/{path}"
+    return filesystem, f"{prefix.rstrip('/')}/{path.removeprefix('/')}"
 
 
 def _entries(folder: str, kind: fs.FileType) -> list[str]:
@@ -73,7 +79,7 @@ def read(uri: str) -> bytes | None:
 
 
 @contextmanager
-def _output(uri: str) -> Iterator[BinaryIO]:
+def output(uri: str) -> Iterator[BinaryIO]:
     """A stream to a file that appears only when complete, so that a retried or doubled task is harmless."""
     filesystem, path = locate(uri)
     folder, _, name = path.rpartition("/")
@@ -89,13 +95,13 @@ def _output(uri: str) -> Iterator[BinaryIO]:
 
 def write(uri: str, content: bytes) -> None:
     """Write a file, creating its folder."""
-    with _output(uri) as stream:
+    with output(uri) as stream:
         stream.write(content)
 
 
 def _copy(source: str, target: str) -> list[tuple[str]]:
     filesystem, path = locate(source)
-    with filesystem.open_input_stream(path, compression=None) as reader, _output(target) as writer:
+    with filesystem.open_input_stream(path, compression=None) as reader, output(target) as writer:
         shutil.copyfileobj(reader, writer, _COPY_BUFFER_BYTES)
     return [(target,)]
 

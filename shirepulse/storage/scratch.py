@@ -6,11 +6,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shirepulse.errors import ShirepulseError
 from shirepulse.storage import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _folders_in_scope: ContextVar[list[str]] = ContextVar("folders_in_scope")
 
 
@@ -47,13 +50,31 @@ def scratch_scope() -> Iterator[None]:
                 filesystem.delete_dir(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffles of a write as soon as it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into Parquet. Later steps can prune its columns, and Spark knows its true size."""
     folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, counted while they are written."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, keeping their partitions and order. Cheaper than ``materialize`` for few rows."""
     _shared_root(rows.sparkSession)

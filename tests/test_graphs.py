@@ -1,4 +1,4 @@
-"""Regions and filling against plain Python, in memory, in rounds of joins, and switching between the two."""
+"""Regions and filling against plain Python."""
 
 import random
 from collections import defaultdict
@@ -9,7 +9,7 @@ import pytest
 
 from shirepulse.frames import literal_frame
 from shirepulse.operators import boundaries, spatial
-from shirepulse.operators.graph import TASK_EDGES, connected_components
+from shirepulse.operators.graph import connected_components
 from shirepulse.queries import inputs
 from shirepulse.queries.spatial import county_adjacency, fill_from_neighbors
 from tests.compare import assert_same_rows
@@ -47,8 +47,7 @@ def plain_fill(clean, counties, pairs) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize("task_edges", [TASK_EDGES, 60, 0])
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, task_edges):
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     rng = random.Random(2)
     ids = [f"{n:03d}" for n in range(300)]
     graphs = {
@@ -58,7 +57,7 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, task_edges)
     }
     rows = [(name, *pair) for name, pairs in graphs.items() for pair in pairs]
     edges = literal_frame(spark, rows, "graph string, id_a string, id_b string")
-    labels = connected_components(edges, ["graph"], task_edges).toPandas()
+    labels = connected_components(edges, ["graph"]).toPandas()
     assert not labels.duplicated(["graph", "node"]).any()
     found = labels.groupby(["graph", "component"])["node"].agg(frozenset)
     for name, pairs in graphs.items():
@@ -72,8 +71,7 @@ def test_filling_matches_plain_python(spark, data_dir):
     assert_same_rows(fill_from_neighbors(spark, data_dir), plain_fill(clean, counties, pairs))
 
 
-@pytest.mark.parametrize("task_edges", [TASK_EDGES, 60, 0])
-def test_filling_is_the_same_in_rounds_and_in_memory(spark, task_edges):
+def test_filling_a_grid_with_islands(spark):
     grid = [f"{x}{y}" for x in range(5) for y in range(5)]
     pairs = [(a, b) for a in grid for b in grid if int(b) - int(a) in (1, 10)] + [("isle", "islet")]
     counties = [*grid, "isle", "islet", "rock"]
@@ -83,6 +81,5 @@ def test_filling_is_the_same_in_rounds_and_in_memory(spark, task_edges):
         clean,
         literal_frame(spark, zip(counties), "locationid string"),
         literal_frame(spark, pairs, "id_a string, id_b string"),
-        task_edges,
     )
     assert_same_rows(filled, plain_fill(clean.collect(), counties, pairs))
