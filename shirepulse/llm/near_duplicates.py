@@ -10,6 +10,8 @@ No step pairs all members of a bucket, and no bucket is capped:
 2. Signatures are cut into bands. Each node is compared only with the pivot, the smallest set, of its buckets.
 3. A bucket whose other nodes now lie in one group can add nothing. The nodes of the remaining buckets go through
    an exact prefix filter, which proposes only pairs from different groups that share enough rare shingles.
+4. Those pairs are tried in waves: one partner per rare shingle, then ever more. Groups merge after each wave, and
+   pairs within a group are never formed, so only pairs that fail can be many.
 
 So a thousand near copies cost about a thousand comparisons, and a thousand documents that merely share a passage
 cost one pass over their shingles.
@@ -35,6 +37,7 @@ from shirepulse.storage.scratch import materialize, materialize_counted
 
 _SLOT_BITS = 22
 _SHINGLES_PER_STEP = 2048
+_WAVE_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -155,52 +158,74 @@ def _with_group(rows: DataFrame, labels: DataFrame, of: str) -> DataFrame:
     return joined.withColumn("group", F.coalesce("component", of)).drop("component")
 
 
+def _mixed() -> Column:
+    return (F.min("group") < F.max("group")).alias("mixed")
+
+
 def _unsettled(followers: DataFrame) -> DataFrame:
     """The nodes, with their ``group``, of the buckets whose followers lie in more than one group."""
-    mixed = followers.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
+    mixed = followers.groupBy("bucket").agg(_mixed()).where("mixed")
     return join_summary(followers, mixed, ["bucket"]).select("node", "group").distinct()
 
 
 def _rare_shingles(unsettled: DataFrame, rule: Similarity) -> DataFrame:
     """Per node, the shingles that can be the rarest one it shares with a linked node of another group.
 
-    Only shingles found in several groups can be shared. ``rest`` counts the node's such shingles from this one
-    to the most frequent, and so bounds the overlap.
+    Only shingles found in several groups can be shared, and those found in the very same nodes act as one.
+    ``rest`` counts the node's such shingles from this one to the most frequent, and so bounds the overlap. A node
+    is ``waiting`` to be drawn as a partner where that is enough for the smaller side of a link.
     """
 
     def hashed(texts: pa.Array) -> list:
         sets = shingle_sets(texts, rule.shingle_words)
         return [list(map(len, sets)), [shingles.view(np.int64) for shingles in sets]]
 
-    sets = scan(unsettled, F.col("text"), hashed, "size bigint, shingles array<bigint>", ["node", "group"])
-    entries = sets.select("node", "group", "size", F.explode("shingles").alias("shingle"))
+    sets = scan(unsettled, F.col("text"), hashed, "size bigint, hashes array<bigint>", ["node", "group"])
+    entries = sets.select("node", "group", "size", F.explode("hashes").alias("hash"))
     bridging = (
-        entries.groupBy("shingle")
-        .agg(F.count("*").alias("frequency"), (F.min("group") < F.max("group")).alias("bridges"))
-        .where("bridges")
-        .drop("bridges")
+        entries.groupBy("hash")
+        .agg(F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("node")).alias("shingle"), _mixed())
+        .where("mixed")
+    )
+    rest = F.count("*").over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")).alias("rest")
+    return (
+        join_summary(entries, bridging, ["hash"])
+        .select("node", "group", "size", "shingle", rest)
+        .where(rule.reached(F.col("rest"), F.col("size") + F.col("rest")))
+        .distinct()
+        .withColumn("waiting", rule.reached(F.col("rest"), 2 * F.col("size")))
     )
-    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")).cast("bigint")
-    ranked = join_summary(entries, bridging, ["shingle"]).withColumn("rest", rest).drop("frequency")
-    return ranked.where(rule.reached(F.col("rest"), F.col("size") + F.col("rest")))
 
 
-def _pairs_across_groups(rare: DataFrame, rule: Similarity) -> DataFrame:
-    """Every pair of different groups that the bounds allow (Xiao, Wang, Lin and Yu, "PPJoin", 2008).
+def _next_wave(rare: DataFrame, partners: int, rule: Similarity) -> DataFrame:
+    """The entries that can still lead to a new link. About ``partners`` of each shingle are ``drawn``."""
+    smallest = F.min(F.when(F.col("waiting"), F.struct("size", "node"))).alias("smallest")
+    shingles = rare.groupBy("shingle").agg(smallest, F.count_if("waiting").alias("queue"), _mixed()).where("mixed")
+    by_lot = F.pmod(F.xxhash64("node"), F.lit(2**52)) / 2**52 * F.col("queue") < partners - 1
+    least = F.col("smallest.size")
+    return (
+        join_summary(rare, shingles, ["shingle"])
+        .where((F.col("size") >= least) & rule.reached(F.col("rest"), least + F.col("size")))
+        .select(*rare.columns, (F.col("waiting") & (by_lot | (F.col("node") == F.col("smallest.node")))).alias("drawn"))
+    )
+
+
+def _pairs_across_groups(wave: DataFrame, rule: Similarity) -> DataFrame:
+    """Each drawn node with the larger ones of other groups that the bounds allow (Xiao et al., "PPJoin", 2008).
 
     A node meets another group as a whole before it meets that group's nodes, and never meets its own.
     """
     a, b = (
-        rare.withColumnsRenamed({"node": f"id_{end}", **{name: f"{name}_{end}" for name in ("group", "size", "rest")}})
+        wave.withColumnsRenamed({"node": f"id_{end}", **{name: f"{name}_{end}" for name in ("group", "size", "rest")}})
         for end in "ab"
     )
-    smaller = a.where(rule.reached(F.col("rest_a"), 2 * F.col("size_a")))
-    groups = smaller.groupBy("shingle", "group_a").agg(F.min("size_a").alias("least"), F.max("rest_a").alias("most"))
+    drawn = a.where("drawn")
+    groups = drawn.groupBy("shingle", "group_a").agg(F.min("size_a").alias("least"), F.max("rest_a").alias("most"))
     return (
         join_summary(b, groups, ["shingle"])
         .where("group_a <> group_b AND least <= size_b")
         .where(rule.reached(F.least("most", "rest_b"), F.col("least") + F.col("size_b")))
-        .join(smaller, ["shingle", "group_a"])
+        .join(drawn, ["shingle", "group_a"])
         .where("size_a < size_b OR size_a = size_b AND id_a < id_b")
         .where(rule.reached(F.least("rest_a", "rest_b"), F.col("size_a") + F.col("size_b")))
         .select("id_a", "id_b", "group_a", "group_b")
@@ -208,6 +233,20 @@ def _pairs_across_groups(rare: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
+def _merges_by_wave(rare: DataFrame, texts: DataFrame, rule: Similarity) -> Iterator[DataFrame]:
+    """The components that the groups form in each wave, until every partner that matters has been drawn."""
+    partners = 1
+    while True:
+        wave, entries = materialize_counted(_next_wave(rare, partners, rule))
+        if not entries:
+            return
+        links = _confirmed(_pairs_across_groups(wave, rule), texts, rule)
+        merges = connected_components(links.select("group_a", "group_b").toDF("id_a", "id_b"))
+        yield merges
+        rare = _with_group(wave, merges, "group").withColumn("waiting", F.expr("waiting AND NOT drawn")).drop("drawn")
+        partners *= _WAVE_GROWTH
+
+
 def _grouped(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
     """The nodes with their final ``group``."""
     followers = materialize(_followers(nodes))
@@ -216,11 +255,10 @@ def _grouped(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
     labels = connected_components(_confirmed(with_pivot, texts, rule))
     nodes = _with_group(nodes, labels, "node")
 
-    unsettled, count = materialize_counted(_unsettled(_with_group(followers, labels, "node")).join(texts, "node"))
-    if not count:
-        return nodes
-    links = _confirmed(_pairs_across_groups(materialize(_rare_shingles(unsettled, rule)), rule), texts, rule)
-    return _with_group(nodes, connected_components(links.select("group_a", "group_b").toDF("id_a", "id_b")), "group")
+    unsettled = materialize(_unsettled(_with_group(followers, labels, "node")).join(texts, "node"))
+    for merges in _merges_by_wave(materialize(_rare_shingles(unsettled, rule)), unsettled.select("node", "text"), rule):
+        nodes = _with_group(nodes, merges, "group")
+    return nodes
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
