@@ -66,8 +66,8 @@ def _mentions_in(text: str) -> list[tuple]:
 
 
 def _mentions(texts: pa.Array) -> list:
-    suspects = pc.if_else(pc.match_substring_regex(texts, CLUE_PATTERN), texts, None)
-    return [[_mentions_in(text) if text else [] for text in suspects.to_pylist()]]
+    clues = pc.match_substring_regex(texts, CLUE_PATTERN).to_pylist()
+    return [[_mentions_in(text.as_py()) if clue else [] for text, clue in zip(texts, clues, strict=True)]]
 
 
 def _phrase_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
