@@ -17,7 +17,7 @@ from shirepulse.llm.markup import BLOCKS, CONTAINERS, Page, Token
 from shirepulse.llm.texts import or_empty, scan
 
 # How likely a word is content before any page was seen, and how many tokens that belief is worth.
-_WORD_PRIORS = {"marked": 0.98, "core": 0.9, "rest": 0.25, "outside": 0.02, "furniture": 1e-5, "inset": 1e-5}
+_WORD_PRIORS = dict(marked=0.98, core=0.9, beside=0.5, rest=0.03, outside=0.02, furniture=1e-5, inset=1e-5)
 _PRIOR_TOKENS = 20
 _TAG_PROBABILITY_RANGE = (0.02, 0.999)
 _WORD_KINDS = ("text", "link", "headline")
@@ -30,17 +30,17 @@ def _feature(token: Token) -> Feature:
     element = token.element
     if not token.tag:
         return element.zone, "link" if element.linked else "headline" if element.block.name == "h1" else "text"
-    zone = element.zone if element.is_furniture else element.parent.zone
+    zone = element.zone if element.is_furniture or element.zone == "beside" else element.parent.zone
     return zone, token.tag if element.name in BLOCKS else "inline"
 
 
 def _weight(zone: str, kind: str, seen: int = 0, in_content: int = 0) -> float:
     if kind in _WORD_KINDS:
-        prior = _WORD_PRIORS[zone] * ({"link": 0.1, "headline": 3}.get(kind, 1) if zone == "rest" else 1)
+        prior = 0.9 if (zone, kind) == ("beside", "headline") else _WORD_PRIORS[zone]
     elif zone in ("marked", "core", "inset"):
         prior = 0.99
     else:
-        prior = 0.7 if zone == "rest" and kind.lstrip("/") not in CONTAINERS else 0.02
+        prior = 0.02 if zone != "beside" else 0.2 if kind.lstrip("/") in CONTAINERS else 0.9
     probability = (in_content + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
     lowest, highest = _TAG_PROBABILITY_RANGE
     return probability if kind in _WORD_KINDS else math.log(min(max(probability, lowest), highest))

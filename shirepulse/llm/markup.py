@@ -4,7 +4,8 @@ The zones are evidence, not verdicts: how much each counts is learned in ``main_
 
 - ``furniture``: in a menu, advert, form, comment and the like; ``inset`` if that interrupts the article.
 - ``marked`` or ``outside``: in or beyond the element that the page itself calls its article.
-- ``core`` or ``rest``: on a page without one, in or beyond the element whose own paragraphs hold most words.
+- ``core``, ``beside`` or ``rest``: on a page without one, in the element whose own paragraphs hold most words, in
+  a sibling that looks like another part of the same text, or elsewhere.
 """
 
 import html
@@ -22,7 +23,12 @@ BLOCKS = PARAGRAPHS | CONTAINERS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "script style title textarea iframe noscript noembed noframes".split()
 _FURNITURE = frozenset("nav aside footer form dialog menu button select template svg object video audio canvas".split())
-_ENDS_AT_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
+_ENDED_BY = {
+    "li": ("li",),
+    "tr": ("td", "th", "tr"),
+    **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+}
 
 # Words in a class, id or role that commonly name the parts of a page around its article.
 _FURNITURE_WORDS = frozenset(
@@ -64,14 +70,15 @@ def _role(name: str, attribute_text: str) -> str | None:
 class Element:
     """An element, with counts over all that it contains."""
 
-    def __init__(self, name: str, role: str | None, parent: "Element | None"):
-        self.name, self.role, self.parent = name, role, parent or self
+    def __init__(self, name: str, attribute_text: str, parent: "Element | None"):
+        self.name, self.role, self.parent = name, _role(name, attribute_text), parent or self
+        self.look = name, attribute_text
         self.block = self if name in BLOCKS else parent.block
         self.container = self if name in CONTAINERS else parent.container
         self.linked = name == "a" or parent is not None and parent.linked and name not in BLOCKS
         self.has_headline, self.has_main = name == "h1", name == "main"
         self.words = self.prose = self.own_prose = 0
-        self.is_furniture = self.in_article = False
+        self.is_furniture = self.in_article = self.has_blocks = self.is_titled = False
         self.zone = ""
 
 
@@ -88,7 +95,7 @@ class Page:
     """The tokens of a page. Any text is accepted: open elements end where a browser would mostly end them."""
 
     def __init__(self, source: str):
-        self._current = Element("html", None, None)
+        self._current = Element("html", "", None)
         self._open: Counter[str] = Counter()
         self._elements = [self._current]
         self.tokens: list[Token] = []
@@ -114,9 +121,10 @@ class Page:
     def _start(self, name: str, attribute_text: str) -> None:
         if name in BLOCKS and self._current.block.name == "p" and name != "br":
             self._close("p")
-        if self._current.block.name in _ENDS_AT_SIBLING.get(name, ()):
+        while self._current.block.name in _ENDED_BY.get(name, ()):
             self._close(self._current.block.name)
-        element = Element(name, _role(name, attribute_text), self._current)
+        element = Element(name, attribute_text, self._current)
+        self._current.block.has_blocks |= name in BLOCKS
         self._elements.append(element)
         self.tokens.append(Token(name, element))
         if name not in _VOID and not (attribute_text.endswith("/") and name != "a"):
@@ -150,7 +158,11 @@ class Page:
         for run in runs:
             if not (run.element.is_furniture or run.element.linked):
                 run.element.prose += run.words
-                run.element.container.own_prose += run.words
+                holder = run.element.container
+                holder.is_titled |= run.element.block.name == "h1"
+                # A division that holds nothing but text is a paragraph in all but name.
+                holder = holder if holder.has_blocks or holder.name != "div" else holder.parent.container
+                holder.own_prose += run.words
         for element in reversed(inner):
             element.parent.prose += element.prose
 
@@ -166,11 +178,25 @@ class Page:
     def assign_zones(self, article: Element | None) -> None:
         """Give every element its zone, around the marked ``article`` or else around the core."""
         inside, beyond = ("marked", "outside") if article else ("core", "rest")
-        centre = article or max(self._elements, key=lambda element: element.own_prose * (1 + 2 * element.has_headline))
+        centre = article or max(self._elements, key=_claim_to_be_core)
         self._elements[0].zone = beyond
         for element in self._elements:
-            within = element is centre or element.parent.zone in (inside, "inset")
+            zone = element.parent.zone
             if element.is_furniture:
-                element.zone = "inset" if within else "furniture"
-            else:
-                element.zone = inside if within else beyond
+                zone = "inset" if zone in (inside, "beside", "inset") else "furniture"
+            elif element is centre:
+                zone = inside
+            elif zone == "rest" and element.parent is centre.parent and _belongs_with(element, centre):
+                zone = "beside"
+            element.zone = zone
+
+
+def _claim_to_be_core(element: Element) -> int:
+    return element.own_prose * (3 if element.is_titled or element.parent.is_titled else 1)
+
+
+def _belongs_with(sibling: Element, core: Element) -> bool:
+    """Whether it is a section like the core, or the headline or a loose paragraph of a core without a headline."""
+    if sibling.look == core.look and sibling.own_prose:
+        return True
+    return core.parent.has_headline and not core.has_headline and (sibling.has_headline or sibling.name in PARAGRAPHS)
