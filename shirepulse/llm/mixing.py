@@ -3,7 +3,7 @@
 A source that is to give 1.4 times its words gives every document once, and a second time with probability 0.4.
 The cube method draws those extra copies so that both their words and their number come out as expected. Its
 *flight* moves the probabilities at random, in directions that change neither total, until all but two are 0 or 1.
-The *landing* then rounds the last two.
+The *landing* then rounds the last two, and shorter documents make up for the words that this misses.
 
 A flight can take its units in any groups. So a large source flies in blocks, and the two units left by each block
 fly on together: no task holds a source, and the balance is that of a single flight.
@@ -95,13 +95,24 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
+def _make_up(drawn: np.ndarray, sizes: np.ndarray, wanted: float, rng: np.random.Generator) -> np.ndarray:
+    """If a long document had to land, fly again for the words missed, among the short ones that can supply them."""
+    while True:
+        missed = wanted - drawn @ sizes
+        able = np.flatnonzero((drawn == (missed < 0)) & (sizes > 0) & (sizes <= abs(missed)))
+        if not len(able):
+            return drawn
+        chances = np.full(len(able), min(1, abs(missed) / sizes[able].sum()))
+        drawn[able] += np.sign(missed) * land(fly(chances, sizes[able], rng), sizes[able])
+
+
 def _fly_block(block: pa.Table) -> pa.Table:
     """Fly one block, and land it if it is all that is left of its source."""
     block = block.sort_by([("size", "descending"), ("draw", "ascending")])
     sizes, rng = block["size"].to_numpy(), np.random.default_rng(abs(block["draw"][0].as_py()))
     chances = fly(block["chance"].to_numpy(), sizes, rng)
     if block["blocks"][0].as_py() == 1:
-        chances = land(chances, sizes)
+        chances = _make_up(land(chances, sizes), sizes, chances @ sizes, rng)
     return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 
 
