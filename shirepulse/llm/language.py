@@ -78,7 +78,8 @@ def _classify(weights: Weights, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def window_probabilities(weights: Weights, windows: np.ndarray) -> np.ndarray:
     """The forward pass, in batches that stay in the processor's cache."""
     batches = (windows[start : start + _WINDOWS_PER_BATCH] for start in range(0, len(windows), _WINDOWS_PER_BATCH))
-    return _classify(weights, np.concatenate([_convolve(weights, batch)[1].max(axis=0) for batch in batches]))[1]
+    peaks = np.concatenate([_convolve(weights, batch)[1].max(axis=0) for batch in batches], dtype=float)
+    return _classify(weights, peaks)[1]
 
 
 def gradients(weights: Weights, windows: np.ndarray, classes: np.ndarray) -> Weights:

@@ -81,13 +81,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _latent_space(terms: np.ndarray, labels: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
-    """The matrix from terms to the leading singular directions, found by subspace iteration.
+    """The matrix from centred terms to the leading singular directions, found by subspace iteration.
 
     Terms are first weighted by how well they go with the label. Otherwise language and topic, which vary most,
     would take up the dimensions.
     """
     covariance = (labels - labels.mean()) @ terms / len(labels)
-    spread = np.sqrt(np.maximum(np.einsum("ij,ij->j", terms, terms) / len(terms) - terms.mean(axis=0) ** 2, 0))
+    spread = np.sqrt(np.einsum("ij,ij->j", terms, terms) / len(terms))
     relevance = (0.05 + np.abs(covariance) / (spread * labels.std() + 1e-4))[:, None]
     basis = np.random.default_rng(seed).standard_normal((_TERMS, min(dimensions, len(terms))), np.float32)
     for _ in range(_SVD_PASSES):
@@ -97,8 +97,9 @@ def _latent_space(terms: np.ndarray, labels: np.ndarray, dimensions: int, seed:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ``projection`` into the latent space, and there the examples' unit ``vectors`` with their ``labels``."""
+    """The latent space's ``origin`` and ``projection``, and the examples' unit ``vectors`` and ``labels``."""
 
+    origin: np.ndarray
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
@@ -136,16 +137,18 @@ class QualityModel:
         table = scan(examples, F.col("text"), lambda texts: [list(term_vectors(texts))], "terms array<float>", keep)
         table = table.toArrow()
         if not len(table):
-            return cls(np.zeros((_TERMS, 0), np.float32), np.zeros((0, 0), np.float32), np.zeros(0), neighbors)
+            return cls(np.zeros(_TERMS), np.zeros((_TERMS, 0)), np.zeros((0, 0)), np.zeros(0), neighbors)
         _, first, copy_of = np.unique(table["key"].to_numpy(), return_index=True, return_inverse=True)
         means = (np.bincount(copy_of, table["label"].to_numpy()) / np.bincount(copy_of)).astype(np.float32)
         terms = np.stack(table["terms"].to_numpy()[first])
+        origin = terms.mean(axis=0)
+        terms -= origin
         projection = _latent_space(terms, means, dimensions, seed)
-        return cls(projection, _unit(terms @ projection), means, neighbors)
+        return cls(origin, projection, _unit(terms @ projection), means, neighbors)
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """The unit vectors of texts in the latent space."""
-        return _unit(term_vectors(texts).astype(np.float64) @ self.projection)
+        return _unit((term_vectors(texts) - self.origin).astype(float) @ self.projection)
 
     def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per vector, the cosines and labels of its nearest examples, in no order."""
