@@ -1,6 +1,7 @@
 """The command line. It exits with 0 on success, 1 if the data fails a check and 2 if the job is refused."""
 
 import argparse
+import inspect
 import logging
 import os
 import sys
@@ -14,11 +15,13 @@ from shirepulse.errors import ShirepulseError
 from shirepulse.functions.times import as_utc
 from shirepulse.operators import models, quality
 from shirepulse.operators.dashboard import summary_cards, top_counties
+from shirepulse.operators.history import estimates_as_of
+from shirepulse.plans.backfill import backfill
 from shirepulse.plans.build import Mode, build_models
 from shirepulse.plans.export import export_all_slices, export_slice
 from shirepulse.plans.extract import Source, extract_snapshot
-from shirepulse.plans.load import load_declared, load_inferred, record_rejects
-from shirepulse.plans.publish import publish_snapshots, stage_at
+from shirepulse.plans.load import load_declared, load_inferred, record_rejects, reload_changed
+from shirepulse.plans.publish import STAGE_PREFIX, publish_snapshots, stage_at
 from shirepulse.plans.refresh import refresh_local, refresh_published
 from shirepulse.session import build_session
 from shirepulse.sources.catalog import Catalog
@@ -27,8 +30,10 @@ from shirepulse.sources.portal import DumpPortal, HttpPortal
 from shirepulse.sources.registry import Registry
 from shirepulse.sources.tables import read_table, stream_table
 from shirepulse.storage import files
+from shirepulse.storage.parts import PartedTable
 from shirepulse.storage.scratch import new_folder, scratch_scope
-from shirepulse.storage.warehouse import RAW, REJECTS, Warehouse
+from shirepulse.storage.table import Table
+from shirepulse.storage.warehouse import RAW, REJECTS, Relation, Warehouse
 from shirepulse.streaming.estimates import CurrentEstimates, SliceFigures
 from shirepulse.streaming.ingest import SnapshotIngest
 from shirepulse.streaming.monitors import LoadGaps, WeeklyQuality
@@ -60,28 +65,48 @@ class _Commands:
     def publish(self) -> bool:
         """Copy the latest snapshots, or the one of a manifest, to shared storage."""
         args = self.args
-        result = publish_snapshots(self._landing(), self._registry(), args.shared, args.dataset, args.manifest)
+        choice = args.dataset, args.manifest
+        result = publish_snapshots(self._landing(), self._registry(), args.shared, *choice, args.stage_prefix)
         _print_all(result.published)
         return _none_refused(result.refused)
 
     def load(self) -> bool:
         """Replace the raw table from the landing area, discovering its columns."""
-        args = self.args
-        result = load_inferred(self._landing(), self._registry(), self._warehouse(), args.dataset, args.manifest)
+        choice = self.args.dataset, self.args.manifest
+        result = load_inferred(self._landing(), self._registry(), self._warehouse(), *choice, table=self._raw_table())
         print(f"Loaded {result.row_count:,} rows")
         return _none_refused(result.refused)
 
     def load_published(self) -> bool:
         """Refill the declared raw table from shared storage, and record what had to be skipped."""
-        stage = stage_at(self.spark, self.args.shared)
+        stage = stage_at(self.spark, self.args.shared, self.args.stage_prefix)
         registry = self._registry()
         warehouse = self._warehouse()
         choice = self.args.dataset, self.args.stage_path
-        result = load_declared(stage, registry, warehouse, *choice)
+        result = load_declared(stage, registry, warehouse, *choice, table=self._raw_table())
         rejects = record_rejects(stage, registry, warehouse.table(REJECTS), *choice)
         print(f"Loaded {result.row_count:,} rows; {rejects.count():,} rejects are on record")
         return _none_refused(result.refused)
 
+    def reload(self) -> bool:
+        """Keep a raw table with a part per dataset, loading only the datasets that have a newer snapshot."""
+        table = PartedTable(self.spark, self.args.target)
+        result = reload_changed(self._landing(), self._registry(), table, self.args.datasets)
+        _print_all(result.datasets)
+        return _none_refused(result.refused)
+
+    def backfill(self) -> bool:
+        """Publish, load and check every sound snapshot, and store each dataset's last good mart."""
+        result = backfill(self._landing(), self._registry(), self._catalog(), self.args.target, self.args.stage_prefix)
+        _print_all(result.snapshots)
+        _print_all(result.checks.where("violations > 0"))
+        return _none_refused(result.unserved.selectExpr("dataset_id", "'nothing_to_serve'"))
+
+    def as_of(self) -> bool:
+        """Give the estimates as they stood at a time, from a stored history."""
+        self._deliver(estimates_as_of(Table(self.spark, self.args.history).read(), [as_utc(self.args.as_of)]))
+        return True
+
     def build(self) -> bool:
         """Publish the staging, long and mart layers over the raw table, with their checks."""
         result = build_models(self._warehouse(), self._catalog(), self.args.mode)
@@ -109,14 +134,14 @@ class _Commands:
 
     def freshness(self) -> bool:
         """Say whether the raw table is fresh. A warning is not a failure."""
-        verdict = quality.freshness(self._raw(), as_utc(self.args.as_of)).first()
+        verdict = quality.freshness(self._warehouse().table(RAW).read(), as_utc(self.args.as_of)).first()
         print(f"{verdict.status}: newest load at {verdict.newest_loaded_at}")
         return verdict.status != "error"
 
     def dashboard(self) -> bool:
         """Show the summary cards and the top counties of a menu choice."""
         args = self.args
-        staged = models.stage(self._raw())
+        staged = models.stage(self._warehouse().approved_raw())
         cards = summary_cards(staged, self._catalog(), args.category, args.label, args.year).first()
         print(f"{args.label} in {cards.year}: {cards.counties_text} counties, {cards.with_data_text} with data")
         print(f"Average {cards.mean_text}, highest {cards.max_text}")
@@ -126,7 +151,7 @@ class _Commands:
     def export(self) -> bool:
         """Write one county table, or all of them, as CSV."""
         args = self.args
-        staged = models.stage(self._raw())
+        staged = models.stage(self._warehouse().approved_raw())
         if args.year is None and args.measure is None:
             print(*export_all_slices(staged, self._catalog(), args.target), sep="\n")
         elif args.year is None or args.measure is None:
@@ -151,12 +176,19 @@ class _Commands:
 
     def query(self) -> bool:
         """Run a ready-made query on a folder of the standard tables, and preview or store its result."""
-        result = queries.by_name()[self.args.name](self.spark, self.args.data)
+        args, query = self.args, queries.by_name()[self.args.name]
+        if args.target and "target" not in inspect.signature(query).parameters:
+            raise ValueError(f"{args.name} takes no --target; --output stores its result.")
+        self._deliver(query(self.spark, args.data, **({"target": args.target} if args.target else {})))
+        return True
+
+    def _deliver(self, result: DataFrame) -> None:
         if self.args.output:
-            result.write.parquet(self.args.output)
+            table = Table(self.spark, self.args.output)
+            table.replace(result)
+            print(f"Stored {table.written_rows():,} rows in", *table.folders())
         else:
             result.show()
-        return True
 
     def _source(self) -> Source:
         args = self.args
@@ -183,8 +215,10 @@ class _Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, files.join(self.args.root, "warehouse"), self.args.prefix)
 
-    def _raw(self) -> DataFrame:
-        return self._warehouse().table(RAW).read()
+    def _raw_table(self) -> Relation:
+        if not self.args.table.isidentifier():
+            raise ValueError(f"{self.args.table!r} is not a table name.")
+        return Relation(RAW.namespace, self.args.table)
 
 
 def _print_all(rows: DataFrame) -> None:
@@ -201,6 +235,7 @@ _OPTIONS = {
     "root": {"help": "shared folder that holds landing/ and warehouse/"},
     "registry": {"help": "NAME=ID[,NAME=ID...], or a Parquet table of dataset_name and dataset_id"},
     "dataset": {"help": "a registered dataset's name; where optional, all by default"},
+    "datasets": {"nargs": "+", "help": "names of registered datasets; by default all"},
     "portal": {"help": f"the portal's URL, with a token in ${TOKEN_VARIABLE}, or a Parquet table of its records"},
     "page-size": {"type": int, "default": 1000, "help": "records per request and page file"},
     "connections": {"type": int, "help": "most requests at a time; by default one per core"},
@@ -208,6 +243,9 @@ _OPTIONS = {
     "manifest": {"help": "path of the manifest.json to use instead of the latest"},
     "shared": {"help": "shared storage that holds the published snapshots"},
     "stage-path": {"help": "<dataset_id>/<stamp> to use instead of the latest"},
+    "stage-prefix": {"default": STAGE_PREFIX, "help": "folder below the shared storage, such as archive/v2"},
+    "table": {"default": RAW.name, "help": "the raw table to replace; a table per dataset keeps the others"},
+    "history": {"help": "the --target of the query estimate_history"},
     "prefix": {"default": "health", "help": "prefix of the catalog namespaces"},
     "catalog": {"help": "Parquet table of measures to use instead of the standard 40"},
     "mode": {"choices": [mode.value for mode in Mode], "default": Mode.STRICT.value},
@@ -216,26 +254,29 @@ _OPTIONS = {
     "label": {"help": "a measure's label in the menu"},
     "year": {"type": int, "help": "a survey year"},
     "measure": {"help": "a measure id"},
-    "target": {"help": "folder for the exports"},
+    "target": {"help": "folder for what the job stores; a rerun replaces it"},
     "data": {"help": "folder of the standard tables"},
     "job": {"choices": [*_RAW_STREAMS, "snapshot_ingest"]},
     "every": {"help": "keep running and look for input this often, such as '5 minutes'; by default catch up and stop"},
-    "output": {"help": "new folder for the whole result as Parquet"},
+    "output": {"help": "table for the whole result as Parquet; a rerun replaces it"},
 }
 
 # Command -> (required options, further options).
 _COMMANDS = {
     "extract": ("root registry dataset portal", "page-size connections run-time"),
-    "publish": ("root registry shared", "dataset manifest"),
-    "load": ("root registry", "dataset manifest prefix"),
-    "load-published": ("root registry shared", "dataset stage-path prefix"),
+    "publish": ("root registry shared", "dataset manifest stage-prefix"),
+    "load": ("root registry", "dataset manifest table prefix"),
+    "load-published": ("root registry shared", "dataset stage-path stage-prefix table prefix"),
+    "reload": ("root registry target", "datasets"),
+    "backfill": ("root registry target", "stage-prefix catalog"),
+    "as-of": ("history", "as-of output"),
     "build": ("root", "mode catalog prefix"),
     "refresh": ("root registry dataset portal", "shared page-size connections run-time catalog prefix"),
     "freshness": ("root", "as-of prefix"),
     "dashboard": ("root category label", "year catalog prefix"),
     "export": ("root target", "year measure catalog prefix"),
     "stream": ("root data job", "every"),
-    "query": ("data", "output"),
+    "query": ("data", "output target"),
 }
 
 

@@ -1,11 +1,10 @@
 """Small DataFrame helpers that all packages share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -76,11 +75,7 @@ def expand_rows(rows: DataFrame, work: Callable[..., Iterable[Sequence]], schema
     return rows.mapInArrow(run, struct)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lineage is kept, so a lost executor only costs time."""
-    rows = rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a function that tells their number once they have been written. That spares a job."""
+    seen = Observation()
+    return rows.observe(seen, F.count("*").alias("rows")), lambda: seen.get["rows"]

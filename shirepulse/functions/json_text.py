@@ -15,6 +15,13 @@ _DECIMAL_VALUE = r":\s*+(?:-?\d++[.eE]|-0)"
 # Everything up to the next number that is not inside a string, and that number.
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 
+# Everything up to the next well-formed number that is the value of a field, and that number.
+_UP_TO_NEXT_FIELD_NUMBER = (
+    r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?\d))*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+)
+_ESCAPED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022"
+_VARIANT_KINDS = {"string": "^STRING", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly expression once, however often ``use`` refers to it."""
@@ -25,17 +32,21 @@ def parse_whole(text: Column, data_type: DataType) -> Column:
     """The value if the whole text is one valid JSON document of that type, else null.
 
     ``from_json`` alone ignores whatever follows the first value, reads a lone object as an array of one, and
-    goes on after some errors. So the text is parsed inside ``{"pair": [<text>, null]}``: the null is reached
-    only after exactly one value, and the outer object gives Spark a place to report a fault.
+    goes on after some errors. So the text is parsed inside ``{"sealed": {"<seal>": <text>, "<seal>": null}}``.
+    The seal is the text's own digest, which it cannot contain, so exactly these two keys are found only around
+    exactly one value. The outer object gives Spark a place to report a fault.
     """
+    wrapper = StructType().add("sealed", MapType(StringType(), data_type)).add("fault", StringType())
+
+    def parse(body: Column, seal: Column) -> Column:
+        def value_if_whole(parsed: Column) -> Column:
+            whole = parsed.fault.isNull() & (F.map_keys(parsed.sealed) == F.array(seal, seal))
+            return F.when(whole, F.get(F.map_values(parsed.sealed), 0))
 
-    def value_if_whole(parsed: Column) -> Column:
-        whole = parsed.fault.isNull() & (F.size(parsed.pair) == 2) & F.get(parsed.pair, 1).isNull()
-        return F.when(whole, F.get(parsed.pair, 0))
+        wrapped = F.concat(F.lit('{"sealed": {"'), seal, F.lit('": '), body, F.lit(', "'), seal, F.lit('": null}}'))
+        return let(F.from_json(wrapped, wrapper, _OPTIONS), value_if_whole)
 
-    wrapped = F.concat(F.lit('{"pair": ['), F.try_validate_utf8(text), F.lit(", null]}"))
-    wrapper = StructType().add("pair", ArrayType(data_type)).add("fault", StringType())
-    return let(F.from_json(wrapped, wrapper, _OPTIONS), value_if_whole)
+    return let(F.try_validate_utf8(text), lambda body: let(F.sha1(body), lambda seal: parse(body, seal)))
 
 
 def _mark_strings(text: Column) -> Column:
@@ -43,14 +54,31 @@ def _mark_strings(text: Column) -> Column:
 
     Every string then starts with a space, while after a closing quote the space means nothing.
     """
-    return F.replace(text, F.lit('"'), F.lit('" '))
+    plain = F.when(text.contains(r"\u0022"), F.regexp_replace(text, _ESCAPED_QUOTE, r'$1\\"')).otherwise(text)
+    return F.replace(plain, F.lit('"'), F.lit('" '))
+
+
+def _mark_numbers(marked: Column) -> Column:
+    """Where Spark might respell a field's number, turn those numbers into strings that start with ``#``."""
+    quoted = F.regexp_replace(marked, _UP_TO_NEXT_FIELD_NUMBER, '$1"#$2"')
+    return F.when(marked.rlike(_DECIMAL_VALUE), quoted).otherwise(marked)
+
+
+def marked_key(key: str) -> str:
+    """A key as ``marked_objects`` spells it."""
+    return " " + key.replace('"', '" ')
 
 
 def unmarked(marked: Column) -> Column:
-    """The original of a string from ``marked_objects``."""
+    """The original of a key or string from ``marked_objects``."""
     return F.replace(F.substr(marked, F.lit(2)), F.lit('" '), F.lit('"'))
 
 
+def is_nested(value: Column) -> Column:
+    """Whether a value's text starts like an object or array. For a marked value, whether it is one."""
+    return value.startswith("{") | value.startswith("[")
+
+
 def marked_type(marked: Column) -> Column:
     """The JSON type of a value from ``marked_objects``; null for JSON null."""
     return (
@@ -62,9 +90,21 @@ def marked_type(marked: Column) -> Column:
     )
 
 
+def marked_text(marked: Column) -> Column:
+    """A value from ``marked_objects``: a string unchanged, a number as written, anything else as its JSON text."""
+    as_json = F.replace(F.regexp_replace(marked, '"#([^"]*)"', "$1"), F.lit('" '), F.lit('"'))
+    return F.when(marked.startswith(" ") | marked.startswith("#"), unmarked(marked)).otherwise(as_json)
+
+
+def marked_variant(marked: Column) -> Column:
+    """Like ``marked_text``, with objects and arrays parsed. What a variant cannot hold stays text."""
+    text = marked_text(marked)
+    return F.coalesce(F.try_parse_json(F.when(is_nested(marked), text)), text.cast("variant"))
+
+
 def marked_objects(text: Column) -> Column:
     """A JSON array of objects as maps from key to value, both as text that still tells its JSON type."""
-    return parse_whole(_mark_strings(text), ArrayType(MapType(StringType(), StringType())))
+    return parse_whole(let(_mark_strings(text), _mark_numbers), ArrayType(MapType(StringType(), StringType())))
 
 
 def count_objects(text: Column) -> Column:
@@ -101,10 +141,6 @@ def _records_in_place(text: Column, keys: Sequence[str]) -> Column:
     )
 
 
-def _is_nested(value: Column) -> Column:
-    return value.rlike(r"^[\[{]")
-
-
 def array_objects(text: Column, keys: Sequence[str]) -> Column:
     """The objects of a JSON array as records of text, skipping other elements; null unless it is one valid array.
 
@@ -119,7 +155,7 @@ def array_objects(text: Column, keys: Sequence[str]) -> Column:
 
     def as_written(plain: Column, quoted: Column) -> Column:
         return F.struct(
-            *(F.when(_is_nested(plain[name]), plain[name]).otherwise(quoted[name]).alias(name) for name in numbered)
+            *(F.when(is_nested(plain[name]), plain[name]).otherwise(quoted[name]).alias(name) for name in numbered)
         )
 
     def with_exact_digits(found: Column) -> Column:
@@ -141,13 +177,6 @@ def end_objects(text: Column, keys: Sequence[str]) -> Column:
     )
 
 
-def as_variant(value: Column) -> Column:
-    """A field that was read as text, with objects and arrays parsed. What a variant cannot hold stays text."""
-    is_document = _is_nested(value) & parse_whole(value, StringType()).isNotNull()
-    return F.coalesce(F.try_parse_json(F.when(is_document, value)), value.cast("variant"))
-
-
-def variant_number(document: Column, path: str) -> Column:
-    """The number at a path of a variant; null if there is none or a value of another type."""
-    value = F.try_variant_get(document, path, "variant")
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+def variant_as(value: Column, kind: str) -> Column:
+    """A variant as a ``string`` or a ``double``; null if it holds a value of another JSON type."""
+    return F.when(F.schema_of_variant(value).rlike(_VARIANT_KINDS[kind]), value.try_cast(kind))

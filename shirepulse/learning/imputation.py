@@ -33,11 +33,15 @@ class FactorModel:
     noise: np.ndarray
 
     @classmethod
-    def fit(cls, mean: np.ndarray, covariance: np.ndarray, factors: int) -> Self:
-        """Fit by iterated principal axes, which needs only the covariance matrix."""
+    def fit(cls, mean: np.ndarray, covariance: np.ndarray, factors: int | None = None) -> Self:
+        """Fit by iterated principal axes, which needs only the covariance matrix.
+
+        By default there is a factor for each axis that explains more than one measure does (Kaiser's rule).
+        """
         scale = np.sqrt(covariance.diagonal())
         divisor = np.where(scale > 1e-9, scale, np.inf)
         correlation = (covariance / np.outer(divisor, divisor)).clip(-1, 1)
+        factors = factors or max(1, np.count_nonzero(np.linalg.eigvalsh(correlation) > 1))
         noise = np.full(len(mean), 0.5)
         for _ in range(_FIT_STEPS):
             variances, axes = np.linalg.eigh(correlation - np.diag(noise))
@@ -61,7 +65,7 @@ def _code_point_sum(text: str) -> Column:
     return F.aggregate(characters, F.lit(0).cast("bigint"), lambda total, character: total + F.ascii(character))
 
 
-def impute(clean: DataFrame, catalog: Catalog, factors: int = 4, holdout_every: int = 10) -> DataFrame:
+def impute(clean: DataFrame, catalog: Catalog, factors: int | None = None, holdout_every: int = 10) -> DataFrame:
     """Predict the cells that one year's counties lack (``missing``) and some hidden known ones (``holdout``).
 
     A known cell is hidden if the code points of its county id and the measure's place in the mart add up to a

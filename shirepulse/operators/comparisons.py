@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from shirepulse.frames import literal_frame, without_nulls
 from shirepulse.functions.conversions import is_percentage
-from shirepulse.operators.distribution import interpolated_percentile, value_steps, weighted_percentile
+from shirepulse.operators.distribution import (
+    accumulate,
+    interpolated_percentile,
+    value_histogram,
+    value_steps,
+    weighted_percentile,
+)
 from shirepulse.operators.estimates import as_vectors, county_facts, usable_rows
 from shirepulse.operators.moments import pair_moments
 from shirepulse.schema import AGE_ADJUSTED, CRUDE, ESTIMATE_KEY, SLICE
@@ -48,13 +54,15 @@ _INTERVAL_WIDTH = 3.92
 def county_ranks(clean: DataFrame) -> DataFrame:
     """Each estimate's national and state rank, highest first with ties sharing a rank, and its percentile."""
     rank = F.col("above") + 1
-    national = value_steps(clean, SLICE).select(
+    by_state = value_histogram(clean, STATE_SLICE)
+    nationwide = by_state.groupBy(*SLICE, "data_value").agg(F.sum("weight").alias("weight"))
+    national = accumulate(nationwide, SLICE).select(
         *SLICE,
         "data_value",
         rank.alias("national_rank"),
         (100.0 * (F.col("total") - F.col("above")) / F.col("total")).alias("national_percentile"),
     )
-    state = value_steps(clean, STATE_SLICE).select(*STATE_SLICE, "data_value", rank.alias("state_rank"))
+    state = accumulate(by_state, STATE_SLICE).select(*STATE_SLICE, "data_value", rank.alias("state_rank"))
     ranks = state.join(national, [*SLICE, "data_value"])
     return clean.join(ranks, [*STATE_SLICE, "data_value"], "left").select(
         *ESTIMATE_KEY, "stateabbr", "data_value", "national_rank", "state_rank", "national_percentile"
@@ -254,16 +262,26 @@ def state_disparity(clean: DataFrame) -> DataFrame:
 def smoothed_estimates(clean: DataFrame) -> DataFrame:
     """Pull each estimate towards its state's mean, the more the wider its confidence interval is.
 
-    Small counties top and tail every ranking by chance alone. This is empirical Bayes shrinkage: the true
-    variance between a state's counties is taken as the observed one less the mean sampling variance, and
-    ``reliability`` is its share of the estimate's whole variance. Without a proper interval there is no result.
+    Small counties top and tail every ranking by chance alone. This is empirical Bayes shrinkage. The true variance
+    between the counties of a state is the observed one less the mean sampling variance, pooled over the states of
+    the slice. It is never taken to be below its own standard error, as that would give every county its state's
+    mean. ``reliability`` is its share of the estimate's whole variance. Without a proper interval there is no result.
     """
     value = F.col("data_value")
     error = F.col("standard_error")
     width = F.col("high_limit") - F.col("low_limit")
     rated = clean.withColumn("standard_error", F.when(width >= 0, width / _INTERVAL_WIDTH))
-    between = F.greatest(F.var_samp(value) - F.avg(error * error), F.lit(0.0))
-    states = rated.groupBy(STATE_SLICE).agg(F.avg(value).alias("state_mean_pct"), between.alias("between"))
+    states = rated.groupBy(STATE_SLICE).agg(
+        F.avg(value).alias("state_mean_pct"),
+        (F.var_pop(value) * F.count("*")).alias("squares"),
+        (F.count("*") - 1).alias("freedom"),
+        F.sum(error * error).alias("noise"),
+        F.count(error).alias("intervals"),
+    )
+    squares, freedom, noise, intervals = (F.sum(name).over(Window.partitionBy(SLICE)) for name in states.columns[-4:])
+    sampling = F.try_divide(noise, intervals)
+    floor = F.zeroifnull(sampling * F.sqrt(F.try_divide(F.lit(2), freedom)))
+    states = states.withColumn("between", F.greatest(F.try_divide(squares, freedom) - sampling, floor))
     reliability = F.when(error == 0, 1.0).otherwise(F.try_divide("between", F.col("between") + error * error))
     mean = F.col("state_mean_pct")
     return rated.join(materialize(states), STATE_SLICE, "left").select(

@@ -2,6 +2,9 @@
 
 A *slice* is the long rows of one year and measure. All functions take the staged rows and give what the long
 table would give, but join county spellings only where they are shown, and as late as possible.
+
+Spellings come from a pass over all staged rows. A dashboard that is asked often should use ``store_for_serving``
+once, and pass the stored rows and the stored ``counties``: a request then reads one year's folder and the dimension.
 """
 
 from collections.abc import Sequence
@@ -13,10 +16,11 @@ from shirepulse.frames import join_summary, literal_frame, without_nulls
 from shirepulse.functions.conversions import nan_as_null
 from shirepulse.functions.display import count_text, county_label, percent_text
 from shirepulse.operators.distribution import interpolated_percentile, value_steps
-from shirepulse.operators.models import age_adjusted, long_measures, with_spelling_count, with_spellings
+from shirepulse.operators.models import age_adjusted, county_dim, with_spelling_count, with_spellings
 from shirepulse.operators.ordering import number_rows
 from shirepulse.schema import ESTIMATE_KEY, SLICE, SPELLING
 from shirepulse.sources.catalog import Catalog
+from shirepulse.storage import files
 from shirepulse.storage.scratch import checkpoint
 
 TOP_COUNTIES = 20
@@ -49,14 +53,25 @@ def value_order(ties: Sequence[str] = tuple(SPELLING)) -> list[Column]:
     return [F.desc_nulls_last("data_value"), *map(F.asc_nulls_last, ties)]
 
 
-def measure_slice(staged: DataFrame, year: int, measureid: str) -> DataFrame:
+def store_for_serving(staged: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write to a new folder, and give, the typed age-adjusted rows partitioned by year, and the county dimension."""
+    rows, counties = age_adjusted(staged), county_dim(staged)
+    by_year, dimension = (files.join(folder, name) for name in ("estimates", "counties"))
+    rows.hint("rebalance", *SLICE).sortWithinPartitions(SLICE).write.partitionBy("year").parquet(by_year)
+    counties.write.parquet(dimension)
+    spark = staged.sparkSession
+    return spark.read.schema(rows.schema).parquet(by_year), spark.read.schema(counties.schema).parquet(dimension)
+
+
+def measure_slice(staged: DataFrame, year: int, measureid: str, counties: DataFrame | None = None) -> DataFrame:
     """The long rows of one year and measure, with the columns that the dashboard shows."""
-    return long_measures(staged).where(_in_slice(year, measureid)).select(*SLICE, *TABLE_COLUMNS)
+    estimates = age_adjusted(staged).where(_in_slice(year, measureid))
+    return with_spellings(estimates, counties or staged).select(*SLICE, *TABLE_COLUMNS)
 
 
-def _weighted_values(staged: DataFrame) -> DataFrame:
+def _weighted_values(staged: DataFrame, counties: DataFrame | None = None) -> DataFrame:
     """Each estimate's value, NaN as null, with its number of long rows and how many of them have data."""
-    estimates = with_spelling_count(age_adjusted(staged), staged).select(
+    estimates = with_spelling_count(age_adjusted(staged), counties or staged).select(
         *SLICE, nan_as_null("data_value").alias("data_value"), F.col("spellings").alias("long_rows")
     )
     return estimates.withColumn("weight", F.nvl2(F.col("data_value"), F.col("long_rows"), F.lit(0)))
@@ -77,8 +92,8 @@ def _color_range() -> list[Column]:
 
 def survey_years(staged: DataFrame) -> DataFrame:
     """The years on offer, numbered by ``menu_pos`` from the newest."""
-    years = without_nulls(age_adjusted(staged).select("year").distinct(), ["year"])
-    return number_rows(years, [F.desc("year")], "menu_pos").select("year", F.col("menu_pos").cast("int"))
+    years = age_adjusted(staged).agg(F.sort_array(F.collect_set("year"), asc=False).alias("years"))
+    return years.select(F.posexplode("years").alias("place", "year")).selectExpr("year", "place + 1 AS menu_pos")
 
 
 def newest_year(staged: DataFrame) -> int | None:
@@ -105,7 +120,12 @@ def measure_menu(staged: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def summary_cards(
-    staged: DataFrame, catalog: Catalog, category: str, label: str, year: int | None = None
+    staged: DataFrame,
+    catalog: Catalog,
+    category: str,
+    label: str,
+    year: int | None = None,
+    counties: DataFrame | None = None,
 ) -> DataFrame:
     """The four cards for a menu choice, as numbers and as text, by default for the newest year.
 
@@ -113,7 +133,7 @@ def summary_cards(
     """
     measureid = catalog.resolve(category, label)
     year = newest_year(staged) if year is None else year
-    figures = _weighted_values(staged).where(_in_slice(year, measureid)).agg(*_summary_figures())
+    figures = _weighted_values(staged, counties).where(_in_slice(year, measureid)).agg(*_summary_figures())
     return figures.select(
         F.lit(year).cast("int").alias("year"),
         F.lit(measureid).alias("measureid"),
@@ -161,12 +181,14 @@ def area_color_ranges(staged: DataFrame) -> DataFrame:
     return figures.select("area.*", *figures.columns[1:])
 
 
-def county_map(staged: DataFrame, boundaries: DataFrame, year: int, measureid: str) -> DataFrame:
+def county_map(
+    staged: DataFrame, boundaries: DataFrame, year: int, measureid: str, counties: DataFrame | None = None
+) -> DataFrame:
     """A slice's values with their boundaries and the colour range, to which counties off the map count too.
 
     Of several features with one id, the smallest geometry text is used, so features never multiply rows.
     """
-    values = checkpoint(measure_slice(staged, year, measureid).where(_has_value()))
+    values = checkpoint(measure_slice(staged, year, measureid, counties).where(_has_value()))
     colors = value_steps(values, SLICE).agg(*_color_range()).first()
     shapes = (
         without_nulls(boundaries, ["feature_id", "geometry_json"])
@@ -206,13 +228,15 @@ def top_counties_by_slice(staged: DataFrame, count: int = TOP_COUNTIES) -> DataF
     return _top_counties(without_nulls(age_adjusted(staged), SLICE), staged, count)
 
 
-def top_counties(staged: DataFrame, year: int, measureid: str, count: int = TOP_COUNTIES) -> DataFrame:
+def top_counties(
+    staged: DataFrame, year: int, measureid: str, count: int = TOP_COUNTIES, counties: DataFrame | None = None
+) -> DataFrame:
     """The highest long rows of one slice, with their place in a bar chart.
 
     Rows with the same label stack up to one bar of length ``bar_total``; ``bar_pos`` orders the bars from
     the shortest.
     """
-    top = _top_counties(age_adjusted(staged).where(_in_slice(year, measureid)), staged, count)
+    top = _top_counties(age_adjusted(staged).where(_in_slice(year, measureid)), counties or staged, count)
     labelled = F.col("county_label").isNotNull()
     bar_total = F.sum("data_value").over(Window.partitionBy(*SLICE, "county_label"))
     bars = Window.partitionBy(SLICE).orderBy(F.round("bar_total", 6).asc_nulls_last(), "county_label")
@@ -225,7 +249,12 @@ def top_counties(staged: DataFrame, year: int, measureid: str, count: int = TOP_
 
 
 def county_table(
-    staged: DataFrame, year: int, measureid: str, sort_by: str = "county", descending: bool = False
+    staged: DataFrame,
+    year: int,
+    measureid: str,
+    sort_by: str = "county",
+    descending: bool = False,
+    counties: DataFrame | None = None,
 ) -> DataFrame:
     """A whole slice, numbered by value (``default_pos``) and by a chosen table column (``sorted_pos``).
 
@@ -234,6 +263,6 @@ def county_table(
     if sort_by not in TABLE_COLUMNS.values():
         raise ValueError(f"Sort by one of {', '.join(TABLE_COLUMNS.values())}, not {sort_by!r}.")
     chosen = F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by)
-    by_value = number_rows(checkpoint(measure_slice(staged, year, measureid)), value_order(), "default_pos")
+    by_value = number_rows(checkpoint(measure_slice(staged, year, measureid, counties)), value_order(), "default_pos")
     table = number_rows(by_value.withColumnsRenamed(TABLE_COLUMNS), [chosen, "default_pos"], "sorted_pos")
     return table.select("default_pos", "sorted_pos", *TABLE_COLUMNS.values())

@@ -165,6 +165,39 @@ def measure_coverage(staged: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def catalog_drift(staged: DataFrame, catalog: Catalog) -> DataFrame:
+    """Every measure of the staged rows, with load times, or of the catalog, and whether both sides have it.
+
+    The mart and the menu silently leave out a measure that is ``not_in_catalog``, such as a new or renamed one.
+    """
+    rows = without_nulls(staged, ["measureid"])
+    described = checkpoint(
+        rows.groupBy("measureid", "short_question_text", "category").agg(
+            F.count("*").alias("rows"), F.min(LOADED_AT).alias("first"), F.max(LOADED_AT).alias("last")
+        )
+    )
+    measures = described.groupBy("measureid").agg(
+        F.sum("rows").alias("staged_rows"),
+        F.min("first").alias("first_loaded_at"),
+        F.max("last").alias("last_loaded_at"),
+    )
+    texts = ["short_question_text", "category"]
+    for name in texts:
+        uses = without_nulls(described, [name]).groupBy("measureid", name).agg(F.sum("rows").alias("rows"))
+        most_used = uses.groupBy("measureid").agg(F.min(F.struct(-F.col("rows"), name))[name].alias(name))
+        measures = measures.join(most_used, "measureid", "left")
+    counties = age_adjusted(rows).groupBy("measureid").agg(F.count_distinct("locationid").alias("counties"))
+    listed = literal_frame(staged.sparkSession, zip(catalog.ids), "measureid string").withColumn("listed", F.lit(True))
+    status = F.when(F.isnull("listed"), "not_in_catalog").when(F.col("counties") == 0, "no_estimates")
+    return (
+        measures.join(counties, "measureid", "left")
+        .join(listed, "measureid", "full")
+        .fillna(0)
+        .withColumn("status", status.otherwise("matched"))
+        .select("measureid", "status", "staged_rows", "counties", *texts, "first_loaded_at", "last_loaded_at")
+    )
+
+
 def approximate_load_counts(staged: DataFrame) -> DataFrame:
     """Rows, and estimated distinct counties and keys, per state and load week, with totals.
 

@@ -23,13 +23,20 @@ def value_steps(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1,
     and larger values, and ``total`` that of the group. Further ``sums`` per value can be carried along.
     Keys must not be null, values must not be NaN, and a null value must have weight 0.
     """
+    return accumulate(value_histogram(rows, keys, weight, **sums), keys)
+
+
+def value_histogram(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1, **sums: Column) -> DataFrame:
+    """The first half of ``value_steps``: the stored ``weight`` and ``sums`` per group and value."""
+    totals = (F.sum(column).alias(name) for name, column in {"weight": F.lit(weight), **sums}.items())
+    return checkpoint(rows.groupBy(*keys, "data_value").agg(*totals))
+
+
+def accumulate(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The second half of ``value_steps``. It reads the histogram twice."""
     value = F.col("data_value")
     band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    histogram = checkpoint(
-        rows.groupBy(*keys, value)
-        .agg(*(F.sum(column).alias(name) for name, column in {"weight": F.lit(weight), **sums}.items()))
-        .withColumn("_band", F.coalesce(band, F.lit(0.0)))
-    )
+    histogram = histogram.withColumn("_band", F.coalesce(band, F.lit(0.0)))
     group = Window.partitionBy(*keys)
     bands = (
         histogram.groupBy(*keys, "_band")

@@ -3,10 +3,14 @@
 The windows here hold one row per snapshot of a dataset, however many records the snapshots have.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shirepulse.frames import without_nulls
+from shirepulse.functions.times import format_stamp, utc_literal
 from shirepulse.operators.audit import newest_sound, sound_snapshots
 from shirepulse.operators.models import stage
 from shirepulse.operators.pages import key_usage, page_records
@@ -129,3 +133,22 @@ def estimate_history(area: LandingArea) -> DataFrame:
             "valid_to",
         )
     )
+
+
+def estimates_as_of(history: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """For each ``as_of`` time, the versions of a stored ``estimate_history`` that were in force.
+
+    Stamps sort like their times, so they are compared as text, and the outer bounds reach the Parquet scan.
+    """
+    stamps = [format_stamp(time) for time in times]
+    moments = [F.struct(utc_literal(time).alias("as_of"), F.lit(format_stamp(time)).alias("stamp")) for time in times]
+
+    def in_force(earliest: Column | str, latest: Column | str) -> Column:
+        return (F.col("valid_from") <= latest) & (F.isnull("valid_to") | (F.col("valid_to") > earliest))
+
+    return (
+        history.where(in_force(min(stamps), max(stamps)))
+        .select(F.inline(F.array_distinct(F.array(moments))), "*")
+        .where(in_force(F.col("stamp"), F.col("stamp")))
+        .drop("stamp", "valid_to")
+    )

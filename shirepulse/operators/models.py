@@ -23,6 +23,7 @@ COUNTY_ROW = f"stateabbr <> '{NATION}'"
 _STRICT_YEAR = f"""coalesce(
     {CONVERSIONS["year"]("year")},
     if(year IS NOT NULL AND {COUNTY_ROW}, raise_error(concat('Malformed year in a county row: ', year)), NULL))"""
+MALFORMED_YEAR = f"({COUNTY_ROW} AND year IS NOT NULL AND {CONVERSIONS['year']('year')} IS NULL) IS TRUE"
 _REACHES_STAGING = f"{COUNTY_ROW} AND (year IS NULL OR {_STRICT_YEAR} IS NOT NULL)"
 _REACHES_LONG_TABLE = f"datavaluetypeid = '{AGE_ADJUSTED}' AND locationid IS NOT NULL"
 
@@ -76,9 +77,9 @@ def staging_view(raw_name: str, raw_columns: Sequence[str]) -> str:
     return f"SELECT {', '.join(_typed_expressions())} FROM ({text}) WHERE {_REACHES_STAGING}"
 
 
-def county_dim(staged: DataFrame) -> DataFrame:
+def county_dim(staged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per spelling, with its largest populations over all years, measures and value types."""
-    return staged.groupBy(SPELLING).agg(*(F.max(name).alias(name) for name in POPULATIONS))
+    return staged.groupBy(*by, *SPELLING).agg(*(F.max(name).alias(name) for name in POPULATIONS))
 
 
 def age_adjusted(staged: DataFrame) -> DataFrame:
@@ -100,17 +101,25 @@ def long_measures(staged: DataFrame) -> DataFrame:
     return with_spellings(age_adjusted(staged), staged).select("year", *COUNTY_COLUMNS, *MEASURE_COLUMNS)
 
 
-def long_measures_view(staging_name: str) -> str:
-    """``long_measures`` as the text of a view over the staging view."""
+def count_long_rows(staged: DataFrame) -> int:
+    """The size of the long table from one pass: each county's age-adjusted rows times its spellings."""
+    spellings = staged.groupBy(SPELLING).agg(F.count_if(F.expr(_REACHES_LONG_TABLE)).alias("rows"))
+    counties = spellings.groupBy("locationid").agg((F.sum("rows") * F.count("*")).alias("rows"))
+    return counties.agg(F.zeroifnull(F.sum("rows"))).first()[0]
+
+
+def long_measures_view(staging: str) -> str:
+    """``long_measures`` as the text of a view, given the text of a ``staging_view``."""
     spelling = ", ".join(SPELLING)
     populations = ", ".join(f"max({name}) AS {name}" for name in POPULATIONS)
     return f"""
+        WITH staged AS ({staging})
         SELECT year, {", ".join(COUNTY_COLUMNS + MEASURE_COLUMNS)}
         FROM (
             SELECT year, locationid, {", ".join(MEASURE_COLUMNS)}
-            FROM {staging_name} WHERE {_REACHES_LONG_TABLE}
+            FROM staged WHERE {_REACHES_LONG_TABLE}
         )
-        LEFT JOIN (SELECT {spelling}, {populations} FROM {staging_name} GROUP BY ALL) USING (locationid)
+        LEFT JOIN (SELECT {spelling}, {populations} FROM staged GROUP BY ALL) USING (locationid)
     """
 
 
@@ -136,23 +145,24 @@ def pivot(estimates: DataFrame, keys: Sequence[str], columns: Mapping[str, str])
     return estimates.withColumn("place", place).groupBy(*keys).agg(F.count("*").alias("_rows"), *cells).drop("_rows")
 
 
-def mart_cells(staged: DataFrame, catalog: Catalog) -> DataFrame:
+def mart_cells(staged: DataFrame, catalog: Catalog, by: Sequence[str] = ()) -> DataFrame:
     """The mart's measure columns for each ``locationid`` and ``year``."""
-    return pivot(age_adjusted(staged), ["locationid", "year"], {m.measureid: m.mart_column for m in catalog})
+    return pivot(age_adjusted(staged), [*by, "locationid", "year"], {m.measureid: m.mart_column for m in catalog})
 
 
-def assemble_mart(cells: DataFrame, spellings: DataFrame, catalog: Catalog) -> DataFrame:
+def assemble_mart(cells: DataFrame, spellings: DataFrame, catalog: Catalog, by: Sequence[str] = ()) -> DataFrame:
     """Give every spelling of a county the county's ``mart_cells``."""
-    return cells.join(spellings, "locationid", "left").select("year", *COUNTY_COLUMNS, *catalog.mart_columns)
+    paired = cells.join(spellings, [*by, "locationid"], "left")
+    return paired.select("year", *COUNTY_COLUMNS, *catalog.mart_columns, *by)
 
 
-def county_mart(staged: DataFrame, catalog: Catalog) -> DataFrame:
-    """The wide table: one row per spelling and year, one column per measure.
+def county_mart(staged: DataFrame, catalog: Catalog, by: Sequence[str] = ()) -> DataFrame:
+    """The wide table: one row per spelling and year, one column per measure; with ``by``, one per such group.
 
     This equals pivoting the long table. Pivoting first lets the join see one row per county and year,
     however many estimates or repeats a county has.
     """
-    return assemble_mart(mart_cells(staged, catalog), county_dim(staged), catalog)
+    return assemble_mart(mart_cells(staged, catalog, by), county_dim(staged, by), catalog, by)
 
 
 def in_mart_order(mart: DataFrame) -> DataFrame:

@@ -36,9 +36,10 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityReport:
-    """The outcomes of the checks that were run."""
+    """The outcomes of the checks that were run, and the number of rows that they saw."""
 
     outcomes: tuple[Outcome, ...] = ()
+    rows: int = 0
 
     @property
     def failures(self) -> list[Outcome]:
@@ -51,7 +52,7 @@ class QualityReport:
         return not self.failures
 
     def __add__(self, other: Self) -> Self:
-        return type(self)(self.outcomes + other.outcomes)
+        return type(self)(self.outcomes + other.outcomes, self.rows + other.rows)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per check, with ``status`` ``pass`` or ``fail``."""
@@ -141,21 +142,40 @@ def out_of_range(staged: DataFrame) -> DataFrame:
     return staged.where(~is_percentage("data_value"))
 
 
-def _count_violations(rows: DataFrame, conditions: dict[tuple[str, str], Column]) -> DataFrame:
-    """One row per ``(check, column)``, all counted in a single pass."""
-    counts = [
-        F.struct(F.lit(check), F.lit(column), F.count_if(violated))
-        for (check, column), violated in conditions.items()
+def _outcomes(violations: dict[tuple[str, str], Column]) -> Column:
+    entries = [
+        F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), count.alias("violations"))
+        for (check, column), count in violations.items()
     ]
-    return rows.agg(F.array(counts).alias("counts")).select(F.inline("counts"))
+    return F.array(entries).alias("outcomes")
 
 
-def _not_null(required: Sequence[str]) -> dict[tuple[str, str], Column]:
-    return {("not_null", name): F.isnull(name) for name in required}
+def staging_outcomes(staged: DataFrame, categories: Sequence[str] = CATEGORIES, by: Sequence[str] = ()) -> DataFrame:
+    """The number of ``rows`` and the ``outcomes`` of the nine staging checks, in all or per group of ``by``.
 
+    The key check has to group the rows, so the other checks ride along in that one pass.
+    """
+    conditions = {("not_null", name): F.isnull(name) for name in STAGING_REQUIRED}
+    for name, values in accepted_values(categories).items():
+        conditions["accepted_values", name] = ~F.col(name).isin(*values)
+    conditions["value_range", "data_value"] = ~is_percentage("data_value")
 
-def _report(layer: str, counts: DataFrame) -> QualityReport:
-    report = QualityReport(tuple(Outcome(layer, *row) for row in counts.collect()))
+    carried, violations = [], {}
+    for (check, column), violated in conditions.items():
+        if column in NATURAL_KEY:
+            rows = F.when(violated, F.col("rows"))
+        else:
+            carried.append(F.count_if(violated).alias(f"{check}_{column}"))
+            rows = F.col(f"{check}_{column}")
+        violations[check, column] = F.zeroifnull(F.sum(rows))
+    violations["unique", "natural_key"] = F.count_if(F.col("rows") > 1)
+    keys = staged.groupBy(*by, *NATURAL_KEY).agg(F.count("*").alias("rows"), *carried)
+    return keys.groupBy(*by).agg(_outcomes(violations), F.zeroifnull(F.sum("rows")).alias("rows"))
+
+
+def _report(layer: str, totals: DataFrame) -> QualityReport:
+    ((outcomes, rows),) = totals.collect()
+    report = QualityReport(tuple(Outcome(layer, *outcome) for outcome in outcomes), rows)
     for outcome in report.outcomes:
         logger.log(logging.WARNING if outcome.violations else logging.INFO, "%s %s(%s): %d violations", *outcome)
     return report
@@ -163,17 +183,13 @@ def _report(layer: str, counts: DataFrame) -> QualityReport:
 
 def check_staging(staged: DataFrame, categories: Sequence[str] = CATEGORIES) -> QualityReport:
     """Run the nine staging checks: required columns, accepted values, value range and unique key."""
-    conditions = _not_null(STAGING_REQUIRED)
-    for name, values in accepted_values(categories).items():
-        conditions["accepted_values", name] = ~F.col(name).isin(*values)
-    conditions["value_range", "data_value"] = ~is_percentage("data_value")
-    unique = _count_violations(repeated_keys(staged, NATURAL_KEY), {("unique", "natural_key"): F.lit(True)})
-    return _report("staging", _count_violations(staged, conditions).union(unique))
+    return _report("staging", staging_outcomes(staged, categories))
 
 
 def check_mart(mart: DataFrame) -> QualityReport:
     """Run the four mart checks, all on required columns."""
-    return _report("mart", _count_violations(mart, _not_null(MART_REQUIRED)))
+    violations = {("not_null", name): F.count_if(F.isnull(name)) for name in MART_REQUIRED}
+    return _report("mart", mart.agg(_outcomes(violations), F.count("*")))
 
 
 def check_layers(staged: DataFrame, catalog: Catalog) -> QualityReport:

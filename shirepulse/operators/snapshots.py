@@ -69,6 +69,7 @@ def dataset_status(area: LandingArea, registry: Registry, pinned: LandingArea |
     """For every dataset in the registry or the area, the snapshot that a load would take and if it can.
 
     ``pinned`` is an area narrowed to one snapshot, which is then chosen for its dataset instead.
+    ``newer_unfinished`` counts the folders after the chosen one, so after a pinned one also committed folders.
     """
     manifests = checkpoint(parse_manifests(area.manifests()))
     chosen = newest(manifests.where("pages IS NOT NULL"))
@@ -79,10 +80,9 @@ def dataset_status(area: LandingArea, registry: Registry, pinned: LandingArea |
         chosen = chosen.join(override, "dataset_id", "left_anti").unionByName(override)
     chosen = chosen.select(*FOLDER, "total_records", F.size("pages").cast("bigint").alias("page_count"))
     unfinished = (
-        union_all([area.page_files().select(FOLDER), manifests.select(*FOLDER, "total_records")])
-        .groupBy("dataset_id", F.col("stamp").alias("folder"))
-        .agg(F.count("total_records").alias("commits"))
-        .where("commits = 0")
+        union_all([area.page_files(), manifests])
+        .select("dataset_id", F.col("stamp").alias("folder"))
+        .distinct()
         .join(chosen, "dataset_id", "left")
         .groupBy("dataset_id")
         .agg(F.count_if(F.expr("stamp IS NULL OR folder > stamp")).alias("newer_unfinished"))

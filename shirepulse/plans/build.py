@@ -11,7 +11,7 @@ from shirepulse.operators.quality import QualityReport
 from shirepulse.schema import LOADED_AT
 from shirepulse.sources.catalog import Catalog
 from shirepulse.storage.table import Table
-from shirepulse.storage.warehouse import LONG_MEASURES, MART, RAW, STAGING, Warehouse
+from shirepulse.storage.warehouse import LONG_MEASURES, MART, RAW, STAGING, Warehouse, parquet_relation
 
 
 class Mode(StrEnum):
@@ -30,10 +30,10 @@ class Layer(NamedTuple):
     row_count: int | None = None
     failed_checks: int | None = None
 
-    def published(self, rows: DataFrame, checks: QualityReport) -> "Layer":
-        """This layer, having been published with those rows and check outcomes."""
+    def published(self, checks: QualityReport) -> "Layer":
+        """This layer, having been published and checked."""
         status = "ok" if checks.passed else "failed"
-        return self._replace(status=status, row_count=rows.count(), failed_checks=len(checks.failures))
+        return self._replace(status=status, row_count=checks.rows, failed_checks=len(checks.failures))
 
 
 @dataclass
@@ -51,17 +51,25 @@ class Build:
         return [self.staging, self.long_measures, self.mart]
 
 
+def _staging_over(warehouse: Warehouse, raw_name: str) -> str:
+    return models.staging_view(raw_name, warehouse.spark.table(raw_name).columns)
+
+
 def publish_staging(warehouse: Warehouse, raw_name: str | None = None) -> DataFrame:
     """Define the staging view over the SQL relation ``raw_name``, by default the warehouse's raw table."""
     if raw_name is None:
         warehouse.attach(RAW)
-        raw_name = warehouse.sql_name(RAW)
-    return warehouse.publish_view(STAGING, models.staging_view(raw_name, warehouse.spark.table(raw_name).columns))
+    return warehouse.publish_view(STAGING, _staging_over(warehouse, raw_name or warehouse.sql_name(RAW)))
+
 
+def publish_long_measures(warehouse: Warehouse, raw_name: str | None = None) -> None:
+    """Define the long view over the raw table's present version, so that a later, rejected load does not show in it.
 
-def publish_long_measures(warehouse: Warehouse) -> DataFrame:
-    """Define the long view over the staging view."""
-    return warehouse.publish_view(LONG_MEASURES, models.long_measures_view(warehouse.sql_name(STAGING)))
+    A ``raw_name`` outside the warehouse has no versions: give each delivery a name of its own.
+    """
+    raw_name = raw_name or parquet_relation(warehouse.spark, *warehouse.table(RAW).folders())
+    warehouse.publish_view(LONG_MEASURES, models.long_measures_view(_staging_over(warehouse, raw_name)))
+    warehouse.approve_raw(raw_name)
 
 
 def publish_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
@@ -77,13 +85,14 @@ def build_models(
     build = Build()
     staged = publish_staging(warehouse, raw_name)
     build.checks = quality.check_staging(staged, catalog.categories)
-    build.staging = build.staging.published(staged, build.checks)
+    build.staging = build.staging.published(build.checks)
     if strict and not build.checks.passed:
         return build
-    build.long_measures = build.long_measures.published(publish_long_measures(warehouse), QualityReport())
+    publish_long_measures(warehouse, raw_name)
+    build.long_measures = build.long_measures.published(QualityReport(rows=models.count_long_rows(staged)))
     mart = publish_mart(warehouse, models.county_mart(staged, catalog))
     mart_checks = quality.check_mart(mart)
-    build.mart = build.mart.published(mart, mart_checks)
+    build.mart = build.mart.published(mart_checks)
     build.checks += mart_checks
     return build
 

@@ -1,32 +1,29 @@
-"""Load snapshot pages into the raw table. Both loads are full refreshes that replace it in one step."""
+"""Load snapshot pages into raw tables. A load replaces its table, or its datasets' parts of it, in one step."""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shirepulse.errors import SnapshotError
-from shirepulse.frames import quote_name
-from shirepulse.functions.json_text import as_variant
+from shirepulse.frames import literal_frame
 from shirepulse.functions.times import utc_literal
-from shirepulse.operators.pages import key_usage, page_records, rejects
+from shirepulse.operators.discovery import discovered_columns, parsed_records
+from shirepulse.operators.pages import page_records, rejects
 from shirepulse.operators.snapshots import listed_pages
-from shirepulse.plans.selection import select_snapshots
-from shirepulse.schema import BUSINESS_COLUMNS, FOLDER, LOADED_AT, PAGE
+from shirepulse.plans.selection import Selection, select_snapshots
+from shirepulse.schema import FOLDER, LOADED_AT, PAGE
 from shirepulse.sources.landing import LandingArea
 from shirepulse.sources.registry import Registry
-from shirepulse.storage.scratch import checkpoint, materialize
+from shirepulse.storage.parts import PartedTable
+from shirepulse.storage.scratch import materialize
 from shirepulse.storage.table import Table
-from shirepulse.storage.warehouse import RAW, Warehouse
+from shirepulse.storage.warehouse import RAW, Relation, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Records with more distinct keys than this use keys as data, and make no usable table.
-MAX_DISCOVERED_COLUMNS = 2000
-
 
 @dataclass(frozen=True)
 class Load:
@@ -37,10 +34,20 @@ class Load:
     refused: DataFrame
 
 
-def _replace_raw(warehouse: Warehouse, rows: DataFrame, loaded_at: datetime | None, refused: DataFrame) -> Load:
-    stored = warehouse.publish_table(RAW, rows.withColumn(LOADED_AT, utc_literal(loaded_at)))
-    result = Load(stored, stored.count(), refused)
-    logger.info("%s now has %d rows", warehouse.sql_name(RAW), result.row_count)
+@dataclass(frozen=True)
+class Reload:
+    """Each stored dataset with its ``stamp``, ``row_count`` and whether it was ``reloaded``; and the refused ones."""
+
+    datasets: DataFrame
+    refused: DataFrame
+
+
+def _replace_raw(
+    warehouse: Warehouse, table: Relation, rows: DataFrame, loaded_at: datetime | None, refused: DataFrame
+) -> Load:
+    stored = warehouse.publish_table(table, rows.withColumn(LOADED_AT, utc_literal(loaded_at)))
+    result = Load(stored, warehouse.table(table).written_rows(), refused)
+    logger.info("%s now has %d rows", warehouse.sql_name(table), result.row_count)
     return result
 
 
@@ -51,40 +58,24 @@ def load_declared(
     dataset: str | None = None,
     stage_path: str | None = None,
     loaded_at: datetime | None = None,
+    table: Relation = RAW,
 ) -> Load:
-    """Fill the raw table's fixed columns from the listed pages, going on past whatever is malformed.
+    """Fill the raw ``table``'s fixed columns from the listed pages, going on past whatever is malformed.
 
     The columns are the snapshot's folder, the 21 business columns as text, and the load time.
     ``record_rejects`` lists what this load skips.
     """
     selection = select_snapshots(area, registry, dataset, stage_path=stage_path)
     pages = selection.area.pages(listed_pages(selection.snapshots)).drop("file_name")
-    return _replace_raw(warehouse, page_records(pages), loaded_at, selection.report_refused())
-
-
-def _discover_keys(usage: DataFrame) -> dict[str, bool]:
-    """The records' keys in order, each with whether it ever has a nested value."""
-    nested = F.bool_or(F.arrays_overlap("json_types", F.lit(["array", "object"])))
-    keys = usage.groupBy("json_key").agg(nested).orderBy("json_key").take(MAX_DISCOVERED_COLUMNS + 1)
-    if len(keys) > MAX_DISCOVERED_COLUMNS:
-        raise SnapshotError(f"The records have more than {MAX_DISCOVERED_COLUMNS} distinct keys.")
-    return dict(keys)
+    return _replace_raw(warehouse, table, page_records(pages), loaded_at, selection.refused)
 
 
-def _column_names(keys: Sequence[str]) -> list[str]:
-    """Column names ignore case and JSON keys do not, so a key that would clash gets underscores appended.
-
-    Lower-case keys choose first, and no other key may stand in for a business column.
-    """
-    taken = {"", *FOLDER, *BUSINESS_COLUMNS, LOADED_AT}
-    names = {}
-    for key in sorted(keys, key=lambda key: key != key.lower()):
-        name = key
-        while name not in BUSINESS_COLUMNS and name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names[key] = name
-    return [names[key] for key in keys]
+def _discovered_rows(selection: Selection) -> tuple[DataFrame, Selection]:
+    """The records of all page files in the chosen folders, and the selection without the folders with a bad page."""
+    area = selection.area
+    records = materialize(parsed_records(area.pages(area.page_files(selection.snapshots))))
+    selection = selection.without(records.where("keys IS NULL"), "bad_page")
+    return discovered_columns(records.join(selection.snapshots, FOLDER, "left_semi")), selection
 
 
 def load_inferred(
@@ -94,26 +85,44 @@ def load_inferred(
     dataset: str | None = None,
     manifest: str | None = None,
     loaded_at: datetime | None = None,
+    table: Relation = RAW,
 ) -> Load:
-    """Replace the raw table by one with a column for every key that any record has.
+    """Replace the raw ``table`` by one with a column for every key that any record has.
 
     Every page file in a chosen folder is read, listed or not. A dataset is refused whole if one of these is
-    not a JSON array of objects only. Plain values stay text, and a further key with nested values becomes a variant.
+    not a JSON array of objects only.
     """
-    selection = select_snapshots(area, registry, dataset, manifest)
-    area = selection.area
-    page_files = checkpoint(area.page_files().join(selection.snapshots, FOLDER, "left_semi"))
-    usage = checkpoint(key_usage(area.pages(page_files)))
-    selection = selection.without(usage.where("json_key IS NULL"), "bad_page")
-    keys = _discover_keys(usage.join(selection.snapshots, FOLDER, "left_semi"))
-    names = _column_names(list(keys))
-    variants = [
-        name for name, nested in zip(names, keys.values(), strict=True) if nested and name not in BUSINESS_COLUMNS
-    ]
-    pages = area.pages(page_files.join(selection.snapshots, FOLDER, "left_semi")).drop("file_name")
-    texts = page_records(pages, list(keys)).toDF(*FOLDER, *names)
-    rows = texts.withColumns({name: as_variant(F.col(quote_name(name))) for name in variants})
-    return _replace_raw(warehouse, rows, loaded_at, selection.report_refused())
+    rows, selection = _discovered_rows(select_snapshots(area, registry, dataset, manifest))
+    return _replace_raw(warehouse, table, rows, loaded_at, selection.refused)
+
+
+def reload_changed(
+    area: LandingArea,
+    registry: Registry,
+    table: PartedTable,
+    datasets: Sequence[str] | None = None,
+    before: datetime | None = None,
+) -> Reload:
+    """Load, as ``load_inferred`` does, only the datasets whose latest snapshot is newer than their stored one.
+
+    Each dataset is a part of the table, so no other is rewritten, and a refused one keeps its rows. ``datasets``
+    names some instead of all registered ones, and ``before`` hides the snapshots from that time on.
+    """
+    spark = table.spark
+    selection = select_snapshots(area, registry, before=before)
+    if datasets is not None:
+        named = F.col("dataset_id").isin([registry.resolve(name) for name in datasets])
+        selection = Selection(area, selection.snapshots.where(named), selection.refused.where(named), None)
+    stored = literal_frame(spark, table.labels().items(), "dataset_id string, stored string")
+    newer = selection.snapshots.join(stored, "dataset_id", "left").where("stored IS NULL OR stamp > stored")
+    rows, selection = _discovered_rows(replace(selection, snapshots=newer))
+    stamps = dict(selection.snapshots.select(FOLDER).collect())
+    table.replace_parts(rows, F.col("dataset_id"), stamps)
+
+    parts = [(dataset_id, stamp, dataset_id in stamps) for dataset_id, stamp in table.labels().items()]
+    counts = table.read().groupBy("dataset_id").agg(F.count("*").alias("row_count"))
+    report = literal_frame(spark, parts, "dataset_id string, stamp string, reloaded boolean")
+    return Reload(report.join(counts, "dataset_id", "left").fillna(0), selection.refused)
 
 
 def record_rejects(

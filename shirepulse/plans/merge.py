@@ -1,6 +1,6 @@
 """Bring stored tables up to date from new data alone, instead of rebuilding them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shirepulse.frames import join_nulls_alike, without_nulls
@@ -9,16 +9,17 @@ from shirepulse.operators import models
 from shirepulse.operators.audit import newest_sound
 from shirepulse.operators.history import snapshot_estimates
 from shirepulse.operators.snapshots import committed
-from shirepulse.plans.build import publish_mart
 from shirepulse.schema import LOADED_AT, NATURAL_KEY, POPULATIONS
 from shirepulse.sources.catalog import Catalog
 from shirepulse.sources.landing import LandingArea
 from shirepulse.sources.registry import Registry
 from shirepulse.storage.scratch import materialize
 from shirepulse.storage.table import Table
-from shirepulse.storage.warehouse import MART, Relation, Warehouse
+from shirepulse.storage.warehouse import Relation, Warehouse
 
-# The mart lacks the counties that have no age-adjusted row yet, so updates need the dimension beside it.
+# A mart that is updated, and not rebuilt, has a part per state. It lacks the counties that have no age-adjusted row
+# yet, so it needs the dimension beside it.
+UPDATED_MART = Relation("marts", "county_health_by_state")
 COUNTY_DIM = Relation("intermediate", "county_dim")
 
 
@@ -57,41 +58,59 @@ def merge_snapshots(area: LandingArea, registry: Registry, current: Table) -> Da
     return judged.select(*NATURAL_KEY, "outcome")
 
 
+def _state_code() -> Column:
+    """The start of a county's id. Unlike the state's abbreviation, it is the same in all the county's spellings."""
+    return F.left("locationid", F.lit(2))
+
+
+def _states_of(rows: DataFrame) -> dict[str, None]:
+    return {state: None for (state,) in rows.select(_state_code()).distinct().collect()}
+
+
+def _spellings(staged: DataFrame) -> DataFrame:
+    return materialize(models.county_dim(without_nulls(staged, ["locationid"])))
+
+
 def store_first_mart(raw: DataFrame, warehouse: Warehouse, catalog: Catalog) -> None:
-    """Build the mart in full, together with the county dimension that ``update_mart`` needs."""
+    """Build ``UPDATED_MART`` in full, together with the county dimension that ``update_mart`` needs."""
     staged = models.stage(raw)
-    spellings = warehouse.publish_table(COUNTY_DIM, models.county_dim(staged))
-    publish_mart(warehouse, models.assemble_mart(models.mart_cells(staged, catalog), spellings, catalog))
+    spellings = _spellings(staged)
+    mart = models.assemble_mart(models.mart_cells(staged, catalog), spellings, catalog)
+    states = _states_of(spellings)
+    for relation, rows in ((COUNTY_DIM, spellings), (UPDATED_MART, mart)):
+        table = warehouse.parted_table(relation)
+        table.replace_parts(rows, _state_code(), table.labels() | states)
 
 
 def update_mart(new_raw: DataFrame, warehouse: Warehouse, catalog: Catalog) -> DataFrame:
-    """Merge newly loaded raw rows into the stored mart, ending equal to a rebuild from all rows.
+    """Merge newly loaded raw rows into ``UPDATED_MART``, ending equal to a rebuild from all rows.
 
-    Every mart figure is a maximum. So the earlier raw rows are not needed, only counties in the new rows are
-    recomputed, and applying rows twice is harmless, also after a stop between the two writes. Gives the new
-    mart with each row's ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
+    Every mart figure is a maximum. So the earlier raw rows are not needed, and applying rows twice is harmless,
+    also after a stop between the two writes. Only the counties in the new rows are recomputed, and only the states
+    in which a row changes are rewritten. Gives the mart rows whose ``outcome`` is ``inserted`` or ``updated``.
     """
+    mart, dimension = map(warehouse.parted_table, (UPDATED_MART, COUNTY_DIM))
     staged = models.stage(new_raw)
-    old_mart = warehouse.table(MART).read()
-    touched = materialize(models.county_dim(staged))
-    spellings = warehouse.publish_table(
-        COUNTY_DIM, models.county_dim(warehouse.table(COUNTY_DIM).read().unionByName(touched))
-    )
+    touched = _spellings(staged)
+    states = _states_of(touched)
+    dimension.replace_parts(models.county_dim(dimension.read(states).unionByName(touched)), _state_code(), states)
+
+    old_rows = mart.read(states).join(touched, "locationid", "left_semi")
     new_cells = models.mart_cells(staged, catalog)
     merged_cells = (
-        old_mart.join(touched, "locationid", "left_semi")
-        .select(new_cells.columns)
+        old_rows.select(new_cells.columns)
         .unionByName(new_cells)
         .groupBy("locationid", "year")
         .agg(*(F.max(name).alias(name) for name in catalog.mart_columns))
     )
-    recomputed = models.assemble_mart(merged_cells, spellings, catalog)
-    publish_mart(warehouse, recomputed.unionByName(old_mart.join(touched, "locationid", "left_anti")))
-
-    mart = warehouse.table(MART).read()
+    recomputed = models.assemble_mart(merged_cells, dimension.read(states), catalog)
     figures = F.struct(*POPULATIONS, *catalog.mart_columns)
-    before = old_mart.select(*models.MART_KEY, figures.alias("before"))
+    before = old_rows.select(*models.MART_KEY, figures.alias("before"))
     outcome = F.when(F.isnull("before"), "inserted").when(figures != F.col("before"), "updated")
-    return join_nulls_alike(mart, before, models.MART_KEY, "left").select(
-        *mart.columns, outcome.otherwise("unchanged").alias("outcome")
-    )
+    compared = join_nulls_alike(recomputed, before, models.MART_KEY, "left")
+    changes = materialize(compared.select(*recomputed.columns, outcome.alias("outcome")).where("outcome IS NOT NULL"))
+
+    if states := _states_of(changes):
+        others = join_nulls_alike(mart.read(states), changes, models.MART_KEY, "left_anti")
+        mart.replace_parts(others.unionByName(changes.drop("outcome")), _state_code(), states)
+    return changes

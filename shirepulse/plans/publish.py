@@ -25,30 +25,42 @@ class Publication:
     files_copied: int
 
 
-def stage_at(spark: SparkSession, target: str) -> FolderArea:
-    """The snapshots that were published to a target."""
-    return FolderArea.at(spark, files.join(str(target), STAGE_PREFIX))
+def stage_at(spark: SparkSession, target: str, prefix: str = STAGE_PREFIX) -> FolderArea:
+    """The snapshots that were published to a target under a prefix such as ``raw`` or ``archive/v2``."""
+    return FolderArea.at(spark, files.join(str(target), *prefix.strip("/").split("/")))
 
 
-def publish_snapshots(
-    area: FolderArea, registry: Registry, target: str, dataset: str | None = None, manifest: str | None = None
-) -> Publication:
-    """Copy each chosen snapshot's listed pages, then its manifest, to ``<target>/raw/<dataset_id>/<stamp>/``.
+def copy_snapshots(source: FolderArea, snapshots: DataFrame, stage: FolderArea) -> int:
+    """Copy the snapshots' listed pages and manifests byte for byte, and give the number of files.
 
-    By default that is every registered dataset's latest snapshot. Files are copied byte for byte, damaged or
-    not, but a snapshot that lacks a listed page is refused. Manifests go in a second job, after all pages
-    are in place, so a stopped run publishes nothing by halves and can simply be repeated.
+    Manifests go in a second job, after all pages are in place, so a stopped run publishes nothing by halves and
+    can simply be repeated.
     """
-    selection = select_snapshots(area, registry, dataset, manifest)
-    source = selection.area
-    missing = listed_pages(selection.snapshots).join(source.page_files(), PAGE, "left_anti")
-    selection = selection.without(missing, "missing_page")
-    stage = stage_at(area.spark, target)
 
     def copy(rows: DataFrame, name: Column) -> int:
         return files.copy_all(rows.withColumns({"source": source.uri(name), "target": stage.uri(name)}))
 
-    copied = copy(listed_pages(selection.snapshots), F.col("file_name"))
-    copied += copy(selection.snapshots, F.lit(MANIFEST))
+    pages = copy(listed_pages(snapshots), F.col("file_name"))
+    return pages + copy(snapshots, F.lit(MANIFEST))
+
+
+def publish_snapshots(
+    area: FolderArea,
+    registry: Registry,
+    target: str,
+    dataset: str | None = None,
+    manifest: str | None = None,
+    prefix: str = STAGE_PREFIX,
+) -> Publication:
+    """Copy each chosen snapshot to ``<target>/<prefix>/<dataset_id>/<stamp>/``.
+
+    By default that is every registered dataset's latest snapshot. Files are copied damaged or not, but a snapshot
+    that lacks a listed page is refused.
+    """
+    selection = select_snapshots(area, registry, dataset, manifest)
+    present = selection.area.page_files(selection.snapshots)
+    selection = selection.without(listed_pages(selection.snapshots).join(present, PAGE, "left_anti"), "missing_page")
+    stage = stage_at(area.spark, target, prefix)
+    copied = copy_snapshots(selection.area, selection.snapshots, stage)
     published = selection.snapshots.select(*FOLDER, stage_path().alias("stage_path"))
-    return Publication(stage, published, selection.report_refused(), copied)
+    return Publication(stage, published, selection.refused, copied)

@@ -59,18 +59,18 @@ def refresh_local(
 ) -> LocalRefresh:
     """Extract, load straight from the landing area with discovered columns, model and check.
 
-    Meant for development: both views are published and all checks run whatever they find. Only the stored
-    mart is protected, being replaced only if the staging checks pass.
+    Meant for development: all checks run, and the new mart is given, whatever they find. The stored long view and
+    mart are replaced only if the staging checks pass.
     """
     spark = warehouse.spark
     run_time = as_utc(run_time)
     snapshot = extract_snapshot(spark, source, registry, dataset, landing_root, run_time)
     load_inferred(FolderArea.at(spark, landing_root), registry, warehouse, dataset, snapshot.manifest, run_time)
     staged = publish_staging(warehouse)
-    publish_long_measures(warehouse)
     staging_checks = quality.check_staging(staged, catalog.categories)
     mart = models.county_mart(staged, catalog)
     if staging_checks.passed:
+        publish_long_measures(warehouse)
         mart = publish_mart(warehouse, mart)
     return LocalRefresh(mart, staging_checks.passed, staging_checks + quality.check_mart(mart))
 

@@ -1,21 +1,20 @@
 """Which snapshots a publishing or loading job works on."""
 
-import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shirepulse.errors import SnapshotError
 from shirepulse.frames import union_all
-from shirepulse.operators.snapshots import latest_committed
+from shirepulse.functions.times import format_stamp
+from shirepulse.operators.snapshots import committed, newest
 from shirepulse.schema import FOLDER
 from shirepulse.sources.landing import FolderArea, LandingArea
 from shirepulse.sources.registry import Registry
 from shirepulse.storage.scratch import checkpoint
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -44,13 +43,6 @@ class Selection:
             self.dataset,
         )
 
-    def report_refused(self) -> DataFrame:
-        """Log how many datasets were refused for each reason, and give them all."""
-        if self.dataset is None:
-            for reason, count in sorted(self.refused.groupBy("reason").count().collect()):
-                logger.warning("Datasets refused as %s: %d", reason, count)
-        return self.refused
-
 
 def select_snapshots(
     area: LandingArea,
@@ -58,10 +50,12 @@ def select_snapshots(
     dataset: str | None = None,
     manifest: str | None = None,
     stage_path: str | None = None,
+    before: datetime | None = None,
 ) -> Selection:
     """Choose the latest committed snapshot of every registered dataset, or of the one named.
 
     For a named dataset, the path of a ``manifest`` or a ``stage_path`` within the area chooses another.
+    With ``before``, only snapshots stamped earlier count.
     """
     known = registry.datasets.select("dataset_id", F.lit(True).alias("registered"))
     if dataset is not None:
@@ -79,7 +73,8 @@ def select_snapshots(
     elif manifest or stage_path:
         raise ValueError("Name the dataset that the snapshot belongs to.")
     reason = F.when(F.isnull("registered"), "unknown_dataset").when(F.isnull("stamp"), "no_snapshot")
-    found = checkpoint(latest_committed(area).join(known, "dataset_id", "full").withColumn("reason", reason))
+    candidates = committed(area).where(F.col("stamp") < format_stamp(before)) if before else committed(area)
+    found = checkpoint(newest(candidates).join(known, "dataset_id", "full").withColumn("reason", reason))
     return Selection(
         area,
         found.where("reason IS NULL").drop("registered", "reason"),

@@ -1,7 +1,8 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over a folder of the standard input tables.
 
-Jobs that store something write to a new folder under ``spark.checkpoint.dir`` and return what they read
-back. A ``*_SQL`` constant beside a query states the same result in DuckDB's SQL; the tests compare the two.
+Jobs that store something return what they read back. They write to their ``target``, replacing the earlier
+result, or without one to a new folder under ``spark.checkpoint.dir``.
+A ``*_SQL`` constant beside a query states the same result in DuckDB's SQL; the tests compare the two.
 """
 
 import inspect

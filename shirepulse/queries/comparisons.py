@@ -193,10 +193,14 @@ def smoothed_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 SMOOTHED_ESTIMATES_SQL = f"""
     WITH {CLEAN},
     rated AS (SELECT *, if(low_limit <= high_limit, (high_limit - low_limit) / 3.92, NULL) AS se FROM clean),
+    centred AS (SELECT *, avg(data_value) OVER (PARTITION BY stateabbr, year, measureid) AS state_mean_pct FROM rated),
+    slices AS (
+        SELECT year, measureid, sum((data_value - state_mean_pct) ** 2) AS squares, avg(se * se) AS sampling,
+               nullif(count(*) - count(DISTINCT stateabbr), 0) AS freedom
+        FROM centred GROUP BY ALL),
     pooled AS (
-        SELECT *, avg(data_value) OVER state AS state_mean_pct,
-               greatest(var_samp(data_value) OVER state - avg(se * se) OVER state, 0) AS spread
-        FROM rated WINDOW state AS (PARTITION BY stateabbr, year, measureid))
+        SELECT *, greatest(squares / freedom - sampling, sampling * sqrt(2 / freedom), 0) AS spread
+        FROM centred JOIN slices USING (year, measureid))
     SELECT locationid, year, measureid, data_value, se AS standard_error, state_mean_pct,
            if(se = 0, 1, spread / (spread + se * se)) AS reliability,
            reliability * data_value + (1 - reliability) * state_mean_pct AS smoothed_pct

@@ -121,9 +121,12 @@ DASHBOARD_TABLE_SQL = f"""
     FROM (SELECT *, row_number() OVER (ORDER BY {_BY_VALUE}) AS default_pos FROM slice)"""
 
 
-def export_slice_csv(spark: SparkSession, data_dir: str, year: int = YEAR, measureid: str = MEASURE) -> DataFrame:
+def export_slice_csv(
+    spark: SparkSession, data_dir: str, year: int = YEAR, measureid: str = MEASURE, target: str | None = None
+) -> DataFrame:
     """Export one county table as CSV, and give the records read back from it."""
-    folder = export.export_slice(inputs.staged(spark, data_dir), year, measureid, new_folder(spark, "exports"))
+    target = target or new_folder(spark, "exports")
+    folder = export.export_slice(inputs.staged(spark, data_dir), year, measureid, target)
     return export.read_exports(spark, [folder])
 
 
@@ -134,11 +137,11 @@ EXPORT_SLICE_CSV_SQL = f"""
     FROM slice"""
 
 
-def export_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_all_slices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the county table of every year and catalog measure, and sum up each export as read back."""
     staged = inputs.staged(spark, data_dir)
     catalog = inputs.catalog(spark, data_dir)
-    folders = export.export_all_slices(staged, catalog, new_folder(spark, "exports"))
+    folders = export.export_all_slices(staged, catalog, target or new_folder(spark, "exports"))
     return export.summarize_exports(spark, folders)
 
 
@@ -150,10 +153,10 @@ EXPORT_ALL_SLICES_SQL = f"""
     FROM long_rows SEMI JOIN measure_catalog USING (measureid) WHERE year IS NOT NULL GROUP BY ALL"""
 
 
-def kpis_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpis_all_slices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the summary figures and exact colour range of every year and measure."""
     figures = dashboard.slice_summaries(inputs.staged(spark, data_dir))
-    return inputs.stored(figures, inputs.new_table(spark, "slice_figures"))
+    return inputs.stored(figures, inputs.new_table(spark, "slice_figures", target))
 
 
 KPIS_ALL_SLICES_SQL = f"""

@@ -2,20 +2,22 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shirepulse.frames import literal_frame, union_all
-from shirepulse.functions.json_text import end_objects, variant_number
+from shirepulse.functions.json_text import end_objects
+from shirepulse.functions.times import format_stamp
 from shirepulse.operators.models import business_text
-from shirepulse.plans import extract, load, publish, refresh
+from shirepulse.plans import backfill, extract, load, publish, refresh
 from shirepulse.queries import inputs
 from shirepulse.queries.shared_sql import CHECKS, LANDING, RECORD_FIELDS, layers_from
-from shirepulse.schema import BUSINESS_COLUMNS, FOLDER
+from shirepulse.schema import BUSINESS_COLUMNS, FOLDER, NATURAL_KEY
 from shirepulse.sources.landing import MANIFEST, FolderArea, stage_path
 from shirepulse.sources.portal import DumpPortal
 from shirepulse.sources.registry import Registry
 from shirepulse.sources.tables import read_table
+from shirepulse.storage.parts import PartedTable
 from shirepulse.storage.scratch import new_folder
 
 # The dataset that the table portal_records holds.
@@ -23,6 +25,8 @@ PORTAL_DATASET = "county_health"
 PORTAL_DATASET_ID = "demo-0001"
 
 RUN_TIME = datetime(2025, 4, 7, 6)
+# The time of the earlier of two reloads.
+FIRST_LOAD_TIME = datetime(2025, 2, 15)
 
 
 def _portal(spark: SparkSession, data_dir: str) -> tuple[extract.Source, Registry]:
@@ -89,20 +93,28 @@ PUBLISH_SNAPSHOT_SQL = f"""
     FROM copied"""
 
 
+def _if_discovered(rows: DataFrame, name: str, kind: str) -> Column:
+    return (F.col(name) if name in rows.columns else F.lit(None)).cast(kind)
+
+
+def _with_known_columns(rows: DataFrame) -> DataFrame:
+    """Of discovered columns, the folder, the business columns, the note and the centre, null where none was found."""
+    centre = _if_discovered(rows, "geolocation", "struct<type: string, coordinates: array<double>>")
+    extras = {
+        "release_note": _if_discovered(rows, "release_note", "string"),
+        "geo_type": centre["type"],
+        "longitude": F.get(centre["coordinates"], 0),
+        "latitude": F.get(centre["coordinates"], 1),
+    }
+    return business_text(rows.withColumns(extras), keep=[*FOLDER, *extras])
+
+
 def load_raw_inferred(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """Load the latest snapshots with discovered columns, and show the business columns, notes and centres."""
     area = inputs.landing_folders(spark, data_dir)
     registry = inputs.registry(spark, data_dir)
     rows = load.load_inferred(area, registry, inputs.new_warehouse(spark), dataset).rows
-    extras = {"release_note": "string", "geolocation": "variant"}
-    found = {name: (F.col(name) if name in rows.columns else F.lit(None)).cast(kind) for name, kind in extras.items()}
-    return business_text(rows.withColumns(found), keep=[*FOLDER, *extras]).select(
-        *FOLDER,
-        *BUSINESS_COLUMNS,
-        "release_note",
-        variant_number(F.col("geolocation"), "$.coordinates[0]").alias("longitude"),
-        variant_number(F.col("geolocation"), "$.coordinates[1]").alias("latitude"),
-    )
+    return _with_known_columns(rows).select(*FOLDER, *BUSINESS_COLUMNS, "release_note", "longitude", "latitude")
 
 
 LOAD_RAW_INFERRED_SQL = f"""
@@ -116,6 +128,46 @@ LOAD_RAW_INFERRED_SQL = f"""
     FROM elements SEMI JOIN accepted USING (dataset_id, stamp)"""
 
 
+def reload_changed_datasets(
+    spark: SparkSession, data_dir: str, first_load: datetime = FIRST_LOAD_TIME, target: str | None = None
+) -> DataFrame:
+    """Load each dataset as it stood at ``first_load``, then reload those that changed, and show the stored rows."""
+    table = PartedTable(spark, target or new_folder(spark, "raw_by_dataset"))
+    job = inputs.landing_folders(spark, data_dir), inputs.registry(spark, data_dir), table
+    load.reload_changed(*job, before=first_load)
+    refused = load.reload_changed(*job).refused.select("dataset_id", "reason")
+    reloaded = F.col("stamp") >= format_stamp(first_load)
+    outcome = F.when(reloaded, "reloaded").when(F.isnotnull("reason"), "kept").otherwise("unchanged")
+    rows = _with_known_columns(table.read()).join(refused, "dataset_id", "left").withColumn("outcome", outcome)
+    return rows.select(*FOLDER, *NATURAL_KEY, "data_value", "geo_type", "longitude", "latitude", "outcome")
+
+
+RELOAD_CHANGED_DATASETS_SQL = f"""
+    WITH {LANDING},
+    tried AS (
+        SELECT dataset_id, stamp >= '{format_stamp(FIRST_LOAD_TIME)}' AS later, max(stamp) AS stamp
+        FROM committed SEMI JOIN dataset_registry USING (dataset_id) GROUP BY 1, 2),
+    stored AS (
+        SELECT * FROM tried ANTI JOIN (SELECT * FROM page_facts WHERE records IS NULL) USING (dataset_id, stamp)
+        QUALIFY stamp = max(stamp) OVER (PARTITION BY dataset_id))
+    SELECT dataset_id, stamp, {", ".join(f"record ->> '{name}' AS {name}" for name in [*NATURAL_KEY, "data_value"])},
+           if(json_type(record, '$.geolocation.type') = 'VARCHAR', record ->> '$.geolocation.type', NULL) AS geo_type,
+           try_cast((record -> '$.geolocation.coordinates[0]')::VARCHAR AS DOUBLE) AS longitude,
+           try_cast((record -> '$.geolocation.coordinates[1]')::VARCHAR AS DOUBLE) AS latitude,
+           CASE WHEN later THEN 'reloaded' WHEN dataset_id IN (SELECT dataset_id FROM tried WHERE later) THEN 'kept'
+                ELSE 'unchanged' END AS outcome
+    FROM elements JOIN stored USING (dataset_id, stamp)"""
+
+
+def backfill_archive(
+    spark: SparkSession, data_dir: str, prefix: str = "archive/v2", target: str | None = None
+) -> DataFrame:
+    """Publish, load and check every sound snapshot, store each dataset's last good mart, and report on each."""
+    area, registry = inputs.landing_folders(spark, data_dir), inputs.registry(spark, data_dir)
+    catalog = inputs.catalog(spark, data_dir)
+    return backfill.backfill(area, registry, catalog, target or new_folder(spark, "backfill"), prefix).snapshots
+
+
 def load_raw_declared(
     spark: SparkSession, data_dir: str, dataset: str | None = None, loaded_at: datetime = RUN_TIME
 ) -> DataFrame:

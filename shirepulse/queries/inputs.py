@@ -65,9 +65,9 @@ def landing_folders(spark: SparkSession, data_dir: str) -> FolderArea:
     return archive(spark, data_dir).unpack(new_folder(spark, "landing"))
 
 
-def new_table(spark: SparkSession, name: str) -> Table:
-    """A table in a new shared folder."""
-    return Table(spark, new_folder(spark, name))
+def new_table(spark: SparkSession, name: str, target: str | None = None) -> Table:
+    """The table at ``target``, or else one in a new shared folder."""
+    return Table(spark, target or new_folder(spark, name))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

@@ -15,10 +15,10 @@ from shirepulse.queries.inputs import YEAR
 logger = logging.getLogger(__name__)
 
 
-def _store_model(model: DataFrame, name: str) -> None:
-    table = inputs.new_table(model.sparkSession, name)
+def _store_model(model: DataFrame, name: str, target: str | None) -> None:
+    table = inputs.new_table(model.sparkSession, name, target)
     table.replace(model)
-    logger.info("Stored %s in %s", name, table.root)
+    logger.info("Stored %s in %s", name, table.root if target else "scratch space; name a target to keep them")
 
 
 def similar_counties(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -26,17 +26,17 @@ def similar_counties(spark: SparkSession, data_dir: str, year: int = YEAR) -> Da
     return nearest.similar_counties(inputs.clean(spark, data_dir, year))
 
 
-def county_clusters(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def county_clusters(spark: SparkSession, data_dir: str, year: int = YEAR, target: str | None = None) -> DataFrame:
     """Counties grouped into six health profiles, whose means are stored."""
     clusters = cluster_counties(county_profiles(inputs.stored_values(spark, data_dir, year=year)))
-    _store_model(clusters.means, "cluster_means")
+    _store_model(clusters.means, "cluster_means", target)
     return clusters.members
 
 
-def profile_components(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def profile_components(spark: SparkSession, data_dir: str, year: int = YEAR, target: str | None = None) -> DataFrame:
     """Each county's scores on three principal components, which are stored with their shares of the variance."""
     components = principal_components(county_profiles(inputs.stored_values(spark, data_dir, year=year)))
-    _store_model(components.loadings, "components")
+    _store_model(components.loadings, "components", target)
     return components.scores
 
 
@@ -48,10 +48,10 @@ def diabetes_regression(spark: SparkSession, data_dir: str, year: int = YEAR) ->
     return predictions
 
 
-def impute_suppressed(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def impute_suppressed(spark: SparkSession, data_dir: str, year: int = YEAR, target: str | None = None) -> DataFrame:
     """Store predictions for missing and hidden estimates in a table of their own, and log their error."""
     predicted = imputation.impute(inputs.stored_values(spark, data_dir, year=year), inputs.catalog(spark, data_dir))
-    predictions = inputs.stored(predicted, inputs.new_table(spark, "predicted_estimates"))
+    predictions = inputs.stored(predicted, inputs.new_table(spark, "predicted_estimates", target))
     for error in imputation.holdout_errors(predictions).collect():
         scope = error.measureid or "All measures"
         logger.info("%s: root mean squared error %s on %s hidden cells", scope, error.rmse, error.cells)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shirepulse.frames import literal_frame
+from shirepulse.frames import join_nulls_alike, literal_frame
 from shirepulse.functions.times import utc_literal
 from shirepulse.operators import models
 from shirepulse.plans import build, merge
@@ -91,7 +91,9 @@ def mart_incremental_update(spark: SparkSession, data_dir: str, since: datetime
     warehouse = inputs.new_warehouse(spark)
     is_new = F.col(LOADED_AT) >= utc_literal(since)
     merge.store_first_mart(raw.where(~is_new), warehouse, catalog)
-    return merge.update_mart(raw.where(is_new), warehouse, catalog)
+    changes = merge.update_mart(raw.where(is_new), warehouse, catalog).select(*models.MART_KEY, "outcome")
+    mart = warehouse.parted_table(merge.UPDATED_MART).read()
+    return join_nulls_alike(mart, changes, models.MART_KEY, "left").fillna({"outcome": "unchanged"})
 
 
 MART_INCREMENTAL_UPDATE_SQL = f"""
@@ -105,9 +107,9 @@ MART_INCREMENTAL_UPDATE_SQL = f"""
          IS NOT DISTINCT FROM (old.year, old.locationid, old.locationname, old.stateabbr, old.statedesc)"""
 
 
-def clean_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_estimates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the analysis table: one usable age-adjusted estimate per county, year and catalog measure."""
-    return inputs.stored(inputs.clean(spark, data_dir), inputs.new_table(spark, "clean_estimates"))
+    return inputs.stored(inputs.clean(spark, data_dir), inputs.new_table(spark, "clean_estimates", target))
 
 
 CLEAN_ESTIMATES_SQL = f"WITH {CLEAN} SELECT * FROM clean"

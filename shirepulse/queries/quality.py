@@ -252,6 +252,32 @@ MEASURE_COVERAGE_SQL = f"""
     FROM due LEFT JOIN cells USING (locationid, year, measureid) GROUP BY ALL"""
 
 
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of the data against those of the catalog, showing which the mart and the menu leave out."""
+    staged = models.stage(inputs.raw(spark, data_dir), keep=[LOADED_AT])
+    return diagnostics.catalog_drift(staged, inputs.catalog(spark, data_dir))
+
+
+CATALOG_DRIFT_SQL = f"""
+    WITH {LAYERS},
+    counted AS (
+        SELECT *, count(short_question_text) OVER (PARTITION BY measureid, short_question_text) AS text_uses,
+               count(category) OVER (PARTITION BY measureid, category) AS category_uses
+        FROM staged WHERE measureid IS NOT NULL),
+    found AS (
+        SELECT measureid, count(*) AS n, count(DISTINCT locationid) FILTER (datavaluetypeid = 'AgeAdjPrv') AS ids,
+               first(short_question_text ORDER BY text_uses DESC, short_question_text) AS short_question_text,
+               first(category ORDER BY category_uses DESC, category) AS category,
+               min(_loaded_at) AS first_loaded_at, max(_loaded_at) AS last_loaded_at
+        FROM counted GROUP BY measureid)
+    SELECT measureid,
+           CASE WHEN mart_column IS NULL THEN 'not_in_catalog' WHEN ids > 0 THEN 'matched'
+                ELSE 'no_estimates' END AS status,
+           coalesce(n, 0) AS staged_rows, coalesce(ids, 0) AS counties, short_question_text, found.category,
+           first_loaded_at, last_loaded_at
+    FROM found FULL JOIN measure_catalog USING (measureid)"""
+
+
 def approx_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counties and estimates loaded per state and week, with totals."""
     return diagnostics.approximate_load_counts(models.stage(inputs.raw(spark, data_dir), keep=[LOADED_AT]))

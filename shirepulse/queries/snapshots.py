@@ -1,5 +1,8 @@
 """The landing area over time: which snapshots can be trusted, and what changed between them."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shirepulse.operators import audit, history, snapshots
@@ -8,6 +11,10 @@ from shirepulse.queries import inputs
 from shirepulse.queries.shared_sql import KEY, LANDING, LAYERS, SNAPSHOT_VALUES, WHOLE_KEY
 from shirepulse.schema import NATURAL_KEY
 from shirepulse.sources.landing import FolderArea
+from shirepulse.storage.table import Table
+
+# The times at which the history is looked up unless others are given.
+REPORT_TIMES = (datetime(2025, 2, 1), datetime(2025, 3, 1), datetime(2025, 4, 1))
 
 
 def snapshot_latest(spark: SparkSession, data_dir: str, manifest: str | None = None) -> DataFrame:
@@ -105,10 +112,10 @@ SNAPSHOT_DIFF_SQL = f"""
     WHERE in_old IS NULL OR in_new IS NULL OR old_value IS DISTINCT FROM new_value"""
 
 
-def estimate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every estimate's values over all sound snapshots, with the period in which each held."""
     versions = history.estimate_history(inputs.archive(spark, data_dir))
-    return inputs.stored(versions, inputs.new_table(spark, "estimate_history"))
+    return inputs.stored(versions, inputs.new_table(spark, "estimate_history", target))
 
 
 ESTIMATE_HISTORY_SQL = f"""
@@ -125,6 +132,22 @@ ESTIMATE_HISTORY_SQL = f"""
     FROM runs LEFT JOIN numbered USING (dataset_id, n)"""
 
 
+def estimates_as_of(
+    spark: SparkSession, data_dir: str, as_of: Sequence[datetime] = REPORT_TIMES, stored_history: str | None = None
+) -> DataFrame:
+    """The estimates as they stood at each time, from the history stored at a path, or else from a new one."""
+    versions = Table(spark, stored_history).read() if stored_history else estimate_history(spark, data_dir)
+    return history.estimates_as_of(versions, as_of)
+
+
+ESTIMATES_AS_OF_SQL = f"""
+    SELECT as_of, versions.* EXCLUDE (valid_to)
+    FROM ({ESTIMATE_HISTORY_SQL}) versions
+    JOIN (SELECT unnest({list(map(str, REPORT_TIMES))})::TIMESTAMP AS as_of)
+      ON strptime(valid_from, '%Y%m%dT%H%M%SZ') <= as_of
+     AND (valid_to IS NULL OR strptime(valid_to, '%Y%m%dT%H%M%SZ') > as_of)"""
+
+
 def estimate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw table's current estimates, merge in the newest snapshots, and say what each key underwent."""
     current = inputs.new_table(spark, "current_estimates")

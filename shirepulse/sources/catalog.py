@@ -6,10 +6,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
-from shirepulse.errors import ShirepulseError, UnknownMeasureError
-
-# Every measure is a mart column. Operators rely on this bound when they keep a county's values in one row.
-MAX_MEASURES = 1000
+from shirepulse.errors import UnknownMeasureError
 
 # The standard measures in mart order: category -> (measure id, mart column, menu label).
 _STANDARD_MEASURES = {
@@ -94,10 +91,6 @@ class Catalog:
 
     measures: tuple[Measure, ...]
 
-    def __post_init__(self) -> None:
-        if len(self.measures) > MAX_MEASURES:
-            raise ShirepulseError(f"A catalog holds at most {MAX_MEASURES} measures.")
-
     @classmethod
     def standard(cls) -> Self:
         """The 40 measures of the county health release."""
@@ -111,9 +104,9 @@ class Catalog:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
-        """Read a table with the fields of ``Measure`` and ``mart_pos``. One that is too long is refused."""
-        rows = table.orderBy("mart_pos").select(*Measure._fields).take(MAX_MEASURES + 1)
-        return cls(tuple(Measure(*row) for row in rows))
+        """Read a table with the fields of ``Measure`` and ``mart_pos``."""
+        rows = table.select("mart_pos", *Measure._fields).collect()
+        return cls(tuple(Measure(*row[1:]) for row in sorted(rows)))
 
     def __iter__(self) -> Iterator[Measure]:
         return iter(self.measures)

@@ -44,8 +44,8 @@ class LandingArea(Protocol):
     def manifests(self) -> DataFrame:
         """``dataset_id``, ``stamp`` and ``body`` of every manifest."""
 
-    def page_files(self) -> DataFrame:
-        """``dataset_id``, ``stamp`` and ``file_name`` of every page file, without reading any."""
+    def page_files(self, folders: DataFrame | None = None) -> DataFrame:
+        """``dataset_id``, ``stamp`` and ``file_name`` of the page files in all or some distinct ``folders``."""
 
     def pages(self, wanted: DataFrame | None = None) -> DataFrame:
         """The page files with their ``body``: all, or those of the distinct ``wanted`` ones that exist."""
@@ -87,14 +87,14 @@ class FolderArea:
     def manifests(self) -> DataFrame:
         return self._read(self._folders().withColumn("file_name", F.lit(MANIFEST))).drop("file_name")
 
-    def page_files(self) -> DataFrame:
+    def page_files(self, folders: DataFrame | None = None) -> DataFrame:
         root = self.root
 
         def list_pages(dataset_id: str, stamp: str) -> list[tuple[str, str, str]]:
             names = files.file_names(files.join(root, dataset_id, stamp))
             return [(dataset_id, stamp, name) for name in names if _PAGE_NAME.fullmatch(name)]
 
-        return expand_rows(self._folders(), list_pages, _FILE_SCHEMA)
+        return expand_rows(self._folders() if folders is None else folders.select(FOLDER), list_pages, _FILE_SCHEMA)
 
     def pages(self, wanted: DataFrame | None = None) -> DataFrame:
         wanted = self.page_files() if wanted is None else wanted
@@ -140,8 +140,9 @@ class ArchivedArea:
     def manifests(self) -> DataFrame:
         return self.manifest_rows.select(*FOLDER, "body")
 
-    def page_files(self) -> DataFrame:
-        return self.page_rows.select(PAGE)
+    def page_files(self, folders: DataFrame | None = None) -> DataFrame:
+        names = self.page_rows.select(PAGE)
+        return names if folders is None else names.join(folders, FOLDER, "left_semi")
 
     def pages(self, wanted: DataFrame | None = None) -> DataFrame:
         pages = self.page_rows.select(*PAGE, "body")

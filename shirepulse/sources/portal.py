@@ -14,9 +14,9 @@ from typing import Protocol, Self
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shirepulse.errors import UnknownDatasetError
+from shirepulse.frames import expand_rows, literal_frame
 from shirepulse.storage import files
 
 _DUMP_INDEX = "_files.json"
@@ -70,6 +70,13 @@ class _HttpConnection:
         self._opener.close()
 
 
+def _read_footer(folder: str, name: str) -> list[tuple[str, int, int]]:
+    """A dump file's name, first ``row_id`` and length, unless it is empty."""
+    filesystem, path = files.locate(files.join(folder, name))
+    footer = pq.read_metadata(path, filesystem=filesystem)
+    return [(name, footer.row_group(0).column(0).statistics.min, footer.num_rows)] if footer.num_rows else []
+
+
 @dataclass(frozen=True)
 class DumpPortal:
     """Bulk dumps of a portal's datasets under ``root``, for clusters that cannot reach the portal itself."""
@@ -88,14 +95,11 @@ class DumpPortal:
         spark = records.sparkSession
         portal = cls(files.qualify(spark, root))
         folder = files.join(portal.root, dataset_id)
-        records.orderBy("row_id").write.option("maxRecordsPerFile", records_per_file).parquet(folder)
-        parts = (
-            spark.read.schema(records.schema)
-            .parquet(folder)
-            .groupBy(F.col("_metadata.file_name").alias("name"))
-            .agg(F.min("row_id").alias("first_id"), F.count("*").alias("length"))
-            .collect()
-        )
+        ordered = records.select("row_id", "payload").orderBy("row_id")
+        ordered.write.option("maxRecordsPerFile", records_per_file).parquet(folder)
+        names = ((folder, name) for name in files.file_names(folder) if name.endswith(".parquet"))
+        listed = literal_frame(spark, names, "folder string, name string")
+        parts = expand_rows(listed, _read_footer, "name string, first_id bigint, length bigint").collect()
         index = {part.name: part.length for part in sorted(parts, key=lambda part: part.first_id)}
         files.write(files.join(folder, _DUMP_INDEX), json.dumps(index).encode())
         return portal

@@ -2,15 +2,13 @@
 
 import csv
 import io
-import re
+import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from shirepulse.frames import literal_frame
 from shirepulse.storage import files
-from shirepulse.storage.scratch import new_folder, scratch_scope
 
 # Standard CSV. By default Spark escapes quotes with a backslash, trims fields and quotes empty text.
 CSV_OPTIONS = {
@@ -24,15 +22,6 @@ CSV_OPTIONS = {
 }
 
 
-def _part_name(number: int) -> str:
-    return f"part-{number:06d}.csv"
-
-
-def _written_order(path: str) -> tuple[int, ...]:
-    """The task number and the file counter in the name that Spark gave a file."""
-    return tuple(map(int, re.search(r"/part-(\d+)-[^/]*c(\d+)\.csv$", path).groups()))
-
-
 def _header(columns: Sequence[str]) -> bytes:
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerow(columns)
@@ -40,33 +29,25 @@ def _header(columns: Sequence[str]) -> bytes:
 
 
 def write_csv_folders(rows: DataFrame, name_column: str, target: str, always: Iterable[str] = ()) -> list[str]:
-    """Write rows, sorted by ``name_column`` first, to ``<target>/<name>/part-000000.csv`` and onwards.
-
-    One job writes all exports to scratch, so a failure leaves the earlier ones as they were; the files are
-    then copied into place. Nothing in the target is deleted: a part of an earlier run for which there are no
-    rows now holds only the header, as does an export without rows that is named in ``always``.
+    """Write rows, sorted by ``name_column`` first, to the folders ``<target>/<name>/``, and give those.
 
-    Gives the exports' folders.
+    One job writes all exports beside their places, and each complete folder is then renamed into its place. So a
+    reader finds the old export or the new one, for an instant neither, but never a mix. Nothing is deleted: earlier
+    exports are kept under ``<target>/_runs/``. An export without rows that is named in ``always`` holds the header.
     """
     spark = rows.sparkSession
     target = files.qualify(spark, target)
-    header = _header(rows.drop(name_column).columns)
-    with scratch_scope():
-        drafts = new_folder(spark, "csv")
-        rows.write.options(**CSV_OPTIONS).partitionBy(name_column).csv(drafts)
-        parts: dict[str, list[str]] = {name: [] for name in always}
-        for partition in files.folder_names(drafts):
-            folder = files.join(drafts, partition)
-            written = [files.join(folder, name) for name in files.file_names(folder) if name.endswith(".csv")]
-            parts[unquote(partition.removeprefix(f"{name_column}="))] = sorted(written, key=_written_order)
-        no_rows = files.join(drafts, "header.csv")
-        files.write(no_rows, header)
-
-        copies = []
-        for name, sources in parts.items():
-            earlier = set(files.file_names(files.join(target, name)))
-            while not sources or _part_name(len(sources)) in earlier:
-                sources.append(no_rows)
-            copies += [(source, files.join(target, name, _part_name(n))) for n, source in enumerate(sources)]
-        files.copy_all(literal_frame(spark, copies, "source string, target string"))
-    return [files.join(target, name) for name in sorted(parts)]
+    run = files.join(target, "_runs", uuid.uuid4().hex)
+    new = files.join(run, "new")
+    rows.write.options(**CSV_OPTIONS).partitionBy(name_column).csv(new)
+    drafts = {unquote(folder.removeprefix(f"{name_column}=")): folder for folder in files.folder_names(new)}
+    for name in set(always) - drafts.keys():
+        files.write(files.join(new, name, "part-00000.csv"), _header(rows.drop(name_column).columns))
+        drafts[name] = name
+
+    places = {name: files.join(target, name) for name in sorted(drafts)}
+    for name, place in places.items():
+        if files.exists(place):
+            files.rename(spark, place, files.join(run, "replaced", name))
+        files.rename(spark, files.join(new, drafts[name]), place)
+    return list(places.values())

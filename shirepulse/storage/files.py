@@ -68,6 +68,21 @@ def folder_names(folder: str) -> list[str]:
     return _entries(folder, fs.FileType.Directory)
 
 
+def exists(uri: str) -> bool:
+    """Whether there is such a file or folder."""
+    filesystem, path = locate(uri)
+    return filesystem.get_file_info(path).type != fs.FileType.NotFound
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to an unused path. That is one step on a file system, but a copy on an object store."""
+    source_path, target_path = map(spark._jvm.org.apache.hadoop.fs.Path, (source, target))
+    filesystem = source_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    filesystem.mkdirs(target_path.getParent())
+    if filesystem.exists(target_path) or not filesystem.rename(source_path, target_path):
+        raise ShirepulseError(f"{source} cannot be moved to {target}.")
+
+
 def read(uri: str) -> bytes | None:
     """The content of a file, or ``None`` if it does not exist."""
     filesystem, path = locate(uri)

@@ -6,10 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shirepulse.errors import ShirepulseError
+from shirepulse.frames import counting
 from shirepulse.storage import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -71,8 +71,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows, counted while they are written."""
-    written = Observation()
-    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+    rows, count = counting(rows)
+    return materialize(rows), count()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,35 +1,27 @@
-"""A Parquet table whose changes are all or nothing.
+"""A Parquet table whose changes are all or nothing, and cost about as much as the rows that they bring."""
 
-Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes to a new
-folder and counts once its small commit file is there::
-
-    <root>/v00000007/*.parquet
-    <root>/_commits/v00000007.json
-
-A stopped job therefore leaves the earlier table, and a job may read the table that it replaces. A table has
-one writer at a time. Old folders are never deleted; ``superseded_folders`` names those that can be expired.
-"""
-
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shirepulse.errors import ShirepulseError
-from shirepulse.frames import join_nulls_alike, union_all
+from shirepulse.frames import counting, join_nulls_alike, union_all
 from shirepulse.storage import files
+from shirepulse.storage.commits import CommitLog
 
-# After so many upserts their folders are folded into one, which keeps reads cheap.
-MAX_PENDING_UPSERTS = 16
+# Beyond so many folders the newest are folded into one, which keeps reads cheap.
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class _State:
-    versions: list[str]
-    schema: StructType
+    """``versions`` gives the number of rows in each live folder, oldest first."""
+
+    versions: dict[str, int]
+    schema: dict
     key: list[str] | None
     batch_id: int | None
 
@@ -44,92 +36,82 @@ class Table:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.qualify(spark, root)
+        self._log = CommitLog(self.root)
 
     def exists(self) -> bool:
         """Whether anything was committed yet."""
-        return self._state() is not None
-
-    def holds_batch(self, batch_id: int | None) -> bool:
-        """Whether that streaming batch was committed already."""
-        state = None if batch_id is None else self._state()
-        return state is not None and state.batch_id is not None and state.batch_id >= batch_id
+        return self._log.latest() is not None
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        return [files.join(self.root, version) for version in self._required_state().versions]
+        return [files.join(self.root, version) for version in self._state().versions]
 
     def superseded_folders(self) -> list[str]:
-        """The folders of replaced and abandoned writes, which only queries already running still read."""
-        live = self._required_state().versions
-        old = [name for name in self._version_folders() if name < live[-1] and name not in live]
+        """The folders of replaced and abandoned writes, which can be expired once nothing reads them."""
+        live = self._state().versions
+        old = [name for name in files.folder_names(self.root) if "v" < name < max(live) and name not in live]
         return [files.join(self.root, name) for name in old]
 
+    def written_rows(self) -> int:
+        """The rows in the table's folders, those that an upsert has replaced included."""
+        return sum(self._state().versions.values())
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        state = self._required_state()
-        reader = self.spark.read.schema(state.schema)
-        base, *later = (files.join(self.root, version) for version in state.versions)
-        if not (state.key and later):
-            return reader.parquet(base, *later)
-        changes = union_all(reader.parquet(path).withColumn("_age", F.lit(-n)) for n, path in enumerate(later))
-        newest = F.row_number().over(Window.partitionBy(state.key).orderBy("_age")) == 1
-        changed = changes.withColumn("_newest", newest).where("_newest").select(state.schema.names)
-        unchanged = join_nulls_alike(reader.parquet(base), changes, state.key, "left_anti")
-        return unchanged.unionByName(changed)
+        return self._rows(self._state())
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        if not self.holds_batch(batch_id):
-            self._commit(rows, None, None, batch_id)
+        self._write(rows, None, batch_id, on_top=False)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
-        if not self.holds_batch(batch_id):
-            self._commit(rows, self._state(), None, batch_id)
+        self._write(rows, None, batch_id, on_top=True)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch_id: int | None = None) -> None:
         """Insert rows, one per key, in place of any stored row with that key. Only they are written."""
-        if self.holds_batch(batch_id):
+        self._write(rows, list(key), batch_id, on_top=True)
+
+    def _state(self) -> _State:
+        if (commit := self._log.latest()) is None:
+            raise ShirepulseError(f"No table has been written to {self.root}.")
+        return _State(**commit)
+
+    def _rows(self, state: _State) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(state.schema))
+        base, *later = (files.join(self.root, version) for version in state.versions)
+        if not (state.key and later):
+            return reader.parquet(base, *later)
+        changes = union_all(reader.parquet(path).withColumn("_age", F.lit(-n)) for n, path in enumerate(later))
+        newest = F.row_number().over(Window.partitionBy(state.key).orderBy("_age")) == 1
+        changed = changes.withColumn("_newest", newest).where("_newest").drop("_age", "_newest")
+        return join_nulls_alike(reader.parquet(base), changes, state.key, "left_anti").unionByName(changed)
+
+    def _write(self, rows: DataFrame, key: list[str] | None, batch_id: int | None, on_top: bool) -> None:
+        fresh = _State({}, rows.schema.jsonValue(), key, None)
+        stored = self._state() if self.exists() else fresh
+        if None not in (batch_id, stored.batch_id) and batch_id <= stored.batch_id:
             return
-        state = self._state()
-        self._commit(rows, state, list(key), batch_id)
-        if state and len(state.versions) >= MAX_PENDING_UPSERTS:
-            self.replace(self.read())
-
-    def _commit(
-        self, rows: DataFrame, on_top_of: _State | None, key: list[str] | None, batch_id: int | None
-    ) -> None:
-        if on_top_of:
-            if len(on_top_of.versions) > 1 and on_top_of.key != key:
-                raise ShirepulseError(f"{self.root} takes either appends or upserts on one key, not both.")
-            rows = rows.select([F.col(field.name).cast(field.dataType) for field in on_top_of.schema])
-        if batch_id is None and (state := self._state()):
-            batch_id = state.batch_id
-        last = max((int(name[1:]) for name in self._version_folders()), default=0)
-        version = f"v{last + 1:08d}"
+        below = stored if on_top else fresh
+        if len(below.versions) > 1 and below.key != key:
+            raise ShirepulseError(f"{self.root} takes either appends or upserts on one key, not both.")
+        if below.versions:
+            rows = rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromJson(below.schema)])
+        state = self._commit(rows, replace(below, key=key, batch_id=stored.batch_id if batch_id is None else batch_id))
+        if len(state.versions) > MAX_FOLDERS:
+            self._fold(state)
+
+    def _commit(self, rows: DataFrame, below: _State) -> _State:
+        version = self._log.unused_version()
+        rows, count = counting(rows)
         rows.write.parquet(files.join(self.root, version))
-        commit = {
-            "since": on_top_of.versions[0] if on_top_of else version,
-            "schema": rows.schema.jsonValue(),
-            "key": key,
-            "batch_id": batch_id,
-        }
-        files.write(files.join(self.root, "_commits", f"{version}.json"), json.dumps(commit).encode())
-
-    def _version_folders(self) -> list[str]:
-        return [name for name in files.folder_names(self.root) if name[0] == "v" and name[1:].isdigit()]
-
-    def _state(self) -> _State | None:
-        log = files.join(self.root, "_commits")
-        versions = [name.removesuffix(".json") for name in files.file_names(log) if name.endswith(".json")]
-        if not versions:
-            return None
-        commit = json.loads(files.read(files.join(log, f"{versions[-1]}.json")))
-        live = [version for version in versions if version >= commit["since"]]
-        return _State(live, StructType.fromJson(commit["schema"]), commit["key"], commit["batch_id"])
-
-    def _required_state(self) -> _State:
-        state = self._state()
-        if state is None:
-            raise ShirepulseError(f"No table has been written to {self.root}.")
+        state = replace(below, versions={**below.versions, version: count()})
+        self._log.add(asdict(state))
         return state
+
+    def _fold(self, state: _State) -> None:
+        """Merge the newest folders. A large one is rewritten only once half as many rows have come after it."""
+        kept, newest = list(state.versions.items()), []
+        while kept and (len(newest) < 2 or kept[-1][1] <= 2 * sum(size for _, size in newest)):
+            newest.insert(0, kept.pop())
+        self._commit(self._rows(replace(state, versions=dict(newest))), replace(state, versions=dict(kept)))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shirepulse.errors import ShirepulseError
 from shirepulse.frames import quote_name
 from shirepulse.storage import files
+from shirepulse.storage.commits import CommitLog
+from shirepulse.storage.parts import PartedTable
 from shirepulse.storage.table import Table
 
 
@@ -51,6 +53,20 @@ class Warehouse:
         """The stored table, which needs no catalog."""
         return Table(self.spark, files.join(self.root, *relation))
 
+    def parted_table(self, relation: Relation) -> PartedTable:
+        """The stored table of a relation that is replaced part by part."""
+        return PartedTable(self.spark, files.join(self.root, *relation))
+
+    def approve_raw(self, raw_name: str) -> None:
+        """Note the SQL relation whose rows were last let through to the long view."""
+        CommitLog(files.join(self.root, *LONG_MEASURES)).add({"raw": raw_name})
+
+    def approved_raw(self) -> DataFrame:
+        """The raw rows behind the long view. Their folder must be kept even after a later load has replaced it."""
+        if (approval := CommitLog(files.join(self.root, *LONG_MEASURES)).latest()) is None:
+            raise ShirepulseError(f"No build has passed in {self.root}.")
+        return self.spark.sql(f"SELECT * FROM {approval['raw']}")
+
     def publish_view(self, relation: Relation, query: str) -> DataFrame:
         """Define or redefine a permanent view and give its rows."""
         self._create_namespace(relation)

@@ -1,40 +1,28 @@
 """Current values and live summary figures from a stream of raw rows and their revisions.
 
-A key's current row is its newest, then the one with the largest value. There is one per estimate, as many
-as the warehouse has, so they are kept in a stored table rather than in Spark's state store.
+A key's current row is its newest, then the one with the largest value. These are kept in Spark's state store, so a
+batch looks up and writes only the keys that it brings, however large the tables have grown.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shirepulse.frames import cached, union_all, without_nulls
+from shirepulse.frames import union_all, without_nulls
 from shirepulse.functions.conversions import nan_as_null
 from shirepulse.operators.models import age_adjusted, stage
 from shirepulse.schema import ESTIMATE_KEY, LOADED_AT, NATURAL_KEY, SLICE
-from shirepulse.storage.table import Table
+from shirepulse.storage.scratch import materialize, scratch_scope
 from shirepulse.streaming.job import StreamJob
 
-
-def _one_per_key(rows: DataFrame, key: list[str], *totals: Column) -> DataFrame:
-    """Each key's current row. Results can be merged again, so batch boundaries do not matter."""
-    newest = F.max(F.struct("last_loaded_at", "data_value"))
-    current = [newest[name].alias(name) for name in ("data_value", "last_loaded_at")]
-    return rows.groupBy(key).agg(*current, *totals).select(rows.columns)
-
-
-@contextmanager
-def _revision(table: Table, batch: DataFrame, key: list[str], *totals: Column) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The table's rows for the keys of a batch: as they are stored, and with the batch taken in."""
-    arrivals = _one_per_key(batch, key, *totals)
-    if not table.exists():
-        yield arrivals.limit(0), arrivals
-        return
-    with cached(arrivals), cached(table.read().join(arrivals, key, "left_semi")) as stored:
-        yield stored, _one_per_key(stored.unionByName(arrivals), key, *totals)
+# Pandas cannot tell null from NaN, so a value travels with its kind. Rows then compare as (time, kind, value).
+_NULL, _NUMBER, _NAN = range(3)
+_READING = ["time", "kind", "value"]
+_ENTRY = "year int, measureid string, time string, kind int, value double"
 
 
 class CurrentEstimates(StreamJob):
@@ -46,19 +34,38 @@ class CurrentEstimates(StreamJob):
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of raw rows."""
-        rows = without_nulls(stage(raw, keep=[LOADED_AT]), NATURAL_KEY).select(
-            *NATURAL_KEY,
-            "data_value",
-            F.col(LOADED_AT).alias("first_loaded_at"),
-            F.col(LOADED_AT).alias("last_loaded_at"),
-            F.lit(1).cast("bigint").alias("rows_seen"),
+        newest = F.max(F.struct(LOADED_AT, "data_value"))
+        by_key = without_nulls(stage(raw, keep=[LOADED_AT]), NATURAL_KEY).groupBy(NATURAL_KEY)
+        current = by_key.agg(
+            newest["data_value"].alias("data_value"),
+            F.min(LOADED_AT).alias("first_loaded_at"),
+            newest[LOADED_AT].alias("last_loaded_at"),
+            F.count("*").alias("rows_seen"),
         )
-        return self._start(rows, every)
+        return self._start(current, every, "update")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        totals = [F.min("first_loaded_at").alias("first_loaded_at"), F.sum("rows_seen").alias("rows_seen")]
-        with _revision(self.table, batch, NATURAL_KEY, *totals) as (_, current):
-            self.table.upsert(current, NATURAL_KEY, batch_id)
+        # Never skipped on a replay: Spark saves its state only while the batch is computed, and it has the same rows.
+        self.table.upsert(batch, NATURAL_KEY)
+
+
+def _newest_in_chunks(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per estimate and chunk, so that a hot key shrinks before the shuffle."""
+    for chunk in chunks:
+        yield chunk.sort_values(_READING).drop_duplicates(ESTIMATE_KEY, keep="last")
+
+
+def _moves(_county: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in a county's rows. Gives each replaced reading with ``counties`` -1, and each new one with +1."""
+    before = {tuple(entry[:2]): tuple(entry[2:]) for entry in state.get[0]} if state.exists else {}
+    after = dict(before)
+    for chunk in chunks:
+        for entry in zip(*(chunk[name].tolist() for name in (*SLICE, *_READING)), strict=True):
+            after[entry[:2]] = max(entry[2:], after.get(entry[:2], ()))
+    state.update(([(*key, *reading) for key, reading in after.items()],))
+    changes = ((-1, before.items() - after.items()), (1, after.items() - before.items()))
+    moves = [(*key, *reading, sign) for sign, entries in changes for key, reading in entries]
+    yield pd.DataFrame(moves, columns=[*SLICE, *_READING, "counties"])
 
 
 class SliceFigures(StreamJob):
@@ -71,31 +78,37 @@ class SliceFigures(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.table = self._table("slice_figures")
-        self._values = self._table("current_values")
         self._histogram = self._table("histogram")
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of raw rows."""
-        estimates = without_nulls(age_adjusted(stage(raw, keep=[LOADED_AT])), SLICE)
-        rows = estimates.select(*ESTIMATE_KEY, "data_value", F.col(LOADED_AT).alias("last_loaded_at"))
-        return self._start(rows, every)
+        readings = without_nulls(age_adjusted(stage(raw, keep=[LOADED_AT])), SLICE).select(
+            *ESTIMATE_KEY,
+            F.col(LOADED_AT).cast("string").alias("time"),
+            F.when(F.isnull("data_value"), _NULL).when(F.isnan("data_value"), _NAN).otherwise(_NUMBER).alias("kind"),
+            F.zeroifnull(nan_as_null("data_value")).alias("value"),
+        )
+        by_county = readings.mapInPandas(_newest_in_chunks, readings.schema.toNullable()).groupBy("locationid")
+        state = f"entries array<struct<{_ENTRY}>>"
+        moves = by_county.applyInPandasWithState(
+            _moves, f"{_ENTRY}, counties bigint", state, "update", GroupStateTimeout.NoTimeout
+        )
+        return self._start(moves, every, "update")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with _revision(self._values, batch, ESTIMATE_KEY) as (replaced, current), cached(current):
-            # The histogram goes first: on a replay it needs the values as they were before this batch.
-            self._histogram.replace(self._next_histogram(replaced, current), batch_id)
-            self._values.upsert(current, ESTIMATE_KEY, batch_id)
+        value = F.when(F.col("kind") == _NUMBER, F.col("value"))
+        moves = batch.withColumns({"data_value": value, "last_loaded_at": F.col("time").cast("timestamp_ntz")})
+        with scratch_scope():
+            # Computed on a replay too, since Spark saves its state only meanwhile.
+            moved = materialize(self._summed(moves))
+            stored = [self._histogram.read()] if self._histogram.exists() else []
+            self._histogram.replace(self._summed(union_all([*stored, moved])).where("counties > 0"), batch_id)
         self.table.replace(self._figures(), batch_id)
 
-    def _next_histogram(self, replaced: DataFrame, current: DataFrame) -> DataFrame:
-        moves = [replaced.withColumn("counties", F.lit(-1)), current.withColumn("counties", F.lit(1))]
-        stored = [self._histogram.read()] if self._histogram.exists() else []
-        return (
-            union_all([*stored, *moves])
-            .groupBy(*SLICE, nan_as_null("data_value").alias("data_value"))
-            .agg(F.sum("counties").alias("counties"), F.max("last_loaded_at").alias("last_loaded_at"))
-            .where("counties > 0")
-        )
+    @staticmethod
+    def _summed(counts: DataFrame) -> DataFrame:
+        totals = [F.sum("counties").alias("counties"), F.max("last_loaded_at").alias("last_loaded_at")]
+        return counts.groupBy(*SLICE, "data_value").agg(*totals)
 
     def _figures(self) -> DataFrame:
         value = F.col("data_value")

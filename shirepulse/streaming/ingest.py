@@ -1,27 +1,29 @@
 """Load every snapshot exactly once, as soon as its manifest and all its pages have arrived and agree."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shirepulse.frames import union_all
-from shirepulse.operators.audit import sound_among
+from shirepulse.operators.audit import audit
 from shirepulse.operators.pages import count_records, page_records
 from shirepulse.operators.snapshots import listed_pages, parse_manifests
-from shirepulse.schema import BUSINESS_COLUMNS, FOLDER, PAGE
+from shirepulse.schema import FOLDER, PAGE
 from shirepulse.sources.registry import Registry
+from shirepulse.storage import files
 from shirepulse.storage.scratch import materialize, scratch_scope
 from shirepulse.streaming.job import StreamJob
 
-PRUNE_AFTER_BATCHES = 32
-
 
 class SnapshotIngest(StreamJob):
-    """Keeps ``history``, the records of all admitted snapshots, and ``admitted``, the list of those.
+    """Keeps ``history``, the records of all admitted snapshots, and the lists of ``admitted`` and ``refused`` ones.
 
-    Files come in any order and days apart. Each is noted in a ledger with its record count, and snapshots are
-    judged from that ledger alone. Records that have to wait do so in a table, never in one group's state, so
-    a snapshot can be of any size.
+    Files come in any order and days apart. A snapshot is judged whenever one of its files comes, and refused for
+    good once no further file could make it sound. Until then its files are noted in ``pending`` with their record
+    counts, and its pages wait in a folder of their batch. So a snapshot can be of any size, and a batch reads no
+    pages but its own and those that it admits.
     """
 
     def __init__(self, spark: SparkSession, root: str, registry: Registry) -> None:
@@ -29,27 +31,34 @@ class SnapshotIngest(StreamJob):
         self.registry = registry
         self.history = self._table("raw_history")
         self.admitted = self._table("admitted")
-        self._ledger = self._table("ledger")
-        self._waiting = self._table("waiting")
+        self.refused = self._table("refused")
+        self.pending = self._table("pending")
 
     def start(self, manifests: DataFrame, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on streams of arriving files, shaped like the tables of an archived landing area."""
         return self._start(union_all([pages, manifests]), every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pages = batch.where("file_name IS NOT NULL")
-        manifests = batch.where("file_name IS NULL")
-        self._ledger.append(union_all([count_records(pages), parse_manifests(manifests)]), batch_id)
+        waiting_room = files.join(self.root, "waiting", f"{batch_id}-{uuid.uuid4().hex}")
+        pages = batch.where("file_name IS NOT NULL").select(*PAGE, "body")
         with scratch_scope():
-            ready = materialize(self._newly_sound())
-            due = materialize(listed_pages(ready))
-            self.history.append(self._records_of(due, pages), batch_id)
-            held_back = page_records(pages.join(due, PAGE, "left_anti").drop("arrived_at"))
-            self._waiting.append(held_back, batch_id)
-            # This comes last, so that a replay finds the same snapshots ready.
-            self.admitted.append(self._with_ready_time(ready, due), batch_id)
-        if len(self._ledger.folders()) >= PRUNE_AFTER_BATCHES:
-            self._forget_admitted()
+            touched = materialize(self._unsettled(batch.select(FOLDER).distinct()))
+            noted = materialize(self._noted(batch, touched, waiting_room))
+            verdicts = materialize(self._verdicts(touched, noted))
+            ready = noted.where("file_name IS NULL").join(verdicts.where("status = 'sound'"), FOLDER, "left_semi")
+            due = materialize(noted.join(listed_pages(ready), PAGE, "left_semi"))
+            undecided = self._unsettled(noted).join(verdicts, FOLDER, "left_anti")
+
+            rooms = [row.room for row in due.select("room").distinct().collect() if row.room != waiting_room]
+            waited = self.spark.read.schema(pages.schema).parquet(*rooms)
+            admitted_pages = pages.unionByName(waited).join(due, PAGE, "left_semi")
+            self.history.append(page_records(admitted_pages.drop("file_name")), batch_id)
+            ready_times = ready.unionByName(due).groupBy(FOLDER).agg(F.max("arrived_at").alias("ready_at"))
+            self.admitted.append(ready_times, batch_id)
+            self.refused.append(verdicts.where("status <> 'sound'"), batch_id)
+            pages.join(undecided.where("records IS NOT NULL"), PAGE, "left_semi").write.parquet(waiting_room)
+            # This comes last, so that a replay starts from the same files.
+            self.pending.replace(undecided, batch_id)
 
     def loaded_snapshots(self) -> DataFrame:
         """The admitted snapshots with their stored rows and counties, and which is each dataset's newest."""
@@ -66,27 +75,29 @@ class SnapshotIngest(StreamJob):
             .select(*sizes.columns, "ready_at", (F.col("stamp") == F.col("newest")).alias("is_current"))
         )
 
-    def _forget_admitted(self) -> None:
-        """Keep the work of a batch in proportion to what is pending, not to all that ever arrived."""
-        self.admitted.replace(self.admitted.read())
-        for table in (self._waiting, self._ledger):
-            table.replace(table.read().join(self.admitted.read(), FOLDER, "left_anti"))
+    def vacated_folders(self) -> list[str]:
+        """The folders in which no page waits any more. They can be expired while the job is not running."""
+        waiting = files.join(self.root, "waiting")
+        in_use = {row.room for row in self.pending.read().select("room").distinct().collect()}
+        return sorted({files.join(waiting, name) for name in files.folder_names(waiting)} - in_use)
 
-    def _newly_sound(self) -> DataFrame:
-        pending = self.registry.only_registered(self._ledger.read())
-        if self.admitted.exists():
-            pending = pending.join(self.admitted.read(), FOLDER, "left_anti")
-        return sound_among(pending.where("file_name IS NULL"), pending.where("file_name IS NOT NULL"))
+    def _unsettled(self, rows: DataFrame) -> DataFrame:
+        for table in (self.admitted, self.refused):
+            if table.exists():
+                rows = rows.join(table.read(), FOLDER, "left_anti")
+        return rows
 
-    def _records_of(self, due: DataFrame, arriving: DataFrame) -> DataFrame:
-        records = [page_records(arriving.join(due, PAGE, "left_semi"))]
-        if self._waiting.exists():
-            # The lower bound lets Parquet statistics skip what has been waiting in vain for longer.
-            (oldest,) = due.agg(F.min("stamp")).first()
-            recent = self._waiting.read().where(F.col("stamp") >= oldest)
-            records.append(recent.join(due, PAGE, "left_semi"))
-        return union_all(records).select(*FOLDER, *BUSINESS_COLUMNS)
+    def _noted(self, batch: DataFrame, touched: DataFrame, waiting_room: str) -> DataFrame:
+        """The pending files and the new ones. Those of settled snapshots and unknown datasets are never parsed."""
+        new = batch.join(self.registry.only_registered(touched), FOLDER, "left_semi")
+        notes = [count_records(new.where("file_name IS NOT NULL")), parse_manifests(new.where("file_name IS NULL"))]
+        earlier = [self.pending.read()] if self.pending.exists() else []
+        return union_all([union_all(notes).withColumn("room", F.lit(waiting_room)), *earlier])
 
-    def _with_ready_time(self, ready: DataFrame, due: DataFrame) -> DataFrame:
-        needed_files = union_all([ready, self._ledger.read().join(due, PAGE, "left_semi")])
-        return needed_files.groupBy(FOLDER).agg(F.max("arrived_at").alias("ready_at"))
+    def _verdicts(self, touched: DataFrame, noted: DataFrame) -> DataFrame:
+        """The touched snapshots whose ``status`` no further file can change."""
+        theirs = noted.join(touched, FOLDER, "left_semi")
+        audited = audit(theirs.where("file_name IS NULL"), theirs.where("file_name IS NOT NULL"))
+        status = F.when(F.col("bad_pages") > 0, "bad_page").otherwise(F.coalesce("status", F.lit("unknown_dataset")))
+        judged = touched.join(audited, FOLDER, "left").select(*FOLDER, status.alias("status"))
+        return judged.where("status NOT IN ('no_manifest', 'missing_page')")
