@@ -1,7 +1,7 @@
 """The Spark session and the input folders that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -39,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,6 +65,24 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Writes a folder of input tables from raw rows, map features and the files of a landing area."""
+
+    def write(raw=(), features=(), files=()) -> str:
+        registered = sorted({file["dataset_id"] for file in files} - {"stray"})
+        return write_tables(
+            tmp_path_factory.mktemp("tables"),
+            raw_estimates=raw,
+            county_boundaries=features,
+            snapshot_pages=[file for file in files if "file_name" in file],
+            snapshot_manifests=[file for file in files if "file_name" not in file],
+            dataset_registry=[{"dataset_id": name, "dataset_name": name.title()} for name in registered],
+        )
+
+    return write
+
+
 @pytest.fixture(scope="session")
 def catalog() -> Catalog:
     return Catalog.standard()

@@ -58,6 +58,11 @@ def record(locationid: str | None = "01001", data_value: object = "10.0", **chan
     }
 
 
+def limits(low: object, high: object) -> dict:
+    """A record's confidence interval."""
+    return {"low_confidence_limit": str(low), "high_confidence_limit": str(high)}
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     defaults = {LOADED_AT: MONDAY, "arrived_at": MONDAY}
     return pa.Table.from_pylist([{**defaults, **row} for row in rows], ARROW_SCHEMAS[name])
@@ -92,6 +97,11 @@ def manifest(dataset_id: str, week: int, total: object, pages: Iterable[object],
     return {"dataset_id": dataset_id, "stamp": stamp(week), "body": body, **others}
 
 
+def snapshot(dataset_id: str, week: int, *records: dict) -> list[dict]:
+    """The files of a sound snapshot."""
+    return [page(dataset_id, week, 0, list(records)), manifest(dataset_id, week, len(records), [0])]
+
+
 def archive(spark: SparkSession, *files: dict) -> ArchivedArea:
     """A landing area of the given page and manifest files."""
     return ArchivedArea(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shirepulse.plans.export import HEADERS, export_all_slices, export_slice
+from shirepulse.storage import files
 from tests.rows import AS_IF_LARGE, record, settings, staged_frame
 
 DIABETES = "county_health_DIABETES_2023.csv"
@@ -30,7 +31,7 @@ def test_export_is_standard_csv_in_value_order(spark, tmp_path):
         record("01", "NaN", locationname="back\\slash"),
     ]
     export_slice(staged_frame(spark, rows), 2023, "DIABETES", str(tmp_path))
-    (part,) = (tmp_path / DIABETES).iterdir()
+    (part,) = (tmp_path / DIABETES).glob("*.csv")
     assert part.read_bytes().decode() == (
         "FIPS,County,State,State Name,Population,Prevalence (%)\n"
         "01,back\\slash,QA,Quland,1000,\n"
@@ -43,13 +44,13 @@ def test_export_is_standard_csv_in_value_order(spark, tmp_path):
 def test_parts_are_ordered_and_a_shorter_rerun_replaces_them_all(spark, tmp_path):
     with settings(spark, AS_IF_LARGE):
         export_slice(staged_frame(spark, (record(str(n), str(n)) for n in range(100))), 2023, "DIABETES", str(tmp_path))
-    assert len(list((tmp_path / DIABETES).iterdir())) > 1
+    assert len(list((tmp_path / DIABETES).glob("*.csv"))) > 1
     assert [row[0] for row in read_records(tmp_path / DIABETES)] == [str(n) for n in reversed(range(100))]
 
     (tmp_path / DIABETES / "notes.txt").write_text("mine")
     export_slice(staged_frame(spark, [record("7")]), 2023, "DIABETES", str(tmp_path))
     assert [row[0] for row in read_records(tmp_path / DIABETES)] == ["7"]
-    assert (tmp_path / DIABETES / "notes.txt").read_text() == "mine"
+    assert [path.read_text() for path in tmp_path.rglob("notes.txt")] == ["mine"]
 
 
 def test_failed_export_leaves_the_earlier_one(spark, tmp_path):
@@ -59,11 +60,31 @@ def test_failed_export_leaves_the_earlier_one(spark, tmp_path):
     assert [row[0] for row in read_records(tmp_path / DIABETES)] == ["7"]
 
 
+@pytest.mark.parametrize("moves", range(4))
+def test_stopped_export_never_shows_a_mix(spark, catalog, tmp_path, monkeypatch, moves):
+    def export(name: str) -> None:
+        rows = [record(str(n), str(n), measureid=m, locationname=name) for n in range(50) for m in ("COPD", "LPA")]
+        with settings(spark, AS_IF_LARGE):
+            export_all_slices(staged_frame(spark, rows), catalog, str(tmp_path))
+
+    def shown() -> list[list[str]]:
+        return [[row[1] for row in read_records(folder)] for folder in tmp_path.glob("*.csv")]
+
+    export("old")
+    allowed = [files.rename] * moves
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, "rename", lambda *paths: allowed.pop()(*paths))
+        export("new")
+    assert shown() and all(names in (["old"] * 50, ["new"] * 50) for names in shown())
+    export("new")
+    assert shown() == [["new"] * 50] * 2
+
+
 def test_all_slices_are_ordered_and_a_vanished_slice_is_emptied(spark, catalog, tmp_path):
     rows = [record(str(n), str(n), measureid=name) for n in range(50) for name in ["DIABETES", "COLON_SCREEN", "GOUT"]]
     with settings(spark, AS_IF_LARGE):
         export_all_slices(staged_frame(spark, rows), catalog, str(tmp_path))
-    screening, diabetes = sorted(tmp_path.iterdir())
+    screening, diabetes = sorted(tmp_path.glob("*.csv"))
     assert (screening.name, diabetes.name) == ("county_health_COLON_SCREEN_2023.csv", DIABETES)
     for folder in (screening, diabetes):
         assert [row[0] for row in read_records(folder)] == [str(n) for n in reversed(range(50))]

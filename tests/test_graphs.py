@@ -11,8 +11,9 @@ from shirepulse.frames import literal_frame
 from shirepulse.operators import boundaries, spatial
 from shirepulse.operators.graph import connected_components
 from shirepulse.queries import inputs
-from shirepulse.queries.spatial import county_adjacency, fill_from_neighbors
+from shirepulse.queries.spatial import county_adjacency, fill_from_neighbors, hotspot_regions
 from tests.compare import assert_same_rows
+from tests.rows import feature, record, square
 
 
 def neighbors_of(pairs) -> dict[str, set[str]]:
@@ -64,6 +65,23 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
         assert set(found[name]) == plain_components(pairs)
 
 
+def test_regions_follow_a_long_chain_and_treat_ties_alike(spark, tables):
+    # A row of 150 counties with a low one at 100, a high county that is not on the map, and many low ones.
+    values = {f"{n:03d}": 10 if n == 100 or 150 <= n < 599 else 50 + n % 2 for n in range(600)}
+    features = [feature(f"{n:03d}", square(n, 0)) for n in range(150)]
+    found = hotspot_regions(spark, tables([record(name, str(value)) for name, value in values.items()], features))
+    regions = [[f"{n:03d}" for n in numbers] for numbers in (range(100), range(101, 150), [599])]
+    expected = [(name, names[0], len(names), fmean(map(values.get, names))) for names in regions for name in names]
+    assert_same_rows(found.drop("year", "measureid", "data_value"), expected)
+
+
+def test_deep_hole_is_filled_from_both_ends(spark, tables):
+    features = [feature(str(n), square(n, 0)) for n in range(25)]
+    found = fill_from_neighbors(spark, tables([record("0", "10"), record("24", "30")], features))
+    sides = [(str(n), 10.0 if n < 12 else 30.0, min(n, 24 - n), 1) for n in range(1, 24) if n != 12]
+    assert_same_rows(found.drop("measureid"), [*sides, ("12", 20.0, 12, 2)])
+
+
 def test_filling_matches_plain_python(spark, data_dir):
     counties = [row.locationid for row in boundaries.mapped_counties(inputs.boundaries(spark, data_dir)).collect()]
     clean = inputs.clean(spark, data_dir, 2023).collect()

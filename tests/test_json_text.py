@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from shirepulse.frames import literal_frame
-from shirepulse.functions.json_text import array_elements, array_objects, count_objects
+from shirepulse.functions.json_text import array_elements, array_objects, count_objects, marked_objects, marked_text
 from shirepulse.operators.pages import key_usage
 from shirepulse.operators.snapshots import manifest_content
 from tests.rows import archive, page
@@ -50,6 +50,24 @@ def test_pages_parse_as_in_python(spark):
         assert [found.a for found in objects] == [item.get("a") for item in records], body
 
 
+def test_text_cannot_break_out_of_its_wrapping(spark):
+    endings = [", null]} junk", ', null], "x": [0', "}} junk", ', "x": []', '}, "sealed": {"x": []', " []"]
+    pages = literal_frame(spark, [('[{"year":"2023"}]' + ending,) for ending in endings], "text string")
+    assert pages.where(count_objects(F.col("text")).isNotNull()).collect() == []
+
+
+def test_marked_values_keep_their_text(spark):
+    seeds = [r'[{"a": 12.50, "b": "x: 1.5 \" \u0022 \\u0022 #", "c": {"d": -0.10, "e": ["#1", 2]}, "f": "[1.50,  2]"}]']
+    values = F.transform(marked_objects(F.col("text")), lambda item: F.transform(F.map_values(item), marked_text))
+    pages = literal_frame(spark, zip(mutations(seeds, 3000)), "text string")
+    for body, found in pages.select("text", values).collect():
+        assert (found is None) == (parse(body) is None), body
+        if found:
+            (written,) = json.loads(body, parse_float=str, parse_int=str)
+            for text, (key, value) in zip(found[0], written.items(), strict=True):
+                assert text == value or json.loads(text) == parse(body)[0][key], body
+
+
 def test_manifests_parse_as_in_python(spark):
     seeds = ['{"id": "x", "total_records": 120, "pages": ["a", "b"]}', '{\n"pages": [],\n"total_records": 0, "z": [1]}']
     manifests = literal_frame(spark, zip(mutations(seeds, 4000)), "text string")

@@ -1,6 +1,5 @@
 """Choosing, publishing and loading snapshots from real folders."""
 
-import json
 from datetime import datetime
 from pathlib import Path
 
@@ -8,16 +7,18 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shirepulse.errors import SnapshotError, UnknownDatasetError
-from shirepulse.operators import audit, snapshots
-from shirepulse.plans.load import load_declared, load_inferred, record_rejects
+from shirepulse.operators import audit, boundaries, snapshots
+from shirepulse.plans.load import load_declared, load_inferred, record_rejects, reload_changed
 from shirepulse.plans.publish import publish_snapshots
-from shirepulse.queries import inputs
+from shirepulse.queries import ingest, inputs
 from shirepulse.schema import BUSINESS_COLUMNS
 from shirepulse.sources.landing import FolderArea
 from shirepulse.sources.registry import Registry
+from shirepulse.storage.parts import PartedTable
 from shirepulse.storage.warehouse import RAW
 from tests.compare import assert_same_rows
-from tests.rows import archive, manifest, page, record, stamp
+from tests.rows import archive, manifest, page, record, snapshot, stamp
+from tests.stops import stopped_before_writing
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +79,7 @@ def test_given_manifest_overrides_the_latest(spark, area, registry):
 
     assert_same_rows(choice(), [("good", stamp(2), 1), ("torn", stamp(1), 0)])
     pinned = FolderArea.of_manifest(spark, old_manifest(area))
-    assert_same_rows(choice(pinned), [("good", stamp(1), 1), ("torn", stamp(1), 0)])
+    assert_same_rows(choice(pinned), [("good", stamp(1), 2), ("torn", stamp(1), 0)])
     with pytest.raises(SnapshotError, match="no well-formed manifest"):
         choice(area.narrow("good", stamp(3)))
 
@@ -113,7 +114,7 @@ def test_inferred_load_keeps_every_key_and_replaces_the_table(area, registry, wa
         "dataset_id", "stamp", ":@zone", "Year_", "geolocation", "locationid", "year", "_loaded_at"
     ]
     first, second = result.rows.orderBy("locationid").collect()
-    assert (json.loads(first.geolocation.toJson()), first.Year_, first.year) == ({"coordinates": [1.5, 2]}, "1", None)
+    assert (first.geolocation, first.Year_, first.year) == ((None, [1.5, 2.0]), "1", None)
     assert (second.geolocation, second.year, second[":@zone"]) == (None, "2023", "7")
     assert_same_rows(
         result.refused.drop("stamp"), [("torn", "bad_page"), ("never", "no_snapshot"), ("stray", "unknown_dataset")]
@@ -127,6 +128,67 @@ def test_nested_value_that_no_variant_can_hold_is_kept_as_text(spark, registry,
     assert (row.locationid, row["a.`b"].toPython()) == ("x", nested)
 
 
+def test_inferred_load_keeps_null_keys_and_strings_that_look_like_json(spark, tables, warehouse):
+    notes = ["[1.50,  2]", '{"a": 1}', ' "quoted" ']
+    files = [
+        *snapshot("plain", 1, *({"release_note": note, "never": None} for note in notes)),
+        *snapshot("nested", 1, {"release_note": {"a": [1]}}, {"release_note": 7.25}),
+    ]
+    data_dir = tables(files=files)
+    loaded = ingest.load_raw_inferred(spark, data_dir)
+    assert_same_rows(loaded.select("release_note"), zip([*notes, '{"a":[1]}', "7.25"]))
+    assert "never" in load_inferred(archive(spark, *files), inputs.registry(spark, data_dir), warehouse).rows.columns
+
+
+def test_inferred_load_takes_any_number_of_keys(spark, registry, warehouse):
+    wide = {f"key_{n}": str(n) for n in range(2001)}
+    row = load_inferred(archive(spark, *snapshot("good", 1, wide)), registry, warehouse).rows.first()
+    assert wide.items() <= row.asDict().items()
+
+
+def test_loaded_centres_are_typed_and_nothing_of_them_is_lost(spark, registry, warehouse):
+    def load(*centres):
+        records = [record(str(n), geolocation=centre) for n, centre in enumerate(centres)]
+        return load_inferred(archive(spark, *snapshot("good", 1, *records)), registry, warehouse).rows
+
+    rows = load({"type": "Point", "coordinates": [-90.125, 40]}, None)
+    assert_same_rows(boundaries.reported_centres(rows), [("0", -90.125, 40.0)])
+    assert "geolocation_" not in rows.columns
+    odd = [{"type": 5, "coordinates": ["1", 2], "street": "High"}, "nowhere"]
+    rows = load(*odd).orderBy("locationid").collect()
+    assert [row.geolocation for row in rows] == [(None, [None, 2.0]), (None, None)]
+    assert [row.geolocation_.toPython() for row in rows] == odd
+
+
+def test_publishing_under_another_prefix(area, registry, tmp_path):
+    publish_snapshots(area, registry, str(tmp_path), "Good", prefix="archive/v2/")
+    assert f"archive/v2/good/{stamp(2)}/manifest.json" in files_in(tmp_path)
+
+
+def test_reload_rewrites_only_datasets_with_a_newer_snapshot(spark, tmp_path):
+    names = ["same", "newer", "torn", "emptied"]
+    files = [file for name in names for file in snapshot(name, 1, record(f"old {name}"))]
+    files += [*snapshot("newer", 2, record("new", extra="key")), *snapshot("torn", 2, 5), *snapshot("emptied", 2)]
+    table = PartedTable(spark, str(tmp_path))
+    job = archive(spark, *files), Registry.of(spark, {name: name for name in names}), table
+    reload_changed(*job, before=datetime(2025, 2, 10, 2))
+    first = table.folders()
+    with stopped_before_writing("_commits"):
+        reload_changed(*job)
+    with pytest.raises(UnknownDatasetError):
+        reload_changed(*job, ["newer", "stray"])
+    assert table.folders() == first
+
+    for reloaded in (True, False):
+        result = reload_changed(*job)
+        kept = [(name, stamp(1), False, 1) for name in ("same", "torn")]
+        assert_same_rows(result.datasets, [*kept, ("newer", stamp(2), reloaded, 1), ("emptied", stamp(2), reloaded, 0)])
+        assert_same_rows(result.refused, [("torn", stamp(2), "bad_page")])
+    assert [table.folders()[name] == first[name] for name in names[:3]] == [True, False, True]
+    stored = table.read().select("locationid", "extra")
+    assert_same_rows(stored, [("old same", None), ("old torn", None), ("new", "key")])
+
+
 def test_declared_load_follows_the_stage_path_and_replaces_the_rows(area, registry, warehouse):
     loaded_at = datetime(2025, 3, 9, 2, 30)
     result = load_declared(area, registry, warehouse, "Good", f"good/{stamp(1)}//", loaded_at)

@@ -8,7 +8,9 @@ import pytest
 
 from shirepulse.errors import SnapshotError
 from shirepulse.operators import models
+from shirepulse.operators.models import stage
 from shirepulse.plans import merge
+from shirepulse.plans.backfill import backfill
 from shirepulse.plans.build import build_models
 from shirepulse.plans.extract import Source
 from shirepulse.plans.refresh import refresh_local, refresh_published
@@ -18,7 +20,7 @@ from shirepulse.storage import files
 from shirepulse.storage.warehouse import LONG_MEASURES, MART, RAW, STAGING
 from tests.compare import assert_same_rows
 from tests.portals import ListPortal
-from tests.rows import AS_IF_LARGE, archive, manifest, page, raw_frame, record, settings
+from tests.rows import AS_IF_LARGE, archive, manifest, page, raw_frame, record, settings, snapshot, stamp
 from tests.stops import stopped_before_writing
 
 CLEAN = [record("1"), record("2"), record("2", datavaluetypeid="CrdPrv"), record("59", stateabbr="US")]
@@ -26,7 +28,11 @@ REPEATED = [record("3"), record("3")]
 
 
 def mart_ids(warehouse) -> list[str]:
-    return sorted(row.locationid for row in warehouse.spark.table(warehouse.sql_name(MART)).collect())
+    """The counties of the mart, which the long view and the approved raw rows must show too."""
+    layers = [warehouse.spark.table(warehouse.sql_name(relation)) for relation in (MART, LONG_MEASURES)]
+    mart, *others = ([row.locationid for row in rows.collect()] for rows in [*layers, stage(warehouse.approved_raw())])
+    assert all(set(ids) == set(mart) for ids in others)
+    return sorted(mart)
 
 
 @pytest.fixture
@@ -62,7 +68,7 @@ def test_published_layers_equal_the_operators(spark, odd_dir, warehouse, catalog
     assert names == sorted(names)
 
 
-def test_strict_build_keeps_the_earlier_mart(spark, warehouse, catalog):
+def test_strict_build_keeps_the_earlier_long_view_and_mart(spark, warehouse, catalog):
     def build(records, mode):
         warehouse.publish_table(RAW, raw_frame(spark, records))
         return [layer.status for layer in build_models(warehouse, catalog, mode).layers], mart_ids(warehouse)
@@ -99,23 +105,72 @@ def test_mart_update_survives_a_stop_and_a_repeat(spark, warehouse, catalog):
     first = [record("1", "10"), record("2", "20"), record("3", datavaluetypeid="CrdPrv", locationname="Early")]
     later = [record("1", "5"), record("2", year="2022", totalpopulation="2000"), record("3", "30")]
     merge.store_first_mart(raw_frame(spark, first), warehouse, catalog)
-    with stopped_before_writing("county_health/_commits"):
+    mart = warehouse.parted_table(merge.UPDATED_MART)
+    with stopped_before_writing("county_health_by_state/_commits"):
         merge.update_mart(raw_frame(spark, later), warehouse, catalog)
-    assert mart_ids(warehouse) == ["1", "2"]
+    assert_same_rows(mart.read(), models.county_mart(stage(raw_frame(spark, first)), catalog))
 
     updated = merge.update_mart(raw_frame(spark, later), warehouse, catalog)
     assert_same_rows(
         updated.select("locationname", "year", "totalpopulation", "diabetes_pct", "outcome"),
         [
-            ("Shire 1", 2023, 1000, 10.0, "unchanged"),
             ("Shire 2", 2023, 2000, 20.0, "updated"),
             ("Shire 2", 2022, 2000, 10.0, "inserted"),
             ("Shire 3", 2023, 1000, 30.0, "inserted"),
             ("Early", 2023, 1000, 30.0, "inserted"),
         ],
     )
-    again = merge.update_mart(raw_frame(spark, later), warehouse, catalog)
-    assert_same_rows(again.select("outcome"), [("unchanged",)] * 5)
+    assert merge.update_mart(raw_frame(spark, later), warehouse, catalog).isEmpty()
+    assert_same_rows(mart.read(), models.county_mart(stage(raw_frame(spark, first + later)), catalog))
+
+
+def test_update_of_one_county_leaves_the_files_of_other_states_alone(spark, warehouse, catalog):
+    merge.store_first_mart(raw_frame(spark, map(record, ["01001", "01002", "02001", "03001"])), warehouse, catalog)
+    stored = [warehouse.parted_table(relation) for relation in (merge.UPDATED_MART, merge.COUNTY_DIM)]
+    before = [table.folders() for table in stored]
+    merge.update_mart(raw_frame(spark, [record("01002", "20")]), warehouse, catalog)
+    for table, folders in zip(stored, before, strict=True):
+        assert [state for state, folder in table.folders().items() if folder != folders[state]] == ["01"]
+    values = stored[0].read().select("locationid", "diabetes_pct")
+    assert_same_rows(values, [("01001", 10.0), ("01002", 20.0), ("02001", 10.0), ("03001", 10.0)])
+
+
+def test_backfill_serves_the_last_good_snapshot_of_each_dataset(spark, catalog, tmp_path):
+    def run(name: str, *files: dict):
+        area = archive(spark, *files).unpack(str(tmp_path / name))
+        return backfill(area, registry, catalog, str(tmp_path / "target"), "archive/v2")
+
+    registry = Registry.of(spark, {name: name for name in "abcd"})
+    files = [
+        *snapshot("a", 1, record("1")),
+        *snapshot("a", 2, record("1", "5"), record("1", "7", measureid="COPD"), record("59", stateabbr="US")),
+        *snapshot("a", 3, *REPEATED, record("4", "101", category="Other")),
+        *(page("a", 4, 0, [record("1")]), manifest("a", 4, 2, [0])),
+        *snapshot("b", 1, record("1", "30", locationname="Another name")),
+        *snapshot("b", 2, record("1", year="soon")),
+        *snapshot("c", 1),
+        *snapshot("stray", 1, record("1")),
+    ]
+    with stopped_before_writing("marts/_commits"):
+        run("landing", *files)
+    result = run("landing", *files)
+    expected = [
+        ("a", 1, 1, 0, "superseded", None, None),
+        ("a", 2, 3, 0, "served", 1, 12.0),
+        ("a", 3, 3, 3, "held_back", None, None),
+        ("b", 1, 1, 0, "served", 1, 30.0),
+        ("b", 2, 1, None, "held_back", None, None),
+        ("c", 1, 0, 0, "served", 0, 0.0),
+    ]
+    keys = [f"archive/v2/{name}/{stamp(week)}/manifest.json" for name, week, *_ in expected]
+    assert_same_rows(result.snapshots, [(a, stamp(b), key, *rest) for key, (a, b, *rest) in zip(keys, expected)])
+    assert sorted((tmp_path / "target").rglob("manifest.json")) == [tmp_path / "target" / key for key in keys]
+    failed = result.checks.where("violations > 0").select("column_name")
+    assert_same_rows(failed, zip(["category", "data_value", "natural_key"]))
+    assert (len(result.marts.columns), result.unserved.first().dataset_id) == (49, "d")
+
+    later = run("later", *snapshot("a", 3, *REPEATED), *snapshot("b", 3, record("2"))).marts
+    assert_same_rows(later.select("dataset_id", "stamp", "locationid"), [("a", stamp(2), "1"), ("b", stamp(3), "2")])
 
 
 def test_estimate_merge_survives_a_stop_and_a_repeat(spark):

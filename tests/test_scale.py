@@ -44,6 +44,16 @@ def test_slice_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "footnote" not in text
 
 
+def test_stored_rows_serve_the_same_slice_from_one_years_folder(spark, odd_dir, tmp_path):
+    staged = inputs.staged(spark, odd_dir)
+    rows, counties = dashboard.store_for_serving(staged, str(tmp_path))
+    served = dashboard.measure_slice(rows, 2023, "DIABETES", counties)
+    assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ = 2023", plan(served))
+    assert_same_rows(served, dashboard.measure_slice(staged, 2023, "DIABETES"))
+    top = dashboard.top_counties(rows, 2023, "DIABETES", counties=counties)
+    assert_same_rows(top, dashboard.top_counties(staged, 2023, "DIABETES"))
+
+
 def test_mart_pivots_in_one_shuffle_and_without_python(spark, sample_dir, catalog):
     staged = inputs.staged(spark, sample_dir)
     assert plan(models.mart_cells(staged, catalog)).count("Exchange") == 1

@@ -10,6 +10,7 @@ from shirepulse.errors import ShirepulseError
 from shirepulse.frames import literal_frame
 from shirepulse.storage import files, scratch
 from shirepulse.storage import table as table_module
+from shirepulse.storage.parts import PartedTable
 from shirepulse.storage.table import Table
 from shirepulse.storage.warehouse import MART, Warehouse
 from tests.compare import assert_same_rows
@@ -53,7 +54,7 @@ def test_replayed_batch_is_skipped(table, rows):
 
 
 def test_upserts_keep_the_last_row_of_each_key_through_compaction(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
     expected = {}
     for n, keys in enumerate([["a", "b", None], ["b"], ["b", None, "c"], [], ["a"], ["a", "d"]]):
         table.upsert(rows(*((key, n) for key in keys)), ["key"], n)
@@ -64,6 +65,38 @@ def test_upserts_keep_the_last_row_of_each_key_through_compaction(table, rows, m
         table.append(rows(("a", 9)))
 
 
+def test_small_appends_are_folded_without_the_large_first_write(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
+    expected = [("first", n) for n in range(100)]
+    table.append(rows(*expected))
+    (large,) = table.folders()
+    for n in range(9):
+        expected.append(("later", n))
+        table.append(rows(expected[-1]))
+    assert table.folders()[0] == large and len(table.folders()) <= 3
+    assert table.written_rows() == len(expected)
+    assert_same_rows(table.read(), expected)
+
+
+def test_parts_are_replaced_alone_and_their_columns_merge(spark, tmp_path, rows):
+    table = PartedTable(spark, str(tmp_path))
+    table.replace_parts(rows(("", 1), ("a/b=%", 2), ("c", 3)), F.col("key"), {"": "x", "a/b=%": "x", "c": "x"})
+    untouched = table.folders()[""]
+    nested = rows(("c", 4)).withColumns({"value": F.parse_json(F.lit("[4]")), "note": F.lit("new")})
+    table.replace_parts(nested, F.col("key"), {"a/b=%": "y", "c": "y"})
+    assert (table.labels(), table.folders()[""]) == ({"": "x", "a/b=%": "y", "c": "y"}, untouched)
+    assert_same_rows(table.read().withColumn("value", F.to_json("value")), [("", "1", None), ("c", "[4]", "new")])
+    assert table.read(["a/b=%", "unknown"]).isEmpty()
+
+
+@pytest.mark.parametrize("uri", ["/data/a:b", "file:/data/a:b", "file:///data/a:b"])
+def test_only_paths_and_file_uris_are_local(uri):
+    filesystem, path = files.locate(uri)
+    assert (filesystem.type_name, path) == ("local", "/data/a:b")
+    with pytest.raises(ShirepulseError, match="cannot reach"):
+        files.locate(f"elsewhere:{path}")
+
+
 def test_catalog_follows_new_rows_and_new_columns(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path / "it's 100% odd"), "odd_path")
     for published in [rows(("a", 1)), rows(("b", 2)), rows(("c", 3)).withColumn("extra", F.lit(True))]:

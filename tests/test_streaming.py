@@ -1,6 +1,9 @@
 """Streams fed in shuffled batches and stopped before each commit end with the tables of one clean run."""
 
 import random
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,12 +13,13 @@ from shirepulse.operators.audit import sound_snapshots
 from shirepulse.operators.pages import page_records
 from shirepulse.operators.snapshots import listed_pages
 from shirepulse.queries import inputs, streams
+from shirepulse.sources.registry import Registry
 from shirepulse.sources.tables import stream_table, table_path
 from shirepulse.streaming.estimates import CurrentEstimates, SliceFigures
 from shirepulse.streaming.ingest import SnapshotIngest
 from shirepulse.streaming.monitors import LoadGaps, WeeklyQuality
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import MONDAY, arrow_table, record
+from tests.rows import MONDAY, arrow_table, manifest, page, record, settings, snapshot
 from tests.stops import stopped_before_writing
 
 
@@ -55,7 +59,7 @@ def inbox(spark, tmp_path) -> Inbox:
 
 RAW_JOBS = [
     (CurrentEstimates, [], ["current_estimates"] * 2, streams.STREAM_CURRENT_ESTIMATES_SQL),
-    (SliceFigures, [], ["histogram", "current_values", "slice_figures"], streams.STREAM_SLICE_KPIS_SQL),
+    (SliceFigures, [], ["histogram", "slice_figures"], streams.STREAM_SLICE_KPIS_SQL),
     (WeeklyQuality, [], ["weekly_quality"] * 2, streams.STREAM_QUALITY_BY_WEEK_SQL),
     (LoadGaps, [streams.GAPS_AS_OF], ["periods", "alerts"], streams.STREAM_LOAD_GAPS_SQL),
 ]
@@ -90,20 +94,84 @@ def test_replay_of_a_fully_stored_batch_doubles_nothing(spark, inbox, odd_dir, t
 
 
 def test_snapshots_are_admitted_once_whatever_the_order_of_their_files(spark, inbox, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("shirepulse.streaming.ingest.PRUNE_AFTER_BATCHES", 3)
+    monkeypatch.setattr("shirepulse.storage.table.MAX_FOLDERS", 3)
     area = inputs.archive(spark, odd_dir)
     registry = inputs.registry(spark, odd_dir)
 
     def new_job():
         return SnapshotIngest(spark, str(tmp_path / "job"), registry)
 
-    stops = ["ledger", "raw_history", "waiting", "admitted"]
+    stops = ["raw_history", "admitted", "refused", "pending"]
     inbox.replay(new_job, odd_dir, ["snapshot_manifests", "snapshot_pages"], stops)
     assert_matches_sql(new_job().loaded_snapshots(), streams.STREAM_SNAPSHOT_INGEST_SQL, odd_dir)
     pages = area.pages(listed_pages(registry.only_registered(sound_snapshots(area))))
     assert_same_rows(new_job().history.read(), page_records(pages.drop("file_name")))
 
 
+@contextmanager
+def unreadable(folder: Path) -> Iterator[None]:
+    """Corrupt the Parquet files that are below a folder now, on purpose, so that any scan of them fails."""
+    contents = {path: path.read_bytes() for path in folder.rglob("*.parquet")}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"unreadable")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def test_many_small_late_batches_never_scan_the_stored_table(spark, inbox, tmp_path):
+    job = CurrentEstimates(spark, str(tmp_path / "job"))
+    inbox.add("raw_estimates", arrow_table("raw_estimates", (record(str(n)) for n in range(1000))))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        inbox.run(job, "raw_estimates")
+    for n in range(34):
+        rows = [record(str(n), "99", _loaded_at=MONDAY + timedelta(days=-100 if n % 2 else 1))]
+        inbox.add("raw_estimates", arrow_table("raw_estimates", rows))
+    with unreadable(tmp_path / "job"):
+        query = job.start(stream_table(spark, inbox.folder, "raw_estimates", files_per_batch=1))
+        query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [1] * 34
+    expected = [(str(n), 99.0 if n in range(0, 34, 2) else 10.0, 1 + (n < 34)) for n in range(1000)]
+    assert_same_rows(job.table.read().select("locationid", "data_value", "rows_seen"), expected)
+
+
+def test_live_figures_touch_only_the_counties_of_a_batch(spark, inbox, tmp_path):
+    job = SliceFigures(spark, str(tmp_path / "job"))
+    inbox.add("raw_estimates", arrow_table("raw_estimates", (record(str(n)) for n in range(100))))
+    inbox.run(job, "raw_estimates")
+    inbox.add("raw_estimates", arrow_table("raw_estimates", [record("7", "NaN")]))
+    query = job.start(stream_table(spark, inbox.folder, "raw_estimates"))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert_same_rows(job.table.read().select("counties", "with_data", "mean_pct"), [(100, 99, 10.0)])
+
+
+def test_hopeless_snapshots_are_refused_and_waiting_pages_are_left_alone(spark, inbox, tmp_path):
+    def deliver(*files: dict) -> None:
+        inbox.add("snapshot_pages", arrow_table("snapshot_pages", (f for f in files if "file_name" in f)))
+        inbox.add("snapshot_manifests", arrow_table("snapshot_manifests", (f for f in files if "file_name" not in f)))
+        inbox.run(job, "snapshot_manifests", "snapshot_pages")
+
+    names = ["torn", "short", "garbled", "slow", "quick"]
+    job = SnapshotIngest(spark, str(tmp_path / "job"), Registry.of(spark, {name: name for name in names}))
+    deliver(
+        *(page("torn", 1, 0, "[{"), manifest("torn", 1, 1, [0, 1])),
+        *(page("short", 1, 0, []), manifest("short", 1, 1, [0])),
+        *(manifest("garbled", 1, "many", []), page("slow", 1, 0, [record("waited")]), *snapshot("stray", 1)),
+    )
+    with unreadable(tmp_path / "job" / "waiting"):
+        deliver(page("torn", 1, 1, [record()]), *snapshot("quick", 1, record("at once")))
+    assert_same_rows(job.pending.read().select("dataset_id"), [("slow",)])
+    deliver(manifest("slow", 1, 1, [0]))
+    assert_same_rows(
+        job.refused.read().drop("stamp"),
+        [("torn", "bad_page"), ("short", "wrong_total"), ("garbled", "bad_manifest"), ("stray", "unknown_dataset")],
+    )
+    assert_same_rows(job.history.read().select("locationid"), [("waited",), ("at once",)])
+    assert job.pending.read().isEmpty() and len(job.vacated_folders()) == 3
+
+
 def test_revision_lowers_the_maximum_and_a_late_row_does_not(spark, inbox, tmp_path):
     job = SliceFigures(spark, str(tmp_path / "job"))
     for day, value, highest in [(10, "50", 50.0), (20, "5", 10.0), (15, "90", 10.0)]:
