@@ -1,8 +1,8 @@
 """Exact deduplication against an index of live texts that grows and shrinks.
 
 Texts are equal if they are identical without their ASCII white space; that rest is their *content*, and its
-SHA-256 their *digest*. The index is cut into shards by digest. Each shard has a cuckoo filter, and its keys and
-contents lie in bucketed folders. A digest that misses the filter is new without any lookup. One that hits is
+SHA-256 their *digest*. The index is cut into shards by digest. Each shard has a cuckoo filter and its stored keys,
+and its contents lie in a bucket. A digest that misses the filter is new without any lookup. One that hits is
 looked up in the buckets, which are never shuffled, and its content is compared byte for byte.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -167,8 +167,13 @@ class DigestIndex:
 
     def _verified(self, claims: DataFrame, hits: DataFrame) -> DataFrame:
         """The holders of the digests that hit. A false hit finds no other claim and no live key, and is new."""
+
+        def looked_up(rows: DataFrame) -> DataFrame:
+            # Hashing the few hits spares the sorting of all contents.
+            return rows.join(hits.hint("shuffle_hash"), "digest", "left_semi")
+
         rivals = (
-            claims.join(hits, "digest", "left_semi")
+            looked_up(claims)
             .groupBy("digest")
             .agg(
                 F.min(lowest_id_first((-F.col("chars")).alias("shortness"))).alias("best"),
@@ -178,10 +183,10 @@ class DigestIndex:
             )
         )
         for segment in self.contents:
-            rivals = rivals.join(segment.toDF("digest", "stored"), "digest", "left")
+            rivals = rivals.join(looked_up(segment).toDF("digest", "stored"), "digest", "left")
             rivals = rivals.withColumn("equal", F.expr("equal AND content = coalesce(stored, content)")).drop("stored")
         damaged = F.raise_error(F.concat(F.lit("Different contents have the digest "), F.hex("digest")))
-        return rivals.join(self.keys, "digest", "left").select(
+        return rivals.join(looked_up(self.keys), "digest", "left").select(
             "digest",
             F.when(F.isnull("keep_key"), F.col("best.doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
             F.coalesce("keep_key", "best.row_key").alias("keep_key"),
@@ -192,7 +197,7 @@ class DigestIndex:
     def _shard(self) -> Column:
         return F.pmod(F.hash("digest"), F.lit(self.shards))
 
-    def _with_filters(self, rows: DataFrame):
+    def _with_filters(self, rows: DataFrame) -> PandasCogroupedOps:
         """Each shard's rows beside its filter."""
         sharded = rows.withColumn("shard", self._shard()).repartition(self.shards, "shard")
         filters = self.filters.toDF("filter_shard", "tags").repartition(self.shards, "filter_shard")

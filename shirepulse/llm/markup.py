@@ -155,25 +155,25 @@ class Page:
             claims = element.role == "furniture" or element.role == "header" and not element.in_article
             wraps_page = element.has_main or element.has_headline and 2 * element.words > self._elements[0].words
             element.is_furniture = element.parent.is_furniture or claims and not wraps_page
-        for run in runs:
-            if not (run.element.is_furniture or run.element.linked):
-                run.element.prose += run.words
-                holder = run.element.container
-                holder.is_titled |= run.element.block.name == "h1"
-                # A division that holds nothing but text is a paragraph in all but name.
-                holder = holder if holder.has_blocks or holder.name != "div" else holder.parent.container
-                holder.own_prose += run.words
+        any_title = False
+        for run in (run for run in runs if not (run.element.is_furniture or run.element.linked)):
+            run.element.prose += run.words
+            holder, block = run.element.container, run.element.block.name
+            if block == "h1" or block == "h2" and not any_title:
+                holder.is_titled = any_title = True
+            # A division that holds nothing but text is a paragraph in all but name.
+            holder = holder if holder.has_blocks or holder.name != "div" else holder.parent.container
+            holder.own_prose += run.words
         for element in reversed(inner):
             element.parent.prose += element.prose
 
     def marked_article(self) -> Element | None:
         """The innermost element that calls itself the article and is no mere teaser, if there is one."""
-        marked = [element for element in self._elements if element.role == "article" and not element.is_furniture]
-        marked = [element for element in marked if element.has_headline and element.prose] or [
-            element for element in marked if 4 * element.prose > self._elements[0].prose
-        ]
-        marked = [element for element in marked if element.name == "article"] or marked
-        return max(reversed(marked), key=lambda element: element.prose, default=None)
+        best = None
+        for element in self._elements:
+            if element.role == "article" and element.prose and _displaces(element, best or self._elements[0]):
+                best = element
+        return best
 
     def assign_zones(self, article: Element | None) -> None:
         """Give every element its zone, around the marked ``article`` or else around the core."""
@@ -191,12 +191,20 @@ class Page:
             element.zone = zone
 
 
+def _displaces(marked: Element, best: Element) -> bool:
+    """Whether a marked element is a better article than the best one before it, or than the whole page."""
+    if best.name == "article":
+        return (marked.has_headline, marked.prose) > (best.has_headline, best.prose)
+    return marked.prose * (10 if marked.has_headline else 2 if best.role else 4) > best.prose
+
+
 def _claim_to_be_core(element: Element) -> int:
     return element.own_prose * (3 if element.is_titled or element.parent.is_titled else 1)
 
 
 def _belongs_with(sibling: Element, core: Element) -> bool:
-    """Whether it is a section like the core, or the headline or a loose paragraph of a core without a headline."""
-    if sibling.look == core.look and sibling.own_prose:
-        return True
-    return core.parent.has_headline and not core.has_headline and (sibling.has_headline or sibling.name in PARAGRAPHS)
+    """Whether it is a section named like the core, or stands with it under a headline that the core lacks."""
+    alike = sibling.look == core.look and sibling.own_prose > 0
+    if core.parent.has_headline and not core.has_headline:
+        return alike or sibling.has_headline or sibling.name in PARAGRAPHS
+    return alike and core.look not in (("div", ""), ("td", ""))

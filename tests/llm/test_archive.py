@@ -55,7 +55,8 @@ def test_records_of_pages_are_standard_warc(spark, tmp_path):
     assert min(row.record for row in archive.records().collect()).decode() == (
         "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:2>\r\nWARC-Date: 2025-04-07T06:00:00Z\r\n"
         f"WARC-Target-URI: about:blank\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
-        f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(http) + 5}\r\n\r\n{http}<p>é\r\n\r\n"
+        f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(http) + 5}\r\n\r\n"
+        f"{http}<p>é\r\n\r\n"
     )
     assert_same_rows(
         describe_records(archive.records()).drop("target_uri"),

@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_matches_corpus_sql, documents, write_corpus
 from tests.rows import AS_IF_LARGE, settings
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "a b", "ab ", "a\xa0b", "AB", "😀 x", " 😀x ", "y" * 2_000_000, "y " * 2_000_000]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "a b", "ab ", "a\xa0b", "AB", "😀 x", " 😀x ", "y" * 2**21, "y " * 2**21]
 
 
 def digest(value: object) -> bytes:
