@@ -250,13 +250,13 @@ def _merges_by_wave(rare: DataFrame, texts: DataFrame, rule: Similarity) -> Iter
 def _grouped(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
     """The nodes with their final ``group``."""
     followers = materialize(_followers(nodes))
-    with_pivot = materialize(followers.select("node", "pivot").toDF("id_a", "id_b").distinct())
+    with_pivot = followers.select("node", "pivot").toDF("id_a", "id_b")
     texts = materialize(_texts_of(docs, nodes, with_pivot))
-    labels = connected_components(_confirmed(with_pivot, texts, rule))
+    labels = connected_components(_confirmed(with_pivot.distinct(), texts, rule))
     nodes = _with_group(nodes, labels, "node")
 
-    unsettled = materialize(_unsettled(_with_group(followers, labels, "node")).join(texts, "node"))
-    for merges in _merges_by_wave(materialize(_rare_shingles(unsettled, rule)), unsettled.select("node", "text"), rule):
+    unsettled = _unsettled(_with_group(followers, labels, "node")).join(texts, "node")
+    for merges in _merges_by_wave(materialize(_rare_shingles(unsettled, rule)), texts, rule):
         nodes = _with_group(nodes, merges, "group")
     return nodes
 

@@ -58,6 +58,8 @@ def scan(
             for piece in _slices(batch):
                 computed = zip(work(piece.columns[-1]), added_types, strict=True)
                 yield pa.record_batch([*piece.columns[:-1], *(pa.array(*column) for column in computed)], names)
+        # Workers are reused, and would otherwise keep the peak of every operator that they have run.
+        pa.default_memory_pool().release_unused()
 
     return numbered.mapInArrow(run, result).toDF(*source.columns[:-1], *added.names)
 
