@@ -28,6 +28,7 @@ _SPAN = max(_WIDTHS)
 _STRIDE = _WINDOW - _SPAN + 1
 _WINDOWS_PER_BATCH = 32
 _EXCERPT_CHARS = 1024
+_DRAWS = 2**52
 _TRAINING_BATCH = 96
 
 Weights = dict[str, np.ndarray]
@@ -122,6 +123,27 @@ def _train(excerpts: pa.Array, classes: np.ndarray, steps: int, seed: int) -> We
     return weights
 
 
+def _sample(labelled: DataFrame, per_language: int, max_examples: int, seed: int) -> pa.Table:
+    """The ``lang`` and an ``excerpt`` of the documents that hash lowest in each language.
+
+    The languages are counted first, so that only about twice the wanted documents leave the scan.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(_DRAWS))
+    room = F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
+    excerpt = F.substr("text", (draw % room).cast("int") + 1, F.lit(_EXCERPT_CHARS))
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
+    return (
+        labelled.join(F.broadcast(sizes), "lang")
+        .where((draw / _DRAWS * F.col("count") < 2 * per_language) & F.col("text").rlike(r"\p{L}"))
+        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("place") <= per_language)
+        .orderBy("place", "lang")
+        .limit(max_examples)
+        .toArrow()
+    )
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The learned ``languages`` in order, and the network's ``weights``: some 20 KB in all."""
@@ -138,18 +160,8 @@ class LanguageModel:
         The network is trained in the application, on a sample drawn by hash: ``per_language`` documents of each
         language and ``max_examples`` in all, and of each an excerpt of 1,024 characters from a random place.
         """
-        draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-        room = F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
-        excerpt = F.substr("text", F.pmod(draw, room).cast("int") + 1, F.lit(_EXCERPT_CHARS))
-        sample = (
-            docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-            .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-            .where(F.col("place") <= per_language)
-            .orderBy("place", "lang")
-            .limit(max_examples)
-            .toArrow()
-        )
+        labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
+        sample = _sample(labelled, per_language, max_examples, seed)
         if not len(sample):
             return cls((), {})
         languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
