@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shirepulse.frames import join_summary, literal_frame, without_nulls
 from shirepulse.functions.conversions import nan_as_null
 from shirepulse.functions.display import count_text, county_label, percent_text
-from shirepulse.operators.distribution import interpolated_percentile, value_steps
+from shirepulse.operators.distribution import accumulate, interpolated_percentile, value_steps
 from shirepulse.operators.models import age_adjusted, county_dim, with_spelling_count, with_spellings
 from shirepulse.operators.ordering import number_rows
 from shirepulse.schema import ESTIMATE_KEY, SLICE, SPELLING
@@ -189,7 +189,8 @@ def county_map(
     Of several features with one id, the smallest geometry text is used, so features never multiply rows.
     """
     values = checkpoint(measure_slice(staged, year, measureid, counties).where(_has_value()))
-    colors = value_steps(values, SLICE).agg(*_color_range()).first()
+    histogram = values.groupBy(*SLICE, "data_value").agg(F.count("*").alias("weight"))
+    colors = accumulate(histogram, SLICE).agg(*_color_range()).first()
     shapes = (
         without_nulls(boundaries, ["feature_id", "geometry_json"])
         .groupBy(F.col("feature_id").alias("locationid"))
@@ -212,11 +213,11 @@ def _first_of_each_slice(rows: DataFrame, ties: Sequence[str], count: int) -> Da
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
-def _top_counties(estimates: DataFrame, staged: DataFrame, count: int) -> DataFrame:
+def _top_counties(estimates: DataFrame, staged: DataFrame, count: int, one_slice: bool = False) -> DataFrame:
     # Each estimate gives at least one long row, so the top long rows all stem from the top estimates.
     values = estimates.where(_has_value()).select(*ESTIMATE_KEY, "data_value")
     leading = checkpoint(_first_of_each_slice(values, ["locationid"], count))
-    if leading.count() <= _MAX_BROADCAST_IDS:
+    if (count if one_slice else leading.count()) <= _MAX_BROADCAST_IDS:
         # Only these counties' spellings are needed, which spares the aggregation of all others.
         staged = staged.join(F.broadcast(leading.select("locationid")), "locationid", "left_semi")
     ranked = _first_of_each_slice(with_spellings(leading, staged), SPELLING, count)
@@ -236,7 +237,8 @@ def top_counties(
     Rows with the same label stack up to one bar of length ``bar_total``; ``bar_pos`` orders the bars from
     the shortest.
     """
-    top = _top_counties(age_adjusted(staged).where(_in_slice(year, measureid)), counties or staged, count)
+    estimates = age_adjusted(staged).where(_in_slice(year, measureid))
+    top = _top_counties(estimates, counties or staged, count, one_slice=True)
     labelled = F.col("county_label").isNotNull()
     bar_total = F.sum("data_value").over(Window.partitionBy(*SLICE, "county_label"))
     bars = Window.partitionBy(SLICE).orderBy(F.round("bar_total", 6).asc_nulls_last(), "county_label")

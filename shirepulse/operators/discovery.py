@@ -37,7 +37,8 @@ def _value(key: str) -> Column:
 
 def _keys(records: DataFrame) -> dict[str, bool]:
     """All keys in order, each with whether it has a value that only a variant holds in full."""
-    centre_fits = F.schema_of_variant(marked_variant(_value(_CENTRE))).rlike(_CENTRE_SHAPE)
+    records = records.withColumn("centre", _value(_CENTRE))
+    centre_fits = F.schema_of_variant(marked_variant(F.col("centre"))).rlike(_CENTRE_SHAPE)
     # Records come in few shapes, so those are found before the keys are looked at one by one.
     shapes = records.select("keys", F.transform("values", is_nested).alias("nested"), centre_fits.alias("fits"))
     fields = shapes.distinct().select(F.inline(F.arrays_zip("keys", "nested")), "fits")
@@ -77,10 +78,13 @@ def discovered_columns(records: DataFrame) -> DataFrame:
     The records are read twice, so store them first.
     """
     keys = _keys(records)
-    columns = [(key, (marked_variant if nested else marked_text)(_value(key))) for key, nested in keys.items()]
+    # Each value is picked in a step of its own, since its conversion refers to it several times.
+    records = records.select(*FOLDER, *(_value(key).alias(f"_{place}") for place, key in enumerate(keys)))
+    picked = {key: F.col(f"_{place}") for place, key in enumerate(keys)}
+    columns = [(key, (marked_variant if nested else marked_text)(picked[key])) for key, nested in keys.items()]
     if _CENTRE in keys:
         place = list(keys).index(_CENTRE)
-        whole, columns[place] = columns[place], (_CENTRE, _centre(marked_variant(_value(_CENTRE))))
+        whole, columns[place] = columns[place], (_CENTRE, _centre(marked_variant(picked[_CENTRE])))
         columns += [whole] * keys[_CENTRE]
     names = _column_names([key for key, _ in columns])
     return records.select(*FOLDER, *(column.alias(name) for name, (_, column) in zip(names, columns, strict=True)))
