@@ -61,6 +61,11 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def release_finished_plans(spark: SparkSession) -> None:
+    """For long chains of steps. Spark frees their broadcasts only when the application collects its garbage."""
+    spark._jvm.System.gc()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into Parquet. Later steps can prune its columns, and Spark knows its true size."""
     folder = new_folder(rows.sparkSession, "rows")
