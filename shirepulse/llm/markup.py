@@ -38,6 +38,7 @@ _FURNITURE_WORDS = frozenset(
     "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _HEADER_WORDS = frozenset(("head", "header"))
+_ARTICLE_WORDS = frozenset(("article", "content", "entry", "post", "story"))
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)""",
@@ -47,6 +48,8 @@ _RAW_TEXT_END = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*+>?|\Z", re.IGNOREC
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A name such as "has-sidebar" or "tag-social" says nothing about what the element itself is.
 _NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
+# A reference of thousands of digits is no character, and too long for Python to read as a number.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -62,8 +65,8 @@ def _role(name: str, attribute_text: str) -> str | None:
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
     if hidden or name in _FURNITURE or words & _FURNITURE_WORDS:
         return "furniture"
-    if name == "header" or name in CONTAINERS and words & _HEADER_WORDS:
-        return "header"
+    if name == "header" or name in ("div", "section") and words & _HEADER_WORDS:
+        return None if words & _ARTICLE_WORDS else "header"
     return "article" if name in ("article", "main") else None
 
 
@@ -114,8 +117,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text:
-            # A reference of thousands of digits is no character, and too long for Python to read as a number.
-            text = html.unescape(re.sub(r"&#0*+[0-9]{8,}+;?|&#0{100}[0-9]*+;?", "�", text)) if "&" in text else text
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
             self.tokens.append(Token("", self._current, text, len(text.split())))
 
     def _start(self, name: str, attribute_text: str) -> None:

@@ -30,8 +30,12 @@ def or_empty(text: Column | str) -> Column:
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``_SLICE_BYTES`` in the last column. A longer text stays in one piece."""
     values = batch.columns[-1]
-    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    ends = np.cumsum(lengths.to_numpy().astype(np.int64) + _ROW_BYTES)
+    if pa.types.is_list(values.type):
+        counts = pc.list_value_length(values).to_numpy()
+        lengths = counts * (values.nbytes / max(counts.sum(), 1))
+    else:
+        lengths = pc.binary_length(values).to_numpy()
+    ends = np.cumsum(lengths.astype(np.int64) + _ROW_BYTES)
     starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
     for start, stop in pairwise([*starts, len(batch)]):
         yield batch.slice(start, stop - start)

@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from shirepulse.llm import queries
@@ -43,6 +44,18 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, data_dir).select("doc_id", "decoded_sha256"), texts)
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:4]], ids=lambda stage: stage.__name__)
+def test_tasks_that_fail_halfway_change_no_result(spark, empty_corpus, stage):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("stopped by the test")
+
+    docs = documents(spark, [*GOOD, *COPIES, *NEAR_COPIES]).select("doc_id", "text", "source").coalesce(2)
+    shaky = docs.mapInArrow(fail_once, docs.schema)
+    assert_same_rows(stage(spark, shaky, empty_corpus), stage(spark, docs, empty_corpus))
+
+
 def test_quality_stage_keeps_the_good_documents_of_the_sample(spark, sample_dir):
     docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     dropped = labels.join(corpus_pipeline.filter_quality(spark, docs, sample_dir), "doc_id", "left_anti")
