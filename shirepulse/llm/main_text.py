@@ -30,7 +30,10 @@ def _feature(token: Token) -> Feature:
     element = token.element
     if not token.tag:
         return element.zone, "link" if element.linked else "headline" if element.block.name == "h1" else "text"
-    zone = element.zone if element.is_furniture or element.zone == "beside" else element.parent.zone
+    zone = element.zone if element.is_furniture else element.parent.zone
+    if zone == "rest" and element.zone != "rest":
+        # The edges of the core and of what stands beside it.
+        zone = "beside"
     return zone, token.tag if element.name in BLOCKS else "inline"
 
 

@@ -41,7 +41,8 @@ def assert_like_library(codec, library, texts: list[str]) -> None:
 
 def test_tricky_pieces_in_any_order(codec, library):
     rng = random.Random(1)
-    pieces = [*"   '''\n\t\r\x0b\x1c\x85\xa0 ​\0stmdaSqz1²!.é字😀́", "re", "ve", "ll", "<|endoftext|>", "<|"]
+    pieces = [*"   '''\n\t\r\x0b\x1c\x85\xa0\u2003\u200b\0stmdaSqz1²!.é字😀\u0301"]
+    pieces += ["re", "ve", "ll", "<|endoftext|>", "<|"]
     assert_like_library(codec, library, ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(40_000)])
 
 

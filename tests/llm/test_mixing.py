@@ -81,6 +81,6 @@ def test_odd_rows(spark):
 
 
 def test_weights_follow_code_point_order_with_null_last(spark):
-    rows = [(n, "w " * 10, None, source) for n, source in enumerate(["", "Z", "a", "￿", "😀", None])]
+    rows = [(n, "w " * 10, None, source) for n, source in enumerate(["", "Z", "a", "\uffff", "😀", None])]
     plan = plan_mix(documents(spark, rows), Mixture(weights=(3, 1, 2, 4), budget=0.7, max_epochs=2))
     assert_same_rows(plan.select("doc_id", "target"), enumerate([9.0, 3.0, 6.0, 12.0, 9.0, 3.0]))
