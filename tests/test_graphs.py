@@ -5,8 +5,6 @@ from collections import defaultdict
 from itertools import pairwise
 from statistics import fmean
 
-import pytest
-
 from shirepulse.frames import literal_frame
 from shirepulse.operators import boundaries, spatial
 from shirepulse.operators.graph import connected_components
