@@ -33,7 +33,7 @@ from shirepulse.frames import join_summary
 from shirepulse.llm.rows import lowest_id_first, row_key, take_documents
 from shirepulse.llm.texts import chain_hashes, or_empty, scan, split_words
 from shirepulse.operators.graph import connected_components
-from shirepulse.storage.scratch import materialize, materialize_counted
+from shirepulse.storage.scratch import materialize, materialize_counted, release_finished_plans
 
 _SLOT_BITS = 22
 _SHINGLES_PER_STEP = 2048
@@ -237,6 +237,7 @@ def _merges_by_wave(rare: DataFrame, texts: DataFrame, rule: Similarity) -> Iter
     """The components that the groups form in each wave, until every partner that matters has been drawn."""
     partners = 1
     while True:
+        release_finished_plans(rare.sparkSession)
         wave, entries = materialize_counted(_next_wave(rare, partners, rule))
         if not entries:
             return
@@ -252,6 +253,7 @@ def _grouped(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
     followers = materialize(_followers(nodes))
     with_pivot = followers.select("node", "pivot").toDF("id_a", "id_b")
     texts = materialize(_texts_of(docs, nodes, with_pivot))
+    release_finished_plans(docs.sparkSession)
     labels = connected_components(_confirmed(with_pivot.distinct(), texts, rule))
     nodes = _with_group(nodes, labels, "node")
 
