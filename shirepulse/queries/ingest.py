@@ -11,7 +11,7 @@ from shirepulse.functions.times import format_stamp
 from shirepulse.operators.models import business_text
 from shirepulse.plans import backfill, extract, load, publish, refresh
 from shirepulse.queries import inputs
-from shirepulse.queries.shared_sql import CHECKS, LANDING, RECORD_FIELDS, layers_from
+from shirepulse.queries.shared_sql import CHECKS, KEY, LANDING, RECORD_FIELDS, layers_from, staged_from
 from shirepulse.schema import BUSINESS_COLUMNS, FOLDER, NATURAL_KEY
 from shirepulse.sources.landing import MANIFEST, FolderArea, stage_path
 from shirepulse.sources.portal import DumpPortal
@@ -27,6 +27,7 @@ PORTAL_DATASET_ID = "demo-0001"
 RUN_TIME = datetime(2025, 4, 7, 6)
 # The time of the earlier of two reloads.
 FIRST_LOAD_TIME = datetime(2025, 2, 15)
+ARCHIVE_PREFIX = "archive/v2"
 
 
 def _portal(spark: SparkSession, data_dir: str) -> tuple[extract.Source, Registry]:
@@ -160,7 +161,7 @@ RELOAD_CHANGED_DATASETS_SQL = f"""
 
 
 def backfill_archive(
-    spark: SparkSession, data_dir: str, prefix: str = "archive/v2", target: str | None = None
+    spark: SparkSession, data_dir: str, prefix: str = ARCHIVE_PREFIX, target: str | None = None
 ) -> DataFrame:
     """Publish, load and check every sound snapshot, store each dataset's last good mart, and report on each."""
     area, registry = inputs.landing_folders(spark, data_dir), inputs.registry(spark, data_dir)
@@ -168,6 +169,40 @@ def backfill_archive(
     return backfill.backfill(area, registry, catalog, target or new_folder(spark, "backfill"), prefix).snapshots
 
 
+BACKFILL_ARCHIVE_SQL = f"""
+    WITH {LANDING},
+    loaded AS (SELECT dataset_id, stamp, record ->> 'year' AS year_text, {RECORD_FIELDS} FROM sound_elements),
+    {staged_from("loaded")},
+    checked AS (
+        SELECT dataset_id, stamp, count(year) < count(year_text) AS malformed,
+               list_count(list_filter([
+                   {", ".join(f"count({name}) < count(*)" for name in [*NATURAL_KEY, "category"])},
+                   bool_or(datavaluetypeid NOT IN ('AgeAdjPrv', 'CrdPrv')),
+                   bool_or(category NOT IN (SELECT category FROM measure_catalog)),
+                   bool_or(data_value NOT BETWEEN 0 AND 100),
+                   count(DISTINCT ({KEY})) < count(*)], lambda fails: fails)) AS failures
+        FROM staged GROUP BY dataset_id, stamp),
+    judged AS (
+        SELECT dataset_id, stamp, total_records, if(malformed, NULL, coalesce(failures, 0))::INT AS failed_checks
+        FROM sound SEMI JOIN dataset_registry USING (dataset_id) LEFT JOIN checked USING (dataset_id, stamp)),
+    spellings AS (SELECT DISTINCT dataset_id, stamp, locationid, locationname, stateabbr, statedesc FROM staged),
+    cells AS (
+        SELECT dataset_id, stamp, locationid, year, measureid, max(data_value) AS cell
+        FROM staged WHERE datavaluetypeid = 'AgeAdjPrv' GROUP BY ALL),
+    marts AS (
+        SELECT dataset_id, stamp, count(DISTINCT (year, locationid, locationname, stateabbr, statedesc)) AS n,
+               sum(cell) FILTER (mart_column IS NOT NULL) AS total
+        FROM cells JOIN spellings USING (dataset_id, stamp, locationid) LEFT JOIN measure_catalog USING (measureid)
+        GROUP BY ALL)
+    SELECT dataset_id, stamp, concat_ws('/', '{ARCHIVE_PREFIX}', dataset_id, stamp, 'manifest.json') AS manifest_key,
+           total_records AS raw_rows, failed_checks,
+           CASE WHEN stamp = max(stamp) FILTER (failed_checks = 0) OVER (PARTITION BY dataset_id) THEN 'served'
+                WHEN failed_checks = 0 THEN 'superseded' ELSE 'held_back' END AS status,
+           if(status = 'served', coalesce(n, 0), NULL) AS mart_rows,
+           if(status = 'served', coalesce(total, 0), NULL) AS value_sum
+    FROM judged LEFT JOIN marts USING (dataset_id, stamp)"""
+
+
 def load_raw_declared(
     spark: SparkSession, data_dir: str, dataset: str | None = None, loaded_at: datetime = RUN_TIME
 ) -> DataFrame:
