@@ -4,9 +4,13 @@ Texts are equal if they are identical without their ASCII white space; that rest
 SHA-256 their *digest*. The index is cut into shards by digest. Each shard has a cuckoo filter and its stored keys,
 and its contents lie in a bucket. A digest that misses the filter is new without any lookup. One that hits is
 looked up in the buckets, which are never shuffled, and its content is compared byte for byte.
+
+The index grows in two ways, both from the stored keys. A filter that overflows is built again at a larger size, and
+shards that would outgrow a task are dealt into more shards.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -23,12 +27,13 @@ from shirepulse.llm.cuckoo import CuckooFilter
 from shirepulse.llm.rows import lowest_id_first, row_key, take_documents
 from shirepulse.llm.texts import WHITE_SPACE, or_empty, scan
 from shirepulse.storage import files
-from shirepulse.storage.scratch import materialize, new_folder
+from shirepulse.storage.scratch import materialize, materialize_counted, new_folder
 
 _CLAIMS = "digest binary, content binary, copies bigint, chars bigint, doc_id bigint, row_key string"
 _KEYS = "digest binary, keep_id bigint, keep_key string"
 _CONTENTS = "digest binary, content binary"
 _FILTERS = "shard int, tags binary"
+_LAYOUT = "shards int, shard_texts bigint, live_texts bigint"
 
 
 def _content(text: str) -> bytes:
@@ -104,27 +109,32 @@ class DigestIndex:
     """One state of the index. A change gives a new state and leaves this one valid, so any step can be repeated.
 
     ``keys`` has a row per live digest with the document that holds it. ``contents`` are bucketed segments, one
-    per insertion, in which deleted texts linger until ``save`` merges them. A task holds one shard's digests, so
-    choose ``shards`` for a few million texts each.
+    per insertion, in which deleted texts linger until ``save`` merges them. A task holds one shard's digests:
+    on average at most ``shard_texts``, however large the index gets.
     """
 
     shards: int
+    shard_texts: int
+    live_texts: int
     filters: DataFrame
     keys: DataFrame
     contents: tuple[DataFrame, ...] = ()
 
     @classmethod
-    def empty(cls, spark: SparkSession, shards: int | None = None) -> "DigestIndex":
-        """An index without texts; by default with a shard per shuffle partition."""
-        return cls(shards or task_count(spark), literal_frame(spark, [], _FILTERS), literal_frame(spark, [], _KEYS))
+    def empty(cls, spark: SparkSession, shards: int | None = None, shard_texts: int = 1_000_000) -> "DigestIndex":
+        """An index without texts. By default it starts with a shard per shuffle partition."""
+        filters, keys = (literal_frame(spark, [], schema) for schema in (_FILTERS, _KEYS))
+        return cls(shards or task_count(spark), shard_texts, 0, filters, keys)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DigestIndex":
         """The index that ``save`` wrote."""
         folder = files.qualify(spark, folder)
-        shards = spark.read.parquet(files.join(folder, "layout")).first()["shards"]
+        shards, shard_texts, live_texts = spark.read.schema(_LAYOUT).parquet(files.join(folder, "layout")).first()
         return cls(
             shards,
+            shard_texts,
+            live_texts,
             spark.read.schema(_FILTERS).parquet(files.join(folder, "filters")),
             read_buckets(spark, files.join(folder, "keys"), _KEYS, "digest", shards),
             (read_buckets(spark, files.join(folder, "contents"), _CONTENTS, "digest", shards),),
@@ -140,7 +150,8 @@ class DigestIndex:
         live = contents.dropDuplicates(["digest"]).join(keys, "digest", "left_semi")
         write_buckets(keys, files.join(folder, "keys"), "digest", self.shards)
         write_buckets(live, files.join(folder, "contents"), "digest", self.shards)
-        literal_frame(spark, [(self.shards,)], "shards int").write.parquet(files.join(folder, "layout"))
+        layout = literal_frame(spark, [(self.shards, self.shard_texts, self.live_texts)], _LAYOUT)
+        layout.write.parquet(files.join(folder, "layout"))
 
     def insert(self, docs: DataFrame) -> tuple["DigestIndex", DataFrame]:
         """The index with these documents, and per distinct ``digest`` among them who holds it.
@@ -148,6 +159,28 @@ class DigestIndex:
         That is its ``keep_id`` and ``keep_key``, with the ``group_size`` of its rows in ``docs``. A live text stays
         with its earlier document. A new one goes to the row with the most characters, then the smallest id.
         """
+        return self._with_room_for(docs.count())._inserted(docs)
+
+    def delete(self, unwanted: DataFrame) -> "DigestIndex":
+        """The index without the texts whose ``digest`` is given. Digests that are not live are passed over."""
+        found = self.keys.join(unwanted.select("digest").distinct(), "digest", "left_semi")
+        removed, count = materialize_counted(found)
+        shrunk = replace(self, live_texts=self.live_texts - count, keys=self.keys.join(removed, "digest", "left_anti"))
+        return shrunk._refiltered(removed, live=False)
+
+    def _with_room_for(self, arriving: int) -> "DigestIndex":
+        """The same texts in enough shards. Their number at least doubles, so a text is seldom rewritten."""
+        needed = math.ceil((self.live_texts + arriving) / self.shard_texts)
+        if needed <= self.shards:
+            return self
+        spark, shards = self.keys.sparkSession, max(needed, 2 * self.shards)
+        if not self.live_texts:
+            return self.empty(spark, shards, self.shard_texts)
+        folder, split = new_folder(spark, "index"), replace(self, shards=shards)
+        replace(split, filters=split._filters_from(split._sharded_keys())).save(folder)
+        return self.load(spark, folder)
+
+    def _inserted(self, docs: DataFrame) -> tuple["DigestIndex", DataFrame]:
         spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "contents")
         write_buckets(_claims(docs).repartition(self.shards, "digest"), folder, "digest", self.shards)
         claims = read_buckets(spark, folder, _CLAIMS, "digest", self.shards)
@@ -157,14 +190,10 @@ class DigestIndex:
         groups = materialize(self._verified(claims, hits).union(missed))
         added = groups.where("new").select(self.keys.columns)
         contents = (*self.contents, claims.select("digest", "content"))
-        grown = replace(self, keys=self.keys.union(added), contents=contents)
+        live_texts = self.live_texts + added.count()
+        grown = replace(self, live_texts=live_texts, keys=self.keys.union(added), contents=contents)
         return grown._refiltered(added, live=True), groups.drop("new")
 
-    def delete(self, unwanted: DataFrame) -> "DigestIndex":
-        """The index without the texts whose ``digest`` is given. Digests that are not live are passed over."""
-        removed = materialize(self.keys.join(unwanted.select("digest").distinct(), "digest", "left_semi"))
-        return replace(self, keys=self.keys.join(removed, "digest", "left_anti"))._refiltered(removed, live=False)
-
     def _verified(self, claims: DataFrame, hits: DataFrame) -> DataFrame:
         """The holders of the digests that hit. A false hit finds no other claim and no live key, and is new."""
 
@@ -197,6 +226,13 @@ class DigestIndex:
     def _shard(self) -> Column:
         return F.pmod(F.hash("digest"), F.lit(self.shards))
 
+    def _sharded_keys(self) -> DataFrame:
+        return self.keys.select("digest", self._shard().alias("shard"))
+
+    def _filters_from(self, sharded_keys: DataFrame) -> DataFrame:
+        """A new filter, at most half full, for each shard among the keys."""
+        return sharded_keys.repartition(self.shards, "shard").groupBy("shard").applyInArrow(_resized, _FILTERS)
+
     def _with_filters(self, rows: DataFrame) -> PandasCogroupedOps:
         """Each shard's rows beside its filter."""
         sharded = rows.withColumn("shard", self._shard()).repartition(self.shards, "shard")
@@ -207,9 +243,8 @@ class DigestIndex:
         """Bring the filters in line with ``keys``. Only shards that overflow gather their keys, for a larger filter."""
         changes = changed_keys.select("digest", F.lit(live).alias("live"))
         filters = materialize(self._with_filters(changes).applyInArrow(_changed, _FILTERS))
-        keys = self.keys.select("digest", self._shard().alias("shard"))
-        crowded = keys.join(filters.where("tags IS NULL"), "shard", "left_semi").repartition(self.shards, "shard")
-        resized = materialize(crowded.groupBy("shard").applyInArrow(_resized, _FILTERS))
+        crowded = self._sharded_keys().join(filters.where("tags IS NULL"), "shard", "left_semi")
+        resized = materialize(self._filters_from(crowded))
         return replace(self, filters=filters.where("tags IS NOT NULL").union(resized))
 
 

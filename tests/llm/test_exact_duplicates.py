@@ -26,6 +26,11 @@ def holders(groups) -> list[int]:
     return sorted(row.keep_id for row in groups.collect())
 
 
+@pytest.fixture
+def batch(spark):
+    return lambda first_id, texts: documents(spark, enumerate(map(str, texts), first_id))
+
+
 def test_filter_follows_a_set_through_insertions_and_deletions():
     rng, live, cuckoo = random.Random(1), set(), CuckooFilter.holding(capacity=2000)
     for _ in range(20_000):
@@ -51,10 +56,7 @@ def test_query_matches_its_sql(spark, sample_dir, tmp_path):
         assert_matches_corpus_sql(queries.exact_duplicates(spark, data_dir), queries.EXACT_DUPLICATES_SQL, data_dir)
 
 
-def test_index_grows_forgets_and_survives_saving(spark, tmp_path):
-    def batch(first_id: int, texts):
-        return documents(spark, enumerate(map(str, texts), first_id))
-
+def test_index_grows_forgets_and_survives_saving(spark, batch, tmp_path):
     with settings(spark, AS_IF_LARGE):
         small, _ = DigestIndex.empty(spark, shards=2).insert(batch(0, range(5)))
         grown, groups = small.insert(batch(1000, range(400)))
@@ -70,6 +72,19 @@ def test_index_grows_forgets_and_survives_saving(spark, tmp_path):
         assert holders(small.insert(batch(3000, [0, 8]))[1]) == [0, 3001]
 
 
+def test_shards_multiply_with_the_texts(spark, batch, tmp_path):
+    first, _ = DigestIndex.empty(spark, shards=1, shard_texts=100).insert(batch(0, range(250)))
+    assert (first.shards, first.live_texts) == (3, 250)
+    first.delete(digests(batch(0, range(10)))).save(str(tmp_path))
+
+    split, groups = DigestIndex.load(spark, str(tmp_path)).insert(batch(1000, range(500)))
+    assert (split.shards, split.live_texts) == (8, 500)
+    assert holders(groups) == [*range(10, 250), *range(1000, 1010), *range(1250, 1500)]
+    filters = [CuckooFilter(row.tags) for row in split.filters.collect()]
+    held = [{n for n in range(500) if digest(n) in shard} for shard in filters]
+    assert len(set().union(*held)) == 500 and max(map(len, held)) <= 100
+
+
 def test_hits_are_verified_against_keys_and_contents(spark):
     index, _ = DigestIndex.empty(spark, shards=1).insert(documents(spark, [(1, "text")]))
     again = documents(spark, [(2, "text")])
