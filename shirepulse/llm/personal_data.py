@@ -36,13 +36,14 @@ class Bootstrap:
     """How readily patterns are trusted.
 
     A pattern needs ``min_support`` known values of a kind, ``min_confidence`` for that kind, and an identifier beside
-    ``min_hit_rate`` of its words' occurrences. Each of the ``rounds`` may stray a step further from the seeds.
+    ``min_hit_rate`` of its words' occurrences. Scoring goes on until it finds nothing new, or, to stay close to
+    the seeds, for a given number of ``rounds``.
     """
 
     min_support: int = 3
     min_confidence: float = 0.5
     min_hit_rate: float = 0.1
-    rounds: int = 4
+    rounds: int | None = None
 
 
 def _context_words(text: str) -> list[bytes]:
@@ -138,11 +139,12 @@ def _discoveries(graph: DataFrame, known: DataFrame, settings: Bootstrap) -> Dat
 def _known_values(graph: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:
     """The seeds and all that the rounds add: a row per ``value`` with its ``kind`` and ``confidence``."""
     known = materialize(seeds.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence")))
-    for _ in range(settings.rounds):
+    rounds = 0
+    while rounds != settings.rounds:
         new, count = materialize_counted(_discoveries(graph, known, settings))
         if not count:
             break
-        known = known.union(new)
+        known, rounds = known.union(new), rounds + 1
     return known
 
 

@@ -83,6 +83,15 @@ def test_patterns_find_unseen_formats_round_by_round(spark):
     assert discovered(spark, texts) == {*first, ("phone", "(030) 123456")}
 
 
+def test_a_chain_of_patterns_is_followed_to_its_end(spark):
+    seeds, unseen = [f"+1 555 020 {n:04d}" for n in range(3)], [f"555-010-{n:04d}" for n in range(8)]
+    numbers = seeds + unseen
+    # Each cue stands before three numbers that earlier cues reveal, and before one more.
+    texts = [f"cue{'x' * step} {number}" for step in range(len(unseen)) for number in numbers[step : step + 4]]
+    found = discovered(spark, texts, settings=Bootstrap(min_confidence=0.05))
+    assert found == {("phone", number) for number in unseen}
+
+
 def test_given_seeds_start_a_new_kind_and_copies_add_no_support(spark):
     texts = [f"passport no. X{n}234567" for n in range(5)] + ["ring +1 555 010 0000"] * 20 + ["ring 7654321"]
     seeds = literal_frame(spark, [("passport", f"X{n}234567") for n in range(4)], "kind string, value string")
