@@ -51,7 +51,8 @@ def describe_records(records: DataFrame) -> DataFrame:
     """Per record its ``record_id``, ``record_type``, ``target_uri``, ``refers_to`` and the measured payload.
 
     That is ``payload_bytes`` and the SHA-1 ``payload_digest``. A revisit has those of the record it refers to, or
-    nulls if no record has that id and the hexadecimal digest which the revisit states.
+    nulls if no record has that id and the digest which the revisit states: either the measured one, or the one in
+    the record's own header, which crawlers mostly write in Base32.
     """
     names = {"record_id": "Record-ID", "record_type": "Type", "target_uri": "Target-URI", "refers_to": "Refers-To"}
     measured = materialize(
@@ -64,9 +65,13 @@ def describe_records(records: DataFrame) -> DataFrame:
     )
     payload, is_revisit = ["payload_bytes", "payload_digest"], F.col("record_type").eqNullSafe("revisit")
     originals = measured.where(~is_revisit)
-    targets = originals.select(F.col("record_id").alias("refers_to"), F.col("payload_digest").alias("stated"), *payload)
-    revisits = measured.where(is_revisit).drop(*payload)
-    resolved = join_summary(revisits, targets.distinct(), ["refers_to", "stated"], "left")
+    targets = (
+        originals.withColumn("stated", F.explode(F.array_distinct(F.array("stated", "payload_digest"))))
+        .groupBy(F.col("record_id").alias("refers_to"), "stated")
+        .agg(F.min_by("payload_bytes", "payload_digest"), F.min("payload_digest"))
+        .toDF("refers_to", "stated", *payload)
+    )
+    resolved = join_summary(measured.where(is_revisit).drop(*payload), targets, ["refers_to", "stated"], "left")
     return originals.unionByName(resolved).drop("stated")
 
 

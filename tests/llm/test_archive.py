@@ -1,5 +1,6 @@
 """Records survive the archive and WARC files byte for byte, and each payload is stored once."""
 
+import base64
 import gzip
 import hashlib
 from datetime import datetime
@@ -83,6 +84,22 @@ def test_foreign_records_come_back_exactly_through_archive_and_files(spark, tmp_
         write_warc_files(records, str(tmp_path / "files"))
 
 
+def test_revisits_are_resolved_by_digests_in_either_notation(spark):
+    def record(kind: bytes, link: bytes, stated: bytes, block: bytes = b"") -> tuple[bytes]:
+        fields = b"WARC-Type: %b\r\nWARC-%b: <urn:a>\r\nWARC-Payload-Digest: sha1:%b\r\n" % (kind, link, stated)
+        return (foreign_record(fields, block),)
+
+    sha1 = hashlib.sha1(b"body")
+    base32, hexadecimal = base64.b32encode(sha1.digest()), sha1.hexdigest()
+    revisits = [record(b"revisit", b"Refers-To", stated) for stated in (base32, hexadecimal.encode(), b"OTHER")]
+    original = record(b"resource", b"Record-ID", base32, b"body")
+    records = literal_frame(spark, [original, original, *revisits], "record binary")
+    assert_same_rows(
+        describe_records(records).where("record_type = 'revisit'").select("payload_bytes", "payload_digest"),
+        [(4, hexadecimal), (4, hexadecimal), (None, None)],
+    )
+
+
 def test_plain_file_is_read_and_a_cut_off_one_refused(spark, tmp_path):
     path = tmp_path / "plain.warc"
     paths = literal_frame(spark, [(str(path),)], "path string")
