@@ -2,7 +2,8 @@
 
 If two bytes never stand side by side inside any token, no merge can join them, so a token ends between them
 whatever surrounds them. Cutting there, and where the pre-tokenizer cuts, leaves short fragments that repeat often.
-Each distinct fragment is merged on its own, and a text's ids are those of its fragments in a row.
+Each distinct fragment is merged on its own, and a text's ids are those of its fragments in a row. The same
+cuts let a very long text be encoded a stretch at a time.
 
 The ids equal those of the ``tokenizers`` library without added special tokens, truncation or padding.
 """
@@ -11,6 +12,7 @@ import heapq
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
 
@@ -31,6 +33,9 @@ STANDARD_VOCABULARY = "byte_bpe_50k.json"
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The English endings that the pre-tokenizer keeps with their apostrophe.
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
+# The pre-tokenizer always cuts between a visible character and a blank, and looks across that cut from neither side.
+_WORD_END = re.compile(rb"[!-~][ \t\r\n]")
+_STRETCH_BYTES = 1 << 21
 _UNSEEN, _LETTER, _DIGIT, _SYMBOL, _BLANK = range(5)
 _CACHED_FRAGMENTS = 400_000
 _CACHED_FRAGMENT_BYTES = 64
@@ -157,9 +162,18 @@ class BytePairCodec:
             self._cache[fragment] = ids
         return ids
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
-        data, offsets = flat_bytes(texts)
+    def _stretches(self, data: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+        """Ranges that encode independently: each goes on from ``size`` bytes to a forced boundary after a word."""
+        start = 0
+        while start < len(data):
+            word_ends = _WORD_END.finditer(data.data, start + size)
+            forced = (pair.start() + 1 for pair in word_ends if self._never_joined[int.from_bytes(pair[0])])
+            stop = next(forced, len(data))
+            yield start, stop
+            start = stop
+
+    def _encode_stretch(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """All ids in a row, and how many of them lie before each offset."""
         bounds = self.fragment_bounds(data, offsets)
         fragments = from_flat_bytes(data, bounds).dictionary_encode()
         # Frequent fragments come early, so it is the later ones that make room.
@@ -168,7 +182,17 @@ class BytePairCodec:
         known, distinct = self._cache.get, fragments.dictionary.to_numpy(zero_copy_only=False)
         merged = pa.array([known(fragment) or self._learn(fragment) for fragment in distinct], pa.list_(pa.int32()))
         in_order = merged.take(fragments.indices)
-        return pa.ListArray.from_arrays(in_order.offsets.take(np.searchsorted(bounds, offsets)), in_order.values)
+        return in_order.values, in_order.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
+
+    def encode(self, texts: pa.Array, stretch_bytes: int = _STRETCH_BYTES) -> pa.ListArray:
+        """The token ids of each text. ``stretch_bytes`` bounds the working memory and does not change them."""
+        data, offsets = flat_bytes(texts)
+        ids, id_offsets = [], np.zeros(len(offsets), np.int32)
+        for start, stop in self._stretches(data, stretch_bytes):
+            found, before = self._encode_stretch(data[start:stop], offsets.clip(start, stop) - start)
+            ids.append(found)
+            id_offsets += before
+        return pa.ListArray.from_arrays(id_offsets, pa.chunked_array(ids, pa.int32()).combine_chunks())
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""

@@ -32,8 +32,8 @@ def library_ids(library: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
 
 
-def assert_like_library(codec, library, texts: list[str]) -> None:
-    ids = codec.encode(pa.array(["before", *texts], pa.string())[1:])
+def assert_like_library(codec, library, texts: list[str], **options) -> None:
+    ids = codec.encode(pa.array(["before", *texts], pa.string())[1:], **options)
     for text, ours, theirs in zip(texts, ids.to_pylist(), library_ids(library, texts), strict=True):
         assert ours == theirs, ascii(text[:200])
     assert codec.decode(ids) == texts
@@ -44,6 +44,8 @@ def test_tricky_pieces_in_any_order(codec, library):
     pieces = [*"   '''\n\t\r\x0b\x1c\x85\xa0\u2003\u200b\0stmdaSqz1²!.é字😀\u0301"]
     pieces += ["re", "ve", "ll", "<|endoftext|>", "<|"]
     assert_like_library(codec, library, ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(40_000)])
+    longer = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(1500)]
+    assert_like_library(codec, library, longer, stretch_bytes=1)
 
 
 @settings(deadline=None, database=None)
