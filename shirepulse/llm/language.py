@@ -27,9 +27,10 @@ _SPAN = max(_WIDTHS)
 # Windows overlap so that every run of bytes that a filter can see lies whole in one of them.
 _STRIDE = _WINDOW - _SPAN + 1
 _WINDOWS_PER_BATCH = 32
-_EXCERPT_CHARS = 1024
 _DRAWS = 2**52
 _TRAINING_BATCH = 96
+# A response sums 40 products of two such numbers, which fits into the 24 bits of a float32.
+_WEIGHT_BITS = 9
 
 Weights = dict[str, np.ndarray]
 
@@ -104,6 +105,12 @@ def gradients(weights: Weights, windows: np.ndarray, classes: np.ndarray) -> Wei
     }
 
 
+def _quantised(values: np.ndarray) -> np.ndarray:
+    """Rounded so that convolutions are exact, and so the same on every processor and at every place in a batch."""
+    _, exponent = np.frexp(np.abs(values).max())
+    return np.ldexp(np.ldexp(values, _WEIGHT_BITS - exponent).round(), exponent - _WEIGHT_BITS)
+
+
 def _train(excerpts: pa.Array, classes: np.ndarray, steps: int, seed: int) -> Weights:
     """Adam on random windows. Rare languages are drawn more often than they occur, and half the windows are short."""
     rng = np.random.default_rng(seed)
@@ -120,17 +127,17 @@ def _train(excerpts: pa.Array, classes: np.ndarray, steps: int, seed: int) -> We
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])
             weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
-    return weights
+    return weights | {name: _quantised(weights[name]) for name in ("embedding", "filters")}
 
 
-def _sample(labelled: DataFrame, per_language: int, max_examples: int, seed: int) -> pa.Table:
+def _sample(labelled: DataFrame, per_language: int, max_examples: int, excerpt_chars: int, seed: int) -> pa.Table:
     """The ``lang`` and an ``excerpt`` of the documents that hash lowest in each language.
 
     The languages are counted first, so that only about twice the wanted documents leave the scan.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(_DRAWS))
-    room = F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
-    excerpt = F.substr("text", (draw % room).cast("int") + 1, F.lit(_EXCERPT_CHARS))
+    room = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
+    excerpt = F.substr("text", (draw % room).cast("int") + 1, F.lit(excerpt_chars))
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
     return (
         labelled.join(F.broadcast(sizes), "lang")
@@ -153,15 +160,21 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, per_language: int = 900, max_examples: int = 20_000, steps: int = 800, seed: int = 0
+        cls,
+        docs: DataFrame,
+        per_language: int = 900,
+        max_examples: int = 20_000,
+        excerpt_chars: int = 1024,
+        steps: int = 800,
+        seed: int = 0,
     ) -> "LanguageModel":
         """Learn from documents with a ``lang`` and at least one letter.
 
         The network is trained in the application, on a sample drawn by hash: ``per_language`` documents of each
-        language and ``max_examples`` in all, and of each an excerpt of 1,024 characters from a random place.
+        language and ``max_examples`` in all, and of each ``excerpt_chars`` characters from a random place.
         """
         labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-        sample = _sample(labelled, per_language, max_examples, seed)
+        sample = _sample(labelled, per_language, max_examples, excerpt_chars, seed)
         if not len(sample):
             return cls((), {})
         languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)

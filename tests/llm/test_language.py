@@ -51,6 +51,12 @@ def test_rare_and_similar_languages(model):
         assert model.predict(pa.array([prose(-n, 8, syllables).upper() for n in range(50)]))[0] == [lang] * 50
 
 
+def test_convolutions_lose_nothing_to_rounding(model):
+    windows = np.random.default_rng(1).integers(0, 257, (45, 128))
+    doubled = {name: value.astype(float) for name, value in model.weights.items()}
+    assert (window_probabilities(model.weights, windows) == window_probabilities(doubled, windows)).all()
+
+
 def test_odd_rows(spark, model):
     mostly_later = prose(1, 50_000, SYLLABLES["aa"]) + prose(2, 200_000, SYLLABLES["bb"])
     rows = [(1, None), (2, ""), (3, "12 + 😀"), *[(4, "山の川")] * 2, (None, "ми да"), (5, mostly_later, "aa")]
