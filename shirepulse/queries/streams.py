@@ -22,12 +22,16 @@ _CURRENT = f"""{LAYERS},
         FROM staged WHERE {WHOLE_KEY} GROUP BY ALL)"""
 
 
-def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each snapshot once it is complete and verified, and list the snapshots so loaded."""
+def _caught_up_ingest(spark: SparkSession, data_dir: str) -> SnapshotIngest:
     job = SnapshotIngest(spark, new_folder(spark, "snapshot_ingest"), inputs.registry(spark, data_dir))
     manifests, pages = (stream_table(spark, data_dir, name) for name in ("snapshot_manifests", "snapshot_pages"))
     job.start(manifests, pages).awaitTermination()
-    return job.loaded_snapshots()
+    return job
+
+
+def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each snapshot once it is complete and verified, and list the snapshots so loaded."""
+    return _caught_up_ingest(spark, data_dir).loaded_snapshots()
 
 
 STREAM_SNAPSHOT_INGEST_SQL = f"""
@@ -44,6 +48,28 @@ STREAM_SNAPSHOT_INGEST_SQL = f"""
     LEFT JOIN seen USING (dataset_id, stamp)"""
 
 
+def snapshot_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the streaming ingest left out: snapshots refused for good, and those still waiting for a file."""
+    return _caught_up_ingest(spark, data_dir).unloaded_snapshots()
+
+
+SNAPSHOT_REFUSALS_SQL = f"""
+    WITH {LANDING},
+    arrivals AS (
+        SELECT dataset_id, stamp, min(arrived_at) AS first_arrival
+        FROM (FROM snapshot_pages UNION ALL BY NAME FROM snapshot_manifests) GROUP BY ALL),
+    admitted AS (FROM sound SEMI JOIN dataset_registry USING (dataset_id))
+    SELECT dataset_id, stamp,
+           CASE WHEN dataset_name IS NULL THEN 'unknown_dataset' WHEN body IS NULL THEN 'no_manifest'
+                WHEN total_records IS NULL THEN 'bad_manifest' WHEN bad_pages > 0 THEN 'bad_page'
+                WHEN verified.missing_pages > 0 THEN 'missing_page' ELSE 'wrong_total' END AS status,
+           status NOT IN ('no_manifest', 'missing_page') AS is_final,
+           if(is_final, NULL, verified.missing_pages) AS missing_pages,
+           if(is_final, NULL, first_arrival) AS waiting_since
+    FROM arrivals ANTI JOIN admitted USING (dataset_id, stamp) LEFT JOIN dataset_registry USING (dataset_id)
+    LEFT JOIN snapshot_manifests USING (dataset_id, stamp) LEFT JOIN verified USING (dataset_id, stamp)"""
+
+
 def stream_current_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest value of every estimate, kept up to date as rows and revisions stream in."""
     job = CurrentEstimates(spark, new_folder(spark, "current_estimates"))

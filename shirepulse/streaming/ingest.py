@@ -17,6 +17,11 @@ from shirepulse.storage.scratch import materialize, scratch_scope
 from shirepulse.streaming.job import StreamJob
 
 
+def _audit_notes(noted: DataFrame) -> DataFrame:
+    """Audit noted files, of which those without a ``file_name`` are the manifests."""
+    return audit(noted.where("file_name IS NULL"), noted.where("file_name IS NOT NULL"))
+
+
 class SnapshotIngest(StreamJob):
     """Keeps ``history``, the records of all admitted snapshots, and the lists of ``admitted`` and ``refused`` ones.
 
@@ -75,6 +80,17 @@ class SnapshotIngest(StreamJob):
             .select(*sizes.columns, "ready_at", (F.col("stamp") == F.col("newest")).alias("is_current"))
         )
 
+    def unloaded_snapshots(self) -> DataFrame:
+        """Every snapshot that was seen and not admitted, with the ``status`` that says why.
+
+        A refusal ``is_final`` and needs a new extract. Any other snapshot has been ``waiting_since`` its first file
+        came, for its manifest or for so many ``missing_pages``.
+        """
+        pending = self.pending.read()
+        first_files = pending.groupBy(FOLDER).agg(F.min("arrived_at").alias("waiting_since"))
+        waiting = _audit_notes(pending).select(*FOLDER, "status", F.lit(False).alias("is_final"), "missing_pages")
+        return union_all([waiting.join(first_files, FOLDER), self.refused.read().withColumn("is_final", F.lit(True))])
+
     def vacated_folders(self) -> list[str]:
         """The folders in which no page waits any more. They can be expired while the job is not running."""
         waiting = files.join(self.root, "waiting")
@@ -96,8 +112,7 @@ class SnapshotIngest(StreamJob):
 
     def _verdicts(self, touched: DataFrame, noted: DataFrame) -> DataFrame:
         """The touched snapshots whose ``status`` no further file can change."""
-        theirs = noted.join(touched, FOLDER, "left_semi")
-        audited = audit(theirs.where("file_name IS NULL"), theirs.where("file_name IS NOT NULL"))
+        audited = _audit_notes(noted.join(touched, FOLDER, "left_semi"))
         status = F.when(F.col("bad_pages") > 0, "bad_page").otherwise(F.coalesce("status", F.lit("unknown_dataset")))
         judged = touched.join(audited, FOLDER, "left").select(*FOLDER, status.alias("status"))
         return judged.where("status NOT IN ('no_manifest', 'missing_page')")

@@ -153,23 +153,30 @@ def test_hopeless_snapshots_are_refused_and_waiting_pages_are_left_alone(spark,
         inbox.add("snapshot_manifests", arrow_table("snapshot_manifests", (f for f in files if "file_name" not in f)))
         inbox.run(job, "snapshot_manifests", "snapshot_pages")
 
+    def waiting():
+        return job.unloaded_snapshots().where("NOT is_final").drop("stamp", "is_final")
+
+    first_page = {**page("slow", 1, 0, [record("waited")]), "arrived_at": MONDAY - timedelta(days=3)}
     names = ["torn", "short", "garbled", "slow", "quick"]
     job = SnapshotIngest(spark, str(tmp_path / "job"), Registry.of(spark, {name: name for name in names}))
     deliver(
         *(page("torn", 1, 0, "[{"), manifest("torn", 1, 1, [0, 1])),
         *(page("short", 1, 0, []), manifest("short", 1, 1, [0])),
-        *(manifest("garbled", 1, "many", []), page("slow", 1, 0, [record("waited")]), *snapshot("stray", 1)),
+        *(manifest("garbled", 1, "many", []), first_page, *snapshot("stray", 1)),
     )
     with unreadable(tmp_path / "job" / "waiting"):
         deliver(page("torn", 1, 1, [record()]), *snapshot("quick", 1, record("at once")))
     assert_same_rows(job.pending.read().select("dataset_id"), [("slow",)])
-    deliver(manifest("slow", 1, 1, [0]))
+    assert_same_rows(waiting(), [("slow", "no_manifest", None, first_page["arrived_at"])])
+    deliver(manifest("slow", 1, 1, [0, 1]))
+    assert_same_rows(waiting(), [("slow", "missing_page", 1, first_page["arrived_at"])])
+    deliver(page("slow", 1, 1, []))
     assert_same_rows(
-        job.refused.read().drop("stamp"),
+        job.unloaded_snapshots().where("is_final").select("dataset_id", "status"),
         [("torn", "bad_page"), ("short", "wrong_total"), ("garbled", "bad_manifest"), ("stray", "unknown_dataset")],
     )
     assert_same_rows(job.history.read().select("locationid"), [("waited",), ("at once",)])
-    assert job.pending.read().isEmpty() and len(job.vacated_folders()) == 3
+    assert job.pending.read().isEmpty() and len(job.vacated_folders()) == 4
 
 
 def test_revision_lowers_the_maximum_and_a_late_row_does_not(spark, inbox, tmp_path):
