@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shirepulse.frames import join_summary, spread, union_all
-from shirepulse.llm.rows import row_key, take_documents
+from shirepulse.llm.rows import repeat_rows, row_key, take_documents
 from shirepulse.llm.texts import WORD_PATTERN, or_empty
 from shirepulse.operators.ordering import number_rows
 from shirepulse.storage.scratch import materialize
@@ -169,11 +169,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """
     size = F.regexp_count(or_empty("text"), F.lit(WORD_PATTERN)).cast("bigint").alias("size")
     sized = docs.select("doc_id", row_key(_IDENTITY), _source_key(), size)
-    units = materialize(
-        sized.groupBy(sized.columns)
-        .count()
-        .select(*sized.columns, F.explode(F.sequence(F.lit(1), "count")).alias("repeat"))
-    )
+    units = materialize(repeat_rows(sized.groupBy(sized.columns).agg(F.count("*").alias("copies"))))
     sources = units.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("flying"))
     # Decimal weights add up to the same total in any order.
     weights = F.lit([float(weight) for weight in mixture.weights]).cast("array<decimal(28, 12)>")
@@ -190,5 +186,5 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mixed corpus: every document, with all its columns, as many times as ``plan_mix`` takes it."""
-    chosen = plan_mix(docs, mixture).groupBy("row_key").agg(F.sum("copies").alias("copies"))
+    chosen = materialize(plan_mix(docs, mixture).groupBy("row_key").agg(F.sum("copies").alias("copies")))
     return take_documents(docs, row_key(_IDENTITY), chosen)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shirepulse.frames import quote_name
+from shirepulse.frames import quote_name, spread
 
 
 def row_key(content: Sequence[str] = ("text",)) -> Column:
@@ -19,6 +19,20 @@ def lowest_id_first(*before: Column) -> Column:
     return F.struct(*before, F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
 
 
+def repeat_rows(rows: DataFrame, run_rows: int = 4096) -> DataFrame:
+    """Each row with a ``row_key`` as many times as its ``copies``, numbered from 1 in ``repeat``.
+
+    Copies are made in runs of ``run_rows``. The first run stays where the row is, and only further ones are dealt
+    out to other tasks. So ordinary rows are not shuffled, and no task makes all copies of a very frequent one.
+    """
+    copies, first = F.col("copies"), F.col("first")
+    later_starts = F.sequence(F.lit(run_rows + 1), copies, F.lit(run_rows))
+    later = rows.where(copies > run_rows).withColumn("first", F.explode(later_starts))
+    runs = rows.where(copies > 0).withColumn("first", F.lit(1)).union(spread(later, ["row_key", "first"]))
+    numbers = F.sequence(first, F.least(first + run_rows - 1, copies))
+    return runs.withColumn("repeat", F.explode(numbers)).drop("copies", "first")
+
+
 def take_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
     """The documents whose ``key`` is a ``row_key`` of ``chosen``, each as many times as its ``copies``.
 
@@ -28,11 +42,5 @@ def take_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame
     keyed = docs.select(key, *map(quote_name, docs.columns)).toDF("row_key", *fields)
     others = [F.col(field).cast("string") for field, name in zip(fields, docs.columns, strict=True) if name != "text"]
     place = F.row_number().over(Window.partitionBy("row_key").orderBy(*others))
-    return (
-        keyed.withColumn("place", place)
-        .where("place = 1")
-        .join(chosen.where("copies > 0").select("row_key", "copies"), "row_key")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(fields)
-        .toDF(*docs.columns)
-    )
+    taken = keyed.withColumn("place", place).where("place = 1").join(chosen.select("row_key", "copies"), "row_key")
+    return repeat_rows(taken).select(fields).toDF(*docs.columns)
