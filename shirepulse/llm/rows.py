@@ -25,8 +25,9 @@ def repeat_rows(rows: DataFrame, run_rows: int = 4096) -> DataFrame:
     Copies are made in runs of ``run_rows``. The first run stays where the row is, and only further ones are dealt
     out to other tasks. So ordinary rows are not shuffled, and no task makes all copies of a very frequent one.
     """
-    copies, first = F.col("copies"), F.col("first")
-    later_starts = F.sequence(F.lit(run_rows + 1), copies, F.lit(run_rows))
+    copies, first, second_start = F.col("copies"), F.col("first"), F.lit(run_rows + 1)
+    # Spark computes this for constant copies before it filters, so the bounds must hold for any number.
+    later_starts = F.sequence(second_start, F.greatest(copies, second_start), F.lit(run_rows))
     later = rows.where(copies > run_rows).withColumn("first", F.explode(later_starts))
     runs = rows.where(copies > 0).withColumn("first", F.lit(1)).union(spread(later, ["row_key", "first"]))
     numbers = F.sequence(first, F.least(first + run_rows - 1, copies))

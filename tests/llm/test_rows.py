@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shirepulse.frames import literal_frame
@@ -16,6 +17,13 @@ def test_copies_are_numbered_without_gaps_across_runs(spark):
     assert sorted(map(tuple, repeated.collect())) == expected
 
 
+@pytest.mark.parametrize("copies", [0, 1, 9])
+def test_the_number_of_copies_may_be_a_constant(spark, copies):
+    rows = spark.range(3).select(F.col("id").alias("row_key"), F.lit(copies).alias("copies"))
+    expected = [(key, number + 1) for key in range(3) for number in range(copies)]
+    assert sorted(map(tuple, repeat_rows(rows, run_rows=4).collect())) == expected
+
+
 def test_a_very_frequent_row_is_mixed_whole_and_by_several_tasks(spark):
     doc_id = F.when(F.col("id") < 100, F.col("id")).alias("doc_id")
     docs = spark.range(60_100).select(doc_id, F.lit("two words").alias("text"), F.lit("web").alias("source"))
