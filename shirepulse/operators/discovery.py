@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shirepulse.functions.json_text import (
     is_nested,
+    let,
     marked_key,
     marked_objects,
     marked_text,
@@ -31,8 +32,12 @@ def parsed_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def _value(key: str) -> Column:
-    return F.get("values", F.array_position("keys", marked_key(key)).cast("int") - 1)
+def _value(key: str, values: str = "values") -> Column:
+    return F.get(values, F.array_position("keys", marked_key(key)).cast("int") - 1)
+
+
+def _variant(key: str) -> Column:
+    return let(_value(key), marked_variant)
 
 
 def _keys(records: DataFrame) -> dict[str, bool]:
@@ -78,13 +83,12 @@ def discovered_columns(records: DataFrame) -> DataFrame:
     The records are read twice, so store them first.
     """
     keys = _keys(records)
-    # Each value is picked in a step of its own, since its conversion refers to it several times.
-    records = records.select(*FOLDER, *(_value(key).alias(f"_{place}") for place, key in enumerate(keys)))
-    picked = {key: F.col(f"_{place}") for place, key in enumerate(keys)}
-    columns = [(key, (marked_variant if nested else marked_text)(picked[key])) for key, nested in keys.items()]
+    # One loop converts a record's values. Code for each key adds up to a method too long for the JVM to compile.
+    records = records.withColumns({"texts": F.transform("values", marked_text), "centre": _variant(_CENTRE)})
+    columns = [(key, _variant(key) if nested else _value(key, "texts")) for key, nested in keys.items()]
     if _CENTRE in keys:
         place = list(keys).index(_CENTRE)
-        whole, columns[place] = columns[place], (_CENTRE, _centre(marked_variant(picked[_CENTRE])))
+        whole, columns[place] = columns[place], (_CENTRE, _centre(F.col("centre")))
         columns += [whole] * keys[_CENTRE]
     names = _column_names([key for key, _ in columns])
     return records.select(*FOLDER, *(column.alias(name) for name, (_, column) in zip(names, columns, strict=True)))

@@ -102,9 +102,10 @@ def backfill(
     marts = PartedTable(spark, files.join(target, "warehouse", "marts"))
     mart = models.county_mart(_staged(raw.read().join(served, FOLDER, "left_semi")), catalog, by=FOLDER)
     marts.replace_parts(mart, F.col("dataset_id"), dict(served.collect()))
+    stored = marts.read()
     return Backfill(
-        _report(judged, marts.read(), catalog, prefix),
+        _report(judged, stored, catalog, prefix),
         judged.select(*FOLDER, F.inline("outcomes")),
-        marts.read(),
+        stored,
         registry.datasets.join(served, "dataset_id", "left_anti"),
     )

@@ -1,18 +1,31 @@
-"""A Parquet table of named parts, any of which are replaced together, in one step, without touching the others."""
+"""A Parquet table of named parts, any of which are replaced together, in one step, without touching the others.
 
-import hashlib
+The parts of one write share a few folders, since a file of its own costs far more than a small part's rows. Each row
+is tagged with its write and its part, and counts only while the last commit names that pair. Replaced rows stay in
+their files and are passed over; replacing all parts by the table's own rows leaves them behind.
+"""
+
+import zlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from shirepulse.errors import ShirepulseError
-from shirepulse.frames import quote_name, union_all
+from shirepulse.frames import literal_frame, quote_name, union_all
 from shirepulse.storage import files
 from shirepulse.storage.commits import CommitLog
 
 _PART = "_part"
+_FOLDERS_PER_WRITE = 16
+
+
+def _unused_column(rows: DataFrame, name: str) -> str:
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 class PartedTable:
@@ -31,35 +44,49 @@ class PartedTable:
         return {name: part["label"] for name, part in self._state()["parts"].items()}
 
     def folders(self) -> dict[str, str]:
-        """The folder of every part that has rows."""
+        """The folder that holds each part's rows, among those of others. An empty part may have none."""
         parts = self._state()["parts"]
         return {name: files.join(self.root, *part["folder"]) for name, part in parts.items() if part["folder"]}
 
     def replace_parts(self, rows: DataFrame, part: Column, labels: Mapping[str, str | None]) -> None:
         """Replace each part in ``labels`` by the rows whose ``part`` is its name. It is empty if there are none."""
         state, version = self._state(), self._log.unused_version()
-        rows.withColumn(_PART, F.sha1(part)).write.partitionBy(_PART).parquet(files.join(self.root, version))
+        group = _unused_column(rows, "_group")
+        tags = {_PART: F.concat(F.lit(f"{version}/"), part), group: F.crc32(part) % _FOLDERS_PER_WRITE}
+        # Rebalancing gives a small folder one file, and splits a large one over tasks.
+        grouped = rows.withColumns(tags).hint("rebalance", group).sortWithinPartitions(group, _PART)
+        grouped.write.partitionBy(group).parquet(files.join(self.root, version))
         written = set(files.folder_names(files.join(self.root, version)))
         if (schema := rows.schema.toNullable().jsonValue()) not in state["schemas"]:
             state["schemas"].append(schema)
         for name, label in labels.items():
-            folder = f"{_PART}={hashlib.sha1(name.encode()).hexdigest()}"
+            folder = f"{group}={zlib.crc32(name.encode()) % _FOLDERS_PER_WRITE}"
             place = [version, folder] if folder in written else None
             state["parts"][name] = {"label": label, "folder": place, "schema": state["schemas"].index(schema)}
         self._log.add(state)
 
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named parts, or of all. Columns merge by name, as a variant if any write made them one."""
-        state, folders = self._state(), self.folders()
+        state = self._state()
         if not state["schemas"]:
             raise ShirepulseError(f"No table has been written to {self.root}.")
-        wanted = sorted(folders.keys() if names is None else folders.keys() & set(names))
+        parts = {name: part for name, part in state["parts"].items() if part["folder"]}
+        wanted = sorted(parts.keys() if names is None else parts.keys() & set(names))
         frames = []
         for number, schema in enumerate(state["schemas"]):
-            alike = [folders[name] for name in wanted if state["parts"][name]["schema"] == number]
-            frames.append(self.spark.read.schema(StructType.fromJson(schema)).parquet(*alike))
+            alike = {name: parts[name]["folder"] for name in wanted if parts[name]["schema"] == number}
+            frames.append(self._rows(alike, schema))
         variants = {name for frame in frames for name, kind in frame.dtypes if kind == "variant"}
         return union_all(
             frame.withColumns({name: F.col(quote_name(name)).cast("variant") for name in variants & set(frame.columns)})
             for frame in frames
         )
+
+    def _rows(self, places: Mapping[str, list[str]], schema: dict) -> DataFrame:
+        """The rows of parts with one schema, given the version and folder of each."""
+        folders = sorted({files.join(self.root, *place) for place in places.values()})
+        stored = self.spark.read.schema(StructType.fromJson(schema).add(_PART, StringType())).parquet(*folders)
+        # Rows without a tag are from older tables, in which a part has its folder to itself.
+        tags = [None, *(f"{version}/{name}" for name, (version, _) in places.items())]
+        live = F.broadcast(literal_frame(self.spark, zip(tags), "tag string"))
+        return stored.join(live, stored[_PART].eqNullSafe(live["tag"]), "left_semi").drop(_PART)

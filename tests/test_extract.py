@@ -11,6 +11,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.errors import PySparkException
 
 from shirepulse.errors import SnapshotError, UnknownDatasetError
@@ -136,6 +137,16 @@ def test_dump_serves_any_range_in_id_order(spark, tmp_path):
             assert json.loads(connection.get("id-1", limit, offset)) == list(range(50))[offset : offset + limit]
 
 
+def test_longer_dump_is_sorted_by_more_tasks_and_not_by_larger_ones(spark, tmp_path):
+    records = spark.range(4000).selectExpr("id * 7 % 4000 AS row_id", "string(id * 7 % 4000) AS payload")
+    portal = DumpPortal.from_records(records, "id-1", str(tmp_path), records_per_file=100)
+    dumped = spark.read.parquet(str(tmp_path / "id-1"))
+    tasks = dumped.groupBy(F.split("_metadata.file_name", "-")[1]).count()
+    assert max(task["count"] for task in tasks.collect()) <= 200
+    with closing(portal.connect(None, 60)) as connection:
+        assert json.loads(connection.get("id-1", 5000, 0)) == list(range(4000))
+
+
 # The token and the address are made up for the test.
 @pytest.mark.parametrize("token", [None, "made-up-token"])
 def test_http_requests_carry_order_token_and_timeout(monkeypatch, token):

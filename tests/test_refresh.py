@@ -173,6 +173,16 @@ def test_backfill_serves_the_last_good_snapshot_of_each_dataset(spark, catalog,
     assert_same_rows(later.select("dataset_id", "stamp", "locationid"), [("a", stamp(2), "1"), ("b", stamp(3), "2")])
 
 
+def test_backfill_of_many_datasets_stores_their_marts_in_few_files(spark, catalog, tmp_path):
+    names = [str(n) for n in range(60)]
+    files = [file for name in names for file in snapshot(name, 1, record("1", name))]
+    area = archive(spark, *files).unpack(str(tmp_path / "landing"))
+    result = backfill(area, Registry.of(spark, {name: name for name in names}), catalog, str(tmp_path / "target"))
+    assert len(result.marts.inputFiles()) <= 16
+    totals = result.snapshots.select("dataset_id", "mart_rows", "value_sum")
+    assert_same_rows(totals, [(name, 1, float(name)) for name in names])
+
+
 def test_estimate_merge_survives_a_stop_and_a_repeat(spark):
     stamped = datetime(2025, 2, 3, 2)
     current = inputs.new_table(spark, "current")

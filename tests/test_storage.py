@@ -10,6 +10,7 @@ from shirepulse.errors import ShirepulseError
 from shirepulse.frames import literal_frame
 from shirepulse.storage import files, scratch
 from shirepulse.storage import table as table_module
+from shirepulse.storage.commits import CommitLog
 from shirepulse.storage.parts import PartedTable
 from shirepulse.storage.table import Table
 from shirepulse.storage.warehouse import MART, Warehouse
@@ -89,6 +90,39 @@ def test_parts_are_replaced_alone_and_their_columns_merge(spark, tmp_path, rows)
     assert table.read(["a/b=%", "unknown"]).isEmpty()
 
 
+def test_many_parts_share_few_files_and_are_still_replaced_alone(spark, tmp_path, rows):
+    table = PartedTable(spark, str(tmp_path))
+    values = {str(n): n for n in range(200)}
+    table.replace_parts(rows(*values.items()), F.col("key"), dict.fromkeys(values))
+    first = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    assert len(first) <= 16
+
+    table.replace_parts(rows(("7", -7), ("9", -9), (None, 0)), F.col("key"), dict.fromkeys(["7", "8"]))
+    values["7"] = -7
+    del values["8"]
+    assert_same_rows(table.read(), values.items())
+    assert_same_rows(table.read(["7", "8", "9"]), [("7", -7), ("9", 9)])
+    assert all(path.read_bytes() == content for path, content in first.items())
+
+
+def test_parts_keep_columns_named_like_the_tables_helpers(spark, tmp_path, rows):
+    table = PartedTable(spark, str(tmp_path))
+    named = rows(("a", 1)).withColumns({"_Group": F.lit("mine"), "tag": F.lit("too")})
+    table.replace_parts(named, F.col("key"), {"a": None})
+    assert table.read().columns == named.columns
+    assert_same_rows(table.read(), named)
+
+
+def test_table_with_a_folder_per_part_is_read_and_updated(spark, tmp_path, rows):
+    parts = {name: {"label": "x", "folder": ["v00000001", f"_part={name}"], "schema": 0} for name in "ab"}
+    for name, part in parts.items():
+        rows((name, 1)).write.parquet(str(tmp_path.joinpath(*part["folder"])))
+    CommitLog(str(tmp_path)).add({"parts": parts, "schemas": [rows().schema.jsonValue()]})
+    table = PartedTable(spark, str(tmp_path))
+    table.replace_parts(rows(("b", 2)), F.col("key"), {"b": "y"})
+    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+
+
 @pytest.mark.parametrize("uri", ["/data/a:b", "file:/data/a:b", "file:///data/a:b"])
 def test_only_paths_and_file_uris_are_local(uri):
     filesystem, path = files.locate(uri)
