@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_ROWS_PER_BATCH = 1000
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few Python rows into a DataFrame whose size Spark knows and that needs no Python worker."""
@@ -61,16 +64,14 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def expand_rows(rows: DataFrame, work: Callable[..., Iterable[Sequence]], schema: str) -> DataFrame:
-    """Call ``work(*row)`` in tasks and gather the rows it gives. For file access, with one row per file."""
+    """Call ``work(*row)`` in tasks and gather the small rows it gives. For file access, with one row per file."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                found = [dict(zip(arrow_schema.names, item, strict=True)) for item in work(*row.values())]
-                if found:
-                    yield pa.RecordBatch.from_pylist(found, arrow_schema)
+        items = (item for batch in batches for row in batch.to_pylist() for item in work(*row.values()))
+        while found := [dict(zip(arrow_schema.names, item, strict=True)) for item in islice(items, _ROWS_PER_BATCH)]:
+            yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
     return rows.mapInArrow(run, struct)
 

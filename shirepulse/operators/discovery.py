@@ -1,7 +1,9 @@
 """Records whose columns are not known beforehand: parse the pages once, find the keys, and make each a column."""
 
 from collections.abc import Sequence
+from math import isfinite
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,27 +17,86 @@ from shirepulse.functions.json_text import (
     unmarked,
     variant_as,
 )
+from shirepulse.functions.plain_pages import PageParser, as_one_list, parsed_or, text_struct
 from shirepulse.schema import BUSINESS_COLUMNS, FOLDER, LOADED_AT
 
 _CENTRE = "geolocation"
 _CENTRE_SHAPE = r"^OBJECT<(coordinates: ARRAY<(BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE)>)?(, )?(type: STRING)?>$"
 
+_KNOWN_KEYS = frozenset([*BUSINESS_COLUMNS, _CENTRE])
+_BUSINESS = text_struct(BUSINESS_COLUMNS)
+_POINT = pa.struct({"type": pa.string(), "coordinates": pa.list_(pa.float64())})
+_TEXTS = pa.list_(pa.string())
+_RECORD_FIELDS = [*_BUSINESS, pa.field("point", _POINT), pa.field("keys", _TEXTS), pa.field("values", _TEXTS)]
+
+
+def _plain_point(centre: object) -> tuple[str, list[float]] | None:
+    if centre is None:
+        return None
+    if isinstance(centre, dict) and len(centre) == 2 and centre.get("type") == "Point":
+        x, y = centre.get("coordinates")
+        if type(x) is type(y) is bytes:
+            # Adding zero drops the sign of minus zero, as a variant does.
+            coordinates = [float(x) + 0.0, float(y) + 0.0]
+            if isfinite(sum(coordinates)):
+                return centre["type"], coordinates
+    raise ValueError("A plain centre is a GeoJSON point of two decimals.")
+
+
+def _plain_value(value: object) -> str | None:
+    if value is None:
+        return None
+    return marked_key(value if isinstance(value, str) else bytes.decode(value))
+
+
+def _plain_records(records: list[dict]) -> pa.Array:
+    texts = pa.array(records, _BUSINESS).flatten()
+    points = pa.array([_plain_point(record.get(_CENTRE)) for record in records], _POINT)
+    keys, values = [], []
+    for record in records:
+        others = [key for key in record if key not in _KNOWN_KEYS]
+        keys.append([marked_key(key) for key in others])
+        values.append([_plain_value(record[key]) for key in others])
+    # A column cannot tell a null from a missing key, so the first record also names the page's known keys.
+    for key in sorted(_KNOWN_KEYS):
+        if any(key in record for record in records):
+            keys[0].append(marked_key(key))
+            values[0].append(None)
+    columns = [*texts, points, pa.array(keys, _TEXTS), pa.array(values, _TEXTS)]
+    return as_one_list(pa.StructArray.from_arrays(columns, fields=_RECORD_FIELDS))
+
+
+# Prepares pages for ``parsed_records``.
+ALL_FIELDS = PageParser(_plain_records, pa.list_(pa.struct(_RECORD_FIELDS)))
+
 
 def parsed_records(pages: DataFrame) -> DataFrame:
     """Per record, its folder and its marked ``keys`` and ``values``, last first, as a repeated key's last counts.
 
-    A page that is not an array of objects only gives a row in which both are null.
+    A page that is not an array of objects only gives a row in which both are null. The records of a page that
+    ``ALL_FIELDS`` has prepared hold their business values in those columns instead, and their centre in ``point``.
     """
-    records = F.coalesce(marked_objects(F.col("body")), F.array(F.lit(None)))
-    return pages.select(*FOLDER, F.explode(records).alias("record")).select(
-        *FOLDER, F.reverse(F.map_keys("record")).alias("keys"), F.reverse(F.map_values("record")).alias("values")
-    )
+
+    def fields(record: Column) -> Column:
+        return F.struct(
+            *(F.lit(None).cast("string").alias(name) for name in BUSINESS_COLUMNS),
+            F.lit(None).cast("struct<type: string, coordinates: array<double>>").alias("point"),
+            F.reverse(F.map_keys(record)).alias("keys"),
+            F.reverse(F.map_values(record)).alias("values"),
+        )
+
+    records = F.transform(F.coalesce(marked_objects(F.col("body")), F.array(F.lit(None))), fields)
+    return pages.select(*FOLDER, F.inline(parsed_or(pages, records)))
 
 
 def _value(key: str, values: str = "values") -> Column:
     return F.get(values, F.array_position("keys", marked_key(key)).cast("int") - 1)
 
 
+def _text(key: str) -> Column:
+    return F.coalesce(key, _value(key, "texts")) if key in BUSINESS_COLUMNS else _value(key, "texts")
+
+
 def _variant(key: str) -> Column:
     return let(_value(key), marked_variant)
 
@@ -85,10 +146,9 @@ def discovered_columns(records: DataFrame) -> DataFrame:
     keys = _keys(records)
     # One loop converts a record's values. Code for each key adds up to a method too long for the JVM to compile.
     records = records.withColumns({"texts": F.transform("values", marked_text), "centre": _variant(_CENTRE)})
-    columns = [(key, _variant(key) if nested else _value(key, "texts")) for key, nested in keys.items()]
+    columns = [(key, _variant(key) if nested else _text(key)) for key, nested in keys.items()]
     if _CENTRE in keys:
-        place = list(keys).index(_CENTRE)
-        whole, columns[place] = columns[place], (_CENTRE, _centre(F.col("centre")))
-        columns += [whole] * keys[_CENTRE]
+        columns[list(keys).index(_CENTRE)] = _CENTRE, F.coalesce("point", _centre(F.col("centre")))
+        columns += [(_CENTRE, F.coalesce("centre", F.parse_json(F.to_json("point"))))] * keys[_CENTRE]
     names = _column_names([key for key, _ in columns])
     return records.select(*FOLDER, *(column.alias(name) for name, (_, column) in zip(names, columns, strict=True)))

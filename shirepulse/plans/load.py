@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shirepulse.frames import literal_frame
 from shirepulse.functions.times import utc_literal
-from shirepulse.operators.discovery import discovered_columns, parsed_records
+from shirepulse.operators.discovery import ALL_FIELDS, discovered_columns, parsed_records
 from shirepulse.operators.pages import page_records, rejects
 from shirepulse.operators.snapshots import listed_pages
 from shirepulse.plans.selection import Selection, select_snapshots
@@ -73,9 +73,11 @@ def load_declared(
 def _discovered_rows(selection: Selection) -> tuple[DataFrame, Selection]:
     """The records of all page files in the chosen folders, and the selection without the folders with a bad page."""
     area = selection.area
-    records = materialize(parsed_records(area.pages(area.page_files(selection.snapshots))))
+    records = materialize(parsed_records(area.pages(area.page_files(selection.snapshots), ALL_FIELDS)))
     selection = selection.without(records.where("keys IS NULL"), "bad_page")
-    return discovered_columns(records.join(selection.snapshots, FOLDER, "left_semi")), selection
+    # At most one name per dataset. Without the hint, each pass over the records would shuffle them first.
+    refused = F.broadcast(selection.refused.select(FOLDER))
+    return discovered_columns(records.join(refused, FOLDER, "left_anti")), selection
 
 
 def load_inferred(

@@ -8,14 +8,18 @@ file, which suits long histories of small files. Jobs that only read work on eit
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shirepulse.errors import SnapshotError
 from shirepulse.frames import expand_rows, literal_frame, spread
+from shirepulse.functions.plain_pages import PARSED, PageParser
 from shirepulse.schema import FOLDER, PAGE
 from shirepulse.storage import files
 
@@ -23,6 +27,8 @@ MANIFEST = "manifest.json"
 _PAGE_NAME = re.compile(r"page_[^/\x00]*\.json")
 _FOLDER_SCHEMA = "dataset_id string, stamp string"
 _FILE_SCHEMA = f"{_FOLDER_SCHEMA}, file_name string"
+# A reading task hands its files on once they add up to this size.
+_BATCH_BYTES = 2 * 1024 * 1024
 
 
 def page_name(page_no: int) -> str:
@@ -47,8 +53,36 @@ class LandingArea(Protocol):
     def page_files(self, folders: DataFrame | None = None) -> DataFrame:
         """``dataset_id``, ``stamp`` and ``file_name`` of the page files in all or some distinct ``folders``."""
 
-    def pages(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The page files with their ``body``: all, or those of the distinct ``wanted`` ones that exist."""
+    def pages(self, wanted: DataFrame | None = None, parser: PageParser | None = None) -> DataFrame:
+        """The page files with their ``body``: all, or those of the distinct ``wanted`` ones that exist.
+
+        Given a ``parser``, an area that reads files gives the plain pages as ``parsed`` in place of their text.
+        """
+
+
+def _read_in_batches(root: str, wanted: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The names and contents of those wanted files that exist, a few at a time."""
+    places, bodies, size = [], [], 0
+    for place, names in enumerate(wanted.to_pylist()):
+        if (body := files.read(files.join(root, *names.values()))) is not None:
+            places.append(place)
+            bodies.append(body)
+            size += len(body)
+        if size >= _BATCH_BYTES:
+            yield wanted.take(places), bodies
+            places, bodies, size = [], [], 0
+    if places:
+        yield wanted.take(places), bodies
+
+
+def _content_columns(bodies: list[bytes], parser: PageParser | None) -> list[pa.Array]:
+    if parser is None:
+        return [pa.array(bodies, pa.binary())]
+    parsed = [parser.parse(body) for body in bodies]
+    return [
+        pa.array([body if page is None else None for body, page in zip(bodies, parsed, strict=True)], pa.binary()),
+        pa.concat_arrays([pa.nulls(1, parser.data_type) if page is None else page for page in parsed]),
+    ]
 
 
 @dataclass(frozen=True)
@@ -94,12 +128,13 @@ class FolderArea:
             names = files.file_names(files.join(root, dataset_id, stamp))
             return [(dataset_id, stamp, name) for name in names if _PAGE_NAME.fullmatch(name)]
 
-        return expand_rows(self._folders() if folders is None else folders.select(FOLDER), list_pages, _FILE_SCHEMA)
+        folders = self._folders() if folders is None else spread(folders.select(FOLDER), FOLDER)
+        return expand_rows(folders, list_pages, _FILE_SCHEMA)
 
-    def pages(self, wanted: DataFrame | None = None) -> DataFrame:
+    def pages(self, wanted: DataFrame | None = None, parser: PageParser | None = None) -> DataFrame:
         wanted = self.page_files() if wanted is None else wanted
         named_like_pages = wanted.where(F.col("file_name").rlike(rf"\A{_PAGE_NAME.pattern}\z"))
-        return self._read(spread(named_like_pages.select(PAGE), PAGE))
+        return self._read(spread(named_like_pages.select(PAGE), PAGE), parser)
 
     def _folders(self) -> DataFrame:
         root = self.root
@@ -113,14 +148,17 @@ class FolderArea:
         datasets = literal_frame(self.spark, zip(ids), "dataset_id string")
         return spread(expand_rows(datasets, list_stamps, _FOLDER_SCHEMA), FOLDER)
 
-    def _read(self, wanted: DataFrame) -> DataFrame:
+    def _read(self, wanted: DataFrame, parser: PageParser | None = None) -> DataFrame:
         root = self.root
+        contents = {"body": pa.binary()} | ({PARSED: parser.data_type} if parser else {})
+        schema = pa.schema(dict.fromkeys(PAGE, pa.string()) | contents)
 
-        def read_file(*names: str) -> list[tuple]:
-            body = files.read(files.join(root, *names))
-            return [] if body is None else [(*names, body)]
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for names, bodies in _read_in_batches(root, batch):
+                    yield pa.record_batch([*names.columns, *_content_columns(bodies, parser)], schema)
 
-        found = expand_rows(wanted, read_file, f"{_FILE_SCHEMA}, body binary")
+        found = wanted.mapInArrow(read_files, from_arrow_schema(schema))
         return found.withColumn("body", F.col("body").cast("string"))
 
 
@@ -144,7 +182,7 @@ class ArchivedArea:
         names = self.page_rows.select(PAGE)
         return names if folders is None else names.join(folders, FOLDER, "left_semi")
 
-    def pages(self, wanted: DataFrame | None = None) -> DataFrame:
+    def pages(self, wanted: DataFrame | None = None, parser: PageParser | None = None) -> DataFrame:
         pages = self.page_rows.select(*PAGE, "body")
         # Pages compress so well that they look small enough to broadcast; a semi join never does that.
         return pages if wanted is None else pages.join(wanted, PAGE, "left_semi")
