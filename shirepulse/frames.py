@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import islice
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_PER_BATCH = 1000
+_MAX_PORTIONS_PER_TASK = 10
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -58,6 +60,17 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
+def shuffle_tasks(spark: SparkSession, portions: int) -> int:
+    """Tasks that sort or group so many portions of rows, which compress too well for their size to be a guide.
+
+    That is one per portion, up to the number beyond which a reading task keeps all its rows in memory before it
+    shuffles them. There are more only if the tasks would otherwise get too large.
+    """
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    fewest = ceil(portions / _MAX_PORTIONS_PER_TASK)
+    return max(spark.sparkContext.defaultParallelism, min(portions, unbuffered), fewest)
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal out small rows that each stand for much work, which adaptive execution would leave in one task."""
     return rows.repartition(task_count(rows.sparkSession), *keys)

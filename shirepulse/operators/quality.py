@@ -11,7 +11,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shirepulse.frames import join_summary, literal_frame
+from shirepulse.frames import join_summary, literal_frame, shuffle_tasks
 from shirepulse.functions.conversions import is_percentage, nan_as_null
 from shirepulse.functions.times import seconds_between, utc_literal
 from shirepulse.operators.models import county_mart
@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 STAGING_REQUIRED = [*NATURAL_KEY, "category"]
 MART_REQUIRED = ["locationid", "year", "locationname", "stateabbr"]
 
+_KEYS_PER_TASK = 250_000
+
 
 class Outcome(NamedTuple):
     """The result of one check."""
@@ -150,26 +152,46 @@ def _outcomes(violations: dict[tuple[str, str], Column]) -> Column:
     return F.array(entries).alias("outcomes")
 
 
-def staging_outcomes(staged: DataFrame, categories: Sequence[str] = CATEGORIES, by: Sequence[str] = ()) -> DataFrame:
+def _counts_per_key(rows: DataFrame, key: Sequence[str], conditions: dict[str, Column], size: int) -> DataFrame:
+    """Each key's number of ``rows``, and how many of them meet each named condition.
+
+    Nearly every row has a key of its own, so many rows are dealt out by their number before a task holds their
+    keys. They are first counted by origin, which splits a very frequent key over tasks.
+    """
+    flagged = rows.select(*key, *(condition.alias(name) for name, condition in conditions.items()))
+    counts = [F.count("*").alias("rows"), *(F.count_if(name).alias(name) for name in conditions)]
+    if (portions := size // _KEYS_PER_TASK) <= 1:
+        return flagged.groupBy(*key).agg(*counts)
+    tasks = shuffle_tasks(rows.sparkSession, portions)
+    dealt = flagged.withColumn("_origin", F.spark_partition_id()).repartition(tasks, *key, "_origin")
+    by_origin = dealt.groupBy(*key, "_origin").agg(*counts)
+    totals = [F.sum(name).alias(name) for name in ("rows", *conditions)]
+    return by_origin.repartition(tasks, *key).groupBy(*key).agg(*totals)
+
+
+def staging_outcomes(
+    staged: DataFrame, categories: Sequence[str] = CATEGORIES, by: Sequence[str] = (), size: int | None = None
+) -> DataFrame:
     """The number of ``rows`` and the ``outcomes`` of the nine staging checks, in all or per group of ``by``.
 
-    The key check has to group the rows, so the other checks ride along in that one pass.
+    The key check has to group the rows, so the other checks ride along in that one pass. ``size`` is roughly the
+    number of rows; without it, they are counted first.
     """
     conditions = {("not_null", name): F.isnull(name) for name in STAGING_REQUIRED}
     for name, values in accepted_values(categories).items():
         conditions["accepted_values", name] = ~F.col(name).isin(*values)
     conditions["value_range", "data_value"] = ~is_percentage("data_value")
 
-    carried, violations = [], {}
+    carried, violations = {}, {}
     for (check, column), violated in conditions.items():
         if column in NATURAL_KEY:
             rows = F.when(violated, F.col("rows"))
         else:
-            carried.append(F.count_if(violated).alias(f"{check}_{column}"))
+            carried[f"{check}_{column}"] = violated
             rows = F.col(f"{check}_{column}")
         violations[check, column] = F.zeroifnull(F.sum(rows))
     violations["unique", "natural_key"] = F.count_if(F.col("rows") > 1)
-    keys = staged.groupBy(*by, *NATURAL_KEY).agg(F.count("*").alias("rows"), *carried)
+    keys = _counts_per_key(staged, [*by, *NATURAL_KEY], carried, staged.count() if size is None else size)
     return keys.groupBy(*by).agg(_outcomes(violations), F.zeroifnull(F.sum("rows")).alias("rows"))
 
 

@@ -14,15 +14,13 @@ from typing import Protocol, Self
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shirepulse.errors import UnknownDatasetError
-from shirepulse.frames import expand_rows, literal_frame
+from shirepulse.frames import expand_rows, literal_frame, shuffle_tasks
 from shirepulse.storage import files
 
 _DUMP_INDEX = "_files.json"
-# A task sorts the records of at most about so many dump files.
-_FILES_PER_SORT = 10
 
 
 class Connection(Protocol):
@@ -80,16 +78,6 @@ def _read_footer(folder: str, name: str) -> list[tuple[str, int, int]]:
     return [(name, footer.row_group(0).column(0).statistics.min, footer.num_rows)] if footer.num_rows else []
 
 
-def _sort_tasks(spark: SparkSession, file_count: int) -> int:
-    """Tasks that sort a dump, by its length: payloads compress too well for the shuffle's size to be a guide.
-
-    That is one per file, up to the number beyond which a reading task keeps all its rows in memory before it
-    shuffles them. There are more only if the sorting tasks would otherwise get too large.
-    """
-    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
-    return max(spark.sparkContext.defaultParallelism, min(file_count, unbuffered), ceil(file_count / _FILES_PER_SORT))
-
-
 @dataclass(frozen=True)
 class DumpPortal:
     """Bulk dumps of a portal's datasets under ``root``, for clusters that cannot reach the portal itself."""
@@ -108,7 +96,7 @@ class DumpPortal:
         spark = records.sparkSession
         portal = cls(files.qualify(spark, root))
         folder = files.join(portal.root, dataset_id)
-        tasks = _sort_tasks(spark, ceil(records.count() / records_per_file))
+        tasks = shuffle_tasks(spark, ceil(records.count() / records_per_file))
         ordered = records.select("row_id", "payload").repartitionByRange(tasks, "row_id").sortWithinPartitions("row_id")
         ordered.write.option("maxRecordsPerFile", records_per_file).parquet(folder)
         names = ((folder, name) for name in files.file_names(folder) if name.endswith(".parquet"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shirepulse.frames import join_summary, literal_frame
-from shirepulse.operators import comparisons, dashboard, models
+from shirepulse.operators import comparisons, dashboard, models, quality
 from shirepulse.operators.audit import newest_sound
 from shirepulse.operators.distribution import interpolated_percentile, value_steps
 from shirepulse.operators.nearest import nearest_neighbors
@@ -84,6 +84,16 @@ def test_summary_join_splits_a_hot_key_when_it_cannot_broadcast(spark, skewed):
         assert largest_task_share(join_summary(skewed, summary, ["key"])) < 0.1
 
 
+def test_staging_checks_deal_many_keys_over_more_tasks(spark, odd_dir, monkeypatch):
+    staged = inputs.staged(spark, odd_dir)
+    staged = staged.union(staged.where("measureid = 'DIABETES'"))
+    expected = quality.check_staging(staged)
+    monkeypatch.setattr(quality, "_KEYS_PER_TASK", staged.count() // 40)
+    tasks = re.findall(r"hashpartitioning\(.*, (\d+)\), (\w+)", plan(quality.staging_outcomes(staged)))
+    assert {(int(count) >= 40, origin) for count, origin in tasks} == {(True, "REPARTITION_BY_NUM")}
+    assert quality.check_staging(staged) == expected
+
+
 def test_numbering_spreads_tied_rows(spark, skewed):
     with settings(spark, AS_IF_LARGE):
         numbered = number_rows(skewed, ["key"], "position")
