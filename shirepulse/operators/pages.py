@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +14,20 @@ from shirepulse.functions.json_text import (
     marked_type,
     unmarked,
 )
+from shirepulse.functions.plain_pages import PARSED, PageParser, as_one_list, parsed_or, text_struct
 from shirepulse.schema import BUSINESS_COLUMNS, FOLDER, PAGE
 from shirepulse.sources.landing import LandingArea
 
+_BUSINESS = text_struct(BUSINESS_COLUMNS)
+
+# These prepare pages for ``count_records``, and for ``page_records`` with its default keys.
+RECORD_COUNT = PageParser(lambda records: pa.array([len(records)], pa.int32()), pa.int32())
+BUSINESS_FIELDS = PageParser(lambda records: as_one_list(pa.array(records, _BUSINESS)), pa.list_(_BUSINESS))
+
 
 def count_records(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by the number of ``records``, which is null unless it is an array of objects only."""
-    return pages.withColumn("records", count_objects(F.col("body"))).drop("body")
+    return pages.withColumn("records", parsed_or(pages, count_objects(F.col("body")))).drop("body", PARSED)
 
 
 def page_records(pages: DataFrame, keys: Sequence[str] = BUSINESS_COLUMNS) -> DataFrame:
@@ -27,8 +35,8 @@ def page_records(pages: DataFrame, keys: Sequence[str] = BUSINESS_COLUMNS) -> Da
 
     Each of ``keys``, matched exactly, gives a text column: strings unchanged, other values as their JSON text.
     """
-    others = [name for name in pages.columns if name != "body"]
-    return pages.select(*others, F.inline(array_objects(F.col("body"), keys)))
+    others = [name for name in pages.columns if name not in ("body", PARSED)]
+    return pages.select(*others, F.inline(parsed_or(pages, array_objects(F.col("body"), keys))))
 
 
 def rejects(area: LandingArea, listed: DataFrame) -> DataFrame:

@@ -152,30 +152,31 @@ def _outcomes(violations: dict[tuple[str, str], Column]) -> Column:
     return F.array(entries).alias("outcomes")
 
 
-def _counts_per_key(rows: DataFrame, key: Sequence[str], conditions: dict[str, Column], size: int) -> DataFrame:
-    """Each key's number of ``rows``, and how many of them meet each named condition.
+def _counts_per_key(staged: DataFrame, by: Sequence[str], conditions: dict[str, Column]) -> DataFrame:
+    """The number of ``rows`` of each group's natural keys, and how many of them meet each named condition.
 
     Nearly every row has a key of its own, so many rows are dealt out by their number before a task holds their
-    keys. They are first counted by origin, which splits a very frequent key over tasks.
+    keys. Small groups are dealt whole. Large ones are first counted by origin, which splits a very frequent key.
     """
-    flagged = rows.select(*key, *(condition.alias(name) for name, condition in conditions.items()))
+    key = [*by, *NATURAL_KEY]
+    flagged = staged.select(*key, *(condition.alias(name) for name, condition in conditions.items()))
     counts = [F.count("*").alias("rows"), *(F.count_if(name).alias(name) for name in conditions)]
+    size, largest = staged.groupBy(*by).count().agg(F.zeroifnull(F.sum("count")), F.max("count")).first()
     if (portions := size // _KEYS_PER_TASK) <= 1:
-        return flagged.groupBy(*key).agg(*counts)
-    tasks = shuffle_tasks(rows.sparkSession, portions)
+        return flagged.groupBy(key).agg(*counts)
+    tasks = shuffle_tasks(staged.sparkSession, portions)
+    if largest <= _KEYS_PER_TASK:
+        return flagged.repartition(tasks, *by).groupBy(key).agg(*counts)
     dealt = flagged.withColumn("_origin", F.spark_partition_id()).repartition(tasks, *key, "_origin")
     by_origin = dealt.groupBy(*key, "_origin").agg(*counts)
     totals = [F.sum(name).alias(name) for name in ("rows", *conditions)]
-    return by_origin.repartition(tasks, *key).groupBy(*key).agg(*totals)
+    return by_origin.repartition(tasks, *key).groupBy(key).agg(*totals)
 
 
-def staging_outcomes(
-    staged: DataFrame, categories: Sequence[str] = CATEGORIES, by: Sequence[str] = (), size: int | None = None
-) -> DataFrame:
+def staging_outcomes(staged: DataFrame, categories: Sequence[str] = CATEGORIES, by: Sequence[str] = ()) -> DataFrame:
     """The number of ``rows`` and the ``outcomes`` of the nine staging checks, in all or per group of ``by``.
 
-    The key check has to group the rows, so the other checks ride along in that one pass. ``size`` is roughly the
-    number of rows; without it, they are counted first.
+    The key check has to group the rows, so the other checks ride along in that one pass. The rows are counted first.
     """
     conditions = {("not_null", name): F.isnull(name) for name in STAGING_REQUIRED}
     for name, values in accepted_values(categories).items():
@@ -191,7 +192,7 @@ def staging_outcomes(
             rows = F.col(f"{check}_{column}")
         violations[check, column] = F.zeroifnull(F.sum(rows))
     violations["unique", "natural_key"] = F.count_if(F.col("rows") > 1)
-    keys = _counts_per_key(staged, [*by, *NATURAL_KEY], carried, staged.count() if size is None else size)
+    keys = _counts_per_key(staged, by, carried)
     return keys.groupBy(*by).agg(_outcomes(violations), F.zeroifnull(F.sum("rows")).alias("rows"))
 
 

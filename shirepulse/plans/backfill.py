@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shirepulse.operators import models, quality
 from shirepulse.operators.audit import sound_among
-from shirepulse.operators.pages import count_records, page_records
+from shirepulse.operators.pages import BUSINESS_FIELDS, RECORD_COUNT, count_records, page_records
 from shirepulse.operators.snapshots import committed, listed_pages
 from shirepulse.plans.publish import STAGE_PREFIX, copy_snapshots, stage_at
 from shirepulse.schema import FOLDER
@@ -90,17 +90,18 @@ def backfill(
     """
     spark = area.spark
     candidates = checkpoint(registry.only_registered(committed(area)))
-    sound = checkpoint(sound_among(candidates, count_records(area.pages(listed_pages(candidates)))))
+    sound = checkpoint(sound_among(candidates, count_records(area.pages(listed_pages(candidates), RECORD_COUNT))))
     stage = stage_at(spark, target, prefix)
     copy_snapshots(area, sound, stage)
 
     raw = Table(spark, files.join(target, "warehouse", "raw"))
-    raw.replace(page_records(stage.pages(listed_pages(sound)).drop("file_name")))
+    raw.replace(page_records(stage.pages(listed_pages(sound), BUSINESS_FIELDS).drop("file_name")))
     judged = checkpoint(_with_status(_checked(sound, raw.read(), catalog)))
 
     served = judged.where("status = 'served'").select(FOLDER)
     marts = PartedTable(spark, files.join(target, "warehouse", "marts"))
-    mart = models.county_mart(_staged(raw.read().join(served, FOLDER, "left_semi")), catalog, by=FOLDER)
+    # One name per dataset. Without the hint, all records may be shuffled to find the served ones.
+    mart = models.county_mart(_staged(raw.read().join(F.broadcast(served), FOLDER, "left_semi")), catalog, by=FOLDER)
     marts.replace_parts(mart, F.col("dataset_id"), dict(served.collect()))
     stored = marts.read()
     return Backfill(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shirepulse.frames import literal_frame
 from shirepulse.functions.times import utc_literal
 from shirepulse.operators.discovery import ALL_FIELDS, discovered_columns, parsed_records
-from shirepulse.operators.pages import page_records, rejects
+from shirepulse.operators.pages import BUSINESS_FIELDS, page_records, rejects
 from shirepulse.operators.snapshots import listed_pages
 from shirepulse.plans.selection import Selection, select_snapshots
 from shirepulse.schema import FOLDER, LOADED_AT, PAGE
@@ -66,7 +66,7 @@ def load_declared(
     ``record_rejects`` lists what this load skips.
     """
     selection = select_snapshots(area, registry, dataset, stage_path=stage_path)
-    pages = selection.area.pages(listed_pages(selection.snapshots)).drop("file_name")
+    pages = selection.area.pages(listed_pages(selection.snapshots), BUSINESS_FIELDS).drop("file_name")
     return _replace_raw(warehouse, table, page_records(pages), loaded_at, selection.refused)
 
 

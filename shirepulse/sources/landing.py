@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shirepulse.errors import SnapshotError
-from shirepulse.frames import expand_rows, literal_frame, spread
+from shirepulse.frames import expand_rows, literal_frame, session_settings, spread
 from shirepulse.functions.plain_pages import PARSED, PageParser
 from shirepulse.schema import FOLDER, PAGE
 from shirepulse.storage import files
@@ -27,8 +27,13 @@ MANIFEST = "manifest.json"
 _PAGE_NAME = re.compile(r"page_[^/\x00]*\.json")
 _FOLDER_SCHEMA = "dataset_id string, stamp string"
 _FILE_SCHEMA = f"{_FOLDER_SCHEMA}, file_name string"
-# A reading task hands its files on once they add up to this size.
+# Files pass between the JVM and Python in batches of about this size.
 _BATCH_BYTES = 2 * 1024 * 1024
+# An archive's rows are whole files. Spark's usual batches of thousands of rows would fill an executor's memory.
+_FEW_FILES_PER_BATCH = {
+    "spark.sql.parquet.columnarReaderBatchSize": "16",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES),
+}
 
 
 def page_name(page_no: int) -> str:
@@ -196,6 +201,7 @@ class ArchivedArea:
             files.write(files.join(root, dataset_id, stamp, file_name), body)
             return [(file_name,)]
 
-        for rows in (self.page_rows, self.manifest_rows.withColumn("file_name", F.lit(MANIFEST))):
-            expand_rows(rows.select(*PAGE, F.col("body").cast("binary")), write_file, "name string").count()
+        with session_settings(area.spark, _FEW_FILES_PER_BATCH):
+            for rows in (self.page_rows, self.manifest_rows.withColumn("file_name", F.lit(MANIFEST))):
+                expand_rows(rows.select(*PAGE, F.col("body").cast("binary")), write_file, "name string").count()
         return area

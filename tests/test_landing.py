@@ -12,6 +12,7 @@ from shirepulse.plans.load import load_declared, load_inferred, record_rejects,
 from shirepulse.plans.publish import publish_snapshots
 from shirepulse.queries import ingest, inputs
 from shirepulse.schema import BUSINESS_COLUMNS
+from shirepulse.sources import landing
 from shirepulse.sources.landing import FolderArea
 from shirepulse.sources.registry import Registry
 from shirepulse.storage.parts import PartedTable
@@ -60,6 +61,20 @@ def test_folders_and_archive_hold_the_same_files(spark, odd_dir):
     assert_same_rows(unpacked.narrow("pause", stamp(3)).page_files(), packed.narrow("pause", stamp(3)).page_files())
 
 
+def test_archive_is_unpacked_a_few_files_at_a_time(spark, tmp_path, monkeypatch):
+    names = ["spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxBytesPerBatch"]
+    before, during, expand_rows = list(map(spark.conf.get, names)), set(), landing.expand_rows
+
+    def watched(*arguments):
+        during.add(tuple(map(spark.conf.get, names)))
+        return expand_rows(*arguments)
+
+    monkeypatch.setattr(landing, "expand_rows", watched)
+    archive(spark, *snapshot("good", 1, record())).unpack(str(tmp_path))
+    assert (during, len(files_in(tmp_path))) == ({("16", "2097152")}, 2)
+    assert list(map(spark.conf.get, names)) == before
+
+
 def test_names_from_data_cannot_lead_out_of_the_area(spark, tmp_path):
     with pytest.raises(PySparkException, match="not a file or folder name"):
         archive(spark, page("..", 1, 0, [])).unpack(str(tmp_path / "area"))

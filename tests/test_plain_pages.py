@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shirepulse.frames import union_all
-from shirepulse.operators import discovery
+from shirepulse.operators import discovery, pages
 from shirepulse.queries import ingest
 from shirepulse.sources.landing import FolderArea
 from tests.rows import archive, page, record, snapshot
@@ -72,3 +72,13 @@ def test_discovered_columns_are_alike(area):
 def test_reload_parses_plain_pages_as_it_reads_them(spark, partly_plain_dir, read_as_text):
     assert ingest.reload_changed_datasets(spark, partly_plain_dir).count() == 2
     assert read_as_text() == {"nested"}
+
+
+def test_counts_and_declared_records_are_alike(area):
+    assert_alike(pages.count_records(area.pages(None, pages.RECORD_COUNT)), pages.count_records(area.pages()))
+    assert_alike(pages.page_records(area.pages(None, pages.BUSINESS_FIELDS)), pages.page_records(area.pages()))
+
+
+def test_backfill_parses_plain_pages_as_it_reads_them(spark, partly_plain_dir, read_as_text):
+    assert [row.raw_rows for row in ingest.backfill_archive(spark, partly_plain_dir).collect()] == [1, 1]
+    assert read_as_text() == {"nested"}

@@ -94,6 +94,15 @@ def test_staging_checks_deal_many_keys_over_more_tasks(spark, odd_dir, monkeypat
     assert quality.check_staging(staged) == expected
 
 
+def test_staging_checks_of_many_small_groups_shuffle_once(spark, sample_dir, monkeypatch):
+    staged = inputs.staged(spark, sample_dir)
+    expected = quality.staging_outcomes(staged, by=["locationname"])
+    monkeypatch.setattr(quality, "_KEYS_PER_TASK", staged.count() // 10)
+    found = quality.staging_outcomes(staged, by=["locationname"])
+    assert (plan(found).count("Exchange"), plan(found).count("REPARTITION_BY_NUM")) == (1, 1)
+    assert sorted(found.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
 def test_numbering_spreads_tied_rows(spark, skewed):
     with settings(spark, AS_IF_LARGE):
         numbered = number_rows(skewed, ["key"], "position")
